@@ -1,0 +1,22 @@
+"""CSV exports that any standard reader takes back without loss."""
+
+from pyspark.sql import DataFrame
+
+# Fields may hold line breaks, so a reader cannot split a file; its size is limited instead.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of part files, each with a header, in place of any earlier export.
+
+    Null becomes an empty field, quotes are doubled and spaces are kept. Without rows the folder
+    holds just the header.
+    """
+    rows.write.options(
+        header=True,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=MAX_ROWS_PER_FILE,
+    ).csv(path, mode="overwrite")
