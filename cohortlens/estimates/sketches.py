@@ -101,7 +101,8 @@ def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = HEAVY_SH
         F.count("*").alias("_rows"),
         *(call("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns),
     )
-    merged = groups.agg(
+    # Grouped by a constant, an empty table gives no row here; Spark cannot combine zero sketches.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.sum("_rows").alias("_rows"),
         *(call("approx_top_k_combine", F.col(name), tracked).alias(name) for name in columns),
     )

@@ -30,6 +30,12 @@ class MissingTable(LookupError):
     """The table has never been created."""
 
 
+def require_same_columns(table: str, stored: StructType, offered: StructType) -> None:
+    """Refuse a write that would alter the columns of an existing table."""
+    if stored.simpleString() != offered.simpleString():
+        raise ValueError(f"{table} holds {stored.simpleString()}, not {offered.simpleString()}")
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table. `batch` is the last numbered batch that it includes."""
@@ -120,11 +126,8 @@ class StoredTable:
         if self.includes(batch):
             return
         last = self.last_commit()
-        if last and last.schema.simpleString() != schema.simpleString():
-            raise ValueError(
-                f"{self._folder.location} holds {last.schema.simpleString()},"
-                f" not {schema.simpleString()}"
-            )
+        if last:
+            require_same_columns(self._folder.location, last.schema, schema)
         subfolder = self._folder.new_subfolder()
         try:
             rows.write.parquet(subfolder.location)

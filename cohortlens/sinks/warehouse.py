@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from cohortlens.sinks.stored import MissingTable, StoredTable
+from cohortlens.sinks.stored import MissingTable, StoredTable, require_same_columns
 
 
 @dataclass(frozen=True)
@@ -108,9 +108,7 @@ class CatalogWarehouse(FolderWarehouse):
             )
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        existing = self.read(spec).schema.simpleString()
-        if existing != spec.schema.simpleString():
-            raise ValueError(f"{self._name(spec)} holds {existing}")
+        require_same_columns(self._name(spec), self.read(spec).schema, spec.schema)
         super().replace(spec, rows)
         location = _quoted(self.table(spec).locations()[0])
         self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION {location}")
