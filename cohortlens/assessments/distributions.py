@@ -77,21 +77,29 @@ def lateness(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Scores carried over from an earlier run say nothing about lateness and are left out.
     """
-    fresh = records.valid_scores(submissions).where(
-        all_present("date_submitted") & ~F.col("is_banked").eqNullSafe(1)
+    # Summing per day first leaves the join one row per day even for the busiest assessment.
+    days = (
+        records.valid_scores(submissions)
+        .where(all_present("date_submitted") & ~F.col("is_banked").eqNullSafe(1))
+        .groupBy(ASSESSMENT, "date_submitted")
+        .agg(F.count("*").alias("rows"), F.sum("score").alias("score_sum"))
     )
-    deadlines = catalog.where(all_present("due_day"))
     delay = F.col("date_submitted").cast("bigint") - F.col("due_day")
-    is_late = delay > 0
+    is_late, rows, score_sum = delay > 0, F.col("rows"), F.col("score_sum")
+
+    def total(value: Column, holds: Column) -> Column:
+        return F.sum(F.when(holds, value).otherwise(0))
+
+    on_time, late = total(rows, ~is_late), total(rows, is_late)
     return (
-        skew_join(fresh, deadlines, ASSESSMENT)
+        skew_join(days, catalog.where(all_present("due_day")), ASSESSMENT)
         .groupBy("code_module", "assessment_type")
         .agg(
-            F.count_if(~is_late).alias("on_time"),
-            F.count_if(is_late).alias("late"),
-            F.avg(F.when(~is_late, F.col("score"))).alias("on_time_mean"),
-            F.avg(F.when(is_late, F.col("score"))).alias("late_mean"),
-            F.avg(F.when(is_late, delay)).alias("mean_days_late"),
+            on_time.alias("on_time"),
+            late.alias("late"),
+            F.try_divide(total(score_sum, ~is_late), on_time).alias("on_time_mean"),
+            F.try_divide(total(score_sum, is_late), late).alias("late_mean"),
+            F.try_divide(total(delay.cast("double") * rows, is_late), late).alias("mean_days_late"),
         )
     )
 

@@ -56,10 +56,12 @@ def rank_students(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _signals(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
+    # The day of a score carried over from an earlier run says nothing about the student's timing.
+    day = F.when(~F.col("is_banked").eqNullSafe(1), F.col("date_submitted"))
     marks = as_table(
         records.markable(submissions)
         .groupBy(*records.ATTEMPT)
-        .agg(F.min("date_submitted").alias("day"))
+        .agg(F.min(day).alias("day"))
         .groupBy(*MARK)
         .agg(
             F.count("*").alias("attempts"),

@@ -1,19 +1,22 @@
-"""Predicting early in a run which students will fail or withdraw, from how past cohorts ended."""
+"""Predicting early in a run which students will fail or withdraw, from how past cohorts ended.
+
+The model looks at what students have done, not at who they are: gender, region, age, education
+and disability are left out.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import records
 from cohortlens.functions import scores
 from cohortlens.models.saving import fallback_model, save_and_reload
 from cohortlens.operators.joins import skew_join
-from cohortlens.schemas import BACKGROUND, COHORT, ENROLMENT, MARK
+from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, MARK
 from cohortlens.students.support import REVIEW_DAY
 
 SIGNALS = (
@@ -30,13 +33,11 @@ SIGNALS = (
     "credits",
 )
 
-_BACKGROUND_SLOTS = 256
-
 
 def enrolment_signals(
     submissions: DataFrame, enrolments: DataFrame, catalog: DataFrame, day: int = REVIEW_DAY
 ) -> DataFrame:
-    """Per enrolment, its `label` and what was known about it on `day`: background and `SIGNALS`.
+    """Per enrolment, its `label` and the `SIGNALS` that were known about it on `day`.
 
     The label is 1 for a fail or withdrawal, 0 for a pass and null without a result. Nothing that
     happened after `day` reaches the other columns.
@@ -48,7 +49,6 @@ def enrolment_signals(
         (F.count_if(F.col("date_unregistration") <= day) > 0).alias("has_left"),
         F.max("num_of_prev_attempts").alias("earlier_tries"),
         F.max("studied_credits").alias("credits"),
-        *(F.max(name).alias(name) for name in BACKGROUND),
     )
     is_due = F.col("due_day") <= day
     weight = F.when(is_due & records.carries_weight(), F.col("weight"))
@@ -61,7 +61,7 @@ def enrolment_signals(
         .agg(F.max("score").alias("mark"), F.min("date_submitted").alias("first_day"))
     )
     progress = (
-        skew_join(early_marks, work, MARK[0])
+        skew_join(early_marks, work, ASSESSMENT)
         .groupBy(*ENROLMENT)
         .agg(
             F.count_if(is_due).alias("done"),
@@ -69,7 +69,8 @@ def enrolment_signals(
             F.avg((F.col("first_day") > F.col("due_day")).cast("double")).alias("late_share"),
             F.avg("mark").alias("mean_mark"),
             F.min("mark").alias("lowest_mark"),
-            F.max(F.struct("first_day", "mark"))["mark"].alias("last_mark"),
+            # Of marks earned on the same day, the highest counts as the last.
+            F.max_by("mark", F.col("first_day") + F.col("mark") / 1000).alias("last_mark"),
             F.sum(weight * F.col("mark")).alias("points"),
         )
     )
@@ -81,7 +82,7 @@ def enrolment_signals(
         }
     )
     signals = (F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in SIGNALS)
-    return rows.select(*ENROLMENT, "label", *BACKGROUND, *signals)
+    return rows.select(*ENROLMENT, "label", *signals)
 
 
 def train(signals: DataFrame, model_path: str) -> PipelineModel:
@@ -91,24 +92,15 @@ def train(signals: DataFrame, model_path: str) -> PipelineModel:
     """
     labelled = signals.where(F.col("label").isNotNull())
     if labelled.isEmpty():
-        return save_and_reload(fallback_model("0.5D AS even_odds"), model_path)
+        return save_and_reload(fallback_model("0.5D AS prediction"), model_path)
+    # With this few signals, reweighted least squares needs far fewer passes than gradient descent.
     stages = [
-        FeatureHasher(
-            inputCols=list(BACKGROUND), outputCol="background", numFeatures=_BACKGROUND_SLOTS
-        ),
-        VectorAssembler(inputCols=[*SIGNALS, "background"], outputCol="features"),
-        LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4, family="binomial"),
+        VectorAssembler(inputCols=list(SIGNALS), outputCol="features"),
+        GeneralizedLinearRegression(family="binomial", regParam=0.002, tol=0.01),
     ]
     return save_and_reload(Pipeline(stages=stages).fit(labelled), model_path)
 
 
 def predict(model: PipelineModel, signals: DataFrame) -> DataFrame:
     """Each enrolment's `risk` of failing or withdrawing, beside its `label`."""
-    scored = model.transform(signals)
-    return scored.select(*ENROLMENT, "label", _risk(scored).alias("risk"))
-
-
-def _risk(scored: DataFrame) -> Column:
-    if "even_odds" in scored.columns:
-        return F.col("even_odds")
-    return vector_to_array("probability")[1]
+    return model.transform(signals).select(*ENROLMENT, "label", F.col("prediction").alias("risk"))

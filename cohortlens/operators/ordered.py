@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import null_safe_join
 from cohortlens.session import shuffle_partitions
-from cohortlens.workspace import materialise
+from cohortlens.workspace import as_table, materialise
 
 HOT_GROUP_SETTING = "spark.cohortlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
@@ -147,23 +147,13 @@ def _nearby_by_block(rows: DataFrame, keys: Sequence[str], nearby: Nearby, reach
     )
 
 
-def value_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, sized_by: DataFrame | None = None
-) -> DataFrame:
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with how many rows are `equal`, `below` and in `total`.
 
-    Rows are counted before anything is sorted, so neither a large group nor a value that most of
-    it shares ends up in one task.
+    `rows` is read once and counted before anything is sorted, so neither a large group nor a
+    value that most of it shares ends up in one task.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    ranked = in_order(
-        counts,
-        keys,
-        [value],
-        running={"up_to": F.col("equal")},
-        overall={"total": F.col("equal")},
-        sized_by=rows if sized_by is None else sized_by,
-    )
-    return ranked.select(
-        *keys, value, "equal", (F.col("up_to") - F.col("equal")).alias("below"), "total"
-    )
+    counts = as_table(rows.groupBy(*keys, value).agg(F.count("*").alias("equal")))
+    equal = F.col("equal")
+    ranked = in_order(counts, keys, [value], running={"up_to": equal}, overall={"total": equal})
+    return ranked.select(*keys, value, "equal", (F.col("up_to") - equal).alias("below"), "total")

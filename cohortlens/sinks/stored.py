@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a Parquet folder first deletes it, so a failed job leaves nothing. Here every write
-goes to a new subfolder, and a small numbered commit record then names the subfolders that make
-up the table. Readers follow the last record. A table has one writer at a time.
+goes to a new subfolder, a *layer*, and a small numbered commit record then names the layers that
+make up the table. Readers follow the last record. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from cohortlens.operators.joins import null_safe_join
 from cohortlens.sources.folders import Folder, Subfolder
 
-# Subfolders of this many commits are kept for readers that started earlier.
+# The layers of this many commits are kept for readers that started earlier.
 KEPT_COMMITS = 3
-MAX_LAYERS = 12
+MAX_LAYERS = 16
 
 _DELETED = "_deleted"
 _LAYER = "_layer"
@@ -42,9 +42,12 @@ class Commit:
 
     number: int
     schema: StructType
-    subfolders: tuple[str, ...]
+    layers: tuple[str, ...]
     batch: int | None
 
+    def includes(self, batch: int | None) -> bool:
+        return batch is not None and self.batch is not None and batch <= self.batch
+
 
 class StoredTable:
     """A table that is replaced or appended to. Its columns are fixed by its first commit.
@@ -57,114 +60,135 @@ class StoredTable:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
-        self._seen = 0
-        self._made: dict[Subfolder, int] = {}
+        self._last: Commit | None = None
+        self._last_used: dict[Subfolder, int] = {}
 
     def last_commit(self) -> Commit | None:
         """The table's present state, or None if it does not exist."""
         # Commits are numbered without gaps, so the last is found in doubling steps, unlisted.
+        known = number = self._last.number if self._last else 0
         step = 1
         while step:
-            if self._commits.has(self._commit_name(self._seen + step)):
-                self._seen += step
+            if self._commits.has(_commit_name(number + step)):
+                number += step
                 step *= 2
             else:
                 step //= 2
-        if not self._seen:
-            return None
-        record = self._commits.read_record(self._commit_name(self._seen))
-        schema = StructType.fromJson(record["schema"])
-        return Commit(self._seen, schema, tuple(record["subfolders"]), record["batch"])
+        if number > known:
+            record = self._commits.read_record(_commit_name(number))
+            schema = StructType.fromJson(record["schema"])
+            self._last = Commit(number, schema, tuple(record["layers"]), record["batch"])
+        return self._last
 
-    def includes(self, batch: int | None) -> bool:
+    def includes(self, batch: int) -> bool:
         """Whether this numbered batch has been written."""
         last = self.last_commit()
-        return None not in (batch, last) and last.batch is not None and batch <= last.batch
+        return last is not None and last.includes(batch)
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
         if self.last_commit() is None:
-            self._commit(None, schema, (), None)
+            self._commit(schema, (), None)
 
     def read(self) -> DataFrame:
         """The committed rows."""
         last = self._existing()
-        return self._scan(last.schema, last.subfolders)
+        return self._combine(last.schema, last.layers)
 
     def locations(self) -> list[str]:
         """The Parquet folders that hold the committed rows."""
-        return [f"{self._folder.location}/{name}" for name in self._existing().subfolders]
+        return [self._location(name) for name in self._existing().layers]
+
+    def unused_locations(self) -> list[str]:
+        """Folders that earlier runs left and the table no longer needs, for a retention job."""
+        used = {"_commits", *self._existing().layers}
+        return [self._location(name) for name in self._folder.names() if name not in used]
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Put `rows` in place of all rows."""
-        self._write(rows, rows.schema, batch, keep=False)
+        if self._accepts(rows.schema, batch):
+            self._write(rows, rows.schema, (), batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add `rows` to those stored."""
-        self._write(rows, rows.schema, batch, keep=True)
-
-    def unused_subfolders(self) -> list[str]:
-        """Folders that earlier runs left and the table no longer needs, for a retention job."""
-        used = {"_commits", *self._existing().subfolders}
-        return [f"{self._folder.location}/{n}" for n in self._folder.names() if n not in used]
+        self._add_layer(rows, rows.schema, batch)
 
-    def _existing(self) -> Commit:
+    def _accepts(self, schema: StructType, batch: int | None) -> bool:
         last = self.last_commit()
         if last is None:
-            raise MissingTable(f"There is no table at {self._folder.location}")
-        return last
-
-    def _scan(self, schema: StructType, subfolders: Sequence[str]) -> DataFrame:
-        if not subfolders:
-            return self.spark.range(0).select(
+            return True
+        require_same_columns(self._folder.location, last.schema, schema)
+        return not last.includes(batch)
+
+    def _add_layer(self, rows: DataFrame, schema: StructType, batch: int | None) -> None:
+        if self._accepts(schema, batch):
+            self._write(rows, schema, self._last.layers if self._last else (), batch)
+            if len(self._last.layers) > MAX_LAYERS:
+                self._fold(self._last)
+
+    def _fold(self, last: Commit) -> None:
+        """Merge the newest layers. A large one is left alone until the newer ones outweigh it."""
+        sizes = [self._folder.size(name) for name in last.layers]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        start = next(outweighed, len(sizes) - 2)
+        merged = self._combine(last.schema, last.layers[start:], over_others=start > 0)
+        self._write(merged.hint("rebalance"), last.schema, last.layers[:start], None)
+
+    def _combine(
+        self, schema: StructType, layers: Sequence[str], over_others: bool = False
+    ) -> DataFrame:
+        """What `layers` amount to, alone or as one layer `over_others`."""
+        if not layers:
+            return self.spark.sql("SELECT 1 LIMIT 0").select(
                 *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             )
-        paths = (f"{self._folder.location}/{name}" for name in subfolders)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(self._location, layers))
 
-    def _write(self, rows: DataFrame, schema: StructType, batch: int | None, keep: bool) -> None:
-        if self.includes(batch):
-            return
-        last = self.last_commit()
-        if last:
-            require_same_columns(self._folder.location, last.schema, schema)
-        subfolder = self._folder.new_subfolder()
+    def _write(
+        self, rows: DataFrame, schema: StructType, kept: Sequence[str], batch: int | None
+    ) -> None:
+        layer = self._folder.new_subfolder()
         try:
-            rows.write.parquet(subfolder.location)
+            rows.write.parquet(layer.location)
         except BaseException:
-            subfolder.discard()
+            layer.discard()
             raise
-        kept = last.subfolders if last and keep else ()
-        self._made[subfolder] = 0
-        self._commit(last, schema, (*kept, subfolder.name), batch)
+        self._commit(schema, (*kept, layer.name), batch)
+        self._last_used[layer] = self._last.number
+        self._discard_superseded()
+
+    def _commit(self, schema: StructType, layers: Sequence[str], batch: int | None) -> None:
+        if self._last and batch is None:
+            batch = self._last.batch
+        number = self._last.number + 1 if self._last else 1
+        schema = schema.toNullable()
+        record = {"schema": schema.jsonValue(), "layers": list(layers), "batch": batch}
+        self._commits.write_record(_commit_name(number), record)
+        self._last = Commit(number, schema, tuple(layers), batch)
+
+    def _discard_superseded(self) -> None:
+        """Remove the layers that this object wrote and that no recent commit names."""
+        for layer, number in list(self._last_used.items()):
+            if layer.name in self._last.layers:
+                self._last_used[layer] = self._last.number
+            elif self._last.number - number >= KEPT_COMMITS:
+                layer.discard()
+                del self._last_used[layer]
 
-    def _commit(
-        self, last: Commit | None, schema: StructType, subfolders: Sequence[str], batch: int | None
-    ) -> None:
-        number = last.number + 1 if last else 1
-        record = {
-            "schema": schema.toNullable().jsonValue(),
-            "subfolders": list(subfolders),
-            "batch": last.batch if batch is None and last else batch,
-        }
-        self._commits.write_record(self._commit_name(number), record)
-        for subfolder, last_used in list(self._made.items()):
-            if subfolder.name in subfolders:
-                self._made[subfolder] = number
-            elif number - last_used >= KEPT_COMMITS:
-                subfolder.discard()
-                del self._made[subfolder]
-
-    @staticmethod
-    def _commit_name(number: int) -> str:
-        return f"{number:010d}.json"
+    def _existing(self) -> Commit:
+        last = self.last_commit()
+        if last is None:
+            raise MissingTable(f"There is no table at {self._folder.location}")
+        return last
+
+    def _location(self, name: str) -> str:
+        return f"{self._folder.location}/{name}"
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, in which a change costs as much as the rows it touches.
 
-    Each upsert is stored as a layer over the rows before it, and reading takes the top row of
-    each key. Once there are `MAX_LAYERS`, they are folded into one.
+    Each upsert is a layer over the rows before it, and reading takes the top row of each key.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -175,27 +199,30 @@ class KeyedTable(StoredTable):
         self, rows: DataFrame, batch: int | None = None, delete: Column | None = None
     ) -> None:
         """Insert or update one row per key; where `delete` holds, remove the key instead."""
-        last = self.last_commit()
-        if last and len(last.subfolders) >= MAX_LAYERS:
-            self.replace(self.read())
-        flagged = rows.withColumn(_DELETED, F.lit(False) if delete is None else delete)
-        self._write(flagged, rows.schema, batch, keep=True)
-
-    def read(self) -> DataFrame:
-        """The present row of each key."""
-        last = self._existing()
-        schema = StructType(list(last.schema)).add(_DELETED, "boolean")
-        rows = self._scan(schema, last.subfolders[:1])
-        if len(last.subfolders) > 1:
-            layers = (
-                self._scan(schema, [name]).withColumn(_LAYER, F.lit(index))
-                for index, name in enumerate(last.subfolders[1:])
-            )
-            changes = reduce(DataFrame.unionByName, layers)
-            values = [name for name in schema.names if name not in self.keys]
-            top = changes.groupBy(*self.keys).agg(
-                *(F.max_by(name, _LAYER).alias(name) for name in values)
+        flagged = rows if delete is None else rows.withColumn(_DELETED, delete)
+        self._add_layer(flagged, rows.schema, batch)
+
+    def _combine(
+        self, schema: StructType, layers: Sequence[str], over_others: bool = False
+    ) -> DataFrame:
+        flagged = StructType(list(schema)).add(_DELETED, "boolean")
+        scan = super()._combine
+        rows = scan(flagged, layers[:1])
+        # The bottom layer is the large one. It is filtered by the changed keys, never regrouped.
+        if len(layers) > 1:
+            upper = (
+                scan(flagged, [name]).withColumn(_LAYER, F.lit(height))
+                for height, name in enumerate(layers[1:])
             )
+            changes = reduce(DataFrame.unionByName, upper)
+            values = (name for name in flagged.names if name not in self.keys)
+            top = changes.groupBy(*self.keys).agg(*(F.max_by(v, _LAYER).alias(v) for v in values))
             untouched = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
             rows = untouched.unionByName(top)
+        if over_others:
+            return rows
         return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"

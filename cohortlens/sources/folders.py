@@ -36,6 +36,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._store.listStatus(self._path))
         return sorted(name for name in found if not name.startswith("."))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._store.getContentSummary(self._child(name)).getLength()
+
     def read_record(self, name: str) -> dict:
         """The JSON object in a file."""
         stream = self._store.open(self._child(name))

@@ -1,26 +1,25 @@
-"""Streams that clean, land and connect records as they arrive."""
+"""Streams that land, clean and connect records as they arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens import records
 from cohortlens.functions import scores
-from cohortlens.functions.numbers import without_negative_zero
 from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.schemas import ASSESSMENT, MARK, STUDENT
 from cohortlens.sinks.landing import MANIFEST, land
 from cohortlens.sinks.stored import KeyedTable, StoredTable
-from cohortlens.streaming.running import Running, append_files, distinct, each_batch, keep_current
+from cohortlens.streaming.running import Running, each_batch, keep_current
+from cohortlens.streaming.seen import SeenRows, months_in
 from cohortlens.students.support import MIN_STREAK, failing_streaks
 from cohortlens.upkeep import corrections
 from cohortlens.workspace import as_table
 
-MATCH_DAYS = 30
-
-_BUCKET_DAYS = 10
+# The days between a change and the attempts that it concerns can span a whole February.
+_MATCH_MONTHS = corrections.MATCH_DAYS // 28 + 1
 _ALERTS = (
     "id_student bigint, streak_no int, started_at timestamp_ntz, ended_at timestamp_ntz,"
     " attempts bigint"
@@ -42,12 +41,11 @@ def land_archives(archives: DataFrame, folder: str, every: str | None = None) ->
         damaged.append(landing.damaged, batch)
         manifest.upsert(landing.files, batch)
 
-    query = each_batch(archives, manifest, write, f"{folder}/checkpoint", every)
-    return Running([query], manifest.read)
+    return Running(each_batch(archives, write, manifest, folder, every), manifest.read)
 
 
 def clean_submissions(submissions: DataFrame, folder: str, every: str | None = None) -> Running:
-    """Append each valid attempt once to `<folder>/clean`, and all invalid rows to `quarantine`."""
+    """Append each valid attempt once to `<folder>/clean`, and every other row to `quarantine`."""
     reason = (
         F.when(F.col(STUDENT).isNull(), "no_student")
         .when(F.col(ASSESSMENT).isNull(), "no_assessment")
@@ -55,15 +53,14 @@ def clean_submissions(submissions: DataFrame, folder: str, every: str | None = N
         .when(F.col("score").isNull(), "no_score")
         .when(~scores.in_range(), "score_out_of_range")
     )
-    outputs = {
-        "clean": distinct(records.attempt_rows(submissions)),
-        "quarantine": submissions.withColumn("reason", reason).where(all_present("reason")),
-    }
-    clean, quarantine = (
-        append_files(rows, f"{folder}/{name}", f"{folder}/checkpoint/{name}", every)
-        for name, rows in outputs.items()
-    )
-    return Running([*clean.queries, *quarantine.queries], clean.read)
+    quarantine = StoredTable(submissions.sparkSession, f"{folder}/quarantine")
+    clean = SeenRows(records.attempt_rows(submissions), f"{folder}/clean", "submitted_at")
+
+    def write(rows: DataFrame, batch: int) -> None:
+        quarantine.append(rows.withColumn("reason", reason).where(all_present("reason")), batch)
+        clean.add(records.attempt_rows(rows), batch)
+
+    return Running(each_batch(submissions, write, clean.table, folder, every), clean.read)
 
 
 def current_corrections(changes: DataFrame, folder: str, every: str | None = None) -> Running:
@@ -73,66 +70,65 @@ def current_corrections(changes: DataFrame, folder: str, every: str | None = Non
     """
     latest = corrections.latest(changes).select(*MARK, "score", "change_id", "changed_at")
     table = KeyedTable(changes.sparkSession, f"{folder}/corrections", MARK)
-    return keep_current(latest, table, f"{folder}/checkpoint", every, F.col("score").isNull())
+    return keep_current(latest, table, folder, every, delete=F.col("score").isNull())
 
 
 def match_changes(
     submissions: DataFrame, changes: DataFrame, folder: str, every: str | None = None
 ) -> Running:
-    """Append each change with every attempt at that mark in the `MATCH_DAYS` before it.
+    """Append each change with the attempts that it concerns, whichever of the two arrives first.
 
-    Either side may arrive first. The join key includes a time bucket, so a mark with very many
-    attempts is spread over many tasks and a change meets only attempts near its own time.
+    A match is made in the batch that brings its later side, so it is made exactly once.
     """
+    attempts = records.attempt_rows(submissions)
+    feed = changes.where(all_present(*MARK)).select("change_id", *MARK, "changed_at", "new_score")
+    seen_attempts = SeenRows(attempts, f"{folder}/attempts", "submitted_at")
+    seen_changes = SeenRows(feed, f"{folder}/changes", "changed_at")
+    matches = StoredTable(changes.sparkSession, f"{folder}/matches")
+    matches.create(corrections.concerned_attempts(seen_changes.read(), seen_attempts.read()).schema)
 
-    def bucket(time: Column) -> Column:
-        return F.floor(F.unix_date(time.cast("date")) / _BUCKET_DAYS)
+    def write(rows: DataFrame, batch: int) -> None:
+        is_change = F.col("change_id").isNotNull()
+        new_attempts = seen_attempts.add(rows.where(~is_change), batch)
+        new_changes = seen_changes.add(rows.where(is_change), batch)
+        before = months_in(new_changes, "changed_at", before=_MATCH_MONTHS)
+        after = months_in(new_attempts, "submitted_at", after=_MATCH_MONTHS)
+        found = corrections.concerned_attempts(new_changes, seen_attempts.read(before)).unionByName(
+            corrections.concerned_attempts(seen_changes.read(after, before=batch), new_attempts)
+        )
+        matches.append(found, batch)
 
-    changed_at = F.col("changed_at")
-    earliest = changed_at - F.make_dt_interval(F.lit(MATCH_DAYS))
-    attempts = distinct(records.attempt_rows(submissions)).withColumn(
-        "bucket", bucket(F.col("submitted_at"))
-    )
-    new_score = without_negative_zero(F.col("new_score")).alias("new_score")
-    feed = distinct(
-        changes.where(all_present(*MARK)).select("change_id", *MARK, "changed_at", new_score)
-    ).withColumn("bucket", F.explode(F.sequence(bucket(earliest), bucket(changed_at))))
-    matches = (
-        feed.join(attempts, [*MARK, "bucket"])
-        .where(F.col("submitted_at").between(earliest, changed_at))
-        .select("change_id", *MARK, "submitted_at", F.col("score").alias("old_score"), "new_score")
-    )
-    return append_files(matches, f"{folder}/matches", f"{folder}/checkpoint", every)
+    both = attempts.unionByName(feed, allowMissingColumns=True)
+    return Running(each_batch(both, write, matches, folder, every), matches.read)
 
 
 def streak_alerts(submissions: DataFrame, folder: str, every: str | None = None) -> Running:
     """Keep a table of students' runs of failing attempts, revised as late rows arrive.
 
-    Any late row can extend, split or remove a run, so all attempts are kept in a table and the
-    runs of the students in a batch are worked out afresh. Per-student stream state would put a
-    shared account's whole history in one task.
+    Any late row can extend, split or remove a run, so the runs of the students in a batch are
+    worked out afresh from all their attempts. Per-student stream state would put a shared
+    account's whole history in one task.
     """
-    spark = submissions.sparkSession
-    history = StoredTable(spark, f"{folder}/attempts")
-    alerts = KeyedTable(spark, f"{folder}/alerts", [STUDENT, "streak_no"])
+    stream = records.attempt_rows(submissions)
+    seen = SeenRows(stream, f"{folder}/attempts", "submitted_at")
+    alerts = KeyedTable(submissions.sparkSession, f"{folder}/alerts", [STUDENT, "streak_no"])
     alerts.create(StructType.fromDDL(_ALERTS))
 
     def revise(rows: DataFrame, batch: int) -> None:
-        history.append(rows.distinct(), batch)
-        attempts = history.read()
+        active = seen.add(rows, batch).select(STUDENT).distinct()
         # Failures are never taken back, so students with too few have never had an alert.
         students = as_table(
-            attempts.where(F.col("score") < scores.PASS_MARK)
+            seen.read()
+            .where(F.col("score") < scores.PASS_MARK)
             .groupBy(STUDENT)
             .count()
             .where(F.col("count") >= MIN_STREAK)
-            .join(rows.select(STUDENT).distinct(), STUDENT, "left_semi")
+            .join(active, STUDENT, "left_semi")
             .select(STUDENT)
         )
-        theirs = as_table(skew_join(attempts, students, STUDENT, "left_semi").distinct())
+        theirs = as_table(skew_join(seen.read(), students, STUDENT, "left_semi"))
         raised = skew_join(alerts.read().select(*alerts.keys), students, STUDENT, "left_semi")
         revised = failing_streaks(theirs).join(raised, alerts.keys, "full")
         alerts.upsert(revised, batch, delete=F.col("attempts").isNull())
 
-    stream = records.attempt_rows(submissions)
-    return Running([each_batch(stream, alerts, revise, f"{folder}/checkpoint", every)], alerts.read)
+    return Running(each_batch(stream, revise, alerts, folder, every), alerts.read)

@@ -11,7 +11,8 @@ from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.reports import standard
 from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, STUDENT
 from cohortlens.sinks.stored import KeyedTable, StoredTable
-from cohortlens.streaming.running import Running, distinct, each_batch, keep_current
+from cohortlens.streaming.running import Running, each_batch, keep_current
+from cohortlens.streaming.seen import SeenRows
 from cohortlens.workspace import as_table
 
 
@@ -22,48 +23,47 @@ def mean_scores(
     copies = as_table(standard.enrolment_copies(enrolments))
     updates = standard.means_from_totals(standard.score_totals(submissions), copies)
     table = KeyedTable(enrolments.sparkSession, f"{folder}/mean_scores", ENROLMENT)
-    return keep_current(updates, table, f"{folder}/checkpoint", every)
+    return keep_current(updates, table, folder, every)
 
 
 def assessment_difficulty(submissions: DataFrame, folder: str, every: str | None = None) -> Running:
     """The difficulty report. State is the running moments of each assessment."""
     table = KeyedTable(submissions.sparkSession, f"{folder}/assessment_difficulty", [ASSESSMENT])
-    updates = standard.assessment_difficulty(submissions)
-    return keep_current(updates, table, f"{folder}/checkpoint", every)
+    return keep_current(standard.assessment_difficulty(submissions), table, folder, every)
 
 
 def pass_rates(
     submissions: DataFrame, enrolments: DataFrame, folder: str, every: str | None = None
 ) -> Running:
-    """The pass-rate report. Cohorts start at 0, and a student counts at their first pass only."""
-    # As one struct, the codes of a cohort match even where they are null.
-    students = records.memberships(enrolments).select(STUDENT, F.struct(*COHORT).alias("cohort"))
-    sizes = (
-        students.groupBy("cohort")
-        .agg(F.count("*").alias("total_students"))
-        .where(F.col("total_students") >= scores.MIN_COHORT_STUDENTS)
-    )
-    places = as_table(
-        skew_join(students, sizes, "cohort").select(STUDENT, "cohort.*", "total_students")
-    )
-    table = KeyedTable(enrolments.sparkSession, f"{folder}/pass_rates", COHORT)
+    """The pass-rate report. Cohorts start at 0, and a student is added at their first pass only."""
+    places = as_table(records.memberships(enrolments))
+    passes = submissions.where(all_present(STUDENT) & scores.passes()).select(STUDENT)
+    passers = SeenRows(passes, f"{folder}/passed_students")
+    table = StoredTable(enrolments.sparkSession, f"{folder}/pass_rates")
     if table.last_commit() is None:
-        cohorts = places.drop(STUDENT).distinct()
-        nobody = F.lit(0).cast("bigint")
-        table.replace(standard.with_pass_rate(cohorts.withColumn("passed_students", nobody)))
-    passers = distinct(submissions.where(all_present(STUDENT) & scores.passes()).select(STUDENT))
-    counts = (
-        passers.join(places, STUDENT)
-        .groupBy(*COHORT, "total_students")
-        .agg(F.count("*").alias("passed_students"))
-    )
-    return keep_current(standard.with_pass_rate(counts), table, f"{folder}/checkpoint", every)
+        nobody_yet = records.pass_counts(places.withColumn("passed", F.lit(False)), *COHORT)
+        table.replace(standard.with_pass_rate(nobody_yet))
+
+    def add(rows: DataFrame, batch: int) -> None:
+        gained = skew_join(places, passers.add(rows, batch), STUDENT).withColumn(
+            "passed_students", F.lit(1)
+        )
+        counts = (
+            table.read()
+            .unionByName(gained, allowMissingColumns=True)
+            .groupBy(*COHORT)
+            .agg(*(F.sum(name).alias(name) for name in ("total_students", "passed_students")))
+            .where(all_present("total_students"))
+        )
+        table.replace(standard.with_pass_rate(counts), batch)
+
+    return Running(each_batch(passes, add, table, folder, every), table.read)
 
 
 def daily_volume(
     submissions: DataFrame, catalog: DataFrame, folder: str, every: str | None = None
 ) -> Running:
-    """Rows, invalid scores and mean score per day and assessment type. Late rows go to their own day.
+    """Rows, invalid scores and mean score per day and assessment type, late rows on their own day.
 
     The stored figures, a few rows per day, are the only state: each batch is added to them.
     """
@@ -92,5 +92,6 @@ def daily_volume(
         mean = F.try_divide("score_sum", F.col("total_rows") - F.col("invalid_rows"))
         return table.read().withColumn("mean_score", mean).drop("score_sum")
 
-    table.create(figures(submissions).schema)
-    return Running([each_batch(submissions, table, add, f"{folder}/checkpoint", every)], read)
+    stream = submissions.select(ASSESSMENT, "submitted_at", "score")
+    table.create(figures(stream).schema)
+    return Running(each_batch(stream, add, table, folder, every), read)

@@ -2,84 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.sinks.stored import KeyedTable, StoredTable
-from cohortlens.tasks.batches import drop_local_repeats
 
-# State is never evicted, so it is kept on disk rather than on the heap, unless the session says how.
+# State is never evicted, so unless the session says otherwise it is kept on disk, not the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class Running:
-    """Started `queries`, and a way to `read` their stored result at any time."""
+    """A started `query`, and a way to `read` its stored result at any time."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait until the queries end and return the result. If one fails, the rest are stopped."""
+        """Wait until the query ends and return the result."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            self.stop()
+            self.query.stop()
         return self.read()
 
-    def stop(self) -> None:
-        """Stop the queries. Starting them again carries on from their checkpoints."""
-        for query in self.queries:
-            query.stop()
-
-
-def distinct(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however far apart its copies arrive.
-
-    Spark's streaming deduplication has no map-side step and would send all copies of a row to
-    one task, so they are thinned out where they are read.
-    """
-    return stream.mapInArrow(drop_local_repeats, stream.schema).dropDuplicates()
-
 
 def each_batch(
     stream: DataFrame,
-    table: StoredTable,
     write: Callable[[DataFrame, int], None],
-    checkpoint: str,
+    last_table: StoredTable,
+    folder: str,
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call `write` for each batch that `table` does not include yet. It must commit to `table` last.
+    """Call `write` for each batch not yet in `last_table`, the table that `write` commits last.
 
     `every` is an interval such as "1 minute". Without one, the stream ends when it has caught up.
     """
 
     def once(rows: DataFrame, batch: int) -> None:
-        if table.includes(batch):
+        if last_table.includes(batch):
             # A replay after a stop. It still has to run, so that Spark commits its state.
             rows.write.format("noop").mode("append").save()
         else:
             write(rows, batch)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(once)
-    return _start(stream.sparkSession, writer, checkpoint, every)
+    writer = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(once)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    with _state_settings(stream.sparkSession):
+        return writer.start()
 
 
 def keep_current(
     updates: DataFrame,
     table: KeyedTable,
-    checkpoint: str,
+    folder: str,
     every: str | None,
     delete: Column | None = None,
 ) -> Running:
@@ -89,22 +80,7 @@ def keep_current(
     def upsert(rows: DataFrame, batch: int) -> None:
         table.upsert(rows, batch, delete)
 
-    return Running([each_batch(updates, table, upsert, checkpoint, every, "update")], table.read)
-
-
-def append_files(stream: DataFrame, path: str, checkpoint: str, every: str | None) -> Running:
-    """Append a stream to a Parquet folder through Spark's exactly-once file sink."""
-    spark = stream.sparkSession
-    query = _start(spark, stream.writeStream.format("parquet").option("path", path), checkpoint, every)
-    return Running([query], lambda: spark.read.schema(stream.schema).parquet(path))
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(spark):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return Running(each_batch(updates, upsert, table, folder, every, "update"), table.read)
 
 
 @contextmanager

@@ -89,12 +89,12 @@ def standardised(submissions: DataFrame, min_marks: int = scores.MIN_SUBMISSIONS
 
     Both average 50, so marks on hard and easy assessments can be compared.
     """
-    marks = records.marks(submissions)
+    marks = as_table(records.marks(submissions))
     spread = marks.groupBy(ASSESSMENT).agg(
         F.avg("mark").alias("mean"),
         F.when(varies("mark"), F.stddev_samp("mark")).alias("deviation"),
     )
-    ranks = value_ranks(marks, [ASSESSMENT], "mark", sized_by=records.markable(submissions))
+    ranks = value_ranks(marks, [ASSESSMENT], "mark")
     scale = skew_join(ranks.where(F.col("total") >= min_marks), spread, ASSESSMENT).select(
         ASSESSMENT,
         "mark",

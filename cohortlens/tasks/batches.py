@@ -1,4 +1,4 @@
-"""Adapters between Arrow batches and the task functions."""
+"""The adapter between Arrow batches and the task functions."""
 
 from __future__ import annotations
 
@@ -32,11 +32,3 @@ def for_each_file(
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     return files.mapInArrow(run, output)
-
-
-def drop_local_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one of each distinct row within every batch."""
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()

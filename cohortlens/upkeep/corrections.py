@@ -13,6 +13,9 @@ from cohortlens.schemas import MARK
 from cohortlens.sinks.stored import KeyedTable
 
 CHANGE_ORDER = ("changed_at", "change_id")
+MATCH_DAYS = 30
+
+_BUCKET_DAYS = 10
 
 
 def rejection_reason() -> Column:
@@ -70,6 +73,27 @@ def history(changes: DataFrame) -> DataFrame:
     )
 
 
+def concerned_attempts(changes: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each change with every attempt at that mark in the `MATCH_DAYS` up to it, ends included.
+
+    The join key includes a time bucket, so a mark with very many attempts is spread over many
+    tasks and a change meets only attempts near its own time.
+    """
+
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_date(time.cast("date")) / _BUCKET_DAYS)
+
+    changed_at, submitted_at = F.col("changed_at"), F.col("submitted_at")
+    earliest = changed_at - F.make_dt_interval(F.lit(MATCH_DAYS))
+    buckets = F.explode(F.sequence(bucket(earliest), bucket(changed_at)))
+    return (
+        attempts.withColumn("bucket", bucket(submitted_at))
+        .join(changes.withColumn("bucket", buckets), [*MARK, "bucket"])
+        .where(submitted_at.between(earliest, changed_at))
+        .select("change_id", *MARK, "submitted_at", F.col("score").alias("old_score"), "new_score")
+    )
+
+
 def marks_at(submissions: DataFrame, changes: DataFrame, moment: Column) -> DataFrame:
     """The marks as they stood at `moment`: work handed in by then, as corrected by then."""
     earned = records.marks(submissions.where(F.col("submitted_at") <= moment))

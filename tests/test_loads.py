@@ -126,7 +126,7 @@ def test_a_bad_number_refuses_the_load_and_leaves_nothing_behind(spark, tmp_path
     with pytest.raises(loads.LoadRefused, match="1 value.* num_submissions"):
         loads.load_staged(spark, path, ASSESSMENT_DIFFICULTY, warehouse)
     assert_rows(warehouse.read(ASSESSMENT_DIFFICULTY), [])
-    assert warehouse.table(ASSESSMENT_DIFFICULTY).unused_subfolders() == []
+    assert warehouse.table(ASSESSMENT_DIFFICULTY).unused_locations() == []
 
 
 @pytest.mark.parametrize("content", ["", ",".join(STUDENT_MEAN_SCORES.names) + "\n"])

@@ -34,7 +34,7 @@ def test_a_writer_discards_only_its_own_superseded_files(spark, tmp_path):
     for size in range(stored.KEPT_COMMITS + 2):
         table.replace(spark.range(size))
     assert len(list(tmp_path.glob("data-*"))) == stored.KEPT_COMMITS + 1
-    assert f"file:{earlier}" in table.unused_subfolders()
+    assert f"file:{earlier}" in table.unused_locations()
 
 
 def test_upserts_and_deletes_follow_a_dictionary_across_folds(spark, monkeypatch, tmp_path):

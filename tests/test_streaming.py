@@ -82,10 +82,10 @@ def test_a_stream_on_an_interval_takes_one_file_at_a_time_until_stopped(spark, t
         arrivals.add(submissions=tables["submissions"][piece::2])
     running = reports.assessment_difficulty(stream, str(tmp_path / "output"), every="100 milliseconds")
     try:
-        running.queries[0].processAllAvailable()
-        operators = running.queries[0].lastProgress.stateOperators
+        running.query.processAllAvailable()
+        operators = running.query.lastProgress.stateOperators
     finally:
-        running.stop()
+        running.query.stop()
     assert any("rocksdb" in metric for metric in operators[0].customMetrics)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert StoredTable(spark, str(tmp_path / "output/assessment_difficulty")).last_commit().batch == 2
@@ -115,7 +115,7 @@ def test_late_rows_extend_split_and_remove_a_streak(spark, tmp_path):
 
 def test_every_rejected_row_is_quarantined_with_a_reason(spark, odd_school, tmp_path):
     feeds.clean_submissions(Tables(spark, odd_school).stream("submissions"), str(tmp_path)).finish()
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = StoredTable(spark, str(tmp_path / "quarantine")).read()
     accepted = "id_assessment + id_student IS NOT NULL AND submitted_at IS NOT NULL AND score BETWEEN 0 AND 100"
     with duckdb_over(odd_school) as connection:
         rejected = connection.sql(f"FROM submissions WHERE NOT coalesce({accepted}, false)").fetchall()
