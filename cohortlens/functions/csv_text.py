@@ -1,8 +1,4 @@
-"""Fields and numbers in single lines of CSV text.
-
-Spark's CSV reader binds the columns of all files by the first header it meets. Delivered files
-each have a column order of their own, so their lines are split here and bound file by file.
-"""
+"""Fields and numbers in single lines of CSV text whose number of fields is not known ahead."""
 
 from __future__ import annotations
 

@@ -69,7 +69,8 @@ def fit_effects(
         steps, curvatures = [], []
         for side, table in tables.items():
             progress = Observation()
-            moved = _newton_step(observations, fitted, side, link, penalty, relaxation)
+            sums = _sums(observations, fitted, side, link)
+            moved = _newton_step(sums, side, link, penalty, relaxation)
             table.replace(
                 moved.observe(
                     progress, F.max(F.abs("step")).alias("step"), F.max("slopes").alias("slopes")
@@ -87,34 +88,47 @@ def fit_effects(
     raise RuntimeError(f"The effects did not settle in {max_sweeps} sweeps")
 
 
+def _with_effect(rows: DataFrame, fitted: dict[str, DataFrame], side: str) -> DataFrame:
+    if side not in fitted:
+        return rows.withColumn(EFFECT[side], F.lit(0.0))
+    return skew_join(rows, fitted[side].select(side, EFFECT[side]), side)
+
+
+def _sums(observations: DataFrame, fitted: dict[str, DataFrame], side: str, link: Link) -> DataFrame:
+    """Per id of `side`: its effect, and its targets, predictions and slopes summed."""
+    [other_side] = set(EFFECT) - {side}
+    own, other = F.col(EFFECT[side]), F.col(EFFECT[other_side])
+    rows = _with_effect(observations, fitted, other_side)
+    counts = F.count("*").alias("observations"), F.sum("target").alias("target_sum")
+    if link is LINEAR:
+        # The own effect can be added after summing, which spares a join of all observations.
+        sums = rows.groupBy(side).agg(*counts, F.sum(other).alias("others"))
+        rows_seen = F.col("observations")
+        return _with_effect(sums, fitted, side).withColumns(
+            {"predicted_sum": F.col("others") + rows_seen * own, "slopes": rows_seen}
+        )
+    return (
+        _with_effect(rows, fitted, side)
+        .withColumn("prediction", link.predict(own + other))
+        .groupBy(side, own)
+        .agg(
+            *counts,
+            F.sum("prediction").alias("predicted_sum"),
+            F.sum(link.slope(F.col("prediction"))).alias("slopes"),
+        )
+    )
+
+
 def _newton_step(
-    observations: DataFrame,
-    fitted: dict[str, DataFrame],
-    side: str,
-    link: Link,
-    penalty: float,
-    relaxation: float,
+    sums: DataFrame, side: str, link: Link, penalty: float, relaxation: float
 ) -> DataFrame:
-    rows = observations
-    for key, name in EFFECT.items():
-        if key in fitted:
-            rows = skew_join(rows, fitted[key].select(key, name), key)
-        else:
-            rows = rows.withColumn(name, F.lit(0.0))
-    rows = rows.withColumn("prediction", link.predict(F.col(EFFECT[STUDENT]) + F.col(EFFECT[ASSESSMENT])))
-    sums = rows.groupBy(side).agg(
-        F.max(EFFECT[side]).alias("effect"),
-        F.count("*").alias("observations"),
-        F.sum("target").alias("target_sum"),
-        F.sum("prediction").alias("predicted_sum"),
-        F.sum(link.slope(F.col("prediction"))).alias("slopes"),
-    )
-    pull = F.col("target_sum") - F.col("predicted_sum") - penalty * F.col("effect")
+    effect = F.col(EFFECT[side])
+    pull = F.col("target_sum") - F.col("predicted_sum") - penalty * effect
     step = pull / (F.col("slopes") + penalty)
     taken = F.greatest(F.least(relaxation * step, F.lit(link.max_step)), F.lit(-link.max_step))
     return sums.select(
         side,
-        (F.col("effect") + taken).alias(EFFECT[side]),
+        (effect + taken).alias(EFFECT[side]),
         "observations",
         "target_sum",
         step.alias("step"),

@@ -9,8 +9,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
-
 _KEY_HASH = "_key_hash"
 
 
@@ -43,14 +41,6 @@ def null_safe_join(
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted rows allow; otherwise it is shuffled.
-
-    For tables whose size Spark cannot estimate, such as the output of Python tasks.
-    """
-    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
-
-
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null."""
     return reduce(and_, (F.col(column).isNotNull() for column in columns))

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortlens.sinks.csv_export import export_csv
@@ -14,7 +14,7 @@ from cohortlens.sources.archives import inspect, with_members
 from cohortlens.sources.folders import Folder
 from cohortlens.tasks import files, zips
 from cohortlens.tasks.batches import for_each_file
-from cohortlens.workspace import materialise
+from cohortlens.workspace import as_table
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,10 @@ class Landing:
 
     def report_damage(self, path: str) -> None:
         """Export the list of damaged archives and warn if there are any."""
-        export_csv(self.damaged, path)
-        if not self.damaged.isEmpty():
-            log.warning("Damaged archives were not landed; they are listed in %s", path)
+        exported = Observation()
+        export_csv(self.damaged.observe(exported, F.count("*").alias("rows")), path)
+        if count := exported.get.get("rows"):
+            log.warning("%d damaged archive(s) were not landed; see %s", count, path)
 
 
 def winners(members: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ def land(archives: DataFrame, folder: str, landed: DataFrame | None = None) -> L
     if landed is not None:
         held = landed.select("file_name", F.struct(*ORIGIN).alias("held"))
         is_newer = F.col("held").isNull() | (F.struct(*ORIGIN) > F.col("held"))
-        chosen = chosen.join(held, "file_name", "left").where(is_newer).drop("held")
+        chosen = as_table(chosen.join(held, "file_name", "left").where(is_newer).drop("held"))
     copies = with_members(archives, chosen, partial(zips.copy_members, target.location), MANIFEST)
-    return Landing(materialise(copies), contents.damaged)
+    return Landing(as_table(copies), contents.damaged)
 
 
 def stored_checksums(names: DataFrame, folder: str) -> DataFrame:

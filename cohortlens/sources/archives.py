@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import landing_name
-from cohortlens.operators.joins import broadcast_if_small
 from cohortlens.session import shuffle_partitions
 from cohortlens.sources.folders import Folder
 from cohortlens.tasks import zips
 from cohortlens.tasks.batches import for_each_file
-from cohortlens.workspace import materialise
+from cohortlens.workspace import as_table
 
 SHARE_BYTES = 256 * 2**20
 BLOCKS_PER_BATCH = 32
@@ -77,7 +76,7 @@ def inspect(archives: DataFrame, share_bytes: int = SHARE_BYTES) -> Contents:
                 "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
             )
         )
-    checked = materialise(for_each_file(shares, zips.check_members, _CHECKED))
+    checked = as_table(for_each_file(shares, zips.check_members, _CHECKED))
     damaged = (
         checked.where(F.col("damage").isNotNull())
         .groupBy("archive_name")
@@ -98,14 +97,15 @@ def with_members(
 ) -> DataFrame:
     """Open each archive again and hand `work` the list of its rows in `members`.
 
-    Only names travel to the archives, and unpacked bytes are never shuffled. `members` needs
-    `archive_name`, `share` and `member_path`; its other columns are passed along.
+    Unpacked bytes are never shuffled, and nor are the archives while the list of names is small
+    enough to broadcast. `members` needs `archive_name`, `share` and `member_path`; its other
+    columns are passed along.
     """
     details = [name for name in members.columns if name not in ("archive_name", "share")]
     wanted = members.groupBy("archive_name", "share").agg(
         F.collect_list(F.struct(*details)).alias("members")
     )
-    tasks = _with_source(archives).join(broadcast_if_small(wanted, members.count()), "archive_name")
+    tasks = _with_source(archives).join(wanted, "archive_name")
     if "content" not in archives.columns:
         tasks = _spread(tasks)
     return for_each_file(tasks.drop("share"), work, schema, batch_rows)

@@ -1,4 +1,9 @@
-"""CSV readers: for delivered files that differ in layout, and for the library's own exports."""
+"""CSV readers: for delivered files that differ in layout, and for the library's own exports.
+
+Spark's reader binds the columns of all files by the first header it meets. Delivered files each
+have a column order of their own, so their fields are read by position and then picked by the
+header of their file, all in one scan however many layouts there are.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +11,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cohortlens.functions import csv_text
 from cohortlens.functions.paths import base_name
-from cohortlens.operators.joins import broadcast_if_small
 from cohortlens.tasks import files
 from cohortlens.tasks.batches import for_each_file
+from cohortlens.workspace import as_table
 
 # U+FFFF is reserved and never occurs in text.
 _NEVER_IN_TEXT = "\uffff"
@@ -55,37 +60,53 @@ def read_delivered(
 def _fields_by_name(
     spark: SparkSession, path: str, names: Sequence[str], pattern: str
 ) -> DataFrame:
-    file_id = F.col("_metadata.file_path").alias("file_id")
-    listing = (
-        spark.read.format("binaryFile")
-        .load(path, pathGlobFilter=pattern)
-        .select(file_id, F.col("path").alias("location"))
-    )
-    headers = for_each_file(
-        listing, files.read_header, "file_id string, location string, header string"
-    )
-    header = csv_text.header_names(F.col("header"))
-    layouts = headers.select(
-        "file_id",
-        base_name(F.col("location")).alias("file_name"),
-        *((F.array_position(header, name) - 1).cast("int").alias(name) for name in names),
-    )
+    layouts, width = _layouts(spark, path, names, pattern)
     lines = (
         spark.read.schema("raw_text string")
         .options(**_WHOLE_LINES, pathGlobFilter=pattern)
         .csv(path)
-        .select(file_id, "raw_text")
+        .select(_file_id(), "raw_text")
     )
+    slots = [f"_field_{position}" for position in range(width)]
+    parsed = F.from_csv("raw_text", ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
+    # Behind a generator a line is parsed once; a later filter would otherwise get its own copy.
     return (
-        lines.join(broadcast_if_small(layouts, listing.count()), "file_id")
-        .withColumn("fields", csv_text.split_fields(F.col("raw_text")))
-        .withColumns({name: F.get("fields", F.col(name)) for name in names})
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in names})
-        .withColumns({name: csv_text.empty_to_null(F.col(name)) for name in names})
-        .select("file_name", *names, "raw_text")
+        lines.join(layouts, "file_id")
+        .select("*", F.inline(F.array(parsed)))
+        .select("file_name", *(F.get(F.array(*slots), name).alias(name) for name in names), "raw_text")
     )
 
 
+def _layouts(
+    spark: SparkSession, path: str, names: Sequence[str], pattern: str
+) -> tuple[DataFrame, int]:
+    """Per file, the position of each of `names` in its header or -1; and the widest header."""
+    listing = (
+        spark.read.format("binaryFile")
+        .load(path, pathGlobFilter=pattern)
+        .select(_file_id(), F.col("path").alias("location"))
+    )
+    headers = for_each_file(
+        listing, files.read_header, "file_id string, location string, header string"
+    ).withColumn("header", csv_text.header_names(F.col("header")))
+    widest = Observation()
+    # Once the table is stored its size is known, and Spark broadcasts it if that is small.
+    layouts = as_table(
+        headers.hint("rebalance")
+        .observe(widest, F.max(F.array_size("header")).alias("width"))
+        .select(
+            "file_id",
+            base_name(F.col("location")).alias("file_name"),
+            *((F.array_position("header", name) - 1).cast("int").alias(name) for name in names),
+        )
+    )
+    return layouts, widest.get.get("width") or 1
+
+
+def _file_id() -> Column:
+    return F.col("_metadata.file_path").alias("file_id")
+
+
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that share one header and let Spark infer the types, in an extra pass."""
     return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, escape='"')

@@ -14,7 +14,6 @@ from pyarrow import fs
 from cohortlens.ingest import jobs
 from cohortlens.ingest.inference import infer_column_types
 from cohortlens.ingest.landed import LandedFiles
-from cohortlens.operators import joins
 from cohortlens.sinks.landing import land
 from cohortlens.sources import archives
 from cohortlens.tasks import files, zips
@@ -166,9 +165,8 @@ def test_inference_sees_the_last_line_of_a_member_of_many_blocks(spark):
     assert_rows(inferred.drop("archive_name", "member_path"), expected)
 
 
-def test_a_file_split_among_tasks_is_bound_by_its_own_header(spark, configure, monkeypatch, tmp_path):
+def test_a_file_split_among_tasks_is_bound_by_its_own_header(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     (tmp_path / "studentAssessment_a.csv").write_text(
         "score,id_student\n" + "".join(f"1,{student}\n" for student in range(2000))
     )
