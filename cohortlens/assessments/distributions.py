@@ -1,4 +1,4 @@
-"""How scores are spread over each assessment, and how that shifts with time, lateness and retries."""
+"""How each assessment's scores are spread, and how they shift with time, lateness and retries."""
 
 from __future__ import annotations
 
@@ -139,8 +139,10 @@ def drift(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
         ASSESSMENT, *kind, F.col(SEQ).cast("int").alias("slot"), F.col("mean").alias("mean_score")
     )
     # A slot has at most one assessment per presentation of its module, so a plain window is safe.
-    series = Window.partitionBy("code_module", "assessment_type", "slot").orderBy("code_presentation")
-    level, previous_level = (scores.difficulty_level(F.col(c)) for c in ("mean_score", "previous_mean"))
+    same_slot = Window.partitionBy("code_module", "assessment_type", "slot")
+    series = same_slot.orderBy("code_presentation")
+    level = scores.difficulty_level(F.col("mean_score"))
+    previous_level = scores.difficulty_level(F.col("previous_mean"))
     return (
         rated.select(
             ASSESSMENT,

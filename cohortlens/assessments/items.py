@@ -36,7 +36,9 @@ def discrimination(
         skew_join(marks, _student_totals(marks).where(F.col("marks") > 1), ENROLMENT)
         .withColumn("rest_mean", rest_mean)
         .groupBy(ASSESSMENT)
-        .agg(F.count("*").alias("students"), correlation("mark", "rest_mean").alias("discrimination"))
+        .agg(
+            F.count("*").alias("students"), correlation("mark", "rest_mean").alias("discrimination")
+        )
         .where(F.col("students") >= min_students)
         .withColumn("weak", F.col("discrimination") < WEAK_BELOW)
     )
@@ -72,7 +74,7 @@ def reliability(
 def pair_correlations(
     submissions: DataFrame, catalog: DataFrame, min_students: int = MIN_STUDENTS
 ) -> DataFrame:
-    """The correlation of every two assessments of a cohort on which enough students have both marks."""
+    """The correlation of every two assessments of a cohort that enough students both took."""
     marks = as_table(records.cohort_marks(submissions, catalog))
     pair = ("first_assessment", "second_assessment")
     first = marks.withColumnsRenamed({ASSESSMENT: pair[0], "mark": "first_mark"})

@@ -16,7 +16,8 @@ slots AS (
     WHERE code_module IS NOT NULL AND code_presentation IS NOT NULL AND assessment_type IS NOT NULL
 ),
 rated AS (
-    SELECT *, CASE WHEN mean >= 70 THEN 'Easy' WHEN mean >= 50 THEN 'Medium' ELSE 'Hard' END AS level
+    SELECT *,
+           CASE WHEN mean >= 70 THEN 'Easy' WHEN mean >= 50 THEN 'Medium' ELSE 'Hard' END AS level
     FROM slots JOIN statistics USING (id_assessment)
 )
 SELECT a.id_assessment, slot, a.mean AS mean_score, b.id_assessment AS previous_assessment,

@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--staging", required=True, help="folder for staged reports and run records")
     whole.add_argument("--warehouse", required=True, help="folder for the tables, or a JDBC URL")
     whole.add_argument("--database", help="also name the folder's tables in this catalog database")
-    whole.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password and more")
+    whole.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
     whole.add_argument("--resume", metavar="RUN_ID", help="carry on a run that was stopped")
     whole.add_argument(
         "--retry-delay",
@@ -120,8 +120,8 @@ def _refresh(options: argparse.Namespace) -> int:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.warehouse.startswith("jdbc:"):
-        properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-        return JdbcWarehouse(spark, options.warehouse, properties)
+        file = options.jdbc_properties
+        return JdbcWarehouse(spark, options.warehouse, json.loads(file.read_text()) if file else {})
     if options.database:
         return CatalogWarehouse(spark, options.warehouse, options.database)
     return FolderWarehouse(spark, options.warehouse)

@@ -18,7 +18,7 @@ MODULE = "code_module"
 
 
 def retention(enrolments: DataFrame, course_runs: DataFrame) -> DataFrame:
-    """The Kaplan-Meier share of each module's students `retained` after each week with a withdrawal.
+    """The Kaplan-Meier share of a module's students `retained` after each week with withdrawals.
 
     Students who stay are at risk until their run ends, so runs of any length can be pooled.
     """
@@ -41,12 +41,13 @@ def retention(enrolments: DataFrame, course_runs: DataFrame) -> DataFrame:
 
 
 def retakes(enrolments: DataFrame, course_runs: DataFrame) -> DataFrame:
-    """Per module, students whose first try failed, those who tried again and those who then passed."""
+    """Per module, students whose first try failed, those who retook it and those who passed."""
     places = records.enrolled(
         enrolments, scores.succeeded().alias("succeeded"), scores.fell_short().alias("fell_short")
     )
     order = Window.partitionBy(STUDENT, MODULE).orderBy("starts_on", "code_presentation")
     is_first, is_second = F.col("try") == 1, F.col("try") == 2
+    second_start = F.max(F.when(is_second, F.col("starts_on")))
     # Spark applies a limit on the row number before the shuffle, so no group is sent whole.
     students = (
         records.with_start(places, course_runs)
@@ -56,7 +57,7 @@ def retakes(enrolments: DataFrame, course_runs: DataFrame) -> DataFrame:
         .agg(
             F.max(is_first & F.col("fell_short") & ~F.col("succeeded")).alias("failed_first"),
             F.max(is_second & F.col("succeeded")).alias("passed_second"),
-            F.datediff(F.max(F.when(is_second, F.col("starts_on"))), F.min("starts_on")).alias("wait"),
+            F.datediff(second_start, F.min("starts_on")).alias("wait"),
         )
     )
     return (
@@ -119,9 +120,8 @@ def linked_groups(submissions: DataFrame, catalog: DataFrame, min_shared: int =
     """
     modules = catalog.where(all_present(MODULE))
     graded = modules.where(records.carries_weight()).select(ASSESSMENT, MODULE)
-    taken = as_table(
-        skew_join(records.markable(submissions), graded, ASSESSMENT).select(STUDENT, MODULE).distinct()
-    )
+    work = skew_join(records.markable(submissions), graded, ASSESSMENT)
+    taken = as_table(work.select(STUDENT, MODULE).distinct())
     ends = ("first", "second")
     first, second = (taken.withColumnRenamed(MODULE, end) for end in ends)
     links = as_table(

@@ -150,7 +150,9 @@ def by_background(
     )
     best = rates.groupBy(*group).agg(F.max("pass_rate").alias("best"))
     ratio = F.try_divide("pass_rate", "best").alias("ratio_to_best")
-    return skew_join(rates, best, group).select(*group, "value", "total_students", "pass_rate", ratio)
+    return skew_join(rates, best, group).select(
+        *group, "value", "total_students", "pass_rate", ratio
+    )
 
 
 def outliers(submissions: DataFrame, enrolments: DataFrame, z: float = 1.96) -> DataFrame:

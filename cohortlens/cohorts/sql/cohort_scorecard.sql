@@ -16,7 +16,10 @@ statistics AS (
     HAVING n >= 10
 ),
 means AS (
-    SELECT id_student, avg(score) AS mean FROM submissions WHERE score > 0 OR isnan(score) GROUP BY ALL
+    SELECT id_student, avg(score) AS mean
+    FROM submissions
+    WHERE score > 0 OR isnan(score)
+    GROUP BY ALL
 ),
 people AS (
     SELECT code_module, code_presentation, count(*) AS total_students,

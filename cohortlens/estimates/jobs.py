@@ -32,7 +32,7 @@ def approx_active_students(
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Students and assessments with an outsized share of all submissions, such as shared accounts."""
+    """Students and assessments with an outsized share of the rows, such as shared accounts."""
     return sketches.heavy_keys(Tables(spark, data_dir).submissions, [STUDENT, ASSESSMENT])
 
 

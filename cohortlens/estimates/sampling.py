@@ -22,7 +22,7 @@ def _grade_band(column: str) -> Column:
 def for_moderation(
     submissions: DataFrame, seed: int = 42, one_in: int = 10, at_least: int = 2
 ) -> DataFrame:
-    """Exactly one mark in `one_in`, rounded up and no fewer than `at_least`, per assessment and band.
+    """From each assessment and band, one mark in `one_in`, rounded up, and `at_least` so many.
 
     Marks are drawn in the order of a seeded hash of their ids. Each has the same chance, and the
     sample does not depend on row order, repeats or partitioning.

@@ -84,7 +84,7 @@ def active_students(days: DataFrame) -> DataFrame:
 
 
 def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = HEAVY_SHARE) -> DataFrame:
-    """The values of id `columns` that hold `share` of all rows, found in one pass with no shuffle of rows.
+    """The values of id `columns` that hold `share` of all rows, in one pass that shuffles no rows.
 
     Every value with that share is reported and none with less than half of it. Counts are off by
     less than a quarter of that share.
@@ -106,12 +106,12 @@ def heavy_keys(table: DataFrame, columns: Sequence[str], share: float = HEAVY_SH
         F.sum("_rows").alias("_rows"),
         *(call("approx_top_k_combine", F.col(name), tracked).alias(name) for name in columns),
     )
-    tops = (
-        item for name in columns for item in (F.lit(name), call("approx_top_k_estimate", F.col(name), most))
-    )
+    tops = (call("approx_top_k_estimate", F.col(name), most).alias(name) for name in columns)
     return (
-        merged.select("_rows", F.explode(F.create_map(*tops)).alias("column_name", "top"))
+        merged.select("_rows", *tops)
+        .unpivot("_rows", list(columns), "column_name", "top")
         .select("_rows", "column_name", F.inline("top"))
         .where(all_present("item") & (F.col("count") >= 0.75 * share * F.col("_rows")))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+        .drop("_rows")
+        .toDF("column_name", "key_value", "estimated_rows")
     )

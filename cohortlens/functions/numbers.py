@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Sums of doubles depend on row order from about the 13th decimal of a score on.
 _TRUSTED_DECIMALS = 11
-_NOISE = 10.0**-_TRUSTED_DECIMALS
+NOISE = 10.0**-_TRUSTED_DECIMALS
 
 
 def round_half_up(value: Column, decimals: int = 2) -> Column:
@@ -49,7 +49,7 @@ def without_negative_zero(value: Column) -> Column:
 
 def varies(column: str) -> Column:
     """Aggregate: whether the group's values differ by more than floating-point noise."""
-    return F.max(column) - F.min(column) > _NOISE
+    return F.max(column) - F.min(column) > NOISE
 
 
 def correlation(first: str, second: str) -> Column:

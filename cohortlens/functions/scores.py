@@ -30,7 +30,8 @@ DIFFICULTY_LEVELS = ("Hard", "Medium", "Easy")
 
 # Values of final_result.
 SUCCESSFUL_RESULTS = ("Pass", "Distinction")
-UNSUCCESSFUL_RESULTS = ("Fail", "Withdrawn")
+FAILED_RESULT = "Fail"
+UNSUCCESSFUL_RESULTS = (FAILED_RESULT, "Withdrawn")
 
 
 def _or_nan(score: Column, comparison: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import base_name
 from cohortlens.ingest.inference import infer_column_types
-from cohortlens.ingest.landed import LandedFiles, store_records
+from cohortlens.ingest.landed import LandedFiles, column_gaps, store_records
 from cohortlens.schemas import ENROLMENT, ENROLMENTS, pick
 from cohortlens.sinks.landing import land, stored_checksums, winners
 from cohortlens.sources import archives
@@ -99,10 +99,19 @@ def landed_record_counts(
     return (
         submissions.unionByName(enrolments)
         .groupBy("file_name")
-        .agg(F.count("*").alias("records"), F.count_if(F.col("bad_fields") > 0).alias("bad_records"))
+        .agg(
+            F.count("*").alias("records"), F.count_if(F.col("bad_fields") > 0).alias("bad_records")
+        )
     )
 
 
+def landed_column_gaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land the drops, then show which files leave the reports without ids, codes or scores."""
+    return column_gaps(_landed(spark, data_dir, output_dir))
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every delivered input file."""
     return infer_column_types(Tables(spark, data_dir).archives)

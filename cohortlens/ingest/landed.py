@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.schemas import ENROLMENTS, SUBMISSIONS, pick
+from cohortlens.schemas import ENROLMENT, ENROLMENTS, MARK, SUBMISSIONS, pick
+from cohortlens.sinks.exports import export_parquet
 from cohortlens.sinks.stored import StoredTable
 from cohortlens.sources.csv_files import read_delivered
 from cohortlens.sources.folders import Folder
@@ -21,6 +22,10 @@ ENROLMENT_FILES = "studentInfo*.csv"
 # Submissions are delivered without their time.
 DELIVERED_SUBMISSIONS = pick(SUBMISSIONS, *(n for n in SUBMISSIONS.names if n != "submitted_at"))
 
+# The columns that the three standard reports read.
+REPORTED_SUBMISSIONS = pick(SUBMISSIONS, *MARK, "score")
+REPORTED_ENROLMENTS = pick(ENROLMENTS, *ENROLMENT)
+
 
 @dataclass(frozen=True)
 class LandedFiles:
@@ -47,6 +52,22 @@ class LandedFiles:
         return self.enrolment_records().select(*ENROLMENTS.names)
 
 
+def column_gaps(landed: LandedFiles) -> DataFrame:
+    """Per file, each column of the reports that is null in some of its `records`, and how often.
+
+    A `null_values` equal to `records` usually means that the export lost or renamed the column.
+    """
+
+    def gaps(rows: DataFrame, schema: StructType) -> DataFrame:
+        nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in schema.names)
+        counts = rows.groupBy("file_name").agg(F.count("*").alias("records"), *nulls)
+        return counts.unpivot(["file_name", "records"], schema.names, "column_name", "null_values")
+
+    submissions = gaps(landed.submission_records(REPORTED_SUBMISSIONS), REPORTED_SUBMISSIONS)
+    enrolments = gaps(landed.enrolment_records(REPORTED_ENROLMENTS), REPORTED_ENROLMENTS)
+    return submissions.unionByName(enrolments).where(F.col("null_values") > 0)
+
+
 def open_inputs(spark: SparkSession, folder: str) -> Tables | LandedFiles:
     """The `submissions` and `enrolments` in a folder: its Parquet tables, or else its CSV files."""
     found = Folder(spark, folder)
@@ -65,7 +86,6 @@ def store_records(records: DataFrame, table_path: str, quarantine_path: str) ->
     is_bad = F.col("bad_fields") > 0
     table.replace(records.withColumn("raw_text", F.when(is_bad, F.col("raw_text"))))
     stored = table.read()
-    stored.where(is_bad).select("file_name", "bad_fields", "raw_text").write.parquet(
-        quarantine_path, mode="overwrite"
-    )
+    bad_records = stored.where(is_bad).select("file_name", "bad_fields", "raw_text")
+    export_parquet(bad_records, quarantine_path)
     return stored.drop("raw_text")

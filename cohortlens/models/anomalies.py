@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import records
+from cohortlens.functions.numbers import varies
 from cohortlens.models.exam_forecast import COURSEWORK, EXAM
 from cohortlens.models.standardising import z_scores
 from cohortlens.operators.joins import skew_join
@@ -42,11 +43,11 @@ def rank_students(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     signals = as_table(_signals(submissions, catalog))
     excess = {name: F.greatest(z, F.lit(0.0)) for name, z in z_scores(signals, SIGNALS).items()}
     oddness = F.round(F.sqrt(reduce(add, (z * z for z in excess.values()))), 6)
-    largest = F.greatest(*(F.struct(z.alias("z"), F.lit(n).alias("name")) for n, z in excess.items()))
+    named = (F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in excess.items())
     scored = signals.withColumns(
         {
             "oddness": oddness,
-            "main_signal": F.when(oddness > 0, largest["name"]),
+            "main_signal": F.when(oddness > 0, F.greatest(*named)["name"]),
             "everyone": F.lit(True),
         }
     )
@@ -72,11 +73,16 @@ def _signals(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     peers = (
         marks.groupBy(ASSESSMENT)
-        .agg(*(F.struct(F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd")).alias(f"{c}s") for c in ("mark", "day")))
+        .agg(
+            F.avg("mark").alias("peer_mark"),
+            F.when(varies("mark"), F.stddev_samp("mark")).alias("mark_spread"),
+            F.avg("day").alias("peer_day"),
+            F.when(F.max("day") > F.min("day"), F.stddev_samp("day")).alias("day_spread"),
+        )
         .join(catalog.select(ASSESSMENT, "assessment_type"), ASSESSMENT, "left")
     )
-    standing = F.try_divide(F.col("mark") - F.col("marks.mean"), F.col("marks.sd"))
-    timing = F.try_divide(F.col("day") - F.col("days.mean"), F.col("days.sd"))
+    standing = (F.col("mark") - F.col("peer_mark")) / F.col("mark_spread")
+    timing = (F.col("day") - F.col("peer_day")) / F.col("day_spread")
     kind = F.col("assessment_type")
     weight = F.count("*") / (F.count("*") + _PRIOR_MARKS)
     gap = F.avg(F.when(kind.isin(*COURSEWORK), standing)) - F.avg(F.when(kind == EXAM, standing))

@@ -53,7 +53,9 @@ def enrolment_signals(
     is_due = F.col("due_day") <= day
     weight = F.when(is_due & records.carries_weight(), F.col("weight"))
     work = records.cohort_work(catalog, "due_day", "weight")
-    due = work.groupBy(*COHORT).agg(F.count_if(is_due).alias("due"), F.sum(weight).alias("due_weight"))
+    due = work.groupBy(*COHORT).agg(
+        F.count_if(is_due).alias("due"), F.sum(weight).alias("due_weight")
+    )
     early_marks = (
         records.markable(submissions)
         .where(F.col("date_submitted") <= day)
@@ -74,7 +76,8 @@ def enrolment_signals(
             F.sum(weight * F.col("mark")).alias("points"),
         )
     )
-    rows = skew_join(places.join(progress, list(ENROLMENT), "left"), due, COHORT, "left").withColumns(
+    joined = skew_join(places.join(progress, list(ENROLMENT), "left"), due, COHORT, "left")
+    rows = joined.withColumns(
         {
             "has_marks": F.col("mean_mark").isNotNull(),
             "missed_share": 1 - F.try_divide(F.coalesce("done", F.lit(0)), F.col("due")),

@@ -26,11 +26,16 @@ def missing_mark_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate marks for work never handed in, and for a held-out tenth of the real marks."""
     tables = Tables(spark, data_dir)
     is_held_out = F.pmod(STUDENT, F.lit(10)) == F.pmod(ASSESSMENT, F.lit(10))
-    return scales.estimated_marks(tables.submissions, tables.enrolments, tables.catalog, is_held_out)
+    return scales.estimated_marks(
+        tables.submissions, tables.enrolments, tables.catalog, is_held_out
+    )
 
 
 def early_failure_warning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, score_from: str = "2024-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    score_from: str = "2024-01-01",
 ) -> DataFrame:
     """Learn from cohorts that started earlier who fails or withdraws, and score the later ones."""
     tables = Tables(spark, data_dir)

@@ -15,7 +15,9 @@ from cohortlens.workspace import as_table
 TRAITS = ("marks", "mean_mark", "spread")
 
 
-def segment(submissions: DataFrame, profiles: int = 5, min_marks: int = 3, seed: int = 42) -> DataFrame:
+def segment(
+    submissions: DataFrame, profiles: int = 5, min_marks: int = 3, seed: int = 42
+) -> DataFrame:
     """Each student's `TRAITS` and k-means `profile`, numbered from the lowest mean mark upwards."""
     students = as_table(
         records.marks(submissions)

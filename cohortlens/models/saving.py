@@ -3,10 +3,14 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
+from cohortlens.sinks.exports import require_replaceable
+
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     """Save `model` in place of any earlier one at `path` and read it back."""
-    model.write().overwrite().save(path)
+    writer = model.write()
+    require_replaceable(writer.sparkSession, path, "metadata", "stages")
+    writer.overwrite().save(path)
     return PipelineModel.load(path)
 
 

@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 
 from cohortlens import records
 from cohortlens.functions import scores
-from cohortlens.operators.effects import EFFECT, LINEAR, LOGISTIC, Effects, fit_effects, logistic
+from cohortlens.operators.effects import EFFECT, Model, fit_effects, logistic
 from cohortlens.operators.joins import skew_join
 from cohortlens.schemas import ASSESSMENT, COHORT, MARK, STUDENT
 from cohortlens.workspace import as_table
 
 
-def _fit_marks(marks: DataFrame, penalty: float, tolerance: float) -> tuple[float, Effects]:
-    """The mean of stored `marks` and the effects that explain their distance from it."""
+def _centred(marks: DataFrame) -> tuple[float, DataFrame]:
+    """The mean mark, or mid-range if there is none, and each mark's distance from it."""
     mean = marks.agg(F.coalesce(F.avg("mark"), F.lit(sum(scores.SCORE_RANGE) / 2))).first()[0]
-    centred = marks.select(*MARK, (F.col("mark") - mean).alias("target"))
-    return mean, fit_effects(centred, LINEAR, penalty, tolerance)
+    return mean, marks.select(*MARK, (F.col("mark") - mean).alias("target"))
 
 
 def adjusted_difficulty(
@@ -32,7 +31,8 @@ def adjusted_difficulty(
     `penalty` draws the effects of students and assessments with few marks towards zero.
     """
     marks = as_table(records.marks(submissions))
-    mean, effects = _fit_marks(marks, penalty, tolerance)
+    mean, distances = _centred(marks)
+    effects = fit_effects(distances, Model.LINEAR, penalty, tolerance)
     raw_means = marks.groupBy(ASSESSMENT).agg(F.avg("mark").alias("raw_mean"))
     return effects.assessments.join(raw_means, ASSESSMENT).select(
         ASSESSMENT,
@@ -49,7 +49,7 @@ def ability_scale(submissions: DataFrame, tolerance: float = 0.004) -> DataFrame
     """
     passed = scores.passes(column="mark").cast("double").alias("target")
     outcomes = as_table(records.marks(submissions).select(*MARK, passed))
-    return fit_effects(outcomes, LOGISTIC, 1, tolerance).students.select(
+    return fit_effects(outcomes, Model.LOGISTIC, 1, tolerance).students.select(
         STUDENT,
         F.col("observations").alias("marks"),
         F.col("target_sum").cast("bigint").alias("passes"),
@@ -63,27 +63,27 @@ def estimated_marks(
     catalog: DataFrame,
     is_held_out: Column,
     penalty: float = 2,
-    tolerance: float = 50,
+    sweeps: int = 4,
 ) -> DataFrame:
     """An `estimate` of each mark that an enrolled student lacks, from everyone's other marks.
 
     Marks that are held out play no part in the fit and are estimated too, beside their `actual`
     value, to show how far the estimates can be trusted. A student or assessment with nothing to
-    learn from counts as average.
+    learn from counts as average. Sums of effects settle within a few `sweeps`, long before the
+    effects themselves do.
     """
     marks = as_table(records.marks(submissions))
-    mean, effects = _fit_marks(marks.where(~is_held_out), penalty, tolerance)
-    students = skew_join(
-        records.enrolled(enrolments), effects.students.select(STUDENT, EFFECT[STUDENT]), STUDENT, "left"
-    )
-    work = records.cohort_work(catalog).join(
-        effects.assessments.select(ASSESSMENT, EFFECT[ASSESSMENT]), ASSESSMENT, "left"
-    )
-    estimate = mean + F.col(EFFECT[STUDENT]) + F.col(EFFECT[ASSESSMENT])
+    mean, distances = _centred(marks.where(~is_held_out))
+    effects = fit_effects(distances, Model.LINEAR, penalty, tolerance=None, max_sweeps=sweeps)
+    abilities = effects.students.select(STUDENT, EFFECT[STUDENT])
+    easiness = effects.assessments.select(ASSESSMENT, EFFECT[ASSESSMENT])
+    students = skew_join(records.enrolled(enrolments), abilities, STUDENT, "left")
+    work = records.cohort_work(catalog).join(easiness, ASSESSMENT, "left")
+    estimate = scores.clip(mean + F.col(EFFECT[STUDENT]) + F.col(EFFECT[ASSESSMENT]))
     return (
         skew_join(students, work, COHORT)
         .fillna(0.0, list(EFFECT.values()))
         .join(marks, list(MARK), "left")
         .where(F.col("mark").isNull() | is_held_out)
-        .select(STUDENT, ASSESSMENT, F.col("mark").alias("actual"), scores.clip(estimate).alias("estimate"))
+        .select(STUDENT, ASSESSMENT, F.col("mark").alias("actual"), estimate.alias("estimate"))
     )

@@ -49,5 +49,7 @@ def _only_stars(links: DataFrame) -> bool:
     ends = links.select("node", F.lit(True).alias("is_upper")).unionByName(
         links.select(F.col("root").alias("node"), F.lit(False).alias("is_upper"))
     )
-    roles = ends.groupBy("node").agg(F.max("is_upper").alias("has_root"), F.count("*").alias("ends"))
+    roles = ends.groupBy("node").agg(
+        F.max("is_upper").alias("has_root"), F.count("*").alias("ends")
+    )
     return roles.where(F.col("has_root") & (F.col("ends") > 1)).isEmpty()

@@ -8,8 +8,9 @@ stands still. Steps are over-relaxed (Young's method), which about halves the nu
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,24 +24,21 @@ EFFECT = {STUDENT: "student_effect", ASSESSMENT: "assessment_effect"}
 
 _FIRST_RELAXATION = 1.3
 _MAX_RELAXATION = 1.9
+_TUNE_EVERY = 4
+# Newton steps on log-odds overshoot when they start far from the answer.
+_MAX_LOGISTIC_STEP = 1.0
+# Beyond this, the error bound would ask for steps smaller than floating-point noise.
+_MAX_CURVATURE = 10_000
 
 
-@dataclass(frozen=True)
-class Link:
-    """How the sum of two effects predicts a target, and the slope of that prediction."""
-
-    predict: Callable[[Column], Column]
-    slope: Callable[[Column], Column]
-    max_step: float
-
-
-def logistic(value: Column) -> Column:
-    """The chance that goes with these log-odds."""
-    return 1 / (1 + F.exp(-value))
+class Model(Enum):
+    """What the sum of a student's and an assessment's effect stands for."""
 
+    LINEAR = auto()
+    """The expected target. The loss is half the squared error."""
 
-LINEAR = Link(lambda total: total, lambda prediction: F.lit(1.0), math.inf)
-LOGISTIC = Link(logistic, lambda chance: chance * (1 - chance), 1.0)
+    LOGISTIC = auto()
+    """The log-odds that the target is 1 and not 0. The loss is the negative log-likelihood."""
 
 
 @dataclass(frozen=True)
@@ -51,96 +49,105 @@ class Effects:
     assessments: DataFrame
 
 
+def logistic(log_odds: Column) -> Column:
+    """The chance that goes with these log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def fit_effects(
-    observations: DataFrame, link: Link, penalty: float, tolerance: float, max_sweeps: int = 500
+    observations: DataFrame,
+    model: Model,
+    penalty: float,
+    tolerance: float | None,
+    max_sweeps: int = 500,
 ) -> Effects:
-    """Minimise the loss of `link` on column `target` plus `penalty` / 2 times the squared effects.
+    """Minimise the model's loss on column `target` plus `penalty` / 2 times the squared effects.
 
-    The loss is half the squared error for `LINEAR` and the negative log-likelihood for
-    `LOGISTIC`. Every effect ends within about `tolerance` of its value at the minimum.
-    `observations` is read on every pass, so it should be stored.
+    Every effect ends within about `tolerance` of its value at the minimum. Without a tolerance,
+    `max_sweeps` are run. `observations` is read on every pass, so it should be stored.
     """
     spark = observations.sparkSession
     folder = output_folder(spark)
     tables = {side: StoredTable(spark, f"{folder}/{side}") for side in EFFECT}
     fitted: dict[str, DataFrame] = {}
-    relaxation, last_step = 1.0, math.inf
-    for sweep in range(max_sweeps):
-        steps, curvatures = [], []
+    relaxation, largest_steps = 1.0, []
+    for _ in range(max_sweeps):
+        progress = []
         for side, table in tables.items():
-            progress = Observation()
-            sums = _sums(observations, fitted, side, link)
-            moved = _newton_step(sums, side, link, penalty, relaxation)
-            table.replace(
-                moved.observe(
-                    progress, F.max(F.abs("step")).alias("step"), F.max("slopes").alias("slopes")
-                ).drop("step", "slopes")
+            seen = Observation()
+            moved = _newton_step(observations, fitted, side, model, penalty, relaxation).observe(
+                seen, F.max(F.abs("step")).alias("step"), F.max("curvature").alias("curvature")
             )
+            table.replace(moved.drop("step", "curvature"))
             fitted[side] = table.read()
-            steps.append(progress.get.get("step") or 0.0)
-            curvatures.append(progress.get.get("slopes") or 0.0)
-        # A sweep shrinks any error by at least penalty / (penalty + the lighter side's curvature).
-        step = max(steps)
-        if 2 * step * (min(curvatures) + penalty) / penalty <= tolerance:
-            return Effects(fitted[STUDENT], fitted[ASSESSMENT])
-        relaxation = _FIRST_RELAXATION if sweep < 5 else _tuned(relaxation, step / last_step)
-        last_step = step
-    raise RuntimeError(f"The effects did not settle in {max_sweeps} sweeps")
+            progress.append(seen.get)
+        largest_steps.append(max(side.get("step") or 0 for side in progress))
+        # A plain sweep removes at least penalty / (penalty + curvature) of any error.
+        curvature = min(_MAX_CURVATURE, *(side.get("curvature") or 0 for side in progress))
+        if 2 * largest_steps[-1] * (penalty + curvature) / penalty <= (tolerance or 0):
+            break
+        relaxation = _next_relaxation(relaxation, largest_steps)
+    else:
+        if tolerance is not None:
+            raise RuntimeError(f"The effects did not settle in {max_sweeps} sweeps")
+    return Effects(fitted[STUDENT], fitted[ASSESSMENT])
 
 
-def _with_effect(rows: DataFrame, fitted: dict[str, DataFrame], side: str) -> DataFrame:
-    if side not in fitted:
-        return rows.withColumn(EFFECT[side], F.lit(0.0))
-    return skew_join(rows, fitted[side].select(side, EFFECT[side]), side)
+def _newton_step(
+    observations: DataFrame,
+    fitted: dict[str, DataFrame],
+    side: str,
+    model: Model,
+    penalty: float,
+    relaxation: float,
+) -> DataFrame:
+    """The new effects of `side`, with the plain Newton `step` and the loss's `curvature`."""
 
+    def with_effect(rows: DataFrame, key: str) -> DataFrame:
+        if key not in fitted:
+            return rows.withColumn(EFFECT[key], F.lit(0.0))
+        return skew_join(rows, fitted[key].select(key, EFFECT[key]), key)
 
-def _sums(observations: DataFrame, fitted: dict[str, DataFrame], side: str, link: Link) -> DataFrame:
-    """Per id of `side`: its effect, and its targets, predictions and slopes summed."""
     [other_side] = set(EFFECT) - {side}
     own, other = F.col(EFFECT[side]), F.col(EFFECT[other_side])
-    rows = _with_effect(observations, fitted, other_side)
+    rows = with_effect(observations, other_side)
     counts = F.count("*").alias("observations"), F.sum("target").alias("target_sum")
-    if link is LINEAR:
+    if model is Model.LINEAR:
         # The own effect can be added after summing, which spares a join of all observations.
-        sums = rows.groupBy(side).agg(*counts, F.sum(other).alias("others"))
-        rows_seen = F.col("observations")
-        return _with_effect(sums, fitted, side).withColumns(
-            {"predicted_sum": F.col("others") + rows_seen * own, "slopes": rows_seen}
-        )
-    return (
-        _with_effect(rows, fitted, side)
-        .withColumn("prediction", link.predict(own + other))
-        .groupBy(side, own)
-        .agg(
-            *counts,
-            F.sum("prediction").alias("predicted_sum"),
-            F.sum(link.slope(F.col("prediction"))).alias("slopes"),
+        sums = with_effect(rows.groupBy(side).agg(*counts, F.sum(other).alias("others")), side)
+        curvature = F.col("observations")
+        predicted, limit = F.col("others") + curvature * own, math.inf
+    else:
+        chance = F.col("chance")
+        sums = (
+            with_effect(rows, side)
+            .withColumn("chance", logistic(own + other))
+            .groupBy(side, own)
+            .agg(*counts, F.sum(chance).alias("passes"), F.sum(chance * (1 - chance)).alias("info"))
         )
-    )
-
-
-def _newton_step(
-    sums: DataFrame, side: str, link: Link, penalty: float, relaxation: float
-) -> DataFrame:
-    effect = F.col(EFFECT[side])
-    pull = F.col("target_sum") - F.col("predicted_sum") - penalty * effect
-    step = pull / (F.col("slopes") + penalty)
-    taken = F.greatest(F.least(relaxation * step, F.lit(link.max_step)), F.lit(-link.max_step))
+        predicted, curvature, limit = F.col("passes"), F.col("info"), _MAX_LOGISTIC_STEP
+    step = (F.col("target_sum") - predicted - penalty * own) / (curvature + penalty)
+    taken = F.greatest(F.least(relaxation * step, F.lit(limit)), F.lit(-limit))
     return sums.select(
         side,
-        (effect + taken).alias(EFFECT[side]),
+        (own + taken).alias(EFFECT[side]),
         "observations",
         "target_sum",
         step.alias("step"),
-        "slopes",
+        curvature.alias("curvature"),
     )
 
 
-def _tuned(relaxation: float, rate: float) -> float:
-    """The relaxation that suits the observed rate of convergence (Hageman and Young, 1981)."""
-    if rate >= 1:
+def _next_relaxation(relaxation: float, steps: Sequence[float]) -> float:
+    """Now and then, suit the relaxation to how fast the steps shrink (Hageman and Young, 1981)."""
+    if len(steps) == 1:
+        return _FIRST_RELAXATION
+    if len(steps) % _TUNE_EVERY != 1:
+        return relaxation
+    if len(steps) > 3 * _TUNE_EVERY and steps[-1] >= steps[-3 * _TUNE_EVERY]:
         return (1 + relaxation) / 2
-    if rate <= (relaxation - 1) ** 0.6:
+    rate = math.sqrt(steps[-1] / steps[-3])
+    if not (relaxation - 1) ** 0.6 < rate < 1:
         return relaxation
     plain_rate = (rate + relaxation - 1) ** 2 / (rate * relaxation**2)
     return min(2 / (1 + math.sqrt(max(1 - plain_rate, 0))), _MAX_RELAXATION)

@@ -21,7 +21,7 @@ from cohortlens.plans.journal import Journal
 from cohortlens.plans.published import BRANCHES, DIFFICULTY, MEAN_SCORES, PASS_RATES, Branch
 from cohortlens.reports import standard
 from cohortlens.schemas import ASSESSMENT, ASSESSMENT_CATALOG, pick
-from cohortlens.sinks.csv_export import export_csv
+from cohortlens.sinks.exports import export_csv
 from cohortlens.sinks.jdbc import JdbcWarehouse, embedded_warehouse
 from cohortlens.sinks.warehouse import CatalogWarehouse, FolderWarehouse, TableSpec, Warehouse
 from cohortlens.sources.csv_files import read_inferred, read_staged
@@ -240,7 +240,9 @@ def _loaded(
     return warehouse.read(spec)
 
 
-def _publish_all(spark: SparkSession, data_dir: str, output: str, warehouse: Warehouse) -> DataFrame:
+def _publish_all(
+    spark: SparkSession, data_dir: str, output: str, warehouse: Warehouse
+) -> DataFrame:
     tables = Tables(spark, data_dir)
     staging = f"{output}/staging"
     journal = Journal(spark, f"{staging}/runs/{uuid.uuid4().hex}")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.plans.published import BRANCHES
 from cohortlens.quality import checks
 from cohortlens.schemas import ENROLMENT, MARK
+from cohortlens.sinks.exports import export_parquet
 from cohortlens.sources.tables import Tables
 from cohortlens.workspace import output_folder
 
@@ -25,8 +26,7 @@ def unmatched_submissions(
     tables = Tables(spark, data_dir)
     rows = checks.unmatched(tables.submissions, tables.enrolments, tables.catalog)
     path = f"{output_folder(spark, output_dir)}/quarantine/unmatched_submissions"
-    rows.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+    return export_parquet(rows, path)
 
 
 def duplicate_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:

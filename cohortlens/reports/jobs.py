@@ -15,7 +15,7 @@ from cohortlens.ingest.landed import open_inputs
 from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.reports import standard
 from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, MARK, STUDENT
-from cohortlens.sinks.csv_export import export_csv
+from cohortlens.sinks.exports import export_csv
 from cohortlens.sources.csv_files import read_export
 from cohortlens.sources.tables import Tables
 from cohortlens.sources.views import run_sql
@@ -56,7 +56,9 @@ def mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.mean_scores(inputs.submissions, inputs.enrolments)
 
 
-def pass_rates(spark: SparkSession, data_dir: str, pass_mark: float = scores.PASS_MARK) -> DataFrame:
+def pass_rates(
+    spark: SparkSession, data_dir: str, pass_mark: float = scores.PASS_MARK
+) -> DataFrame:
     """Enrolled students, passed students and pass rate per cohort."""
     inputs = open_inputs(spark, data_dir)
     return standard.pass_rates(inputs.submissions, inputs.enrolments, pass_mark)

@@ -1,6 +1,8 @@
 -- The actual pairs behind each mean score, and the rows on either side of them.
 WITH work AS (
-    SELECT id_student, row_number() OVER () AS work_row FROM submissions WHERE score > 0 OR isnan(score)
+    SELECT id_student, row_number() OVER () AS work_row
+    FROM submissions
+    WHERE score > 0 OR isnan(score)
 ),
 places AS (
     SELECT id_student, code_module, code_presentation, row_number() OVER () AS place_row

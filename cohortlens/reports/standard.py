@@ -85,7 +85,7 @@ def score_statistics(
     score_range: Sequence[float] = scores.SCORE_RANGE,
     min_submissions: int = scores.MIN_SUBMISSIONS,
 ) -> DataFrame:
-    """Unrounded `mean`, sample `deviation` and `num_submissions` per assessment with enough rows."""
+    """Unrounded `mean`, sample `deviation` and `num_submissions` of large enough assessments."""
     return (
         submissions.where(scores.in_range(bounds=score_range))
         .groupBy(ASSESSMENT)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlens.sinks.exports import export_parquet, require_replaceable
 from cohortlens.workspace import materialise
 
 _CODE = "code_presentation"
@@ -29,6 +30,7 @@ class PresentationTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Put `rows` in place of the whole table. No shuffle gathers a presentation in one task."""
+        require_replaceable(self.spark, self.path, f"{_PARTITION}=")
         self._write(rows, "static")
 
     def replace_presentation(self, code: str, rows: DataFrame) -> None:
@@ -37,7 +39,7 @@ class PresentationTable:
         if own.isEmpty():
             # A dynamic overwrite replaces only the partitions that it has rows for.
             name = self.spark.range(1).select(_partition_value(F.lit(code))).first()[0]
-            own.write.parquet(f"{self.path}/{_PARTITION}={name}", mode="overwrite")
+            export_parquet(own, f"{self.path}/{_PARTITION}={name}")
         else:
             self._write(own, "dynamic")
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cohortlens.sinks.csv_export import export_csv
+from cohortlens.sinks.exports import export_csv
 from cohortlens.sources.archives import inspect, with_members
 from cohortlens.sources.folders import Folder
 from cohortlens.tasks import files, zips

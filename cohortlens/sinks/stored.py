@@ -132,7 +132,7 @@ class StoredTable:
         outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
         start = next(outweighed, len(sizes) - 2)
         merged = self._combine(last.schema, last.layers[start:], over_others=start > 0)
-        self._write(merged.hint("rebalance"), last.schema, last.layers[:start], None)
+        self._write(merged, last.schema, last.layers[:start], None)
 
     def _combine(
         self, schema: StructType, layers: Sequence[str], over_others: bool = False

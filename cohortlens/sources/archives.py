@@ -67,7 +67,7 @@ class Contents:
 
 def inspect(archives: DataFrame, share_bytes: int = SHARE_BYTES) -> Contents:
     """Read every archive through once, keeping only names, sizes and checksums."""
-    if "content" in archives.columns:
+    if _holds_bytes(archives):
         shares = _with_source(archives).withColumns({"share": F.lit(0), "shares": F.lit(1)})
     else:
         count = F.greatest(F.ceil(F.col("length") / share_bytes), F.lit(1)).cast("int")
@@ -83,7 +83,7 @@ def inspect(archives: DataFrame, share_bytes: int = SHARE_BYTES) -> Contents:
         .agg(F.min("damage").alias("damage"))
     )
     members = checked.where(F.col("damage").isNull()).drop("damage")
-    if "content" not in archives.columns:
+    if not _holds_bytes(archives):
         members = members.join(damaged, "archive_name", "left_anti")
     return Contents(members.withColumn("landing_name", landing_name(F.col("member_path"))), damaged)
 
@@ -106,7 +106,7 @@ def with_members(
         F.collect_list(F.struct(*details)).alias("members")
     )
     tasks = _with_source(archives).join(wanted, "archive_name")
-    if "content" not in archives.columns:
+    if not _holds_bytes(archives):
         tasks = _spread(tasks)
     return for_each_file(tasks.drop("share"), work, schema, batch_rows)
 
@@ -118,10 +118,15 @@ def unpack(archives: DataFrame) -> DataFrame:
     return with_members(archives, members, zips.read_byte_blocks, schema, BLOCKS_PER_BATCH)
 
 
+def _holds_bytes(archives: DataFrame) -> bool:
+    return "content" in archives.columns
+
+
 def _with_source(archives: DataFrame, *kept: str) -> DataFrame:
-    absent = {"content": F.lit(None).cast("binary"), "location": F.lit(None).cast("string")}
-    source = [name if name in archives.columns else none.alias(name) for name, none in absent.items()]
-    return archives.select("archive_name", *source, *kept)
+    """The name and both possible sources of each archive; the one it does not have is null."""
+    absent, kind = ("location", "string") if _holds_bytes(archives) else ("content", "binary")
+    complete = archives.withColumn(absent, F.lit(None).cast(kind))
+    return complete.select("archive_name", "content", "location", *kept)
 
 
 def _spread(shares: DataFrame) -> DataFrame:

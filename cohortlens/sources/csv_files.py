@@ -69,11 +69,12 @@ def _fields_by_name(
     )
     slots = [f"_field_{position}" for position in range(width)]
     parsed = F.from_csv("raw_text", ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
+    picked = (F.get(F.array(*slots), name).alias(name) for name in names)
     # Behind a generator a line is parsed once; a later filter would otherwise get its own copy.
     return (
         lines.join(layouts, "file_id")
         .select("*", F.inline(F.array(parsed)))
-        .select("file_name", *(F.get(F.array(*slots), name).alias(name) for name in names), "raw_text")
+        .select("file_name", *picked, "raw_text")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.sinks.stored import KeyedTable, StoredTable
+from cohortlens.workspace import short_lived_tables
 
 # State is never evicted, so unless the session says otherwise it is kept on disk, not the heap.
 _STATE_SETTINGS = {
@@ -55,7 +56,8 @@ def each_batch(
             # A replay after a stop. It still has to run, so that Spark commits its state.
             rows.write.format("noop").mode("append").save()
         else:
-            write(rows, batch)
+            with short_lived_tables():
+                write(rows, batch)
 
     writer = (
         stream.writeStream.outputMode(mode)

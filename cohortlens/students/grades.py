@@ -34,19 +34,17 @@ def own_and_overall_means(
     return skew_join(places.fillna({"own_count": 0}), overall, STUDENT)
 
 
-def course_grades(submissions: DataFrame, enrolments: DataFrame, catalog: DataFrame) -> DataFrame:
+def course_grades(marks: DataFrame, enrolments: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per enrolment, the weighted `grade` over its cohort's graded work, missing marks being 0.
 
     Weights are totalled per cohort and marks per enrolment, so missing work is never listed.
     """
-    graded = catalog.where(records.carries_weight())
-    totals = (
-        records.cohort_work(graded, "weight")
-        .groupBy(*COHORT)
-        .agg(F.count("*").alias("graded"), F.sum("weight").alias("total_weight"))
+    graded = records.cohort_work(catalog.where(records.carries_weight()), "weight")
+    totals = graded.groupBy(*COHORT).agg(
+        F.count("*").alias("graded"), F.sum("weight").alias("total_weight")
     )
     earned = (
-        records.cohort_marks(submissions, graded, "weight")
+        skew_join(marks, graded, ASSESSMENT)
         .groupBy(*ENROLMENT)
         .agg(F.count("*").alias("marked"), F.sum(F.col("weight") * F.col("mark")).alias("points"))
     )
@@ -61,6 +59,30 @@ def course_grades(submissions: DataFrame, enrolments: DataFrame, catalog: DataFr
     )
 
 
+def disputed_results(marks: DataFrame, enrolments: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Enrolments whose recorded result their course grade does not bear out, with the `finding`.
+
+    Withdrawals are left out, as they say nothing about the grade.
+    """
+    results = records.enrolled(
+        enrolments,
+        scores.succeeded().alias("recorded_pass"),
+        (F.count_if(F.col("final_result") == scores.FAILED_RESULT) > 0).alias("recorded_fail"),
+    )
+    recorded_pass, recorded_fail = F.col("recorded_pass"), F.col("recorded_fail")
+    finding = (
+        F.when(recorded_pass & recorded_fail, "conflicting_results")
+        .when(recorded_pass & ~F.col("passed"), "passed_below_mark")
+        .when(recorded_fail & F.col("passed"), "failed_above_mark")
+    )
+    return (
+        course_grades(marks, enrolments, catalog)
+        .join(results, list(ENROLMENT))
+        .select(*ENROLMENT, "grade", finding.alias("finding"))
+        .where(all_present("finding"))
+    )
+
+
 def rankings(submissions: DataFrame, enrolments: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each enrolled student's `position` and `percentile` in their cohort, by mean mark.
 
@@ -114,7 +136,7 @@ def running_means(submissions: DataFrame, recent: int = 3) -> DataFrame:
         [STUDENT],
         records.ATTEMPT_ORDER,
         running={"score_sum": F.col("score")},
-        nearby=lambda window: {"recent_mean": F.avg("score").over(window.rowsBetween(1 - recent, 0))},
+        nearby=lambda walk: {"recent_mean": F.avg("score").over(walk.rowsBetween(1 - recent, 0))},
         reach=recent - 1,
         sized_by=rows,
     )
@@ -142,9 +164,10 @@ def transcripts(submissions: DataFrame, enrolments: DataFrame, catalog: DataFram
     )
     students = enrolments.where(all_present(STUDENT)).groupBy(STUDENT).agg(cohorts.alias("cohorts"))
     modules = catalog.select(ASSESSMENT, "code_module")
+    entry = F.struct(ASSESSMENT, "code_module", "mark")
     marks = (
         skew_join(records.marks(submissions), modules, ASSESSMENT, "left")
         .groupBy(STUDENT)
-        .agg(F.sort_array(F.collect_list(F.struct(ASSESSMENT, "code_module", "mark"))).alias("marks"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("marks"))
     )
     return students.join(marks, STUDENT, "left").withColumn("marks", F.coalesce("marks", F.array()))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens import records
+from cohortlens.sinks.exports import export_json
 from cohortlens.sources.tables import Tables
 from cohortlens.students import grades, support
 from cohortlens.workspace import output_folder
@@ -18,7 +20,15 @@ def own_cohort_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_course_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course grade of each enrolment from assessment weights, missing work counting as zero."""
     tables = Tables(spark, data_dir)
-    return grades.course_grades(tables.submissions, tables.enrolments, tables.catalog)
+    marks = records.marks(tables.submissions)
+    return grades.course_grades(marks, tables.enrolments, tables.catalog)
+
+
+def disputed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded passes and fails that the course grade contradicts, for the exam board."""
+    tables = Tables(spark, data_dir)
+    marks = records.marks(tables.submissions)
+    return grades.disputed_results(marks, tables.enrolments, tables.catalog)
 
 
 def cohort_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +53,7 @@ def student_transcripts(
     """Export each student's cohorts and marks as one line of JSON and return what was written."""
     tables = Tables(spark, data_dir)
     transcripts = grades.transcripts(tables.submissions, tables.enrolments, tables.catalog)
-    path = f"{output_folder(spark, output_dir)}/transcripts"
-    transcripts.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return spark.read.json(path, transcripts.schema, mode="FAILFAST")
+    return export_json(transcripts, f"{output_folder(spark, output_dir)}/transcripts")
 
 
 def missing_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +62,9 @@ def missing_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.missing_work(tables.submissions, tables.enrolments, tables.catalog)
 
 
-def at_risk_students(spark: SparkSession, data_dir: str, day: int = support.REVIEW_DAY) -> DataFrame:
+def at_risk_students(
+    spark: SparkSession, data_dir: str, day: int = support.REVIEW_DAY
+) -> DataFrame:
     """Students still enrolled on the review day who have missed work or are failing so far."""
     tables = Tables(spark, data_dir)
     return support.at_risk(tables.submissions, tables.enrolments, tables.catalog, day)

@@ -34,7 +34,7 @@ def at_risk(
     day: int = REVIEW_DAY,
     min_missed: int = 2,
 ) -> DataFrame:
-    """Students still enrolled on `day` who by then have missed work or average below the pass mark."""
+    """Students still enrolled on `day` who by then have missed work or are failing on average."""
     due_work = catalog.where(F.col("due_day") <= day)
     due = records.cohort_work(due_work).groupBy(*COHORT).agg(F.count("*").alias("due"))
     early = (

@@ -104,7 +104,7 @@ def copy_members(
 def read_byte_blocks(
     archive_name: str, content: bytes | None, location: str | None, members: list[dict]
 ) -> Iterator[tuple]:
-    """The unpacked bytes of each of `members` in numbered blocks, of which there is at least one."""
+    """The unpacked bytes of each of `members` in numbered blocks, at least one per member."""
     with _opened(content, location) as archive:
         for member in members:
             with archive.open(member["member_path"]) as source:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortlens import records
 from cohortlens.functions import scores
-from cohortlens.operators.joins import all_present
+from cohortlens.functions.numbers import NOISE
+from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.operators.ordered import in_order
-from cohortlens.schemas import MARK
+from cohortlens.schemas import ENROLMENT, MARK, STUDENT
 from cohortlens.sinks.stored import KeyedTable
+from cohortlens.students.grades import course_grades
+from cohortlens.workspace import as_table
 
 CHANGE_ORDER = ("changed_at", "change_id")
 MATCH_DAYS = 30
@@ -94,15 +97,36 @@ def concerned_attempts(changes: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def marks_at(submissions: DataFrame, changes: DataFrame, moment: Column) -> DataFrame:
-    """The marks as they stood at `moment`: work handed in by then, as corrected by then."""
-    earned = records.marks(submissions.where(F.col("submitted_at") <= moment))
-    corrected = latest(changes.where(F.col("changed_at") <= moment))
-    score = F.when(F.col("change_id").isNull(), F.col("mark")).otherwise(F.col("score"))
+def corrected(marks: DataFrame, changes: DataFrame) -> DataFrame:
+    """The marks that stand after `changes`, with the `change_id` that set them, if any."""
+    mark = F.when(F.col("change_id").isNull(), F.col("mark")).otherwise(F.col("score"))
     return (
-        earned.join(corrected, list(MARK), "full")
-        .select(*MARK, score.alias("score"), "change_id")
-        .where(F.col("score").isNotNull())
+        marks.join(latest(changes), list(MARK), "full")
+        .select(*MARK, mark.alias("mark"), "change_id")
+        .where(all_present("mark"))
+    )
+
+
+def grade_impact(
+    submissions: DataFrame, changes: DataFrame, enrolments: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """The course grades that the corrections move, and whether that changes the `outcome`.
+
+    Only students with a correction are graded, so the work follows the size of the feed.
+    """
+    students = as_table(usable(changes).select(STUDENT).distinct())
+    marks = as_table(records.marks(skew_join(submissions, students, STUDENT, "left_semi")))
+    places = skew_join(enrolments, students, STUDENT, "left_semi")
+    old, new = (
+        course_grades(version, places, catalog).select(*ENROLMENT, F.col("grade").alias(name))
+        for name, version in (("old_grade", marks), ("new_grade", corrected(marks, changes)))
+    )
+    passed, passes = (F.col(name) >= scores.PASS_MARK for name in ("old_grade", "new_grade"))
+    outcome = F.when(passed == passes, "same").when(passes, "now_passes").otherwise("now_fails")
+    return (
+        old.join(new, list(ENROLMENT))
+        .where(F.abs(F.col("new_grade") - F.col("old_grade")) > NOISE)
+        .withColumn("outcome", outcome)
     )
 
 

@@ -11,7 +11,9 @@ from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, MARK
 
 
-def submission_facts(submissions: DataFrame, catalog: DataFrame, enrolments: DataFrame) -> DataFrame:
+def submission_facts(
+    submissions: DataFrame, catalog: DataFrame, enrolments: DataFrame
+) -> DataFrame:
     """Every submission row with its cohort, `days_late`, `is_valid` and `is_enrolled`."""
     work = catalog.select(ASSESSMENT, *COHORT, "assessment_type", "due_day")
     places = records.enrolled(enrolments).withColumn("is_enrolled", F.lit(True))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import records
 from cohortlens.operators.joins import all_present
 from cohortlens.reports import standard
 from cohortlens.schemas import COHORT, MARK
 from cohortlens.sinks.by_presentation import PresentationTable
+from cohortlens.sinks.exports import export_parquet
 from cohortlens.sinks.stored import KeyedTable
 from cohortlens.sources.tables import Tables
 from cohortlens.upkeep import corrections, derived
@@ -44,9 +46,7 @@ def score_changes_merge(
     output = output_folder(spark, output_dir)
     marks = corrections.MarksTable(KeyedTable(spark, f"{output}/marks", MARK))
     marks.start(tables.submissions)
-    corrections.rejected(tables.score_changes).write.parquet(
-        f"{output}/quarantine/score_changes", mode="overwrite"
-    )
+    export_parquet(corrections.rejected(tables.score_changes), f"{output}/quarantine/score_changes")
     marks.merge(tables.score_changes)
     return marks.read()
 
@@ -59,7 +59,17 @@ def score_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def marks_as_of(spark: SparkSession, data_dir: str, moment: str = LAST_BUILT) -> DataFrame:
     """Rebuild all marks as they stood at a past moment, for appeals and restated reports."""
     tables = Tables(spark, data_dir)
-    return corrections.marks_at(tables.submissions, tables.score_changes, _time(moment))
+    earned = records.marks(tables.submissions.where(F.col("submitted_at") <= _time(moment)))
+    changes = tables.score_changes.where(F.col("changed_at") <= _time(moment))
+    return corrections.corrected(earned, changes)
+
+
+def correction_grade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before merging the correction feed, list the course grades it would move or overturn."""
+    tables = Tables(spark, data_dir)
+    return corrections.grade_impact(
+        tables.submissions, tables.score_changes, tables.enrolments, tables.catalog
+    )
 
 
 def mean_scores_incremental(

@@ -1,7 +1,8 @@
 -- Ratings that differ from those over the submissions before 2024.
 WITH old AS (
     SELECT id_assessment, count(*) AS old_count, avg(score) AS mean,
-           CASE WHEN mean >= 70 THEN 'Easy' WHEN mean >= 50 THEN 'Medium' ELSE 'Hard' END AS old_level
+           CASE WHEN mean >= 70 THEN 'Easy' WHEN mean >= 50 THEN 'Medium' ELSE 'Hard' END
+               AS old_level
     FROM submissions
     WHERE score BETWEEN 0 AND 100 AND id_assessment IS NOT NULL
       AND submitted_at < TIMESTAMP '2024-01-01'
@@ -10,7 +11,8 @@ WITH old AS (
 ),
 new AS (
     SELECT id_assessment, count(*) AS new_count, avg(score) AS mean,
-           CASE WHEN mean >= 70 THEN 'Easy' WHEN mean >= 50 THEN 'Medium' ELSE 'Hard' END AS new_level
+           CASE WHEN mean >= 70 THEN 'Easy' WHEN mean >= 50 THEN 'Medium' ELSE 'Hard' END
+               AS new_level
     FROM submissions
     WHERE score BETWEEN 0 AND 100 AND id_assessment IS NOT NULL
     GROUP BY id_assessment

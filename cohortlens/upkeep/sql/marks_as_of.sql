@@ -18,6 +18,6 @@ latest AS (
         PARTITION BY id_assessment, id_student ORDER BY changed_at DESC, change_id DESC
     ) = 1
 )
-SELECT id_assessment, id_student, coalesce(new_score, mark) AS score, change_id
+SELECT id_assessment, id_student, coalesce(new_score, mark) AS mark, change_id
 FROM marks FULL JOIN latest USING (id_assessment, id_student)
 WHERE change_type IS DISTINCT FROM 'void'

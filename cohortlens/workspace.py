@@ -8,11 +8,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.sources.folders import Folder, Subfolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Subfolder] | None] = ContextVar("short_lived", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, with no separate executors."""
@@ -22,11 +29,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on shared storage. Only local mode may do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cohortlens-"))
+    if folder := context.getCheckpointDir():
+        return folder
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not configured and not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cohortlens-"))
     return context.getCheckpointDir()
 
 
@@ -45,6 +53,25 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def as_table(rows: DataFrame) -> DataFrame:
     """Like `materialise`, but as Parquet, so that Spark knows the real size and prunes columns."""
-    path = output_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    table = Folder(spark, shared_folder(spark)).new_subfolder()
+    if (made := _short_lived.get()) is not None:
+        made.append(table)
+    rows.write.parquet(table.location)
+    return spark.read.schema(rows.schema).parquet(table.location)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Discard at the end of the block the tables that `as_table` wrote in it, on this thread.
+
+    For work that repeats without end, such as the batches of a stream.
+    """
+    made: list[Subfolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for table in made:
+            table.discard()

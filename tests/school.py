@@ -21,7 +21,8 @@ from cohortlens.schemas import TABLES
 Rows = Sequence[Mapping]
 
 SHARED_ACCOUNT = 5_000_000_000
-ODD_SCORES = (None, math.nan, math.inf, -math.inf, -0.0, 0.0, -3.0, 39.75, 40.0, 100.0, 100.5, 110.0)
+_NO_ORDINARY_NUMBER = (None, math.nan, math.inf, -math.inf, -0.0)
+ODD_SCORES = (*_NO_ORDINARY_NUMBER, 0.0, -3.0, 39.75, 40.0, 100.0, 100.5, 110.0)
 
 _MODULES = ("ALG10", "BIO20", "alg10", " ALG10", "é,\"\n", "")
 _STARTS = {"2022J": date(2022, 10, 3), "2023J": date(2023, 10, 2), "2024B": date(2024, 2, 5)}
@@ -56,7 +57,7 @@ def zipped(members: Iterable[tuple[str, bytes | str]], method: int = zipfile.ZIP
 
 
 def odd_school(seed: int = 7) -> dict[str, list[dict]]:
-    """All tables, with nulls, repeats, unknown ids, ties and one account with a third of the work."""
+    """All tables, with nulls, repeats, unknown ids, ties and one account with a third of rows."""
     rng = random.Random(seed)
     runs = [
         {
@@ -86,7 +87,9 @@ def _with_gaps(rng: random.Random, row: dict, share: float, keep: Sequence[str]
 
 
 def _catalog(rng: random.Random, runs: Rows) -> list[dict]:
-    titles = ["", " a ", 'say "hi"', "a,b", "a\nb", "a\r\nb\r", "\\", "#1", "NULL", "漢" * 9000, "\t"]
+    titles = [
+        "", " a ", 'say "hi"', "a,b", "a\nb", "a\r\nb\r", "\\", "#1", "NULL", "漢" * 9000, "\t"
+    ]
     kinds = ("tutor", "tutor", "quiz", "exam")
     return [
         _with_gaps(
@@ -177,6 +180,7 @@ def _submissions(rng: random.Random, catalog: Rows, enrolments: Rows) -> list[di
 
 def _changes(rng: random.Random, submissions: Rows) -> list[dict]:
     targets = [row for row in submissions if row["submitted_at"]][:120]
+    new_scores = [55.5, 71.0] * 6 + [*ODD_SCORES]
     changes = []
     for change_id in rng.sample(range(1000), 400):
         target = rng.choice(targets[:3] if change_id % 3 == 0 else targets)
@@ -188,7 +192,7 @@ def _changes(rng: random.Random, submissions: Rows) -> list[dict]:
                 "id_assessment": rng.choice([target["id_assessment"]] * 20 + [None, 8]),
                 "id_student": target["id_student"],
                 "change_type": kind,
-                "new_score": None if kind == "void" else rng.choice([55.5, 71.0] * 6 + [*ODD_SCORES]),
+                "new_score": None if kind == "void" else rng.choice(new_scores),
                 "changed_at": target["submitted_at"] + delay,
             }
         )
@@ -204,7 +208,7 @@ def odd_archives() -> list[dict]:
         "id_student,code_module,code_presentation,home_region,studied_credits,final_result\n"
     )
     awkward_scores = (
-        '﻿\r\n"score",note,id_student,"id_assessment"\r\n'
+        '\ufeff\r\n"score",note,id_student,"id_assessment"\r\n'
         '"55","a, ""b""",1,7\r\n\r\n?,,2,7\r\n"55,5",x,x123,7\r\n 5,,+3,7.0\r\n1e3,,NaN,""\r\n'
         "-0,,9223372036854775808,-7\r\n60\r\n1,,2,3,4,5\r\n,,,\r\n#1,,1,1\r\n"
         '"score",note,id_student,"id_assessment"\r\n007.50,,3,7'

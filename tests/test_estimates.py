@@ -36,8 +36,10 @@ def is_near(estimate: int, count: int) -> bool:
 def test_module_pass_rates_are_near_the_exact_counts(spark, data_dir):
     counts = exact(
         data_dir,
-        """SELECT code_module, count(DISTINCT id_student), count(DISTINCT id_student) FILTER (score >= 40)
-        FROM enrolments LEFT JOIN submissions USING (id_student) WHERE id_student IS NOT NULL GROUP BY 1""",
+        """SELECT code_module, count(DISTINCT id_student),
+                  count(DISTINCT id_student) FILTER (score >= 40)
+        FROM enrolments LEFT JOIN submissions USING (id_student)
+        WHERE id_student IS NOT NULL GROUP BY 1""",
     )
     found = {row[0]: row[1:] for row in jobs.approx_pass_rates(spark, data_dir).collect()}
     assert len(found) == len(counts)
@@ -53,7 +55,8 @@ def test_percentiles_are_scores_within_a_hundredth_of_their_rank(spark, data_dir
         exact(
             data_dir,
             """SELECT id_assessment, list(score) FROM submissions
-            WHERE score BETWEEN 0 AND 100 AND id_assessment IS NOT NULL GROUP BY 1 HAVING count(*) >= 10""",
+            WHERE score BETWEEN 0 AND 100 AND id_assessment IS NOT NULL
+            GROUP BY 1 HAVING count(*) >= 10""",
         )
     )
     found = jobs.approx_score_percentiles(spark, data_dir).collect()
@@ -71,7 +74,7 @@ def test_active_students_are_near_the_exact_counts(spark, data_dir):
     counts = exact(
         data_dir,
         """SELECT unnest(['month', 'year', 'all']) AS level,
-                  unnest([strftime(submitted_at, '%Y-%m'), strftime(submitted_at, '%Y'), 'all']) AS period,
+                  unnest([strftime(submitted_at, '%Y-%m'), strftime(submitted_at, '%Y'), 'all']),
                   id_student
         FROM submissions WHERE id_student IS NOT NULL AND submitted_at IS NOT NULL""",
     )
@@ -87,7 +90,9 @@ def test_active_students_are_near_the_exact_counts(spark, data_dir):
 
 def test_daily_summaries_are_bounded_and_ignore_repeats_and_order(spark):
     moment = F.lit("2024-02-29 23:59:59").cast("timestamp_ntz")
-    rows = spark.range(200_000).select(F.col("id").alias("id_student"), moment.alias("submitted_at"))
+    rows = spark.range(200_000).select(
+        F.col("id").alias("id_student"), moment.alias("submitted_at")
+    )
     estimates = set()
     for variant in (rows.coalesce(1), rows.union(rows.where("id_student % 3 = 0")).repartition(5)):
         days = sketches.daily_activity(variant)
@@ -100,7 +105,10 @@ def test_daily_summaries_are_bounded_and_ignore_repeats_and_order(spark):
 def test_heavy_keys_are_found_and_light_ones_are_not(spark, data_dir):
     rows = exact(data_dir, "SELECT id_student, id_assessment FROM submissions")
     counts = Counter(
-        (name, key) for row in rows for name, key in zip(("id_student", "id_assessment"), row) if key is not None
+        (name, key)
+        for row in rows
+        for name, key in zip(("id_student", "id_assessment"), row)
+        if key is not None
     )
     reported = jobs.approx_heavy_keys(spark, data_dir).collect()
     found = {(name, key): estimate for name, key, estimate in reported}
@@ -120,7 +128,8 @@ def test_the_sample_takes_its_quota_evenly_from_every_stratum(spark, data_dir):
         drawn[assessment, band].append(student)
     for key, marks in strata.items():
         students = drawn[key]
-        assert len(students) == len(set(students)) == min(len(marks), max(2, math.ceil(len(marks) / 10)))
+        quota = min(len(marks), max(2, math.ceil(len(marks) / 10)))
+        assert len(students) == len(set(students)) == quota
         if len(students) >= 500:
             middle = sorted(marks)[len(marks) // 2]
             assert 0.4 <= sum(student < middle for student in students) / len(students) <= 0.6
@@ -134,6 +143,8 @@ def test_the_sample_depends_on_the_seed_alone(spark, odd_school, request):
     assert_rows(sampling.for_moderation(submissions.union(submissions).repartition(3)), sample)
 
 
-@pytest.mark.parametrize("job", [jobs.approx_pass_rates, jobs.approx_active_students, jobs.approx_heavy_keys])
+@pytest.mark.parametrize(
+    "job", [jobs.approx_pass_rates, jobs.approx_active_students, jobs.approx_heavy_keys]
+)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert_rows(job(spark, school.write({}, tmp_path)), [])

@@ -54,7 +54,14 @@ def test_members_are_listed_and_damaged_archives_give_one_row(spark, data_dir):
     members, damaged = by_hand.unpack(by_hand.archives_in(data_dir))
     assert damaged
     expected = [
-        (m.archive, m.path, len(m.content), m.sha256, m.name if m.path.endswith(".csv") else None, False)
+        (
+            m.archive,
+            m.path,
+            len(m.content),
+            m.sha256,
+            m.name if m.path.endswith(".csv") else None,
+            False,
+        )
         for m in members
     ]
     expected += [(name, None, None, None, None, True) for name in damaged]
@@ -102,7 +109,8 @@ def test_unpacked_blocks_add_up_to_the_members(spark, tmp_path):
     drops = school.odd_archives()
     drops.append({**drops[0], "archive_name": "big.zip", "content": school.zipped([("x", large)])})
     found = {}
-    for row in sorted(jobs.unpacked_members(spark, school.write({"archives": drops}, tmp_path)).collect()):
+    blocks = jobs.unpacked_members(spark, school.write({"archives": drops}, tmp_path))
+    for row in sorted(blocks.collect()):
         assert len(row.bytes) <= files.BLOCK_BYTES
         key = row.archive_name, row.member_path
         found[key] = found.get(key, b"") + bytes(row.bytes)
@@ -124,8 +132,29 @@ def test_landed_files_are_found_and_counted(spark, odd_school):
     assert_rows(jobs.landed_record_counts(spark, odd_school), counts)
 
 
+def test_gaps_in_the_reported_columns_are_counted_per_file(spark, data_dir):
+    inputs = {
+        "studentAssessment": {"id_assessment": "bigint", "id_student": "bigint", "score": "double"},
+        "studentInfo": {
+            "id_student": "bigint", "code_module": "string", "code_presentation": "string"
+        },
+    }
+    expected = []
+    for prefix, columns in inputs.items():
+        rows = by_hand.records(by_hand.archives_in(data_dir), prefix, columns)
+        sizes = Counter(row[0] for row in rows)
+        nulls = Counter(
+            (row[0], name) for row in rows for name, value in zip(columns, row[1:]) if value is None
+        )
+        expected += [(file, sizes[file], name, count) for (file, name), count in nulls.items()]
+    assert expected
+    assert_rows(jobs.landed_column_gaps(spark, data_dir), expected)
+
+
 def test_submission_files_become_one_table_and_bad_records_are_copied(spark, data_dir, tmp_path):
-    expected = by_hand.records(by_hand.archives_in(data_dir), "studentAssessment", SUBMISSION_COLUMNS)
+    expected = by_hand.records(
+        by_hand.archives_in(data_dir), "studentAssessment", SUBMISSION_COLUMNS
+    )
     assert_rows(jobs.submission_files_to_table(spark, data_dir, str(tmp_path)), expected)
     quarantined = spark.read.parquet(str(tmp_path / "quarantine/submissions")).collect()
     assert quarantined
@@ -134,7 +163,8 @@ def test_submission_files_become_one_table_and_bad_records_are_copied(spark, dat
         [(row[0], row[-1]) for row in expected if row[-1]],
     )
     for row in quarantined:
-        assert row.raw_text.encode() in (tmp_path / "landing" / row.file_name).read_bytes().splitlines()
+        lines = (tmp_path / "landing" / row.file_name).read_bytes().splitlines()
+        assert row.raw_text.encode() in lines
 
 
 def test_enrolment_files_become_one_table_with_their_text_intact(spark, data_dir):
@@ -166,7 +196,9 @@ def test_inference_sees_the_last_line_of_a_member_of_many_blocks(spark):
 
 
 def test_a_file_split_among_tasks_is_bound_by_its_own_header(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(
+        {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    )
     (tmp_path / "studentAssessment_a.csv").write_text(
         "score,id_student\n" + "".join(f"1,{student}\n" for student in range(2000))
     )

@@ -26,7 +26,9 @@ def comparisons(request, spark, shared_tables, odd_school, tmp_path_factory):
     else:
         folder = odd_school if settings else shared_tables(request.param)
     selected = {
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
     }
 
     def compare(name: str) -> None:

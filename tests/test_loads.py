@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import loads
 from cohortlens.plans.published import ASSESSMENT_DIFFICULTY, MODULE_PASS_RATES, STUDENT_MEAN_SCORES
-from cohortlens.sinks.csv_export import export_csv
+from cohortlens.sinks.exports import export_csv
 from cohortlens.sinks.jdbc import JdbcWarehouse, embedded_warehouse
 from cohortlens.sinks.stored import MissingTable
 from cohortlens.sinks.warehouse import CatalogWarehouse, FolderWarehouse, TableSpec
 from cohortlens.sources.csv_files import read_export, read_staged
 from tests.compare import assert_rows
 
-OLD_ROWS = [(1, "AAA", "", 70.0, 2), (1, "AAA", "", 70.0, 2), (5_000_000_000, " é ", "2014B", 0.0, 0)]
+OLD_ROWS = [
+    (1, "AAA", "", 70.0, 2), (1, "AAA", "", 70.0, 2), (5_000_000_000, " é ", "2014B", 0.0, 0)
+]
 
 
 @pytest.fixture(params=["folder", "catalog", "database"])
@@ -40,13 +42,31 @@ def staged(tmp_path, spec: TableSpec, *lines: str) -> str:
 
 
 def test_awkward_text_survives_export_for_any_standard_reader(spark, tmp_path):
-    texts = [None, "", " x ", "a,b", '"', 'a"b', "\\", 'a\\"b', "#x", "NULL", "a\nb", "a\r\nb", "\r", "\t", "é漢"]
+    texts = [
+        None,
+        "",
+        " x ",
+        "a,b",
+        '"',
+        'a"b',
+        "\\",
+        'a\\"b',
+        "#x",
+        "NULL",
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "\t",
+        "é漢",
+    ]
     rows = [(text, number) for number, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "text string, number int").repartition(2)
     export_csv(table, str(tmp_path))
     as_text = [(text or "", str(number)) for text, number in rows]
     assert_rows(read_export(spark, str(tmp_path), table.schema), rows)
-    assert_rows(read_staged(spark, str(tmp_path), ["number", "text"]), [row[::-1] for row in as_text])
+    assert_rows(
+        read_staged(spark, str(tmp_path), ["number", "text"]), [row[::-1] for row in as_text]
+    )
     seen = []
     for part in tmp_path.glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
@@ -54,6 +74,14 @@ def test_awkward_text_survives_export_for_any_standard_reader(spark, tmp_path):
     assert_rows(seen, as_text)
 
 
+@pytest.mark.parametrize("target", ["", "thesis.txt"])
+def test_an_export_never_wipes_what_is_not_an_earlier_export(spark, tmp_path, target):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        export_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "thesis.txt").read_text() == "the only copy"
+
+
 def test_a_table_is_created_once_and_then_replaced(spark, warehouse):
     with pytest.raises(MissingTable):
         warehouse.read(STUDENT_MEAN_SCORES)
@@ -92,7 +120,9 @@ def test_the_database_rolls_back_when_it_rejects_a_row(spark):
     warehouse = embedded_warehouse(spark)
     loads.publish(mean_scores(spark, OLD_ROWS), STUDENT_MEAN_SCORES, warehouse)
     connection = spark._jvm.java.sql.DriverManager.getConnection(warehouse.url)
-    connection.createStatement().execute("ALTER TABLE student_mean_scores ADD CHECK (mean_score < 99)")
+    connection.createStatement().execute(
+        "ALTER TABLE student_mean_scores ADD CHECK (mean_score < 99)"
+    )
     with pytest.raises(Exception, match="check constraint"):
         loads.publish(mean_scores(spark, [(2, "A", "B", 99.5, 1)]), STUDENT_MEAN_SCORES, warehouse)
     assert_rows(warehouse.read(STUDENT_MEAN_SCORES), OLD_ROWS)
@@ -114,7 +144,9 @@ def test_rows_staged_twice_by_a_repeated_task_are_published_once(spark):
 def test_only_an_empty_required_field_drops_a_row(spark, tmp_path):
     lines = ["A,,6,0,0.0", "B,J,6,0,0E-14", "C,J,6,0,", ",ELEVENCHARS,6,6,100", " ,J,6,6,100"]
     warehouse = FolderWarehouse(spark, str(tmp_path))
-    loads.load_staged(spark, staged(tmp_path, MODULE_PASS_RATES, *lines), MODULE_PASS_RATES, warehouse)
+    loads.load_staged(
+        spark, staged(tmp_path, MODULE_PASS_RATES, *lines), MODULE_PASS_RATES, warehouse
+    )
     expected = [("A", "", 6, 0, 0.0), ("B", "J", 6, 0, 0.0), (" ", "J", 6, 6, 100.0)]
     assert_rows(warehouse.read(MODULE_PASS_RATES), expected)
 

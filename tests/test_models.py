@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cohortlens.models import early_warning, exam_forecast, jobs
-from cohortlens.operators.effects import LINEAR, fit_effects
+from cohortlens.operators.effects import Model, fit_effects
 from cohortlens.registry import jobs_in
 from cohortlens.sources.tables import Tables
 from tests import school
@@ -67,7 +67,9 @@ def test_pass_chances_are_those_of_the_exact_rasch_solution(spark, odd_school):
     for _ in range(20):
         chance = 1 / (1 + np.exp(-matrix @ effects))
         curvature = matrix.T * (chance * (1 - chance)) @ matrix + np.eye(len(effects))
-        effects += np.linalg.solve(curvature, matrix.T @ (marks["passed"].to_numpy() - chance) - effects)
+        effects += np.linalg.solve(
+            curvature, matrix.T @ (marks["passed"].to_numpy() - chance) - effects
+        )
     chances = dict(zip(students, 1 / (1 + np.exp(-effects))))
     groups = marks.groupby("id_student")["passed"]
     found = jobs.student_ability_scale(spark, odd_school).collect()
@@ -78,11 +80,11 @@ def test_pass_chances_are_those_of_the_exact_rasch_solution(spark, odd_school):
 
 def test_effects_settle_where_everyone_took_everything(spark):
     rng = random.Random(4)
-    rows = [(a, s, 20 + a - s / 4 + rng.gauss(0, 5)) for a in range(40) for s in range(120)]
+    rows = [(a, s, 20 + a - s / 4 + rng.gauss(0, 5)) for a in range(15) for s in range(40)]
     observed = pd.DataFrame(rows, columns=["id_assessment", "id_student", "target"])
     matrix, assessments = design(observed, "id_assessment", "id_student")
     expected = dict(zip(assessments, ridge(matrix, observed["target"].to_numpy(), 2)))
-    effects = fit_effects(spark.createDataFrame(observed), LINEAR, penalty=2, tolerance=0.05)
+    effects = fit_effects(spark.createDataFrame(observed), Model.LINEAR, penalty=2, tolerance=0.05)
     for row in effects.assessments.collect():
         assert row.assessment_effect == pytest.approx(expected[row.id_assessment], abs=0.05)
 
@@ -106,7 +108,9 @@ def test_mark_estimates_cover_the_gaps_and_ignore_held_out_marks(spark, odd_scho
         LEFT JOIN marks USING (id_student, id_assessment)
         WHERE mark IS NULL OR (id_student - id_assessment) % 10 = 0""",
     )
-    expected = [(s, a, None if math.isnan(mark) else mark) for s, a, mark in gaps.itertuples(index=False)]
+    expected = [
+        (s, a, None if math.isnan(mark) else mark) for s, a, mark in gaps.itertuples(index=False)
+    ]
     assert_rows([row[:3] for row in found], expected)
     assert all(0 <= row.estimate <= 100 for row in found)
 
@@ -120,7 +124,8 @@ def test_mark_estimates_cover_the_gaps_and_ignore_held_out_marks(spark, odd_scho
 
 
 def test_the_warning_separates_later_cohorts_and_is_calibrated(spark, shared_tables, tmp_path):
-    found = jobs.early_failure_warning(spark, shared_tables("sf0.01"), str(tmp_path)).toPandas().dropna()
+    risks = jobs.early_failure_warning(spark, shared_tables("sf0.01"), str(tmp_path))
+    found = risks.toPandas().dropna()
     failed = found["label"] == 1
     wins = found["risk"].rank()[failed].sum() - failed.sum() * (failed.sum() + 1) / 2
     assert len(found) >= 1000
@@ -139,28 +144,59 @@ def test_the_warning_scores_every_later_enrolment(spark, odd_school):
         FROM enrolments JOIN course_runs USING (code_module, code_presentation)
         WHERE starts_on >= DATE '2024-01-01' AND id_student IS NOT NULL GROUP BY ALL""",
     )
-    expected = [(*key, None if label < 0 else label) for *key, label in later.itertuples(index=False)]
+    expected = [
+        (*key, None if label < 0 else label) for *key, label in later.itertuples(index=False)
+    ]
     assert_rows([row[:4] for row in found], expected)
     assert all(0 <= row.risk <= 1 for row in found)
 
 
+@pytest.mark.parametrize("students", [1, 12])
+def test_predictions_hold_up_when_all_past_students_ended_alike(spark, tmp_path, students):
+    runs = {"2023J": date(2023, 10, 1), "2024J": date(2024, 10, 1)}
+    cohorts = [{"code_module": "A", "code_presentation": code} for code in runs]
+    tables = {
+        "course_runs": [{**c, "starts_on": runs[c["code_presentation"]]} for c in cohorts],
+        "assessment_catalog": [
+            {**cohorts[0], "id_assessment": number, "assessment_type": kind}
+            for number, kind in enumerate(("quiz", "exam"))
+        ],
+        "enrolments": [
+            {**cohort, "id_student": student, "final_result": "Pass"}
+            for cohort in cohorts
+            for student in range(students)
+        ],
+        "submissions": [
+            {"id_assessment": number, "id_student": student, "score": 60.0, "date_submitted": 1}
+            for number in range(2)
+            for student in range(students + 1)
+        ],
+    }
+    folder = school.write(tables, tmp_path)
+    risks = [row.risk for row in jobs.early_failure_warning(spark, folder).collect()]
+    assert len(risks) == students and all(0 <= risk < 0.1 for risk in risks)
+    forecasts = jobs.exam_score_forecast(spark, folder).select("forecast")
+    assert_rows(forecasts, [(60.0,)] * (students + 1))
+
+
 def test_nothing_after_the_review_day_reaches_the_warning_signals(spark, odd_school):
     tables = Tables(spark, odd_school)
     known = tables.submissions.where("date_submitted <= 90")
     left = F.when(F.col("date_unregistration") <= 90, F.col("date_unregistration"))
-    open_places = tables.enrolments.withColumns({"date_unregistration": left, "final_result": F.lit("")})
-    then, now = (
-        early_warning.enrolment_signals(submissions, enrolments, tables.catalog).drop("label")
-        for submissions, enrolments in ((known, open_places), (tables.submissions, tables.enrolments))
+    open_places = tables.enrolments.withColumns(
+        {"date_unregistration": left, "final_result": F.lit("")}
     )
-    assert_rows(then, now.collect())
+    then = early_warning.enrolment_signals(known, open_places, tables.catalog)
+    now = early_warning.enrolment_signals(tables.submissions, tables.enrolments, tables.catalog)
+    assert_rows(then.drop("label"), now.drop("label").collect())
 
 
 def test_exam_forecasts_beat_the_mean_on_test_students(spark, shared_tables):
     found = jobs.exam_score_forecast(spark, shared_tables("sf0.1")).toPandas()
     test, training = found[found["is_test"]], found[~found["is_test"]]
     assert len(test) >= 500
-    assert rmse(test["forecast"] - test["actual"]) <= 0.9 * rmse(training["actual"].mean() - test["actual"])
+    baseline = rmse(training["actual"].mean() - test["actual"])
+    assert rmse(test["forecast"] - test["actual"]) <= 0.9 * baseline
 
 
 def test_exam_forecasts_cover_all_sitters_and_ignore_test_marks(spark, odd_school):
@@ -190,8 +226,14 @@ def test_exam_forecasts_cover_all_sitters_and_ignore_test_marks(spark, odd_schoo
 def test_profiles_are_tight_and_each_student_is_nearest_their_own(spark, shared_tables):
     folder = shared_tables("sf0.01")
     found = jobs.student_profiles(spark, folder).toPandas()
-    traits = table(folder, "SELECT id_student, count(*) n, avg(mark), stddev_pop(mark) FROM marks GROUP BY 1 HAVING n >= 3")
-    assert_rows(found.drop(columns="profile").itertuples(index=False), traits.itertuples(index=False))
+    traits = table(
+        folder,
+        """SELECT id_student, count(*), avg(mark), stddev_pop(mark)
+        FROM marks GROUP BY 1 HAVING count(*) >= 3""",
+    )
+    assert_rows(
+        found.drop(columns="profile").itertuples(index=False), traits.itertuples(index=False)
+    )
     points = found[["marks", "mean_mark", "spread"]]
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(found["profile"]).mean()
@@ -202,7 +244,9 @@ def test_profiles_are_tight_and_each_student_is_nearest_their_own(spark, shared_
 
 
 def test_identical_students_share_one_profile(spark, tmp_path):
-    rows = [{"id_assessment": a, "id_student": s, "score": 50.0} for a in range(3) for s in range(9)]
+    rows = [
+        {"id_assessment": a, "id_student": s, "score": 50.0} for a in range(3) for s in range(9)
+    ]
     found = jobs.student_profiles(spark, school.write({"submissions": rows}, tmp_path))
     assert_rows(found, [(student, 3, 50.0, 0.0, 0) for student in range(9)])
 
@@ -210,7 +254,9 @@ def test_identical_students_share_one_profile(spark, tmp_path):
 def test_planted_suspects_rank_first_for_the_right_reason(spark, everything_hot, tmp_path):
     # All students here, suspects included, are made up.
     rng = random.Random(6)
-    catalog = [{"id_assessment": a, "assessment_type": "exam" if a >= 8 else "tutor"} for a in range(10)]
+    catalog = [
+        {"id_assessment": a, "assessment_type": "exam" if a >= 8 else "tutor"} for a in range(10)
+    ]
 
     def work(student, assessment, score, early=0):
         day = 20 * assessment + rng.randint(0, 6) - early

@@ -58,7 +58,9 @@ def test_walking_in_order_gives_the_same_however_groups_are_cut(spark, configure
     configure({HOT_GROUP_SETTING: hot_rows})
     rng = random.Random(3)
     sizes = {"hot": 90, None: 25, "few": 3, "one": 1}
-    groups = {key: [rng.choice([None, 1, 5, 9]) for _ in range(size)] for key, size in sizes.items()}
+    groups = {
+        key: [rng.choice([None, 1, 5, 9]) for _ in range(size)] for key, size in sizes.items()
+    }
     rows = [(key, -at, value) for key, values in groups.items() for at, value in enumerate(values)]
     expected = []
     for key, values in groups.items():
@@ -83,21 +85,30 @@ def test_walking_in_order_gives_the_same_however_groups_are_cut(spark, configure
 
 def test_value_ranks_count_ties(spark, everything_hot):
     values = [3, 1, 3, 3, 2, 9, 3, 1]
-    ranks = value_ranks(spark.createDataFrame([("a", v) for v in values], "k string, v int"), ["k"], "v")
-    assert_rows(ranks, [("a", v, values.count(v), sum(o < v for o in values), 8) for v in set(values)])
+    ranks = value_ranks(
+        spark.createDataFrame([("a", v) for v in values], "k string, v int"), ["k"], "v"
+    )
+    assert_rows(
+        ranks, [("a", v, values.count(v), sum(o < v for o in values), 8) for v in set(values)]
+    )
 
 
 @pytest.mark.parametrize("busy_students", [0, 2, 5])
-def test_frequent_pairs_are_complete_though_the_busiest_are_never_paired(spark, configure, busy_students):
+def test_frequent_pairs_are_complete_though_the_busiest_are_never_paired(
+    spark, configure, busy_students
+):
     configure({HOT_GROUP_SETTING: 30})
     rng = random.Random(busy_students)
     taken = {student: rng.sample(range(12), rng.randint(1, 4)) for student in range(40)}
     taken |= {100 + student: range(40 + student) for student in range(busy_students)}
-    counts = Counter(pair for items in taken.values() for pair in itertools.combinations(sorted(items), 2))
-    rows = spark.createDataFrame(
-        [(student, item) for student, items in taken.items() for item in items], "id_student long, a int"
+    counts = Counter(
+        pair for items in taken.values() for pair in itertools.combinations(sorted(items), 2)
+    )
+    listed = [(student, item) for student, items in taken.items() for item in items]
+    rows = spark.createDataFrame(listed, "id_student long, a int")
+    pairs = shared_pairs(
+        rows, rows.toDF("id_student", "b"), [], ("a", "b"), 4, F.col("a") < F.col("b")
     )
-    pairs = shared_pairs(rows, rows.toDF("id_student", "b"), [], ("a", "b"), 4, F.col("a") < F.col("b"))
     found = {(row.a, row.b): row[2] for row in pairs.groupBy("a", "b").count().collect()}
     assert {p: n for p, n in found.items() if n >= 4} == {p: n for p, n in counts.items() if n >= 4}
     if busy_students == 2:
@@ -114,4 +125,6 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark):
         merged = groups[first] | groups[second] | {first, second}
         groups.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert_rows(smallest_connected(spark.createDataFrame(edges, "a int, b int"), "a", "b"), expected)
+    assert_rows(
+        smallest_connected(spark.createDataFrame(edges, "a int, b int"), "a", "b"), expected
+    )

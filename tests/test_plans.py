@@ -19,7 +19,10 @@ def plan_of(spark, name: str, folder: str, capsys) -> str:
 @pytest.mark.parametrize(
     "name, scans",
     [
-        ("mean_scores", ["id_assessment,id_student,score", "id_student,code_module,code_presentation"]),
+        (
+            "mean_scores",
+            ["id_assessment,id_student,score", "id_student,code_module,code_presentation"],
+        ),
         ("pass_rates", ["id_student,score", "id_student,code_module,code_presentation"]),
         ("assessment_difficulty", ["id_assessment,score"]),
     ],
@@ -28,7 +31,9 @@ def test_standard_reports_scan_each_input_once_and_only_the_columns_they_need(
     spark, odd_school, capsys, name, scans
 ):
     plan = plan_of(spark, name, odd_school, capsys)
-    found = [re.sub(r":\w+", "", schema) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    found = [
+        re.sub(r":\w+", "", schema) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)
+    ]
     assert sorted(found) == sorted(scans)
     assert re.search(r"PushedFilters: \[.*IsNotNull\(score\)", plan)
 
@@ -54,4 +59,6 @@ def test_jobs_stay_in_the_jvm_with_no_cross_join_or_global_window(spark, odd_sch
 
 
 def test_retakes_keep_two_rows_per_student_and_module_before_the_shuffle(spark, odd_school, capsys):
-    assert re.search(r"row_number\(\), 2, Partial", plan_of(spark, "retake_outcomes", odd_school, capsys))
+    assert re.search(
+        r"row_number\(\), 2, Partial", plan_of(spark, "retake_outcomes", odd_school, capsys)
+    )

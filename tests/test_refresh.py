@@ -65,17 +65,28 @@ def test_zipped_drops_become_three_tables_and_a_rerun_changes_nothing(spark, tmp
     for _ in range(2):
         assert_rows(jobs.full_refresh(spark, data, str(tmp_path / "out")), worked_example.AUDIT)
     stored = FolderWarehouse(spark, str(tmp_path / "out/warehouse")).read(STUDENT_MEAN_SCORES)
-    assert_rows(stored, [(s, module or "", *rest) for s, module, *rest in worked_example.MEAN_SCORES])
+    assert_rows(
+        stored, [(s, module or "", *rest) for s, module, *rest in worked_example.MEAN_SCORES]
+    )
 
 
 def test_the_audit_equals_plain_sql_over_the_delivered_records(spark, shared_tables, tmp_path):
     data = shared_tables("sf0.01")
     inputs = {
-        "submissions": ("studentAssessment", {"id_assessment": "bigint", "id_student": "bigint", "score": "double"}),
-        "enrolments": ("studentInfo", {"id_student": "bigint", "code_module": "string", "code_presentation": "string"}),
+        "submissions": (
+            "studentAssessment",
+            {"id_assessment": "bigint", "id_student": "bigint", "score": "double"},
+        ),
+        "enrolments": (
+            "studentInfo",
+            {"id_student": "bigint", "code_module": "string", "code_presentation": "string"},
+        ),
     }
     tables = {
-        name: [dict(zip(columns, row[1:])) for row in by_hand.records(by_hand.archives_in(data), prefix, columns)]
+        name: [
+            dict(zip(columns, row[1:]))
+            for row in by_hand.records(by_hand.archives_in(data), prefix, columns)
+        ]
         for name, (prefix, columns) in inputs.items()
     }
     loaded = {
@@ -85,7 +96,10 @@ def test_the_audit_equals_plain_sql_over_the_delivered_records(spark, shared_tab
     }
     with duckdb_over(school.write(tables, tmp_path)) as connection:
         expected = [
-            (name, *connection.sql(plain_sql(job)).aggregate(f"count(*), sum({figure})").fetchall()[0])
+            (
+                name,
+                *connection.sql(plain_sql(job)).aggregate(f"count(*), sum({figure})").fetchall()[0],
+            )
             for name, (job, figure) in loaded.items()
         ]
     assert_rows(jobs.full_refresh(spark, data), expected)
@@ -123,7 +137,9 @@ def test_auditing_a_missing_table_is_an_error(spark, tmp_path):
         refresh.audit(FolderWarehouse(spark, str(tmp_path)))
 
 
-def test_the_command_line_refreshes_a_database_from_a_zip_file(spark, monkeypatch, tmp_path, capsys):
+def test_the_command_line_refreshes_a_database_from_a_zip_file(
+    spark, monkeypatch, tmp_path, capsys
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     (tmp_path / "drop.zip").write_bytes(school.zipped(worked_example.DELIVERED.items()))
     (tmp_path / "jdbc.json").write_text(json.dumps({"batchsize": "2"}))
@@ -146,7 +162,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, monkeypatch, tmp_path, caps
     assert cli.main(["list"]) == 0
     assert "full_refresh: Go from zipped drops" in capsys.readouterr().out
     data, saved = school.write(worked_example.TABLES, tmp_path), str(tmp_path / "saved")
-    assert cli.main(["run", "pass_rates", "--data", data, "--set", "pass_mark=80.5", "--save", saved]) == 0
+    command = ["run", "pass_rates", "--data", data, "--set", "pass_mark=80.5", "--save", saved]
+    assert cli.main(command) == 0
     passed = spark.read.parquet(saved).select("code_module", "passed_students")
     assert_rows(passed, [("AAA", 0), ("CCC", 0), (None, 1)])
     with pytest.raises(SystemExit, match="takes pass_mark"):

@@ -44,7 +44,8 @@ def test_an_empty_report_replaces_an_earlier_export(spark, tmp_path):
     jobs.pass_rates_report(spark, school.write(worked_example.TABLES, tmp_path), output)
     assert_rows(jobs.pass_rates_report(spark, school.write({}, tmp_path), output), [])
     [part] = (tmp_path / "new/folder/pass_rates").glob("*.csv")
-    assert part.read_text() == "code_module,code_presentation,total_students,passed_students,pass_rate\n"
+    header = "code_module,code_presentation,total_students,passed_students,pass_rate\n"
+    assert part.read_text() == header
 
 
 def test_nan_passes_even_where_file_statistics_hide_it(spark, tmp_path):
@@ -55,7 +56,9 @@ def test_nan_passes_even_where_file_statistics_hide_it(spark, tmp_path):
 
 
 def test_percentages_are_rounded_half_up_to_fourteen_decimals(spark):
-    counts = [(part, whole) for whole in (*range(1, 60), 2**31 - 1) for part in range(min(whole, 60))]
+    counts = [
+        (part, whole) for whole in (*range(1, 60), 2**31 - 1) for part in range(min(whole, 60))
+    ]
     rows = spark.createDataFrame(counts, "part bigint, whole bigint")
     for part, whole, rate in rows.select("*", published_percent(rows.part, rows.whole)).collect():
         assert rate == math.floor(Fraction(part * 10**16, whole) + Fraction(1, 2)) / 10**14
@@ -64,7 +67,8 @@ def test_percentages_are_rounded_half_up_to_fourteen_decimals(spark):
 def test_ties_round_up_despite_summation_noise(spark):
     values = [1.025, 1.0249999999999997, 1.0249999, -1.025, 2.675]
     rows = spark.createDataFrame([(value,) for value in values], "x double")
-    assert [row[0] for row in rows.select(round_half_up(rows.x)).collect()] == [1.03, 1.03, 1.02, -1.03, 2.68]
+    rounded = [row[0] for row in rows.select(round_half_up(rows.x)).collect()]
+    assert rounded == [1.03, 1.03, 1.02, -1.03, 2.68]
 
 
 def test_bands_need_rising_bounds(spark):
@@ -75,7 +79,9 @@ def test_bands_need_rising_bounds(spark):
 def test_binding_a_name_again_replaces_the_table(spark):
     query = "SELECT count(*) FROM `my table` WHERE id >= :lowest"
     for size in (3, 5):
-        assert_rows(run_sql(spark, query, {"my table": spark.range(size)}, {"lowest": 1}), [(size - 1,)])
+        assert_rows(
+            run_sql(spark, query, {"my table": spark.range(size)}, {"lowest": 1}), [(size - 1,)]
+        )
 
 
 students = st.sampled_from([None, *range(8)])
@@ -107,7 +113,12 @@ def test_reports_equal_their_definition_over_all_pairs(spark, submissions, enrol
             if not work["score"] < 40:
                 passers[module].add(student)
     means = [
-        (*key, None, sum(w["score"] for w in rows) / len(rows), sum(w["id_assessment"] or 0 for w in rows))
+        (
+            *key,
+            None,
+            sum(w["score"] for w in rows) / len(rows),
+            sum(w["id_assessment"] or 0 for w in rows),
+        )
         for key, rows in pairs.items()
     ]
     rates = [
@@ -115,6 +126,9 @@ def test_reports_equal_their_definition_over_all_pairs(spark, submissions, enrol
         for module, group in members.items()
         if len(group) >= 3
     ]
-    inputs = school.frame(spark, "submissions", submissions), school.frame(spark, "enrolments", enrolments)
+    inputs = (
+        school.frame(spark, "submissions", submissions),
+        school.frame(spark, "enrolments", enrolments),
+    )
     assert_rows(standard.mean_scores(*inputs), means)
     assert_rows(standard.pass_rates(*inputs, min_students=3), rates)

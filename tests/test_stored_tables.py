@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -41,7 +42,7 @@ def test_upserts_and_deletes_follow_a_dictionary_across_folds(spark, monkeypatch
     monkeypatch.setattr(stored, "MAX_LAYERS", 3)
     rng, expected = random.Random(1), {}
     for batch in range(9):
-        keys = rng.sample([None, *range(400)], 300) if batch == 0 else [None, *rng.sample(range(8), 3)]
+        keys = [None, *(rng.sample(range(8), 3) if batch else range(3000))]
         changes = {key: rng.choice([None, batch, batch, -1]) for key in keys}
         expected = {key: value for key, value in (expected | changes).items() if value != -1}
         table = KeyedTable(spark, str(tmp_path), ["key"])
@@ -69,7 +70,9 @@ def test_one_presentation_is_read_and_replaced_without_the_others(spark, tmp_pat
     assert rewritten == {"presentation=2023J", "presentation=2023"}
 
 
-def test_a_feed_merged_in_pieces_out_of_order_and_twice_gives_the_same_marks(spark, odd_school, tmp_path):
+def test_a_feed_merged_in_pieces_out_of_order_and_twice_gives_the_same_marks(
+    spark, odd_school, tmp_path
+):
     tables = Tables(spark, odd_school)
     marks = corrections.MarksTable(KeyedTable(spark, str(tmp_path), MARK))
     marks.start(tables.submissions)
@@ -91,7 +94,9 @@ def test_every_change_is_either_usable_or_quarantined(spark, odd_school, tmp_pat
 def test_incremental_means_skip_applied_batches_and_follow_new_enrolments(spark, tmp_path):
     def apply(batch, submissions, enrolments):
         return IncrementalMeanScores(spark, str(tmp_path)).apply(
-            batch, school.frame(spark, "submissions", submissions), school.frame(spark, "enrolments", enrolments)
+            batch,
+            school.frame(spark, "submissions", submissions),
+            school.frame(spark, "enrolments", enrolments),
         )
 
     first, *rest = worked_example.SUBMISSIONS
@@ -100,10 +105,20 @@ def test_incremental_means_skip_applied_batches_and_follow_new_enrolments(spark,
         apply(3, [first], worked_example.ENROLMENTS)
     assert apply(2, [first], worked_example.ENROLMENTS)
     assert not apply(2, [first], worked_example.ENROLMENTS)
-    expected = [(*row, 2 if row[0] == first["id_student"] else 1) for row in worked_example.MEAN_SCORES]
+    expected = [
+        (*row, 2 if row[0] == first["id_student"] else 1) for row in worked_example.MEAN_SCORES
+    ]
     assert_rows(IncrementalMeanScores(spark, str(tmp_path)).read(), expected)
 
 
+def test_short_lived_tables_go_at_the_end_of_their_block_and_others_stay(spark):
+    lasting = workspace.as_table(spark.range(3))
+    with workspace.short_lived_tables():
+        passing = workspace.as_table(spark.range(3)).inputFiles()
+    assert passing and not any(Path(file.removeprefix("file:")).exists() for file in passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

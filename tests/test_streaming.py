@@ -41,7 +41,9 @@ class Arrivals:
 def forget_last_commits(output: Path) -> None:
     """As if the application had stopped after writing a batch but before Spark recorded that."""
     for commits in output.rglob("commits"):
-        last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda p: int(p.name))
+        last = max(
+            (path for path in commits.iterdir() if path.name.isdigit()), key=lambda p: int(p.name)
+        )
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
@@ -51,14 +53,18 @@ def few_state_stores(configure):
     configure({"spark.sql.shuffle.partitions": 2})
 
 
-@pytest.mark.parametrize("name", [name for name, job in jobs_in("streaming").items() if plain_sql(job)])
+@pytest.mark.parametrize(
+    "name", [name for name, job in jobs_in("streaming").items() if plain_sql(job)]
+)
 def test_each_restart_catches_up_and_a_replayed_batch_counts_once(spark, tmp_path, name):
     job, tables = getattr(jobs, name), school.odd_school()
     arrivals, output = Arrivals(tmp_path / "data", tables), tmp_path / "output"
     random.Random(2).shuffle(tables["score_changes"])
     for piece in range(3):
         arrivals.add(**{table: tables[table][piece::3] for table in STREAMED[:2]})
-        assert_matches_sql(job(spark, arrivals.folder, str(output)), plain_sql(job), arrivals.folder)
+        assert_matches_sql(
+            job(spark, arrivals.folder, str(output)), plain_sql(job), arrivals.folder
+        )
         if piece == 1:
             forget_last_commits(output)
 
@@ -67,7 +73,8 @@ def test_a_batch_that_fails_halfway_is_finished_after_a_restart(spark, monkeypat
     tables = school.odd_school()
     arrivals, output = Arrivals(tmp_path / "data", tables), str(tmp_path / "output")
     arrivals.add(submissions=tables["submissions"])
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="ZeroDivision"):
+    fails = pytest.raises(StreamingQueryException, match="ZeroDivision")
+    with monkeypatch.context() as broken, fails:
         broken.setattr(KeyedTable, "upsert", lambda *arguments, **options: 1 / 0)
         jobs.stream_failing_streaks(spark, arrivals.folder, output)
     result = jobs.stream_failing_streaks(spark, arrivals.folder, output)
@@ -80,7 +87,9 @@ def test_a_stream_on_an_interval_takes_one_file_at_a_time_until_stopped(spark, t
     stream = Tables(spark, arrivals.folder).stream("submissions", max_files_per_batch=1)
     for piece in range(2):
         arrivals.add(submissions=tables["submissions"][piece::2])
-    running = reports.assessment_difficulty(stream, str(tmp_path / "output"), every="100 milliseconds")
+    running = reports.assessment_difficulty(
+        stream, str(tmp_path / "output"), every="100 milliseconds"
+    )
     try:
         running.query.processAllAvailable()
         operators = running.query.lastProgress.stateOperators
@@ -88,14 +97,22 @@ def test_a_stream_on_an_interval_takes_one_file_at_a_time_until_stopped(spark, t
         running.query.stop()
     assert any("rocksdb" in metric for metric in operators[0].customMetrics)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-    assert StoredTable(spark, str(tmp_path / "output/assessment_difficulty")).last_commit().batch == 2
-    assert_matches_sql(running.read(), plain_sql(jobs.stream_assessment_difficulty), arrivals.folder)
+    report = StoredTable(spark, str(tmp_path / "output/assessment_difficulty"))
+    assert report.last_commit().batch == 2
+    assert_matches_sql(
+        running.read(), plain_sql(jobs.stream_assessment_difficulty), arrivals.folder
+    )
 
 
 def test_late_rows_extend_split_and_remove_a_streak(spark, tmp_path):
     def attempts(score, *days):
         return [
-            {"id_assessment": 1, "id_student": 1, "score": score, "submitted_at": datetime(2024, 1, day)}
+            {
+                "id_assessment": 1,
+                "id_student": 1,
+                "score": score,
+                "submitted_at": datetime(2024, 1, day),
+            }
             for day in days
         ]
 
@@ -110,15 +127,19 @@ def test_late_rows_extend_split_and_remove_a_streak(spark, tmp_path):
         (attempts(90, 3), [streak(1, 8, 12, 3)]),
     ]:
         arrivals.add(submissions=rows)
-        assert_rows(jobs.stream_failing_streaks(spark, arrivals.folder, str(tmp_path / "out")), expected)
+        assert_rows(
+            jobs.stream_failing_streaks(spark, arrivals.folder, str(tmp_path / "out")), expected
+        )
 
 
 def test_every_rejected_row_is_quarantined_with_a_reason(spark, odd_school, tmp_path):
     feeds.clean_submissions(Tables(spark, odd_school).stream("submissions"), str(tmp_path)).finish()
     quarantine = StoredTable(spark, str(tmp_path / "quarantine")).read()
-    accepted = "id_assessment + id_student IS NOT NULL AND submitted_at IS NOT NULL AND score BETWEEN 0 AND 100"
+    rejected_rows = """FROM submissions
+    WHERE id_assessment IS NULL OR id_student IS NULL OR submitted_at IS NULL
+       OR score IS NULL OR score NOT BETWEEN 0 AND 100"""
     with duckdb_over(odd_school) as connection:
-        rejected = connection.sql(f"FROM submissions WHERE NOT coalesce({accepted}, false)").fetchall()
+        rejected = connection.sql(rejected_rows).fetchall()
     assert_rows(quarantine.drop("reason"), rejected)
     assert quarantine.select("reason").distinct().count() == 5
 
@@ -127,13 +148,16 @@ def test_an_older_export_that_arrives_late_never_replaces_a_newer_one(spark, tmp
     drops = school.odd_archives()
     arrivals, output = Arrivals(tmp_path / "data", {}), tmp_path / "output"
     for arrived in (2, 5, 7):
-        arrivals.add(archives=[d for d in drops[:arrived] if d not in by_hand.archives_in(arrivals.folder)])
+        arrivals.add(
+            archives=[d for d in drops[:arrived] if d not in by_hand.archives_in(arrivals.folder)]
+        )
         expected = by_hand.landed(drops[:arrived])
         assert_rows(
             jobs.stream_archive_ingest(spark, arrivals.folder, str(output)),
             [(name, m.archive, len(m.content), m.sha256) for name, m in expected.items()],
         )
-        assert by_hand.folder_contents(output / "landing") == {n: m.content for n, m in expected.items()}
+        contents = {name: member.content for name, member in expected.items()}
+        assert by_hand.folder_contents(output / "landing") == contents
         forget_last_commits(output)
     damaged = StoredTable(spark, str(output / "damaged")).read().select("archive_name")
     assert_rows(damaged, [(name,) for name in by_hand.unpack(drops)[1]])
