@@ -7,13 +7,14 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from cohortlens.plans import loads
 from cohortlens.plans.published import ASSESSMENT_DIFFICULTY, MODULE_PASS_RATES, STUDENT_MEAN_SCORES
 from cohortlens.sinks.exports import export_csv
 from cohortlens.sinks.jdbc import JdbcWarehouse, embedded_warehouse
 from cohortlens.sinks.stored import MissingTable
-from cohortlens.sinks.warehouse import CatalogWarehouse, FolderWarehouse, TableSpec
+from cohortlens.sinks.warehouse import CatalogWarehouse, Field, FolderWarehouse, TableSpec
 from cohortlens.sources.csv_files import read_export, read_staged
 from tests.compare import assert_rows
 
@@ -130,6 +131,18 @@ def test_the_database_rolls_back_when_it_rejects_a_row(spark):
     connection.close()
 
 
+def test_an_existing_database_table_keeps_its_narrower_types(spark, configure):
+    configure({"spark.sql.caseSensitive": True})
+    warehouse = embedded_warehouse(spark)
+    narrow_id = Field("id_student", IntegerType())
+    fields = (narrow_id, *STUDENT_MEAN_SCORES.fields[1:])
+    warehouse.create(TableSpec(STUDENT_MEAN_SCORES.name, fields))
+    loads.publish(mean_scores(spark, OLD_ROWS[:2]), STUDENT_MEAN_SCORES, warehouse)
+    with pytest.raises(Exception, match="outside the range"):
+        loads.publish(mean_scores(spark, OLD_ROWS), STUDENT_MEAN_SCORES, warehouse)
+    assert_rows(warehouse.read(STUDENT_MEAN_SCORES), OLD_ROWS[:2])
+
+
 def test_rows_staged_twice_by_a_repeated_task_are_published_once(spark):
     class Repeating(JdbcWarehouse):
         def _stage(self, rows, staging):
