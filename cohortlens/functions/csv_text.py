@@ -9,6 +9,8 @@ from pyspark.sql.types import DataType, IntegralType
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
+# With more digits before the point, a cast to double would give infinity instead of null.
+_FINITE_NUMBER = r"\A-?0*[0-9]{1,308}(\.[0-9]+)?\z"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -40,5 +42,5 @@ def read_number(text: Column, data_type: DataType) -> Column:
 
     A cast alone would also accept padding, `+5`, `1e3` and `NaN`.
     """
-    pattern = WHOLE_NUMBER if isinstance(data_type, IntegralType) else DECIMAL_NUMBER
+    pattern = WHOLE_NUMBER if isinstance(data_type, IntegralType) else _FINITE_NUMBER
     return F.when(text.rlike(pattern), text.try_cast(data_type))

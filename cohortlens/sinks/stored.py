@@ -7,6 +7,7 @@ make up the table. Readers follow the last record. A table has one writer at a t
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -62,23 +63,19 @@ class StoredTable:
         self._commits = Folder(spark, f"{path}/_commits")
         self._last: Commit | None = None
         self._last_used: dict[Subfolder, int] = {}
+        # A stream writes on its own thread while others read.
+        self._lock = threading.Lock()
 
     def last_commit(self) -> Commit | None:
         """The table's present state, or None if it does not exist."""
-        # Commits are numbered without gaps, so the last is found in doubling steps, unlisted.
-        known = number = self._last.number if self._last else 0
-        step = 1
-        while step:
-            if self._commits.has(_commit_name(number + step)):
-                number += step
-                step *= 2
-            else:
-                step //= 2
-        if number > known:
-            record = self._commits.read_record(_commit_name(number))
-            schema = StructType.fromJson(record["schema"])
-            self._last = Commit(number, schema, tuple(record["layers"]), record["batch"])
-        return self._last
+        with self._lock:
+            known = self._last.number if self._last else 0
+            number = self._last_number(known)
+            if number > known:
+                record = self._commits.read_record(_commit_name(number))
+                schema = StructType.fromJson(record["schema"])
+                self._last = Commit(number, schema, tuple(record["layers"]), record["batch"])
+            return self._last
 
     def includes(self, batch: int) -> bool:
         """Whether this numbered batch has been written."""
@@ -113,6 +110,17 @@ class StoredTable:
         """Add `rows` to those stored."""
         self._add_layer(rows, rows.schema, batch)
 
+    def _last_number(self, number: int) -> int:
+        """Commits are numbered without gaps, so the last is found in doubling steps, unlisted."""
+        step = 1
+        while step:
+            if self._commits.has(_commit_name(number + step)):
+                number += step
+                step *= 2
+            else:
+                step //= 2
+        return number
+
     def _accepts(self, schema: StructType, batch: int | None) -> bool:
         last = self.last_commit()
         if last is None:
@@ -163,8 +171,9 @@ class StoredTable:
         number = self._last.number + 1 if self._last else 1
         schema = schema.toNullable()
         record = {"schema": schema.jsonValue(), "layers": list(layers), "batch": batch}
-        self._commits.write_record(_commit_name(number), record)
-        self._last = Commit(number, schema, tuple(layers), batch)
+        with self._lock:
+            self._commits.write_record(_commit_name(number), record)
+            self._last = Commit(number, schema, tuple(layers), batch)
 
     def _discard_superseded(self) -> None:
         """Remove the layers that this object wrote and that no recent commit names."""

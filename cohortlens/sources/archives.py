@@ -131,4 +131,4 @@ def _with_source(archives: DataFrame, *kept: str) -> DataFrame:
 
 def _spread(shares: DataFrame) -> DataFrame:
     # These rows are tiny but each is much work, so Spark must not merge their partitions.
-    return shares.repartition(shuffle_partitions(shares.sparkSession), "archive_name", "share")
+    return shares.repartition(shuffle_partitions(shares.sparkSession))

@@ -90,13 +90,14 @@ def match_changes(
     def write(rows: DataFrame, batch: int) -> None:
         is_change = F.col("change_id").isNotNull()
         new_attempts = seen_attempts.add(rows.where(~is_change), batch)
-        new_changes = seen_changes.add(rows.where(is_change), batch)
-        before = months_in(new_changes, "changed_at", before=_MATCH_MONTHS)
-        after = months_in(new_attempts, "submitted_at", after=_MATCH_MONTHS)
-        found = corrections.concerned_attempts(new_changes, seen_attempts.read(before)).unionByName(
-            corrections.concerned_attempts(seen_changes.read(after, before=batch), new_attempts)
+        waiting_changes = seen_changes.read(
+            months_in(new_attempts, "submitted_at", after=_MATCH_MONTHS), before=batch
         )
-        matches.append(found, batch)
+        new_changes = seen_changes.add(rows.where(is_change), batch)
+        candidates = seen_attempts.read(months_in(new_changes, "changed_at", before=_MATCH_MONTHS))
+        of_new_changes = corrections.concerned_attempts(new_changes, candidates)
+        of_new_attempts = corrections.concerned_attempts(waiting_changes, new_attempts)
+        matches.append(of_new_changes.unionByName(of_new_attempts), batch)
 
     both = attempts.unionByName(feed, allowMissingColumns=True)
     return Running(each_batch(both, write, matches, folder, every), matches.read)

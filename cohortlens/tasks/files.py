@@ -19,13 +19,18 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # What Spark's CSV reader trims when it decides that a line is blank.
 _BLANK = "".join(map(chr, range(0x21)))
 
+_connected: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path, which is not URL-encoded."""
     scheme, authority, path = re.fullmatch(r"(?s)([^:/]+):(?://([^/]*))?(.*)", location).groups()
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    store, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if uri not in _connected:
+        _connected[uri] = fs.FileSystem.from_uri(uri)
+    store, root = _connected[uri]
     return store, root.rstrip("/") + path
 
 

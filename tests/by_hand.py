@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+import math
 import re
 import zipfile
 from collections.abc import Iterable, Mapping
@@ -70,7 +71,8 @@ def convert(text: str, kind: str):
     if kind == "string":
         return text or None
     if kind == "double":
-        return float(text) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) else None
+        is_number = re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) and math.isfinite(float(text))
+        return float(text) if is_number else None
     limit = 2**63 if kind == "bigint" else 2**31
     return int(text) if re.fullmatch(r"-?[0-9]+", text) and -limit <= int(text) < limit else None
 

@@ -211,6 +211,7 @@ def odd_archives() -> list[dict]:
         '\ufeff\r\n"score",note,id_student,"id_assessment"\r\n'
         '"55","a, ""b""",1,7\r\n\r\n?,,2,7\r\n"55,5",x,x123,7\r\n 5,,+3,7.0\r\n1e3,,NaN,""\r\n'
         "-0,,9223372036854775808,-7\r\n60\r\n1,,2,3,4,5\r\n,,,\r\n#1,,1,1\r\n"
+        f"{'9' * 400},,{'0' * 30}5,7\r\n"
         '"score",note,id_student,"id_assessment"\r\n007.50,,3,7'
     )
     awkward_students = (
