@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import base_name
+from cohortlens.ingest import landed
 from cohortlens.ingest.inference import infer_column_types
-from cohortlens.ingest.landed import LandedFiles, column_gaps, store_records
 from cohortlens.schemas import ENROLMENT, ENROLMENTS, pick
 from cohortlens.sinks.landing import land, stored_checksums, winners
 from cohortlens.sources import archives
@@ -81,7 +81,7 @@ def landed_file_sizes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the drops, then list the CSV files that a Spark reader finds in the folder."""
-    found = archives.find_files(spark, _landed(spark, data_dir, output_dir).folder, "*.csv")
+    found = archives.find_files(spark, _landing(spark, data_dir, output_dir), "*.csv")
     return found.select(
         base_name(F.col("location")).alias("file_name"), F.col("length").alias("size_bytes")
     )
@@ -91,13 +91,11 @@ def landed_record_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the drops, then count the records and bad records in each input file."""
-    landed = _landed(spark, data_dir, output_dir)
-    submissions, enrolments = (
-        records.select("file_name", "bad_fields")
-        for records in (landed.submission_records(), landed.enrolment_records())
-    )
+    folder = _landing(spark, data_dir, output_dir)
+    submissions = landed.submission_files(spark, folder).records(landed.DELIVERED_SUBMISSIONS)
+    enrolments = landed.enrolment_files(spark, folder).records(ENROLMENTS)
     return (
-        submissions.unionByName(enrolments)
+        submissions.unionByName(enrolments, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("records"), F.count_if(F.col("bad_fields") > 0).alias("bad_records")
@@ -109,7 +107,7 @@ def landed_column_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the drops, then show which files leave the reports without ids, codes or scores."""
-    return column_gaps(_landed(spark, data_dir, output_dir))
+    return landed.column_gaps(spark, _landing(spark, data_dir, output_dir))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +120,8 @@ def submission_files_to_table(
 ) -> DataFrame:
     """Land the drops and store their submissions as one typed table, quarantining bad records."""
     output = output_folder(spark, output_dir)
-    records = _landed(spark, data_dir, output).submission_records()
-    return store_records(records, f"{output}/submissions", f"{output}/quarantine/submissions")
+    files = landed.submission_files(spark, _landing(spark, data_dir, output))
+    return _stored(files.records(landed.DELIVERED_SUBMISSIONS), output, "submissions")
 
 
 def enrolment_files_to_table(
@@ -132,9 +130,12 @@ def enrolment_files_to_table(
     """Land the drops and store their enrolments as one typed table, with their text intact."""
     output = output_folder(spark, output_dir)
     schema = pick(ENROLMENTS, *ENROLMENT, "home_region", "studied_credits", "final_result")
-    records = _landed(spark, data_dir, output).enrolment_records(schema)
-    stored = store_records(records, f"{output}/enrolments", f"{output}/quarantine/enrolments")
-    return stored.drop("bad_fields")
+    files = landed.enrolment_files(spark, _landing(spark, data_dir, output))
+    return _stored(files.records(schema), output, "enrolments").drop("bad_fields")
+
+
+def _stored(records: DataFrame, output: str, name: str) -> DataFrame:
+    return landed.store_records(records, f"{output}/{name}", f"{output}/quarantine/{name}")
 
 
 def _land(drops: DataFrame, output: str, damage_report: str = "damaged") -> DataFrame:
@@ -143,7 +144,7 @@ def _land(drops: DataFrame, output: str, damage_report: str = "damaged") -> Data
     return landing.files
 
 
-def _landed(spark: SparkSession, data_dir: str, output_dir: str | None) -> LandedFiles:
+def _landing(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     output = output_folder(spark, output_dir)
     _land(Tables(spark, data_dir).archives, output)
-    return LandedFiles(spark, f"{output}/landing")
+    return f"{output}/landing"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cohortlens.schemas import ENROLMENT, ENROLMENTS, MARK, SUBMISSIONS, pick
 from cohortlens.sinks.exports import export_parquet
 from cohortlens.sinks.stored import StoredTable
-from cohortlens.sources.csv_files import read_delivered
+from cohortlens.sources.csv_files import DeliveredFiles
 from cohortlens.sources.folders import Folder
 from cohortlens.sources.tables import Tables
 
@@ -20,62 +20,65 @@ SUBMISSION_FILES = "studentAssessment*.csv"
 ENROLMENT_FILES = "studentInfo*.csv"
 
 # Submissions are delivered without their time.
-DELIVERED_SUBMISSIONS = pick(SUBMISSIONS, *(n for n in SUBMISSIONS.names if n != "submitted_at"))
+DELIVERED_SUBMISSIONS = pick(SUBMISSIONS, *MARK, "date_submitted", "is_banked", "score")
 
 # The columns that the three standard reports read.
 REPORTED_SUBMISSIONS = pick(SUBMISSIONS, *MARK, "score")
 REPORTED_ENROLMENTS = pick(ENROLMENTS, *ENROLMENT)
 
 
+def submission_files(spark: SparkSession, folder: str) -> DeliveredFiles:
+    """The submission files in a landing folder."""
+    return DeliveredFiles(spark, folder, SUBMISSION_FILES)
+
+
+def enrolment_files(spark: SparkSession, folder: str) -> DeliveredFiles:
+    """The enrolment files in a landing folder."""
+    return DeliveredFiles(spark, folder, ENROLMENT_FILES)
+
+
 @dataclass(frozen=True)
-class LandedFiles:
-    """The delivered files in a flat `folder`. See `read_delivered` for `strict`."""
+class Inputs:
+    """The submissions and enrolments in a folder: its Parquet tables, or else its CSV files.
+
+    The CSV files may be exports of those tables, so any number that Spark can write is read.
+    """
 
     spark: SparkSession
     folder: str
-    strict: bool = True
-
-    def submission_records(self, schema: StructType = DELIVERED_SUBMISSIONS) -> DataFrame:
-        """Submissions with the `file_name`, `bad_fields` and `raw_text` of each record."""
-        return read_delivered(self.spark, self.folder, schema, SUBMISSION_FILES, self.strict)
 
-    def enrolment_records(self, schema: StructType = ENROLMENTS) -> DataFrame:
-        """Enrolments with the `file_name`, `bad_fields` and `raw_text` of each record."""
-        return read_delivered(self.spark, self.folder, schema, ENROLMENT_FILES, self.strict)
+    def submissions(self, columns: StructType = REPORTED_SUBMISSIONS) -> DataFrame:
+        return self._read("submissions", SUBMISSION_FILES, columns)
 
-    @property
-    def submissions(self) -> DataFrame:
-        return self.submission_records().select(*DELIVERED_SUBMISSIONS.names)
+    def enrolments(self, columns: StructType = REPORTED_ENROLMENTS) -> DataFrame:
+        return self._read("enrolments", ENROLMENT_FILES, columns)
 
-    @property
-    def enrolments(self) -> DataFrame:
-        return self.enrolment_records().select(*ENROLMENTS.names)
+    def _read(self, table: str, pattern: str, columns: StructType) -> DataFrame:
+        if Folder(self.spark, self.folder).has(f"{table}.parquet"):
+            return Tables(self.spark, self.folder).read(table).select(*columns.names)
+        files = DeliveredFiles(self.spark, self.folder, pattern, strict=False)
+        if not files.found:
+            raise FileNotFoundError(f"{self.folder} has neither {table}.parquet nor {pattern}")
+        return files.table(columns)
 
 
-def column_gaps(landed: LandedFiles) -> DataFrame:
+def column_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, each column of the reports that is null in some of its `records`, and how often.
 
     A `null_values` equal to `records` usually means that the export lost or renamed the column.
     """
 
-    def gaps(rows: DataFrame, schema: StructType) -> DataFrame:
+    def gaps(files: DeliveredFiles, schema: StructType) -> DataFrame:
         nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in schema.names)
-        counts = rows.groupBy("file_name").agg(F.count("*").alias("records"), *nulls)
+        per_file = files.records(schema).groupBy("file_name")
+        counts = per_file.agg(F.count("*").alias("records"), *nulls)
         return counts.unpivot(["file_name", "records"], schema.names, "column_name", "null_values")
 
-    submissions = gaps(landed.submission_records(REPORTED_SUBMISSIONS), REPORTED_SUBMISSIONS)
-    enrolments = gaps(landed.enrolment_records(REPORTED_ENROLMENTS), REPORTED_ENROLMENTS)
+    submissions = gaps(submission_files(spark, folder), REPORTED_SUBMISSIONS)
+    enrolments = gaps(enrolment_files(spark, folder), REPORTED_ENROLMENTS)
     return submissions.unionByName(enrolments).where(F.col("null_values") > 0)
 
 
-def open_inputs(spark: SparkSession, folder: str) -> Tables | LandedFiles:
-    """The `submissions` and `enrolments` in a folder: its Parquet tables, or else its CSV files."""
-    found = Folder(spark, folder)
-    if found.has("submissions.parquet") or found.has("enrolments.parquet"):
-        return Tables(spark, folder)
-    return LandedFiles(spark, folder, strict=False)
-
-
 def store_records(records: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Store delivered records as a typed table, and copy those with bad fields to quarantine.
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cohortlens import records
 from cohortlens.functions import scores
 from cohortlens.functions.numbers import published_percent, round_half_up
-from cohortlens.ingest.landed import open_inputs
+from cohortlens.ingest.landed import Inputs
 from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.reports import standard
-from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, MARK, STUDENT
+from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, ENROLMENTS, MARK, STUDENT, SUBMISSIONS
 from cohortlens.sinks.exports import export_csv
 from cohortlens.sources.csv_files import read_export
 from cohortlens.sources.tables import Tables
@@ -52,21 +52,21 @@ HAVING failing > 0
 
 def mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's mean score, once per cohort they are enrolled in."""
-    inputs = open_inputs(spark, data_dir)
-    return standard.mean_scores(inputs.submissions, inputs.enrolments)
+    inputs = Inputs(spark, data_dir)
+    return standard.mean_scores(inputs.submissions(), inputs.enrolments())
 
 
 def pass_rates(
     spark: SparkSession, data_dir: str, pass_mark: float = scores.PASS_MARK
 ) -> DataFrame:
     """Enrolled students, passed students and pass rate per cohort."""
-    inputs = open_inputs(spark, data_dir)
-    return standard.pass_rates(inputs.submissions, inputs.enrolments, pass_mark)
+    inputs = Inputs(spark, data_dir)
+    return standard.pass_rates(inputs.submissions(), inputs.enrolments(), pass_mark)
 
 
 def assessment_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, volume and difficulty level per assessment."""
-    return standard.assessment_difficulty(open_inputs(spark, data_dir).submissions)
+    return standard.assessment_difficulty(Inputs(spark, data_dir).submissions())
 
 
 def mean_scores_report(
@@ -104,8 +104,11 @@ def sql_over_named_tables(
     enrolments_as: str = "students",
 ) -> DataFrame:
     """Run SQL over the two inputs; by default, mean scores by presentation and final result."""
-    inputs = open_inputs(spark, data_dir)
-    tables = {submissions_as: inputs.submissions, enrolments_as: inputs.enrolments}
+    inputs = Inputs(spark, data_dir)
+    tables = {
+        submissions_as: inputs.submissions(SUBMISSIONS),
+        enrolments_as: inputs.enrolments(ENROLMENTS),
+    }
     return run_sql(spark, query, tables)
 
 

@@ -1,107 +1,149 @@
 """CSV readers: for delivered files that differ in layout, and for the library's own exports.
 
-Spark's reader binds the columns of all files by the first header it meets. Delivered files each
-have a column order of their own, so their fields are read by position and then picked by the
-header of their file, all in one scan however many layouts there are.
+Spark's reader binds the columns of all files by the first header it meets. Delivered files may
+each have a column order of their own, so their fields are read by position and then picked by
+the header of their file, all in one scan however many layouts there are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortlens.functions import csv_text
 from cohortlens.functions.paths import base_name
+from cohortlens.session import shuffle_partitions
 from cohortlens.tasks import files
 from cohortlens.tasks.batches import for_each_file
 from cohortlens.workspace import as_table
 
+_EXPORTED = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
 # U+FFFF is reserved and never occurs in text.
 _NEVER_IN_TEXT = "\uffff"
-_WHOLE_LINES = {"header": True, "sep": _NEVER_IN_TEXT, "quote": "", "escape": ""}
-_EXPORTED = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
+_PLAIN_HEADER = re.compile(r'("?)[a-z]\w*\1(,("?)[a-z]\w*\3)*', re.ASCII | re.IGNORECASE)
 
 
-def read_delivered(
-    spark: SparkSession, path: str, schema: StructType, pattern: str = "*.csv", strict: bool = True
-) -> DataFrame:
-    """Read the CSV files in `path` that fit `pattern`, binding columns by each file's own header.
+class DeliveredFiles:
+    """The CSV files in `path` that fit `pattern`, of which some may be `found`, or none.
 
-    Gives `file_name`, the columns of `schema`, `bad_fields` and `raw_text`. A value is null if
-    its column or field is absent or empty, or if it should be a number and is not; `bad_fields`
-    counts the last kind. Text is not trimmed. Fields hold no line breaks, so Spark can split a
-    large file among tasks.
+    A value is null if its column or field is absent or empty, or if it should be a number and is
+    not. A `strict` number is plain digits; otherwise it is anything Spark can cast, such as `NaN`.
+    Text is not trimmed. Blank lines are not records, and nor is a header, even where joining
+    exports has repeated it. Fields hold no line breaks, so a large file is split among tasks.
 
-    A `strict` number is plain digits. Otherwise it is anything Spark can cast, such as `NaN`.
+    The headers are read at once and the records lazily.
     """
-    text = _fields_by_name(spark, path, schema.names, pattern)
-    convert = csv_text.read_number if strict else lambda value, to: value.try_cast(to)
-    numbers = {
-        field.name: convert(F.col(field.name), field.dataType)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    }
-    unreadable = (
-        (F.col(name).isNotNull() & number.isNull()).cast("int") for name, number in numbers.items()
-    )
-    return text.select(
-        "file_name",
-        *(numbers.get(name, F.col(name)).alias(name) for name in schema.names),
-        reduce(add, unreadable, F.lit(0)).alias("bad_fields"),
-        "raw_text",
-    )
-
-
-def _fields_by_name(
-    spark: SparkSession, path: str, names: Sequence[str], pattern: str
-) -> DataFrame:
-    layouts, width = _layouts(spark, path, names, pattern)
-    lines = (
-        spark.read.schema("raw_text string")
-        .options(**_WHOLE_LINES, pathGlobFilter=pattern)
-        .csv(path)
-        .select(_file_id(), "raw_text")
-    )
-    slots = [f"_field_{position}" for position in range(width)]
-    parsed = F.from_csv("raw_text", ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
-    picked = (F.get(F.array(*slots), name).alias(name) for name in names)
-    # Behind a generator a line is parsed once; a later filter would otherwise get its own copy.
-    return (
-        lines.join(layouts, "file_id")
-        .select("*", F.inline(F.array(parsed)))
-        .select("file_name", *picked, "raw_text")
-    )
-
-
-def _layouts(
-    spark: SparkSession, path: str, names: Sequence[str], pattern: str
-) -> tuple[DataFrame, int]:
-    """Per file, the position of each of `names` in its header or -1; and the widest header."""
-    listing = (
-        spark.read.format("binaryFile")
-        .load(path, pathGlobFilter=pattern)
-        .select(_file_id(), F.col("path").alias("location"))
-    )
-    headers = for_each_file(
-        listing, files.read_header, "file_id string, location string, header string"
-    ).withColumn("header", csv_text.header_names(F.col("header")))
-    widest = Observation()
-    # Once the table is stored its size is known, and Spark broadcasts it if that is small.
-    layouts = as_table(
-        headers.hint("rebalance")
-        .observe(widest, F.max(F.array_size("header")).alias("width"))
-        .select(
+
+    def __init__(self, spark: SparkSession, path: str, pattern: str = "*.csv", strict: bool = True):
+        self._spark = spark
+        self._path = path
+        self._pattern = pattern
+        self._strict = strict
+        self._headers, summary = self._read_headers()
+        self.found = summary.get("width") is not None
+        self._width = summary.get("width") or 1
+        is_shared = summary.get("first") == summary.get("last")
+        self._shared_names = _plain_names(summary.get("first")) if is_shared else None
+
+    def records(self, schema: StructType) -> DataFrame:
+        """Each record's `file_name`, its columns of `schema`, `bad_fields` and `raw_text`.
+
+        `bad_fields` counts the fields that should hold a number and hold something else.
+        """
+        unreadable = (
+            (F.col(field.name).isNotNull() & self._typed(field).isNull()).cast("int")
+            for field in schema
+            if not isinstance(field.dataType, StringType)
+        )
+        return self._by_own_header(schema.names).select(
+            "file_name",
+            *map(self._typed, schema),
+            reduce(add, unreadable, F.lit(0)).alias("bad_fields"),
+            "raw_text",
+        )
+
+    def table(self, schema: StructType) -> DataFrame:
+        """Just the columns of `schema`. Where all files share a header, this reads faster."""
+        read = self._by_shared_header if self._shared_names else self._by_own_header
+        return read(schema.names).select(*map(self._typed, schema))
+
+    def _typed(self, field: StructField) -> Column:
+        text = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            return text
+        if self._strict:
+            return csv_text.read_number(text, field.dataType).alias(field.name)
+        return text.try_cast(field.dataType).alias(field.name)
+
+    def _read_headers(self) -> tuple[DataFrame, dict]:
+        listing = (
+            self._spark.read.format("binaryFile")
+            .load(self._path, pathGlobFilter=self._pattern)
+            .select(_file_id(), F.col("path").alias("location"))
+            .coalesce(shuffle_partitions(self._spark))
+        )
+        header = F.col("header").cast("string")
+        headers = for_each_file(
+            listing, files.read_header, "file_id string, location string, header binary"
+        ).select(
             "file_id",
             base_name(F.col("location")).alias("file_name"),
-            *((F.array_position("header", name) - 1).cast("int").alias(name) for name in names),
+            header.alias("header"),
+            csv_text.header_names(header).alias("names"),
+        )
+        summary = Observation()
+        figures = (
+            F.max(F.array_size("names")).alias("width"),
+            F.min("header").cast("binary").alias("first"),
+            F.max("header").cast("binary").alias("last"),
+        )
+        # Once the table is stored its size is known, and Spark broadcasts it if that is small.
+        return as_table(headers.observe(summary, *figures)), summary.get
+
+    def _by_own_header(self, names: Sequence[str]) -> DataFrame:
+        positions = ((F.array_position("names", n) - 1).cast("int").alias(n) for n in names)
+        layouts = self._headers.select("file_id", "file_name", "header", *positions)
+        line = F.col("value")
+        lines = self._spark.read.text(self._path, pathGlobFilter=self._pattern)
+        slots = [f"_field_{position}" for position in range(self._width)]
+        parsed = F.from_csv(line, ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
+        picked = (F.get(F.array(*slots), name).alias(name) for name in names)
+        # Behind a generator a line is parsed once; a later filter would otherwise get its own copy.
+        return (
+            lines.select(_file_id(), line)
+            .join(layouts, "file_id")
+            .where((F.trim(line) != "") & (line != F.col("header")))
+            .select("*", F.inline(F.array(parsed)))
+            .select("file_name", *picked, line.alias("raw_text"))
+        )
+
+    def _by_shared_header(self, names: Sequence[str]) -> DataFrame:
+        """Spark's own reader, which needs no join and parses only the columns in use."""
+        header = self._shared_names
+        schema = StructType([StructField(name, StringType()) for name in header])
+        rows = self._spark.read.csv(
+            self._path, schema, header=True, escape='"', pathGlobFilter=self._pattern
+        )
+        present = [name for name in names if name in header]
+        repeats_header = reduce(and_, (F.col(name).eqNullSafe(name) for name in present or header))
+        absent = F.lit(None).cast("string")
+        return rows.where(~repeats_header).select(
+            *(name if name in present else absent.alias(name) for name in names)
         )
-    )
-    return layouts, widest.get.get("width") or 1
+
+
+def _plain_names(header: bytes | None) -> list[str] | None:
+    """The names in a header, if they can all serve as Spark column names as they are."""
+    text = bytes(header or b"").decode(errors="replace")
+    names = text.replace('"', "").split(",")
+    is_plain = _PLAIN_HEADER.fullmatch(text) and len({name.lower() for name in names}) == len(names)
+    return names if is_plain else None
 
 
 def _file_id() -> Column:

@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
+from itertools import islice
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -16,8 +17,6 @@ BLOCK_BYTES = 1 << 20
 
 # Hadoop and Arrow name the same stores differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-# What Spark's CSV reader trims when it decides that a line is blank.
-_BLANK = "".join(map(chr, range(0x21)))
 
 _connected: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -63,19 +62,20 @@ def place_file(source: BinaryIO, store: fs.FileSystem, folder: str, name: str) -
     return result
 
 
-def filled_lines(source: BinaryIO) -> Iterator[str]:
+def filled_lines(source: BinaryIO, errors: str = "replace") -> Iterator[str]:
     """The lines of UTF-8 text that are not blank, without byte order mark and line ends."""
-    with io.TextIOWrapper(source, encoding="utf-8-sig", errors="replace") as text:
+    with io.TextIOWrapper(source, encoding="utf-8-sig", errors=errors) as text:
         for line in text:
-            if line.strip(_BLANK):
+            if line.strip(" \n"):
                 yield line.rstrip("\n")
 
 
 def read_header(file_id: str, location: str) -> Iterator[tuple]:
-    """The first line of a file that is not blank. Only the start of the file is read."""
+    """The exact bytes of a file's first line that is not blank. Only its start is read."""
     store, path = locate(location)
     with store.open_input_stream(path) as source:
-        yield file_id, location, next(filled_lines(source), None)
+        for line in islice(filled_lines(source, "surrogateescape"), 1):
+            yield file_id, location, line.encode(errors="surrogateescape")
 
 
 def read_digest(folder: str, file_name: str) -> Iterator[tuple]:

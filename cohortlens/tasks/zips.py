@@ -122,7 +122,8 @@ def read_line_blocks(
             lines = filled_lines(archive.open(member["member_path"]))
             header = next(lines, None)
             if header is not None:
-                for number, block in enumerate(_blocks(lines)):
+                records = (line for line in lines if line != header)
+                for number, block in enumerate(_blocks(records)):
                     yield archive_name, member["member_path"], header, number, block
 
 

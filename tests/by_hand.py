@@ -31,8 +31,10 @@ class Member:
 
     @property
     def lines(self) -> list[list[str]]:
+        """The header and then the records, which a repeat of the header is not."""
         text = io.StringIO(self.content.decode("utf-8-sig"), newline="")
-        return [line for line in csv.reader(text) if line]
+        lines = [line for line in csv.reader(text) if line]
+        return lines[:1] + [line for line in lines if line != lines[0]]
 
 
 def archives_in(folder: str) -> list[dict]:

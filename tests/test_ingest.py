@@ -13,7 +13,7 @@ from pyarrow import fs
 
 from cohortlens.ingest import jobs
 from cohortlens.ingest.inference import infer_column_types
-from cohortlens.ingest.landed import LandedFiles
+from cohortlens.ingest.landed import DELIVERED_SUBMISSIONS, Inputs, submission_files
 from cohortlens.sinks.landing import land
 from cohortlens.sources import archives
 from cohortlens.tasks import files, zips
@@ -203,10 +203,27 @@ def test_a_file_split_among_tasks_is_bound_by_its_own_header(spark, configure, t
         "score,id_student\n" + "".join(f"1,{student}\n" for student in range(2000))
     )
     (tmp_path / "studentAssessment_b.csv").write_text("id_student,score\n-1,2\n")
-    rows = LandedFiles(spark, str(tmp_path)).submissions.select("id_student", "score")
+    rows = Inputs(spark, str(tmp_path)).submissions().select("id_student", "score")
     assert_rows(rows, [(-1, 2.0), *((student, 1.0) for student in range(2000))])
 
 
+def test_files_that_share_a_header_are_read_the_same_without_a_join(spark, tmp_path, capsys):
+    awkward = by_hand.landed(school.odd_archives())["studentAssessment_2.csv"].content
+    for number in range(2):
+        (tmp_path / f"studentAssessment_{number}.csv").write_bytes(awkward)
+    delivered = submission_files(spark, str(tmp_path))
+    table = delivered.table(DELIVERED_SUBMISSIONS)
+    table.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_rows(table, delivered.records(DELIVERED_SUBMISSIONS).select(*table.columns).collect())
+
+
+def test_a_header_is_never_a_record_even_if_repeated_or_not_utf8(spark, tmp_path):
+    header = "année,id_student\r\n".encode("latin-1")
+    (tmp_path / "studentInfo.csv").write_bytes(header + b"x,1\r\n  \r\n" + header + b"x,2\r\n")
+    assert_rows(Inputs(spark, str(tmp_path)).enrolments().select("id_student"), [(1,), (2,)])
+
+
 @pytest.mark.parametrize("share_bytes", [archives.SHARE_BYTES, 150])
 def test_zip_files_on_storage_give_the_same_as_their_bytes(spark, tmp_path, share_bytes):
     drops = [drop for drop in school.odd_archives() if drop["content"]]

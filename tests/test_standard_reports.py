@@ -39,6 +39,12 @@ def test_csv_inputs_give_the_same_reports(spark, tmp_path, report, expected):
     assert_rows(report(spark, str(tmp_path)), expected)
 
 
+def test_a_missing_input_is_an_error_and_not_an_empty_report(spark, tmp_path):
+    (tmp_path / "studentInfo.csv").write_text(worked_example.DELIVERED["studentInfo.csv"])
+    with pytest.raises(FileNotFoundError, match="submissions.parquet"):
+        jobs.pass_rates(spark, str(tmp_path))
+
+
 def test_an_empty_report_replaces_an_earlier_export(spark, tmp_path):
     output = str(tmp_path / "new" / "folder")
     jobs.pass_rates_report(spark, school.write(worked_example.TABLES, tmp_path), output)
