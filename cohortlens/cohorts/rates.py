@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortlens import records
@@ -108,7 +108,7 @@ def trend(
 ) -> DataFrame:
     """Each run's pass rate beside that of the module's run before it and of its last few pooled."""
 
-    def earlier_runs(window) -> dict[str, Column]:
+    def earlier_runs(window: WindowSpec) -> dict[str, Column]:
         pool = window.rowsBetween(1 - pooled_runs, 0)
         passed, total = (F.sum(name).over(pool) for name in ("passed_students", "total_students"))
         return {

@@ -13,6 +13,7 @@ from cohortlens import records
 from cohortlens.functions import scores
 from cohortlens.operators.effects import EFFECT, Model, fit_effects, logistic
 from cohortlens.operators.joins import skew_join
+from cohortlens.operators.pairs import fan_out
 from cohortlens.schemas import ASSESSMENT, COHORT, MARK, STUDENT
 from cohortlens.workspace import as_table
 
@@ -81,7 +82,7 @@ def estimated_marks(
     work = records.cohort_work(catalog).join(easiness, ASSESSMENT, "left")
     estimate = scores.clip(mean + F.col(EFFECT[STUDENT]) + F.col(EFFECT[ASSESSMENT]))
     return (
-        skew_join(students, work, COHORT)
+        fan_out(students, work, COHORT, STUDENT, sized_by=enrolments)
         .fillna(0.0, list(EFFECT.values()))
         .join(marks, list(MARK), "left")
         .where(F.col("mark").isNull() | is_held_out)

@@ -1,9 +1,7 @@
-"""Pairs of items that enough students share, such as two modules that the same people took.
+"""Joins whose result is far larger than their inputs, because both have many rows per key.
 
-Pairing each student's items is cheap for ordinary students and quadratic for a shared account.
-A pair that needs `n` students must be shared by someone besides the `n - 1` busiest, so those
-are never paired up: they are only looked up for the pairs that the others produce. Any other
-wide group is cut into tiles, which are spread over all tasks. No pair that counts is lost.
+Spark balances a join by the size of its input, so it would give such a key to one task. Here a
+wide key is cut into tiles, which are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +22,24 @@ _TILES = "_tiles"
 _PAIRS = "_pairs"
 
 
+def fan_out(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_item: str,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """The inner join of `left` and `right`, such as a cohort's students with its assessments.
+
+    `left_item` tells the left rows of a key apart. If `left` is costly to compute, name as
+    `sized_by` a cheaper table with the same keys and at least as many rows per key.
+    """
+    wide = materialise(_wide_groups(left if sized_by is None else sized_by, right, keys))
+    if wide.isEmpty():
+        return skew_join(left, right, keys)
+    return _tiled_join(left, right, keys, left_item, wide)
+
+
 def shared_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -34,6 +50,10 @@ def shared_pairs(
 ) -> DataFrame:
     """`left` joined to `right` on the student and `within`, less pairs that cannot be frequent.
 
+    Pairing each student's items is cheap for ordinary students and quadratic for a shared
+    account. A pair that needs `n` students must be shared by someone besides the `n - 1` busiest,
+    so those are never paired up: they are only looked up for the pairs that the others produce.
+
     `items` names the item column of each side, and each side has one row per student, `within`
     and item. Only rows that satisfy `keep` are returned. All rows of every pair of items with at
     least `min_students` are there; the caller aggregates them and applies that minimum. Both

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import records
@@ -92,7 +92,7 @@ def column_profile(table: DataFrame, table_name: str, columns: Sequence[str]) ->
         grouped_by.alias("_column"), F.count("*").alias("_rows")
     )
 
-    def figures(name: str):
+    def figures(name: str) -> Column:
         rows = F.when(F.col("_column") == name, F.col("_rows"))
         filled_rows = F.when(F.col(name).isNotNull(), rows)
         return F.struct(

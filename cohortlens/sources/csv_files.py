@@ -155,15 +155,16 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, escape='"')
 
 
-def read_staged(
-    spark: SparkSession, path: str, names: Sequence[str], line_end: str = "\n"
-) -> DataFrame:
+def read_staged(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read exported CSV back as text, by column name. An empty field gives an empty string.
 
-    Quoted fields may span lines. Zero-byte and header-only files give no rows; a header that
-    lacks one of `names` is an error.
+    `path` is a folder or one file, with LF or CRLF line ends. Quoted fields may span lines.
+    Zero-byte and header-only files give no rows; a header that lacks one of `names` is an error.
     """
-    text = spark.read.options(**_EXPORTED, lineSep=line_end).csv(path)
+    # Left to detect the line end, Spark would also rewrite the ones inside quoted fields.
+    text = spark.read.options(**_EXPORTED, lineSep="\n").csv(path)
+    if text.columns and text.columns[-1].endswith("\r"):
+        text = spark.read.options(**_EXPORTED).csv(path)
     if not text.columns:
         return spark.range(0).select(*(F.lit("").alias(name) for name in names))
     return text.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in names))

@@ -9,6 +9,7 @@ from cohortlens import records
 from cohortlens.functions import scores
 from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.operators.ordered import SEQ, in_order
+from cohortlens.operators.pairs import fan_out
 from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, MARK, STUDENT
 from cohortlens.workspace import materialise
 
@@ -20,7 +21,7 @@ def missing_work(submissions: DataFrame, enrolments: DataFrame, catalog: DataFra
     """Assessments that fell due while a student was enrolled and for which they have no row."""
     places = records.enrolled(enrolments, records.leaving_day())
     deadlines = records.cohort_work(catalog.where(all_present("due_day")), "due_day")
-    owed = skew_join(places, deadlines, COHORT).where(
+    owed = fan_out(places, deadlines, COHORT, STUDENT, sized_by=enrolments).where(
         F.col("leaving_day").isNull() | (F.col("leaving_day") > F.col("due_day"))
     )
     handed_in = submissions.where(all_present(*MARK)).select(*MARK).distinct()

@@ -36,10 +36,15 @@ def _exact_part(value):
     return "float" if isinstance(value, float) else repr(value)
 
 
-def _rough_part(value):
+def _float_part(value, digits: int):
     if isinstance(value, tuple):
-        return tuple(map(_rough_part, value))
-    return f"{value + 0.0:.6g}" if isinstance(value, float) else ""
+        return tuple(_float_part(item, digits) for item in value)
+    return f"{value + 0.0:.{digits}g}" if isinstance(value, float) else ""
+
+
+def _order(row: tuple) -> tuple:
+    """A sort key that puts matching rows side by side despite noise in their last digits."""
+    return _exact_part(row), _float_part(row, 6), _float_part(row, 17)
 
 
 def _close(actual, expected) -> bool:
@@ -54,10 +59,7 @@ def _close(actual, expected) -> bool:
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, repeats included, with doubles equal to nine digits."""
     found = actual.collect() if isinstance(actual, DataFrame) else actual
-    left, right = (
-        sorted(map(plain, rows), key=lambda row: (_exact_part(row), _rough_part(row)))
-        for rows in (found, expected)
-    )
+    left, right = (sorted(map(plain, rows), key=_order) for rows in (found, expected))
     differing = [pair for pair in zip(left, right) if not _close(*pair)]
     assert len(left) == len(right), f"{len(left)} rows, not {len(right)}: {differing[:3]}"
     assert not differing, f"{len(differing)} of {len(left)} rows differ: {differing[:3]}"

@@ -164,6 +164,16 @@ def test_only_an_empty_required_field_drops_a_row(spark, tmp_path):
     assert_rows(warehouse.read(MODULE_PASS_RATES), expected)
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_a_file_staged_by_another_tool_is_loaded_by_column_name(spark, tmp_path, quoting):
+    with (tmp_path / "staged.csv").open("w", newline="", encoding="utf-8") as file:
+        rows = [STUDENT_MEAN_SCORES.names, *OLD_ROWS]
+        csv.writer(file, quoting=quoting).writerows(row[::-1] for row in rows)
+    warehouse = FolderWarehouse(spark, str(tmp_path))
+    loads.load_staged(spark, str(tmp_path / "staged.csv"), STUDENT_MEAN_SCORES, warehouse)
+    assert_rows(warehouse.read(STUDENT_MEAN_SCORES), OLD_ROWS)
+
+
 @pytest.mark.parametrize("count", ["abc", "3000000000", "1.5", ""])
 def test_a_bad_number_refuses_the_load_and_leaves_nothing_behind(spark, tmp_path, count):
     path = staged(tmp_path, ASSESSMENT_DIFFICULTY, "1,50.0,,1,Medium", f"2,50.0,1.0,{count},Medium")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.components import smallest_connected
 from cohortlens.operators.joins import skew_join
 from cohortlens.operators.ordered import HOT_GROUP_SETTING, in_order, value_ranks
-from cohortlens.operators.pairs import shared_pairs
+from cohortlens.operators.pairs import fan_out, shared_pairs
 from tests.compare import assert_rows
 
 
@@ -53,6 +53,19 @@ def test_a_hot_group_is_walked_by_many_tasks(skewed):
     assert largest_task_share(walked.where(F.col("before") + F.col("seq") > 0)) < 0.25
 
 
+def test_a_wide_key_fans_out_over_many_tasks_though_its_input_is_tiny(spark, configure):
+    configure({HOT_GROUP_SETTING: 1000, "spark.sql.shuffle.partitions": 32})
+
+    def side(name: str, size: int) -> DataFrame:
+        key = F.when(F.col("id") < 3, F.col("id")).when(F.col("id") > 3, 9)
+        return spark.range(size, numPartitions=1).select(key.alias("key"), F.col("id").alias(name))
+
+    left, right = side("student", 400), side("assessment", 100)
+    joined = fan_out(left, right, ["key"], "student")
+    assert largest_task_share(joined) < 0.2
+    assert_rows(joined, left.join(right, "key").collect())
+
+
 @pytest.mark.parametrize("hot_rows", [1, 7, 10_000])
 def test_walking_in_order_gives_the_same_however_groups_are_cut(spark, configure, hot_rows):
     configure({HOT_GROUP_SETTING: hot_rows})

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import signal
+import threading
+import time
 
 import pytest
 
@@ -123,6 +126,21 @@ def test_a_task_that_fails_twice_fails_the_run_for_good(publish):
             publish(*faults)
 
 
+def test_an_interrupt_ends_the_wait_for_a_retry_and_leaves_that_attempt_unused(spark, tmp_path):
+    def interrupted_task():
+        signal.pthread_kill(threading.main_thread().ident, signal.SIGINT)
+        raise OSError("cancelled")
+
+    journal = Journal(spark, str(tmp_path), retry_delay=60)
+    started = time.monotonic()
+    with pytest.raises(KeyboardInterrupt):
+        journal.side_by_side([lambda: journal.run("task", interrupted_task)])
+    assert time.monotonic() - started < 30
+    restarted = Journal(spark, str(tmp_path))
+    restarted.run("task", lambda: None)
+    assert restarted.attempts("task") == 2
+
+
 def test_a_refused_table_stays_empty_and_the_others_are_published(publish):
     overlong = {"id_student": 1, "code_module": "ELEVENCHARS", "code_presentation": "2014J"}
     for _ in range(2):
