@@ -33,6 +33,8 @@ TWIN_MINUTES = 10
 
 # Shares and means are taken as if each student had this many ordinary marks besides.
 _PRIOR_MARKS = 3
+# One piece of work counts as at most this many deviations early or late; a pattern takes several.
+_MAX_DELAY = 3
 
 
 def rank_students(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -82,7 +84,8 @@ def _signals(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
         .join(catalog.select(ASSESSMENT, "assessment_type"), ASSESSMENT, "left")
     )
     standing = (F.col("mark") - F.col("peer_mark")) / F.col("mark_spread")
-    timing = (F.col("day") - F.col("peer_day")) / F.col("day_spread")
+    delay = (F.col("day") - F.col("peer_day")) / F.col("day_spread")
+    timing = F.when(F.abs(delay) > _MAX_DELAY, F.sign(delay) * _MAX_DELAY).otherwise(delay)
     kind = F.col("assessment_type")
     weight = F.count("*") / (F.count("*") + _PRIOR_MARKS)
     gap = F.avg(F.when(kind.isin(*COURSEWORK), standing)) - F.avg(F.when(kind == EXAM, standing))

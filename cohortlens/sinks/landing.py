@@ -64,8 +64,9 @@ def land(archives: DataFrame, folder: str, landed: DataFrame | None = None) -> L
         held = landed.select("file_name", F.struct(*ORIGIN).alias("held"))
         is_newer = F.col("held").isNull() | (F.struct(*ORIGIN) > F.col("held"))
         chosen = as_table(chosen.join(held, "file_name", "left").where(is_newer).drop("held"))
-    copies = with_members(archives, chosen, partial(zips.copy_members, target.location), MANIFEST)
-    return Landing(as_table(copies), contents.damaged)
+    with target.drafts() as prefix:
+        copy = partial(zips.copy_members, target.location, prefix)
+        return Landing(as_table(with_members(archives, chosen, copy, MANIFEST)), contents.damaged)
 
 
 def stored_checksums(names: DataFrame, folder: str) -> DataFrame:

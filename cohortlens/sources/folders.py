@@ -1,9 +1,11 @@
-"""Small control files, such as commit records, on any file system that Spark can reach."""
+"""Folders and small control files, such as commit records, on any store that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,20 @@ class Folder:
             self._store.delete(self._child(draft), False)
             raise FileExistsError(f"Another writer got to {self.location}/{name} first")
 
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """A hidden, unique prefix for unfinished files. Any still there at the end are removed.
+
+        A task that is killed, or whose executor is lost, cannot remove its own.
+        """
+        prefix = f".{uuid.uuid4().hex}-"
+        try:
+            yield prefix
+        finally:
+            own = self._hadoop.fs.GlobFilter(f"{prefix}*")
+            for status in self._store.listStatus(self._path, own):
+                self._store.delete(status.getPath(), False)
+
     def new_subfolder(self) -> Subfolder:
         """Reserve a subfolder with a name that nothing else has."""
         return Subfolder(self)

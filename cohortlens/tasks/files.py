@@ -44,13 +44,15 @@ def digest(source: BinaryIO, copy: BinaryIO | None = None) -> tuple[int, str]:
     return size, checksum.hexdigest()
 
 
-def place_file(source: BinaryIO, store: fs.FileSystem, folder: str, name: str) -> tuple[int, str]:
+def place_file(
+    source: BinaryIO, store: fs.FileSystem, folder: str, name: str, draft_prefix: str = "."
+) -> tuple[int, str]:
     """Copy a stream to `folder/name` and return its digest.
 
-    The file gets its name only when it is complete, so readers never see part of one and a task
-    may be repeated, or run twice at once, without harm.
+    The file is written as a hidden draft and gets its name only when it is complete, so readers
+    never see part of one and a task may be repeated, or run twice at once, without harm.
     """
-    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
+    partial = f"{folder}/{draft_prefix}{uuid.uuid4().hex}.partial"
     try:
         with store.open_output_stream(partial, compression=None) as copy:
             result = digest(source, copy)

@@ -90,15 +90,21 @@ def check_members(
 
 
 def copy_members(
-    folder: str, archive_name: str, content: bytes | None, location: str | None, members: list[dict]
+    folder: str,
+    draft_prefix: str,
+    archive_name: str,
+    content: bytes | None,
+    location: str | None,
+    members: list[dict],
 ) -> Iterator[tuple]:
     """Unpack each of `members` into `folder` under its `file_name`."""
     store, folder_path = locate(folder)
     with _opened(content, location) as archive:
         for member in members:
-            with archive.open(member["member_path"]) as source:
-                size, checksum = place_file(source, store, folder_path, member["file_name"])
-            yield member["file_name"], archive_name, member["member_path"], size, checksum
+            name, path = member["file_name"], member["member_path"]
+            with archive.open(path) as source:
+                size, checksum = place_file(source, store, folder_path, name, draft_prefix)
+            yield name, archive_name, path, size, checksum
 
 
 def read_byte_blocks(

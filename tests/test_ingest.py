@@ -16,6 +16,7 @@ from cohortlens.ingest.inference import infer_column_types
 from cohortlens.ingest.landed import DELIVERED_SUBMISSIONS, Inputs, submission_files
 from cohortlens.sinks.landing import land
 from cohortlens.sources import archives
+from cohortlens.sources.folders import Folder
 from cohortlens.tasks import files, zips
 from tests import by_hand, school
 from tests.compare import assert_rows
@@ -270,6 +271,14 @@ def test_an_interrupted_copy_keeps_the_earlier_file(tmp_path):
     assert by_hand.folder_contents(tmp_path) == {"x.csv": b"earlier"}
 
 
+def test_drafts_left_by_killed_tasks_are_removed_but_not_those_of_other_runs(spark, tmp_path):
+    (tmp_path / ".other-run.partial").write_bytes(b"half")
+    with pytest.raises(ZeroDivisionError), Folder(spark, str(tmp_path)).drafts() as prefix:
+        (tmp_path / f"{prefix}1.partial").write_bytes(b"half")
+        raise ZeroDivisionError
+    assert list(by_hand.folder_contents(tmp_path)) == [".other-run.partial"]
+
+
 def test_a_failing_store_is_not_mistaken_for_damage(tmp_path):
     with pytest.raises(zips.StorageError):
         zips.check_members("gone.zip", None, f"file:{tmp_path}/gone.zip", 0, 1)
