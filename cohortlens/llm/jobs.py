@@ -6,15 +6,25 @@ job reads only those it needs. A job that writes files takes an `output_dir`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import join_stored, read_table, text_or_empty
+from cohortlens.llm.contamination import Decontamination
+from cohortlens.llm.frames import is_held_out, join_stored, read_table, text_or_empty
+from cohortlens.llm.near_duplicates import NearDuplicates
+from cohortlens.llm.packing import Packing
+from cohortlens.llm.ppm import LanguageModel
 from cohortlens.llm.secret_scan import LIVE, SecretScan
 from cohortlens.llm.sharding import SHARD_BYTES, write_shards
 from cohortlens.llm.warc import page_index, read_warc, write_warc
 from cohortlens.workspace import output_folder
 
+LANGUAGE_MODEL_FOLDS = 5
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
+
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the credentials in it as `kind:start:end`, and those that look live.
@@ -61,3 +71,50 @@ def document_shards(
     )
     sizes = directory.withColumnsRenamed({"n_rows": "shard_rows", "n_bytes": "shard_bytes"})
     return join_stored(stored, sizes, "shard").select("doc_id", "text_bytes", *sizes.columns)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, once per item, with the edits between them."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return Decontamination().matches(documents, benchmark).withColumn("contaminated", F.lit(True))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of four fifths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
+    model = LanguageModel.train(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return NearDuplicates().classes(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces of 2048-token sequences. The folder defaults to `$TOKENIZER_DIR`."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return Packing().pack_documents(documents, tokenizer_file, END_OF_DOCUMENT_ID)
+
+
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
