@@ -11,21 +11,53 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.chat import ChatTemplate
 from cohortlens.llm.contamination import Decontamination
 from cohortlens.llm.frames import is_held_out, join_stored, read_table, text_or_empty
 from cohortlens.llm.near_duplicates import NearDuplicates
+from cohortlens.llm.neighbours import CurveSearch
 from cohortlens.llm.packing import Packing
 from cohortlens.llm.ppm import LanguageModel
 from cohortlens.llm.secret_scan import LIVE, SecretScan
 from cohortlens.llm.sharding import SHARD_BYTES, write_shards
+from cohortlens.llm.toxicity import THRESHOLD, ToxicityModel
 from cohortlens.llm.warc import page_index, read_warc, write_warc
 from cohortlens.workspace import output_folder
 
+QUERY_EVERY = 50
+TOXICITY_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = QUERY_EVERY) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by `every`."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return CurveSearch().nearest(embeddings, embeddings.where(F.col("vec_id") % every == 0))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations with the usual template and sum up what reads back from the text."""
+    template = ChatTemplate()
+    return template.read_back(template.segments(turns))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that leaves a third of the labels unseen, so that it can be judged on them."""
+    return ToxicityModel.train(documents, labels.where(~is_held_out(TOXICITY_FOLDS)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether that is enough to reject it."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity_model(documents, read_table(spark, data_dir, "labels"))
+    scored = documents.select(
+        "doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), model.score().alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the credentials in it as `kind:start:end`, and those that look live.
 
