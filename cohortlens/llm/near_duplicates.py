@@ -5,11 +5,12 @@ the work near linear although a bucket may hold a third of the corpus:
 
 1. Documents with equal sets are represented by one of them.
 2. Each member of a bucket is compared with the bucket's most central member only.
-3. In buckets that still hold several classes, a document can be linked across classes only through
-   shingles that another class has too. Those with too few are ruled out exactly, as is the usual
-   document that merely quotes a common passage. Every pair that remains is compared.
+3. The documents of buckets that still hold several classes are joined exactly, by prefix filtering
+   (Chaudhuri et al., 2006). Two of them can be linked only through shingles that occur in several
+   classes, and the rarest that they share must leave enough commoner ones after it. That rules out
+   the usual document that merely quotes a common passage. Every pair that remains is compared.
 
-So the classes are those that comparing all pairs in all buckets would give, with no cap anywhere.
+So every link that comparing all pairs in all buckets would find is honoured, with no cap anywhere.
 """
 
 from __future__ import annotations
@@ -139,27 +140,36 @@ class NearDuplicates:
         )
 
     def _pairs_across_classes(self, contested: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of different classes in a bucket that have enough shingles to offer each other.
+        """The pairs of different classes that could be linked, given the rarest shingle they share.
 
-        Members of the bucket's main class are paired with the others only, never among themselves.
+        If that is the first they share, they have at most the smaller `rest` in common. Holders of a
+        shingle that are in its main class are paired with the others only, never among themselves.
         """
-        offering = skew_join(contested, _crossing_counts(contested, sets), "doc_id").withColumn(
-            "offer", F.least("crossing", "size")
+        rest, size = F.col("rest"), F.col("size")
+        prefixes = as_table(_crossing_shingles(contested, sets).where(self._enough(rest, size, rest)))
+        per_class = prefixes.groupBy("shingle", "label").agg(
+            F.count("*").alias("holders"), F.min("size").alias("smallest")
         )
-        offer, size = F.col("offer"), F.col("size")
-        able = as_table(
-            offering.where(self._enough(offer, size, F.greatest("smallest", offer))).select(
-                "bucket", "doc_id", "label", "main", "size", "offer"
+        mixed = (
+            per_class.groupBy("shingle")
+            .agg(
+                F.count("*").alias("classes"),
+                F.max(F.struct("holders", "label")).label.alias("main"),
+                F.min("smallest").alias("smallest"),
             )
+            .where(F.col("classes") > 1)
         )
-        outsiders = able.where(F.col("label") != F.col("main")).select(
-            "bucket", F.struct("doc_id", "label", "size", "offer").alias("other")
+        outsiders = (
+            skew_join(prefixes, mixed, "shingle")
+            .where(F.col("label") != F.col("main"))
+            .where(self._enough(rest, size, F.greatest("smallest", rest)))
+            .select("shingle", "main", F.struct("doc_id", "label", "size", "rest").alias("other"))
         )
         other = F.col("other")
         return (
-            skew_join(able, outsiders, "bucket")
+            skew_join(prefixes, outsiders, "shingle")
             .where((F.col("label") == F.col("main")) | (F.col("label") < other.label))
-            .where(self._enough(F.least(offer, other.offer), size, other.size))
+            .where(self._enough(F.least(rest, other.rest), size, other.size))
             .select(F.col("doc_id").alias("a"), other.doc_id.alias("b"))
         )
 
@@ -194,30 +204,29 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with the `main` class and `smallest` size."""
-    mixed = (
-        members.groupBy("bucket")
-        .agg(
-            (F.min("label") != F.max("label")).alias("mixed"),
-            F.max(F.struct("centrality", "label")).label.alias("main"),
-            F.min("size").alias("smallest"),
-        )
-        .where("mixed")
-    )
-    return skew_join(members, mixed.drop("mixed"), "bucket")
+    """The `doc_id` and `label` of each member of a bucket that holds several classes."""
+    mixed = members.groupBy("bucket").agg(_has_several_classes().alias("mixed")).where("mixed")
+    return skew_join(members, mixed, "bucket", "left_semi").select("doc_id", "label").distinct()
+
 
+def _has_several_classes() -> Column:
+    return F.min("label") != F.max("label")
 
-def _crossing_counts(contested: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per document, how many of its shingles a contested document of another class has too."""
-    labels = contested.select("doc_id", "label").distinct()
-    shingles = sets.join(labels, "doc_id").select(
-        "doc_id", "label", F.explode("shingles").alias("shingle")
+
+def _crossing_shingles(contested: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each document's shingles that another class has too, with the `rest` that are no rarer."""
+    shingles = sets.join(contested, "doc_id").select(
+        "doc_id",
+        "label",
+        F.size("shingles").cast("long").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     crossing = (
         shingles.groupBy("shingle")
-        .agg((F.min("label") != F.max("label")).alias("crosses"))
+        .agg(F.count("*").alias("holders"), _has_several_classes().alias("crosses"))
         .where("crosses")
-        .select("shingle")
     )
-    found = skew_join(shingles.drop("label"), crossing, "shingle", "left_semi")
-    return found.groupBy("doc_id").agg(F.count("*").alias("crossing"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    return skew_join(shingles, crossing, "shingle").select(
+        "doc_id", "label", "size", "shingle", F.count("*").over(commonest_first).alias("rest")
+    )
