@@ -13,9 +13,14 @@ _TRUSTED_DECIMALS = 11
 NOISE = 10.0**-_TRUSTED_DECIMALS
 
 
+def without_noise(value: Column) -> Column:
+    """A computed score without the last digits, in which sums of doubles go astray."""
+    return F.round(value, _TRUSTED_DECIMALS)
+
+
 def round_half_up(value: Column, decimals: int = 2) -> Column:
     """Round as a decimal number would, so 1.025 gives 1.03 however the rows were summed."""
-    return F.round(F.round(value, _TRUSTED_DECIMALS), decimals)
+    return F.round(without_noise(value), decimals)
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import band
+from cohortlens.functions.numbers import band, without_noise
 
 # Thresholds and labels of the published reports.
 PASS_MARK = 40
@@ -50,6 +50,11 @@ def passes(pass_mark: float | Column = PASS_MARK, column: str = "score") -> Colu
     return _or_nan(F.col(column), F.col(column) >= pass_mark)
 
 
+def grade_passes(grade: Column) -> Column:
+    """Whether a computed grade reaches the pass mark, which the rounding of its sums must not decide."""
+    return without_noise(grade) >= PASS_MARK
+
+
 def in_range(column: str = "score", bounds: Sequence[float] = SCORE_RANGE) -> Column:
     """Whether a value lies within `bounds`, both included. Null gives null and NaN false."""
     return F.col(column).between(*bounds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import records
 from cohortlens.functions import scores
-from cohortlens.functions.numbers import percent, varies
+from cohortlens.functions.numbers import percent, varies, without_noise
 from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.operators.ordered import SEQ, in_order, value_ranks
 from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, MARK, STUDENT
@@ -49,13 +49,13 @@ def course_grades(marks: DataFrame, enrolments: DataFrame, catalog: DataFrame) -
         .agg(F.count("*").alias("marked"), F.sum(F.col("weight") * F.col("mark")).alias("points"))
     )
     places = records.enrolled(enrolments).join(earned, list(ENROLMENT), "left")
-    grade = scores.clip(F.col("points") / F.col("total_weight"))
+    grade = without_noise(scores.clip(F.col("points") / F.col("total_weight")))
     return skew_join(places.fillna({"marked": 0, "points": 0.0}), totals, COHORT).select(
         *ENROLMENT,
         "graded",
         "marked",
         grade.alias("grade"),
-        (grade >= scores.PASS_MARK).alias("passed"),
+        scores.grade_passes(grade).alias("passed"),
     )
 
 

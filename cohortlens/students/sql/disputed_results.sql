@@ -14,7 +14,7 @@ results AS (
     GROUP BY ALL
 )
 SELECT id_student, code_module, code_presentation,
-       sum(weight * coalesce(mark, 0)) / sum(weight) AS grade,
+       round(sum(weight * coalesce(mark, 0)) / sum(weight), 10) AS grade,
        CASE
            WHEN says_pass AND says_fail THEN 'conflicting_results'
            WHEN says_pass AND grade < 40 THEN 'passed_below_mark'

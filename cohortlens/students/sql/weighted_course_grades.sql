@@ -13,7 +13,7 @@ enrolled AS (
 )
 SELECT id_student, code_module, code_presentation,
        count(*) AS graded, count(mark) AS marked,
-       sum(weight * coalesce(mark, 0)) / sum(weight) AS grade, grade >= 40 AS passed
+       round(sum(weight * coalesce(mark, 0)) / sum(weight), 10) AS grade, grade >= 40 AS passed
 FROM enrolled
 JOIN assessment_catalog USING (code_module, code_presentation)
 LEFT JOIN marks USING (id_assessment, id_student)

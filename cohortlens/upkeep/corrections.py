@@ -121,11 +121,11 @@ def grade_impact(
         course_grades(version, places, catalog).select(*ENROLMENT, F.col("grade").alias(name))
         for name, version in (("old_grade", marks), ("new_grade", corrected(marks, changes)))
     )
-    passed, passes = (F.col(name) >= scores.PASS_MARK for name in ("old_grade", "new_grade"))
+    passed, passes = (scores.grade_passes(F.col(name)) for name in ("old_grade", "new_grade"))
     outcome = F.when(passed == passes, "same").when(passes, "now_passes").otherwise("now_fails")
     return (
         old.join(new, list(ENROLMENT))
-        .where(F.abs(F.col("new_grade") - F.col("old_grade")) > NOISE)
+        .where(F.abs(F.col("new_grade") - F.col("old_grade")) > 2 * NOISE)
         .withColumn("outcome", outcome)
     )
 

@@ -31,9 +31,9 @@ grades AS (
 )
 SELECT *,
        CASE
-           WHEN old_grade < 40 AND new_grade >= 40 THEN 'now_passes'
-           WHEN old_grade >= 40 AND new_grade < 40 THEN 'now_fails'
+           WHEN round(old_grade, 10) < 40 AND round(new_grade, 10) >= 40 THEN 'now_passes'
+           WHEN round(old_grade, 10) >= 40 AND round(new_grade, 10) < 40 THEN 'now_fails'
            ELSE 'same'
        END AS outcome
 FROM grades
-WHERE old_grade <> new_grade
+WHERE abs(old_grade - new_grade) > 1e-10
