@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from cohortlens.schemas import ASSESSMENT, MARK, STUDENT
 from cohortlens.sinks.landing import MANIFEST, land
 from cohortlens.sinks.stored import KeyedTable, StoredTable
 from cohortlens.streaming.running import Running, each_batch, keep_current
-from cohortlens.streaming.seen import SeenRows, months_in
+from cohortlens.streaming.seen import SeenRows, id_shelf, month_number, months_in
 from cohortlens.students.support import MIN_STREAK, failing_streaks
 from cohortlens.upkeep import corrections
 from cohortlens.workspace import as_table
@@ -54,7 +54,7 @@ def clean_submissions(submissions: DataFrame, folder: str, every: str | None = N
         .when(~scores.in_range(), "score_out_of_range")
     )
     quarantine = StoredTable(submissions.sparkSession, f"{folder}/quarantine")
-    clean = SeenRows(records.attempt_rows(submissions), f"{folder}/clean", "submitted_at")
+    clean = SeenRows(records.attempt_rows(submissions), f"{folder}/clean", _by_month())
 
     def write(rows: DataFrame, batch: int) -> None:
         quarantine.append(rows.withColumn("reason", reason).where(all_present("reason")), batch)
@@ -82,8 +82,8 @@ def match_changes(
     """
     attempts = records.attempt_rows(submissions)
     feed = changes.where(all_present(*MARK)).select("change_id", *MARK, "changed_at", "new_score")
-    seen_attempts = SeenRows(attempts, f"{folder}/attempts", "submitted_at")
-    seen_changes = SeenRows(feed, f"{folder}/changes", "changed_at")
+    seen_attempts = SeenRows(attempts, f"{folder}/attempts", _by_month())
+    seen_changes = SeenRows(feed, f"{folder}/changes", _by_month("changed_at"))
     matches = StoredTable(changes.sparkSession, f"{folder}/matches")
     matches.create(corrections.concerned_attempts(seen_changes.read(), seen_attempts.read()).schema)
 
@@ -107,29 +107,32 @@ def streak_alerts(submissions: DataFrame, folder: str, every: str | None = None)
     """Keep a table of students' runs of failing attempts, revised as late rows arrive.
 
     Any late row can extend, split or remove a run, so the runs of the students in a batch are
-    worked out afresh from all their attempts. Per-student stream state would put a shared
-    account's whole history in one task.
+    worked out afresh from all their attempts. Those are filed by student, so a small batch reads
+    little of the history. Per-student stream state would put a shared account in one task.
     """
     stream = records.attempt_rows(submissions)
-    seen = SeenRows(stream, f"{folder}/attempts", "submitted_at")
+    seen = SeenRows(stream, f"{folder}/attempts", id_shelf(STUDENT))
     alerts = KeyedTable(submissions.sparkSession, f"{folder}/alerts", [STUDENT, "streak_no"])
     alerts.create(StructType.fromDDL(_ALERTS))
 
     def revise(rows: DataFrame, batch: int) -> None:
-        active = seen.add(rows, batch).select(STUDENT).distinct()
+        active = as_table(seen.add(rows, batch).select(STUDENT).distinct())
+        history = as_table(skew_join(seen.read(seen.shelves_of(active)), active, STUDENT, "left_semi"))
         # Failures are never taken back, so students with too few have never had an alert.
         students = as_table(
-            seen.read()
-            .where(F.col("score") < scores.PASS_MARK)
+            history.where(F.col("score") < scores.PASS_MARK)
             .groupBy(STUDENT)
             .count()
             .where(F.col("count") >= MIN_STREAK)
-            .join(active, STUDENT, "left_semi")
             .select(STUDENT)
         )
-        theirs = as_table(skew_join(seen.read(), students, STUDENT, "left_semi"))
+        theirs = as_table(skew_join(history, students, STUDENT, "left_semi"))
         raised = skew_join(alerts.read().select(*alerts.keys), students, STUDENT, "left_semi")
         revised = failing_streaks(theirs).join(raised, alerts.keys, "full")
         alerts.upsert(revised, batch, delete=F.col("attempts").isNull())
 
     return Running(each_batch(stream, revise, alerts, folder, every), alerts.read)
+
+
+def _by_month(time: str = "submitted_at") -> Column:
+    return month_number(F.col(time))

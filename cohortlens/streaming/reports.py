@@ -19,11 +19,20 @@ from cohortlens.workspace import as_table
 def mean_scores(
     submissions: DataFrame, enrolments: DataFrame, folder: str, every: str | None = None
 ) -> Running:
-    """The mean-score report. State is three numbers per student; only changed rows are written."""
+    """The mean-score report. State is three numbers per student; only changed rows are written.
+
+    The enrolments are joined outside the stateful query, where Spark plans each batch by its size:
+    a small one is broadcast past them, and a large one gets its hot keys split.
+    """
     copies = as_table(standard.enrolment_copies(enrolments))
-    updates = standard.means_from_totals(standard.score_totals(submissions), copies)
+    totals = standard.score_totals(submissions)
     table = KeyedTable(enrolments.sparkSession, f"{folder}/mean_scores", ENROLMENT)
-    return keep_current(updates, table, folder, every)
+    table.create(standard.means_from_totals(totals, copies).schema)
+
+    def upsert(changed: DataFrame, batch: int) -> None:
+        table.upsert(standard.means_from_totals(as_table(changed), copies), batch)
+
+    return Running(each_batch(totals, upsert, table, folder, every, "update"), table.read)
 
 
 def assessment_difficulty(submissions: DataFrame, folder: str, every: str | None = None) -> Running:

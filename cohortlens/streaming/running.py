@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.session import defaults_set
 from cohortlens.sinks.stored import KeyedTable, StoredTable
 from cohortlens.workspace import short_lived_tables
 
@@ -65,7 +65,8 @@ def each_batch(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_settings(stream.sparkSession):
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    with defaults_set(stream.sparkSession, _STATE_SETTINGS):
         return writer.start()
 
 
@@ -83,16 +84,3 @@ def keep_current(
         table.upsert(rows, batch, delete)
 
     return Running(each_batch(updates, upsert, table, folder, every, "update"), table.read)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    # A query copies the session's settings as it starts, so they can be put back at once.
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -17,7 +17,8 @@ from cohortlens.operators.joins import null_safe_join
 from cohortlens.sinks.stored import StoredTable
 
 _BATCH = "_batch"
-_MONTH = "_month"
+_SHELF = "_shelf"
+_ID_SHELVES = 4096
 
 
 def month_number(time: Column) -> Column:
@@ -25,6 +26,11 @@ def month_number(time: Column) -> Column:
     return F.year(time) * 12 + F.month(time)
 
 
+def id_shelf(column: str) -> Column:
+    """One of a fixed number of shelves, chosen by an id."""
+    return F.pmod(F.hash(column), F.lit(_ID_SHELVES))
+
+
 def months_in(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> list[int]:
     """The months in which `rows` have a `time`, with so many before and after each.
 
@@ -37,14 +43,15 @@ def months_in(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> li
 class SeenRows:
     """The distinct rows of `stream` so far, stored at `path` with the batch that brought each.
 
-    If rows have a `time`, they are filed by its month, and looking for repeats skips the files
-    and row groups of the months that a batch does not touch.
+    Rows are filed by their `shelf`, a number of few possible values such as `month_number` or
+    `id_shelf`. Reading some shelves skips the files, row groups and pages of the others, and so
+    does looking for the repeats in a batch.
     """
 
-    def __init__(self, stream: DataFrame, path: str, time: str | None = None):
+    def __init__(self, stream: DataFrame, path: str, shelf: Column | None = None):
         self.table = StoredTable(stream.sparkSession, path)
         self._columns = stream.columns
-        self._time = time
+        self._shelf = F.lit(0) if shelf is None else shelf
         self.table.create(self._filed(stream, 0).schema)
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -52,22 +59,26 @@ class SeenRows:
         if not self.table.includes(batch):
             fresh = rows.select(*self._columns).distinct()
             if self.table.locations():
-                earlier = self.read(months_in(rows, self._time) if self._time else None)
+                earlier = self.read(self.shelves_of(rows))
                 # Matching this way round lets Spark broadcast a small batch past a long history.
                 repeats = null_safe_join(earlier, fresh, self._columns, "left_semi")
                 fresh = null_safe_join(fresh, repeats, self._columns, "left_anti")
-            self.table.append(self._filed(fresh, batch).sortWithinPartitions(_MONTH), batch)
+            self.table.append(self._filed(fresh, batch).sortWithinPartitions(_SHELF), batch)
         return self.table.read().where(F.col(_BATCH) == batch).select(*self._columns)
 
-    def read(self, months: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
-        """The rows seen: all, or only those of some `months`, or from `before` a batch."""
+    def shelves_of(self, rows: DataFrame) -> list[int]:
+        """The shelves that `rows` belong on."""
+        return [shelf for (shelf,) in rows.select(self._shelf).distinct().collect()]
+
+    def read(self, shelves: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows seen: all, or only those on some `shelves`, or from `before` a batch."""
         rows = self.table.read()
-        if months is not None:
-            rows = rows.where(F.col(_MONTH).isin(list(months)))
+        if shelves is not None:
+            # As text, because building thousands of literals one by one is slow.
+            rows = rows.where(f"{_SHELF} IN ({', '.join(map(str, shelves)) or 'NULL'})")
         if before is not None:
             rows = rows.where(F.col(_BATCH) < before)
         return rows.select(*self._columns)
 
     def _filed(self, rows: DataFrame, batch: int) -> DataFrame:
-        month = month_number(F.col(self._time)) if self._time else F.lit(0)
-        return rows.withColumns({_MONTH: month, _BATCH: F.lit(batch).cast("bigint")})
+        return rows.withColumns({_SHELF: self._shelf, _BATCH: F.lit(batch).cast("bigint")})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -104,6 +104,60 @@ def test_a_stream_on_an_interval_takes_one_file_at_a_time_until_stopped(spark, t
     )
 
 
+def stage_totals(spark, action) -> dict[str, int]:
+    """The rows that the stages of `action` read from files and wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> dict:
+        context.listenerBus().waitUntilEmpty()
+        nothing = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, nothing, None).take(150).iterator()
+        found = [listed.next() for _ in iter(listed.hasNext, False)]
+        return {stage.stageId(): stage for stage in found}
+
+    last = max(stages())
+    action()
+    own = [stage for number, stage in stages().items() if number > last]
+    return {
+        "read": sum(stage.inputRecords() for stage in own),
+        "shuffled": sum(stage.shuffleWriteRecords() for stage in own),
+    }
+
+
+@pytest.mark.parametrize("stream", ["streaks", "means"])
+def test_a_batch_of_one_student_costs_little_of_a_long_history(spark, configure, tmp_path, stream):
+    configure({"parquet.page.row.count.limit": 500, "spark.sql.autoBroadcastJoinThreshold": "20k"})
+
+    def attempts(students, days) -> list[dict]:
+        fields = ("id_student", "id_assessment", "score", "submitted_at")
+        moments = (datetime(2024, 1, 1) + timedelta(days=day) for day in days)
+        return [dict(zip(fields, (s, 1, 10.0, moment))) for moment in moments for s in students]
+
+    enrolments = [{"id_student": student, "code_module": "A"} for student in range(20_000)]
+    arrivals = Arrivals(tmp_path / "data", {"enrolments": enrolments})
+    arrivals.add(submissions=attempts(range(20_000), range(2)))
+    tables, folder = Tables(spark, arrivals.folder), str(tmp_path / "output")
+    if stream == "streaks":
+        running = feeds.streak_alerts(tables.stream("submissions"), folder, "1 second")
+    else:
+        running = reports.mean_scores(tables.stream("submissions"), tables.enrolments, folder, "1 second")
+
+    def one_more() -> None:
+        arrivals.add(submissions=attempts([7], [2]))
+        running.query.processAllAvailable()
+
+    try:
+        running.query.processAllAvailable()
+        cost = stage_totals(spark, one_more)
+    finally:
+        running.query.stop()
+    assert cost["shuffled"] < 100
+    if stream == "streaks":
+        assert cost["read"] < 8000 and running.read().first().attempts == 3
+    else:
+        assert running.read().where("id_student = 7").first().num_assessments == 3
+
+
 def test_late_rows_extend_split_and_remove_a_streak(spark, tmp_path):
     def attempts(score, *days):
         return [
