@@ -6,7 +6,7 @@
 | `score_swing` | spread of the student's standing from one mark to the next  | several authors  |
 | `exam_gap`    | standing in coursework minus standing in exams              | outside help     |
 | `odd_timing`  | distance from the day on which peers hand the same work in  | leaked material  |
-| `twin_share`  | work handed in with another student's score, minutes apart  | copying          |
+| `twin_share`  | work with another's score minutes apart, beyond chance      | copying          |
 
 A *standing* is a mark in standard deviations from the assessment's mean.
 """
@@ -99,7 +99,7 @@ def _signals(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
             (F.stddev_samp(standing) * weight).alias("score_swing"),
             gap.alias("exam_gap"),
             (F.abs(F.avg(timing)) * weight).alias("odd_timing"),
-            (F.count("is_twin") / F.count("*") * weight).alias("twin_share"),
+            (F.coalesce(F.sum("twin"), F.lit(0.0)) / F.count("*") * weight).alias("twin_share"),
         )
     )
 
@@ -110,14 +110,22 @@ def _slot() -> Column:
 
 
 def _twins(marks: DataFrame) -> DataFrame:
-    """Marks that several students share in one time slot. Groups are counted, never paired.
+    """Per slot and mark, `twin`: 1 if someone else nearby has that mark, less the chance of that.
 
-    In a busy slot some marks agree by chance, so the group must be at least half of the slot.
+    Nearby is the same slot or one beside it. In a busy slot many marks agree by chance, so a match
+    says less there, but it always counts. Groups are counted, never paired.
     """
-    same = marks.where(F.col("slot").isNotNull()).groupBy(ASSESSMENT, "slot", "mark").count()
-    slots = same.groupBy(ASSESSMENT, "slot").agg(F.sum("count").alias("in_slot"))
-    return (
-        skew_join(same.where(F.col("count") > 1), slots, [ASSESSMENT, "slot"])
-        .where(2 * F.col("count") >= F.col("in_slot"))
-        .select(ASSESSMENT, "slot", "mark", F.lit(True).alias("is_twin"))
-    )
+    own = as_table(marks.where(F.col("slot").isNotNull()).groupBy(ASSESSMENT, "slot", "mark").count())
+    spread = own.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+    others = {
+        "same_nearby": (spread, [ASSESSMENT, "slot", "mark"]),
+        "nearby": (spread, [ASSESSMENT, "slot"]),
+        "same": (own, [ASSESSMENT, "mark"]),
+        "everyone": (own, [ASSESSMENT]),
+    }
+    rows = own
+    for name, (source, keys) in others.items():
+        rows = skew_join(rows, source.groupBy(*keys).agg((F.sum("count") - 1).alias(name)), keys)
+    chance = 1 - F.pow(1 - F.col("same") / (F.col("everyone") + 1), F.col("nearby"))
+    twin = (F.col("same_nearby") > 0).cast("double") - chance
+    return rows.select(ASSESSMENT, "slot", "mark", twin.alias("twin"))

@@ -64,18 +64,17 @@ def estimated_marks(
     catalog: DataFrame,
     is_held_out: Column,
     penalty: float = 2,
-    sweeps: int = 4,
+    tolerance: float = 0.2,
 ) -> DataFrame:
     """An `estimate` of each mark that an enrolled student lacks, from everyone's other marks.
 
     Marks that are held out play no part in the fit and are estimated too, beside their `actual`
     value, to show how far the estimates can be trusted. A student or assessment with nothing to
-    learn from counts as average. Sums of effects settle within a few `sweeps`, long before the
-    effects themselves do.
+    learn from counts as average. Each estimate is within about `tolerance` of the exact fit's.
     """
     marks = as_table(records.marks(submissions))
     mean, distances = _centred(marks.where(~is_held_out))
-    effects = fit_effects(distances, Model.LINEAR, penalty, tolerance=None, max_sweeps=sweeps)
+    effects = fit_effects(distances, Model.LINEAR, penalty, tolerance / 2)
     abilities = effects.students.select(STUDENT, EFFECT[STUDENT])
     easiness = effects.assessments.select(ASSESSMENT, EFFECT[ASSESSMENT])
     students = skew_join(records.enrolled(enrolments), abilities, STUDENT, "left")

@@ -3,12 +3,16 @@
 A regression library would hold all coefficients in one vector, which grows with the school. Here
 each pass joins the effects to the observations and gives one side a Newton step while the other
 stands still. Steps are over-relaxed (Young's method), which about halves the number of passes.
+
+While the effects are small, Spark broadcasts them. Beyond that the observations are laid out in
+blocks once, and each pass sends every block the effects it needs, so they never move again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -16,9 +20,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import skew_join
+from cohortlens.operators.ordered import hot_group_rows
 from cohortlens.schemas import ASSESSMENT, STUDENT
+from cohortlens.session import defaults_set, shuffle_partitions
 from cohortlens.sinks.stored import StoredTable
-from cohortlens.workspace import output_folder
+from cohortlens.workspace import as_table, output_folder
 
 EFFECT = {STUDENT: "student_effect", ASSESSMENT: "assessment_effect"}
 
@@ -27,8 +33,14 @@ _MAX_RELAXATION = 1.9
 _TUNE_EVERY = 4
 # Newton steps on log-odds overshoot when they start far from the answer.
 _MAX_LOGISTIC_STEP = 1.0
-# Beyond this, the error bound would ask for steps smaller than floating-point noise.
-_MAX_CURVATURE = 10_000
+# A step this small is the rounding of the sums; no further pass could improve on it.
+_NOISE_STEP = 1e-12
+_EFFECT_BYTES = 16
+_BLOCK = "_block"
+# Lets a join on a block and an id use the partitioning by block alone.
+_JOIN_BY_BLOCK = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+Attach = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 class Model(Enum):
@@ -58,14 +70,58 @@ def fit_effects(
     observations: DataFrame,
     model: Model,
     penalty: float,
-    tolerance: float | None,
+    tolerance: float,
     max_sweeps: int = 500,
 ) -> Effects:
     """Minimise the model's loss on column `target` plus `penalty` / 2 times the squared effects.
 
-    Every effect ends within about `tolerance` of its value at the minimum. Without a tolerance,
-    `max_sweeps` are run. `observations` is read on every pass, so it should be stored.
+    Every effect ends within about `tolerance` of its value at the minimum. `observations` is read
+    on every pass, so it should be stored.
     """
+    with _laid_out(observations) as (rows, attach):
+        return _sweep(rows, attach, model, penalty, tolerance, max_sweeps)
+
+
+@contextmanager
+def _laid_out(observations: DataFrame) -> Iterator[tuple[DataFrame, Attach]]:
+    """The observations, and the way to join one side's effects to them without moving them."""
+    spark = observations.sparkSession
+    ids = max(observations.agg(*map(F.approx_count_distinct, EFFECT)).first())
+    if ids * _EFFECT_BYTES <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        yield observations, skew_join
+        return
+    blocks = shuffle_partitions(spark)
+    # A block holds whole students, but for a shared account, which is dealt out by assessment.
+    hot = observations.groupBy(STUDENT).count().where(F.col("count") > hot_group_rows(spark))
+    salt = F.when(F.col("count").isNotNull(), F.col(ASSESSMENT))
+    rows = (
+        skew_join(observations, hot, STUDENT, "left")
+        .withColumn(_BLOCK, F.pmod(F.xxhash64(STUDENT, salt), F.lit(8 * blocks)))
+        .drop("count")
+        .repartition(blocks, _BLOCK)
+        .persist()
+    )
+
+    def attach(placed: DataFrame, effects: DataFrame, key: str) -> DataFrame:
+        sent = skew_join(routes[key], effects, key).repartition(blocks, _BLOCK)
+        return placed.join(sent.hint("shuffle_hash"), [_BLOCK, key])
+
+    try:
+        routes = {key: as_table(rows.select(_BLOCK, key).distinct()) for key in EFFECT}
+        with defaults_set(spark, _JOIN_BY_BLOCK):
+            yield rows, attach
+    finally:
+        rows.unpersist()
+
+
+def _sweep(
+    observations: DataFrame,
+    attach: Attach,
+    model: Model,
+    penalty: float,
+    tolerance: float,
+    max_sweeps: int,
+) -> Effects:
     spark = observations.sparkSession
     folder = output_folder(spark)
     tables = {side: StoredTable(spark, f"{folder}/{side}") for side in EFFECT}
@@ -75,7 +131,8 @@ def fit_effects(
         progress = []
         for side, table in tables.items():
             seen = Observation()
-            moved = _newton_step(observations, fitted, side, model, penalty, relaxation).observe(
+            moved = _newton_step(observations, attach, fitted, side, model, penalty, relaxation)
+            moved = moved.observe(
                 seen, F.max(F.abs("step")).alias("step"), F.max("curvature").alias("curvature")
             )
             table.replace(moved.drop("step", "curvature"))
@@ -83,18 +140,16 @@ def fit_effects(
             progress.append(seen.get)
         largest_steps.append(max(side.get("step") or 0 for side in progress))
         # A plain sweep removes at least penalty / (penalty + curvature) of any error.
-        curvature = min(_MAX_CURVATURE, *(side.get("curvature") or 0 for side in progress))
-        if 2 * largest_steps[-1] * (penalty + curvature) / penalty <= (tolerance or 0):
-            break
+        curvature = min(side.get("curvature") or 0 for side in progress)
+        if largest_steps[-1] <= max(tolerance * penalty / (penalty + curvature) / 2, _NOISE_STEP):
+            return Effects(fitted[STUDENT], fitted[ASSESSMENT])
         relaxation = _next_relaxation(relaxation, largest_steps)
-    else:
-        if tolerance is not None:
-            raise RuntimeError(f"The effects did not settle in {max_sweeps} sweeps")
-    return Effects(fitted[STUDENT], fitted[ASSESSMENT])
+    raise RuntimeError(f"The effects did not settle in {max_sweeps} sweeps")
 
 
 def _newton_step(
     observations: DataFrame,
+    attach: Attach,
     fitted: dict[str, DataFrame],
     side: str,
     model: Model,
@@ -103,10 +158,10 @@ def _newton_step(
 ) -> DataFrame:
     """The new effects of `side`, with the plain Newton `step` and the loss's `curvature`."""
 
-    def with_effect(rows: DataFrame, key: str) -> DataFrame:
+    def with_effect(rows: DataFrame, key: str, join: Attach = attach) -> DataFrame:
         if key not in fitted:
             return rows.withColumn(EFFECT[key], F.lit(0.0))
-        return skew_join(rows, fitted[key].select(key, EFFECT[key]), key)
+        return join(rows, fitted[key].select(key, EFFECT[key]), key)
 
     [other_side] = set(EFFECT) - {side}
     own, other = F.col(EFFECT[side]), F.col(EFFECT[other_side])
@@ -114,7 +169,8 @@ def _newton_step(
     counts = F.count("*").alias("observations"), F.sum("target").alias("target_sum")
     if model is Model.LINEAR:
         # The own effect can be added after summing, which spares a join of all observations.
-        sums = with_effect(rows.groupBy(side).agg(*counts, F.sum(other).alias("others")), side)
+        sums = rows.groupBy(side).agg(*counts, F.sum(other).alias("others"))
+        sums = with_effect(sums, side, skew_join)
         curvature = F.col("observations")
         predicted, limit = F.col("others") + curvature * own, math.inf
     else:

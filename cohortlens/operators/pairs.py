@@ -15,7 +15,7 @@ from cohortlens.operators.joins import skew_join
 from cohortlens.operators.ordered import hot_group_rows
 from cohortlens.schemas import STUDENT
 from cohortlens.session import shuffle_partitions
-from cohortlens.workspace import materialise
+from cohortlens.workspace import as_table, materialise
 
 _TILE = "_tile"
 _TILES = "_tiles"
@@ -73,7 +73,8 @@ def shared_pairs(
 
     is_busy = F.col(STUDENT).isin([row[STUDENT] for row in busiest[: min_students - 1]])
     others = _tiled_join(left.where(~is_busy), right.where(~is_busy), keys, items[0], wide)
-    others = others.where(keep)
+    # Stored, because the pairs are needed both as they are and to name the candidates.
+    others = as_table(others.where(keep))
     candidates = skew_join(others.select(*items).distinct(), left.where(is_busy), items[0])
     return others.unionByName(candidates.join(right.where(is_busy), [*keys, items[1]]))
 

@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cohortlens.models import early_warning, exam_forecast, jobs
+from cohortlens.operators import effects as solver
 from cohortlens.operators.effects import Model, fit_effects
 from cohortlens.registry import jobs_in
 from cohortlens.sources.tables import Tables
@@ -89,6 +90,42 @@ def test_effects_settle_where_everyone_took_everything(spark):
         assert row.assessment_effect == pytest.approx(expected[row.id_assessment], abs=0.05)
 
 
+def test_observations_stay_in_their_blocks_when_effects_are_not_broadcast(
+    spark, configure, everything_hot, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2})
+    rows = [(a, s, float((a + s) % 3 > 0)) for a in range(6) for s in range(8) if a < 3 or s == 0]
+    observed = pd.DataFrame(rows, columns=["id_assessment", "id_student", "target"])
+    step, plans = solver._newton_step, []
+
+    def recorded(*arguments):
+        moved = step(*arguments)
+        plans.append(moved._jdf.queryExecution().executedPlan().toString())
+        return moved
+
+    monkeypatch.setattr(solver, "_newton_step", recorded)
+    found = fit_effects(spark.createDataFrame(observed), Model.LOGISTIC, penalty=4, tolerance=0.02)
+    matrix, students = design(observed, "id_student", "id_assessment")
+    exact = np.zeros(matrix.shape[1])
+    for _ in range(200):
+        exact += (matrix.T @ (observed["target"].to_numpy() - 1 / (1 + np.exp(-matrix @ exact))) - 4 * exact) / 10
+    fitted = {row.id_student: row.student_effect for row in found.students.collect()}
+    assert fitted == pytest.approx(dict(zip(students, exact)), abs=0.02)
+    # Above the cached blocks, the one exchange is that of the partial sums.
+    assert plans[-1].partition("InMemoryTableScan")[0].count("Exchange") == 1
+
+
+def test_mark_estimates_are_those_of_the_exact_fit(spark, odd_school):
+    marks = table(odd_school, "FROM marks WHERE (id_student - id_assessment) % 10 <> 0")
+    matrix, _ = design(marks, "id_student", "id_assessment")
+    mean = marks["mark"].mean()
+    names = [(side, key) for side in ("id_student", "id_assessment") for key in sorted(set(marks[side]))]
+    exact = dict(zip(names, ridge(matrix, marks["mark"].to_numpy() - mean, 2)))
+    for row in jobs.missing_mark_estimates(spark, odd_school).collect():
+        own = (exact.get((side, row[side]), 0) for side in ("id_student", "id_assessment"))
+        assert row.estimate == pytest.approx(min(max(mean + sum(own), 0), 100), abs=0.2)
+
+
 def test_mark_estimates_beat_the_assessment_mean_on_held_out_marks(spark, shared_tables):
     folder = shared_tables("sf0.01")
     found = jobs.missing_mark_estimates(spark, folder).toPandas().dropna()
@@ -285,6 +322,26 @@ def test_planted_suspects_rank_first_for_the_right_reason(spark, everything_hot,
     }
 
 
+def test_copiers_are_found_across_slot_borders_and_in_busy_slots(spark, tmp_path):
+    # All students here are made up. Everyone hands in within five hours, about ten to a slot.
+    rng, rows = random.Random(8), []
+    for assessment in range(10):
+        work = [(s, rng.randint(20, 99), rng.randrange(300)) for s in range(300)]
+        for first, minutes in ((1000, (9, 10)), (1002, (155, 155))):
+            score = rng.randint(20, 99)
+            work += [(first + n, score, minute) for n, minute in enumerate(minutes)]
+        day = datetime(2024, 1, 1 + assessment)
+        fields = ("id_assessment", "id_student", "score", "submitted_at")
+        rows += [
+            dict(zip(fields, (assessment, student, float(score), day + timedelta(minutes=minute))))
+            for student, score, minute in work
+        ]
+    ranked = sorted(jobs.unusual_score_patterns(spark, school.write({"submissions": rows}, tmp_path)).collect())
+    assert {(row.id_student, row.main_signal) for row in ranked[:4]} == {
+        (student, "twin_share") for student in range(1000, 1004)
+    }
+
+
 @pytest.mark.parametrize("name", jobs_in("models"))
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert_rows(getattr(jobs, name)(spark, school.write({}, tmp_path)), [])
