@@ -11,6 +11,7 @@ DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # With more digits before the point, a cast to double would give infinity instead of null.
 _FINITE_NUMBER = r"\A-?0*[0-9]{1,308}(\.[0-9]+)?\z"
+_EXPORTED_NUMBER = r"\A(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -37,10 +38,12 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def read_number(text: Column, data_type: DataType) -> Column:
+def read_number(text: Column, data_type: DataType, exported: bool = False) -> Column:
     """The number that `text` spells plainly and that fits `data_type`; otherwise null.
 
-    A cast alone would also accept padding, `+5`, `1e3` and `NaN`.
+    An `exported` double may also have an exponent or be `NaN` or `Infinity`, as Spark writes them.
+    A cast alone would accept more, such as padding, `+5` and `5d`.
     """
-    pattern = WHOLE_NUMBER if isinstance(data_type, IntegralType) else _FINITE_NUMBER
+    fraction = _EXPORTED_NUMBER if exported else _FINITE_NUMBER
+    pattern = WHOLE_NUMBER if isinstance(data_type, IntegralType) else fraction
     return F.when(text.rlike(pattern), text.try_cast(data_type))

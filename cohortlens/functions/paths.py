@@ -11,6 +11,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def contained(path: Column) -> Column:
+    """A path without its empty, `.` and `..` parts, so that it stays inside any folder."""
+    return F.array_join(F.filter(F.split(path, "/"), lambda part: ~part.isin("", ".", "..")), "/")
+
+
 def landing_name(path: Column) -> Column:
     """The base name of a path that ends in `.csv`, in lower case only; otherwise null."""
     return F.when(path.endswith(LANDED_SUFFIX), base_name(path))

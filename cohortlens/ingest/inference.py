@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import csv_text
-from cohortlens.session import shuffle_partitions
-from cohortlens.sources.archives import BLOCKS_PER_BATCH, inspect, with_members
-from cohortlens.tasks import zips
+from cohortlens.sources.archives import MEMBER, inspect, line_blocks
 
-_FILE = ("archive_name", "member_path")
-_BLOCKS = "archive_name string, member_path string, header string, block int, lines array<string>"
 # From narrow to wide: a column has the widest type among its values.
 _TYPES = ("integer", "double", "string")
 
@@ -20,17 +16,16 @@ def infer_column_types(archives: DataFrame, name_prefix: str = "student") -> Dat
     """One row per header column of each CSV member whose base name starts with `name_prefix`.
 
     `inferred_type` covers all `filled_values`, so a single `?` makes a column a string, and so
-    does having no value. Members are cut into blocks of lines and parsed by many tasks.
+    does having no value. A header that is repeated further down counts as a record, as it would for
+    any other reader. Members are cut into blocks of lines and parsed by many tasks.
     """
     members = inspect(archives).members.where(F.col("landing_name").startswith(name_prefix))
-    blocks = with_members(
-        archives, members.select(*_FILE, "share"), zips.read_line_blocks, _BLOCKS, BLOCKS_PER_BATCH
-    ).repartition(shuffle_partitions(archives.sparkSession), *_FILE, "block")
     fields = (
-        blocks.withColumn("names", csv_text.header_names(F.col("header")))
-        .select(*_FILE, "names", F.explode_outer("lines").alias("line"))
+        line_blocks(members)
+        .withColumn("names", csv_text.header_names(F.col("header")))
+        .select(*MEMBER, "names", F.explode_outer("lines").alias("line"))
         .withColumn("fields", csv_text.split_fields(F.col("line")))
-        .select(*_FILE, "fields", F.posexplode("names").alias("index", "column_name"))
+        .select(*MEMBER, "fields", F.posexplode("names").alias("index", "column_name"))
         .withColumn("field", F.get("fields", F.col("index")))
         .withColumn("value", csv_text.unquote(F.col("field")))
     )
@@ -41,6 +36,6 @@ def infer_column_types(archives: DataFrame, name_prefix: str = "student") -> Dat
         .when(value != "", 2)
     )
     type_name = F.get(F.array(*map(F.lit, _TYPES)), F.coalesce(F.max(width), F.lit(2)))
-    return fields.groupBy(*_FILE, (F.col("index") + 1).alias("position"), "column_name").agg(
+    return fields.groupBy(*MEMBER, (F.col("index") + 1).alias("position"), "column_name").agg(
         F.count_if(value != "").alias("filled_values"), type_name.alias("inferred_type")
     )

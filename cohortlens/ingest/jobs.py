@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.paths import base_name
+from cohortlens.functions.paths import LANDED_SUFFIX
 from cohortlens.ingest import landed
 from cohortlens.ingest.inference import infer_column_types
+from cohortlens.ingest.overwrites import overwritten_records
 from cohortlens.schemas import ENROLMENT, ENROLMENTS, pick
-from cohortlens.sinks.landing import land, stored_checksums, winners
+from cohortlens.sinks.landing import land, land_tree, stored_checksums, unpack_tree, winners
 from cohortlens.sources import archives
 from cohortlens.sources.tables import Tables
+from cohortlens.sources.trees import find_files
 from cohortlens.workspace import output_folder
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every file inside the drops with its checksum, and each damaged drop once."""
-    contents = archives.inspect(Tables(spark, data_dir).archives)
-    listed = contents.members.drop("share").withColumn("damaged", F.lit(False))
+    contents = archives.inspect(Tables(spark, data_dir).archives, checksums=True)
+    listed = contents.members.drop(*archives.SHARE, "entry").withColumn("damaged", F.lit(False))
     damaged = contents.damaged.select("archive_name", F.lit(True).alias("damaged"))
     return listed.unionByName(damaged, allowMissingColumns=True)
 
@@ -80,11 +82,32 @@ def archive_reingest(
 def landed_file_sizes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the drops, then list the CSV files that a Spark reader finds in the folder."""
-    found = archives.find_files(spark, _landing(spark, data_dir, output_dir), "*.csv")
-    return found.select(
-        base_name(F.col("location")).alias("file_name"), F.col("length").alias("size_bytes")
-    )
+    """Land the drops, then list every CSV file in the folder, hidden and empty ones too."""
+    found = find_files(spark, _landing(spark, data_dir, output_dir), LANDED_SUFFIX)
+    return found.select(F.col("path").alias("file_name"), F.col("length").alias("size_bytes"))
+
+
+def folder_tree_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    late_from: str = "2025-08-15 00:00:00",
+) -> DataFrame:
+    """Unpack the drops as a folder tree, then land every CSV file found in it and account for it.
+
+    Each drop gets a folder in `<output_dir>/tree`, or in its subfolder `_late` from `late_from` on.
+    """
+    output = output_folder(spark, output_dir)
+    is_late = F.col("received_at") >= F.lit(late_from).cast("timestamp_ntz")
+    subfolder = F.concat_ws("/", F.when(is_late, "_late"), "archive_name")
+    unpacked = unpack_tree(Tables(spark, data_dir).archives, f"{output}/tree", subfolder)
+    unpacked.report_damage(f"{output}/damaged")
+    return land_tree(spark, f"{output}/tree", f"{output}/landing")
+
+
+def overwritten_records_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the submissions lost and gained where one delivered file overwrites another."""
+    return overwritten_records(Tables(spark, data_dir).archives)
 
 
 def landed_record_counts(

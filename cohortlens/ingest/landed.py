@@ -16,8 +16,10 @@ from cohortlens.sources.folders import Folder
 from cohortlens.sources.tables import Tables
 
 # The names under which the two inputs are delivered.
-SUBMISSION_FILES = "studentAssessment*.csv"
-ENROLMENT_FILES = "studentInfo*.csv"
+SUBMISSION_PREFIX = "studentAssessment"
+ENROLMENT_PREFIX = "studentInfo"
+SUBMISSION_FILES = f"{SUBMISSION_PREFIX}*.csv"
+ENROLMENT_FILES = f"{ENROLMENT_PREFIX}*.csv"
 
 # Submissions are delivered without their time.
 DELIVERED_SUBMISSIONS = pick(SUBMISSIONS, *MARK, "date_submitted", "is_banked", "score")
@@ -41,7 +43,7 @@ def enrolment_files(spark: SparkSession, folder: str) -> DeliveredFiles:
 class Inputs:
     """The submissions and enrolments in a folder: its Parquet tables, or else its CSV files.
 
-    The CSV files may be exports of those tables, so any number that Spark can write is read.
+    The CSV files may be exports of those tables, so exponents, NaN and Infinity are read too.
     """
 
     spark: SparkSession

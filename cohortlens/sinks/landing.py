@@ -6,12 +6,16 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.paths import LANDED_SUFFIX, base_name, contained
+from cohortlens.operators.joins import skew_join
+from cohortlens.session import shuffle_partitions
 from cohortlens.sinks.exports import export_csv
-from cohortlens.sources.archives import inspect, with_members
+from cohortlens.sources.archives import MEMBER, SHARE, inspect, with_members
 from cohortlens.sources.folders import Folder
+from cohortlens.sources.trees import find_files
 from cohortlens.tasks import files, zips
 from cohortlens.tasks.batches import for_each_file
 from cohortlens.workspace import as_table
@@ -22,7 +26,7 @@ MANIFEST = (
     "file_name string, archive_name string, member_path string, size_bytes bigint, sha256 string"
 )
 # Archive names start with the export date, so the greatest origin is the newest export.
-ORIGIN = ("archive_name", "member_path")
+ORIGIN = MEMBER
 
 
 @dataclass(frozen=True)
@@ -45,28 +49,73 @@ def winners(members: DataFrame) -> DataFrame:
     return (
         members.where(F.col("landing_name").isNotNull())
         .groupBy(F.col("landing_name").alias("file_name"))
-        .agg(F.max(F.struct(*ORIGIN, "share")).alias("origin"))
+        .agg(F.max(F.struct(*ORIGIN, *SHARE)).alias("origin"))
         .select("file_name", "origin.*")
     )
 
 
-def land(archives: DataFrame, folder: str, landed: DataFrame | None = None) -> Landing:
+def land(
+    archives: DataFrame, folder: str, landed: DataFrame | None = None, withhold: str | None = None
+) -> Landing:
     """Unpack the CSV members of `archives`, unchanged, into `folder` under their base names.
 
     A file of the same name is replaced and nothing is removed. Given the manifest of what has
     `landed` before, a file is replaced only by a member of greater origin. Damaged archives land
-    nothing and do not stop the others; a copy that fails does fail the job.
+    nothing and do not stop the others; a copy that fails does fail the job. Files whose names
+    start with `withhold` are not landed.
     """
-    target = Folder(archives.sparkSession, folder).create()
     contents = inspect(archives)
     chosen = winners(contents.members)
+    if withhold:
+        chosen = chosen.where(~F.col("file_name").startswith(withhold))
     if landed is not None:
         held = landed.select("file_name", F.struct(*ORIGIN).alias("held"))
         is_newer = F.col("held").isNull() | (F.struct(*ORIGIN) > F.col("held"))
         chosen = as_table(chosen.join(held, "file_name", "left").where(is_newer).drop("held"))
+    return Landing(_copy(chosen, folder), contents.damaged)
+
+
+def unpack_tree(archives: DataFrame, root: str, subfolder: Column) -> Landing:
+    """Unpack all members, keeping their folders, each archive into its `subfolder` of `root`.
+
+    `subfolder` is an expression over `archives`. No path leads out of it, and of members whose
+    paths then coincide the last counts. Files are replaced and nothing is removed.
+    """
+    contents = inspect(archives)
+    places = archives.select("archive_name", contained(subfolder).alias("subfolder"))
+    path = contained(F.col("member_path"))
+    chosen = (
+        skew_join(contents.members.where(path != ""), places, "archive_name")
+        .groupBy(contained(F.concat_ws("/", "subfolder", path)).alias("file_name"))
+        .agg(F.max(F.struct("archive_name", "entry", "member_path", *SHARE)).alias("origin"))
+        .select("file_name", "origin.*")
+    )
+    return Landing(_copy(chosen, root), contents.damaged)
+
+
+def land_tree(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Copy the CSV files at any depth under `root`, unchanged, into `folder` by their base names.
+
+    Of files with one name, that with the greatest path is `landed`. Each file found has a row with
+    its `path`, `size_bytes` and `sha256`.
+    """
+    found = find_files(spark, root, LANDED_SUFFIX).withColumn("name", base_name(F.col("path")))
+    best = found.groupBy("name").agg(F.max("path").alias("best"))
+    tasks = skew_join(found, best, "name").select(
+        "location", "path", (F.col("path") == F.col("best")).alias("landed")
+    )
+    target = Folder(spark, folder).create()
+    with target.drafts() as prefix:
+        copy = partial(files.land_found, target.location, prefix)
+        schema = "path string, size_bytes bigint, sha256 string, landed boolean"
+        return as_table(for_each_file(tasks.repartition(shuffle_partitions(spark)), copy, schema))
+
+
+def _copy(members: DataFrame, folder: str) -> DataFrame:
+    target = Folder(members.sparkSession, folder).create()
     with target.drafts() as prefix:
         copy = partial(zips.copy_members, target.location, prefix)
-        return Landing(as_table(with_members(archives, chosen, copy, MANIFEST)), contents.damaged)
+        return as_table(with_members(members, copy, MANIFEST))
 
 
 def stored_checksums(names: DataFrame, folder: str) -> DataFrame:

@@ -1,62 +1,53 @@
 """Zip archives as DataFrames. They are opened on executors, many at a time.
 
 An *archives* DataFrame has a unique `archive_name` and either the zip's bytes in `content` or,
-from `find_archives`, the `location` and `length` of a file. Files are opened in place, so they
-may be of any size, and the members of a large one are shared out among several tasks.
+from `find_archives`, the `location` and `length` of a file. Bytes are stored as a file where they
+are first read, so only names are ever shuffled. Files are opened in place and may be of any size,
+and the members of a large one are shared out among several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import landing_name
 from cohortlens.session import shuffle_partitions
 from cohortlens.sources.folders import Folder
+from cohortlens.sources.trees import find_files
 from cohortlens.tasks import zips
 from cohortlens.tasks.batches import for_each_file
-from cohortlens.workspace import as_table
+from cohortlens.workspace import as_table, scratch_location
 
-SHARE_BYTES = 256 * 2**20
+SHARE_BYTES_SETTING = "spark.cohortlens.archiveShareBytes"
+DEFAULT_SHARE_BYTES = 32 * 2**20
 BLOCKS_PER_BATCH = 32
 
+# What names a member, and what says which task can open it.
+MEMBER = ("archive_name", "member_path")
+SHARE = ("location", "share")
+
 _CHECKED = (
-    "archive_name string, share int, member_path string, size_bytes bigint, sha256 string,"
-    " damage string"
+    "archive_name string, location string, share int, entry int, member_path string,"
+    " size_bytes bigint, sha256 string, damage string"
 )
-
-
-def find_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """`location` and `length` of the files at any depth under `root` whose name fits `pattern`.
-
-    No file is opened. As everywhere in Spark, empty files and hidden names are passed over.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        .load(root)
-        .select(F.col("path").alias("location"), "length")
-    )
+_LINES = "archive_name string, member_path string, header string, block int, lines array<string>"
 
 
 def find_archives(spark: SparkSession, root: str) -> DataFrame:
     """The zip files under `root`, named by their path below it. `root` may also be one file."""
-    prefix = Folder(spark, root).location + "/"
-    location = F.col("location")
-    name = F.when(location.startswith(prefix), F.substring(location, len(prefix) + 1, 2**31 - 1))
-    return find_files(spark, root, "*.zip").withColumn(
-        "archive_name", F.coalesce(name, F.substring_index(location, "/", -1))
-    )
+    return find_files(spark, root, ".zip").withColumnRenamed("path", "archive_name")
 
 
 @dataclass(frozen=True)
 class Contents:
     """What a set of archives holds.
 
-    `members` has `archive_name`, `share`, `member_path`, `size_bytes`, `sha256` and
+    `members` has `MEMBER`, `SHARE`, the number of its `entry`, `size_bytes`, `sha256` and
     `landing_name` for each file in an undamaged archive. `damaged` has `archive_name` and the
     `damage` found for each archive that cannot be read to its end.
     """
@@ -65,70 +56,75 @@ class Contents:
     damaged: DataFrame
 
 
-def inspect(archives: DataFrame, share_bytes: int = SHARE_BYTES) -> Contents:
-    """Read every archive through once, keeping only names, sizes and checksums."""
-    if _holds_bytes(archives):
-        shares = _with_source(archives).withColumns({"share": F.lit(0), "shares": F.lit(1)})
-    else:
-        count = F.greatest(F.ceil(F.col("length") / share_bytes), F.lit(1)).cast("int")
-        shares = _spread(
-            _with_source(archives.withColumn("shares", count), "shares").withColumn(
-                "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-            )
-        )
-    checked = as_table(for_each_file(shares, zips.check_members, _CHECKED))
-    damaged = (
-        checked.where(F.col("damage").isNotNull())
-        .groupBy("archive_name")
-        .agg(F.min("damage").alias("damage"))
-    )
-    members = checked.where(F.col("damage").isNull()).drop("damage")
-    if not _holds_bytes(archives):
-        members = members.join(damaged, "archive_name", "left_anti")
-    return Contents(members.withColumn("landing_name", landing_name(F.col("member_path"))), damaged)
+def inspect(archives: DataFrame, checksums: bool = False) -> Contents:
+    """Read every archive through once, keeping names and sizes, and `checksums` if asked to."""
+    spark = archives.sparkSession
+    share_bytes = int(spark.conf.get(SHARE_BYTES_SETTING, str(DEFAULT_SHARE_BYTES)))
+    if "content" not in archives.columns:
+        return _contents(_check_in_shares(archives, share_bytes, checksums))
+    folder = Folder(spark, scratch_location(spark)).create().location
+    store = partial(zips.store_and_check, folder, share_bytes, checksums)
+    is_large, seen = F.col("share").isNull(), Observation()
+    stored = for_each_file(archives.select("archive_name", "content"), store, _CHECKED)
+    stored = as_table(stored.observe(seen, F.count_if(is_large).alias("large")))
+    if not seen.get.get("large"):
+        return _contents(stored, in_shares=False)
+    large = stored.where(is_large).withColumnRenamed("size_bytes", "length")
+    checked = _check_in_shares(large, share_bytes, checksums)
+    return _contents(stored.where(~is_large).unionByName(checked))
 
 
 def with_members(
-    archives: DataFrame,
-    members: DataFrame,
-    work: Callable[..., Iterable[tuple]],
-    schema: str,
-    batch_rows: int = 1000,
+    members: DataFrame, work: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 1000
 ) -> DataFrame:
-    """Open each archive again and hand `work` the list of its rows in `members`.
+    """Open each share of an archive again and hand `work` the list of its rows in `members`.
 
-    Unpacked bytes are never shuffled, and nor are the archives while the list of names is small
-    enough to broadcast. `members` needs `archive_name`, `share` and `member_path`; its other
-    columns are passed along.
+    `members` needs `MEMBER` and `SHARE`; its other columns are passed along.
     """
-    details = [name for name in members.columns if name not in ("archive_name", "share")]
-    wanted = members.groupBy("archive_name", "share").agg(
-        F.collect_list(F.struct(*details)).alias("members")
-    )
-    tasks = _with_source(archives).join(wanted, "archive_name")
-    if not _holds_bytes(archives):
-        tasks = _spread(tasks)
+    details = [name for name in members.columns if name not in ("archive_name", *SHARE)]
+    shares = _spread(members, "archive_name", *SHARE).groupBy("archive_name", *SHARE)
+    tasks = shares.agg(F.collect_list(F.struct(*details)).alias("members"))
     return for_each_file(tasks.drop("share"), work, schema, batch_rows)
 
 
 def unpack(archives: DataFrame) -> DataFrame:
     """The `bytes` of every member of the undamaged archives, in `block`s of at most a megabyte."""
-    members = inspect(archives).members.select("archive_name", "share", "member_path")
+    members = inspect(archives).members.select(*MEMBER, *SHARE)
     schema = "archive_name string, member_path string, block int, bytes binary"
-    return with_members(archives, members, zips.read_byte_blocks, schema, BLOCKS_PER_BATCH)
+    return with_members(members, zips.read_byte_blocks, schema, BLOCKS_PER_BATCH)
+
 
+def line_blocks(members: DataFrame) -> DataFrame:
+    """The `header` of each of these members with its further `lines`, in blocks for many tasks.
 
-def _holds_bytes(archives: DataFrame) -> bool:
-    return "content" in archives.columns
+    Blank lines are left out. A member with only a header has one empty block.
+    """
+    wanted = members.select(*MEMBER, *SHARE)
+    blocks = with_members(wanted, zips.read_line_blocks, _LINES, BLOCKS_PER_BATCH)
+    return _spread(blocks, *MEMBER, "block")
 
 
-def _with_source(archives: DataFrame, *kept: str) -> DataFrame:
-    """The name and both possible sources of each archive; the one it does not have is null."""
-    absent, kind = ("location", "string") if _holds_bytes(archives) else ("content", "binary")
-    complete = archives.withColumn(absent, F.lit(None).cast(kind))
-    return complete.select("archive_name", "content", "location", *kept)
+def _check_in_shares(files: DataFrame, share_bytes: int, checksums: bool) -> DataFrame:
+    count = F.greatest(F.ceil(F.col("length") / share_bytes), F.lit(1)).cast("int")
+    shares = files.select("archive_name", "location", count.alias("shares")).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    )
+    check = partial(zips.check_members, checksums)
+    return as_table(for_each_file(_spread(shares, *SHARE), check, _CHECKED))
+
+
+def _contents(checked: DataFrame, in_shares: bool = True) -> Contents:
+    damaged = (
+        checked.where(F.col("damage").isNotNull())
+        .groupBy("archive_name")
+        .agg(F.min("damage").alias("damage"))
+    )
+    members = checked.where(F.col("damage").isNull()).drop("damage")
+    if in_shares:
+        members = members.join(damaged, "archive_name", "left_anti")
+    return Contents(members.withColumn("landing_name", landing_name(F.col("member_path"))), damaged)
 
 
-def _spread(shares: DataFrame) -> DataFrame:
-    # These rows are tiny but each is much work, so Spark must not merge their partitions.
-    return shares.repartition(shuffle_partitions(shares.sparkSession))
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    # These rows are few but each is much work, so Spark must not merge their partitions.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

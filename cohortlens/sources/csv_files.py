@@ -30,10 +30,10 @@ _PLAIN_HEADER = re.compile(r'("?)[a-z]\w*\1(,("?)[a-z]\w*\3)*', re.ASCII | re.IG
 
 
 class DeliveredFiles:
-    """The CSV files in `path` that fit `pattern`, of which some may be `found`, or none.
+    """The CSV files in `path` that fit `pattern`. They are `found` if any of them has a byte.
 
     A value is null if its column or field is absent or empty, or if it should be a number and is
-    not. A `strict` number is plain digits; otherwise it is anything Spark can cast, such as `NaN`.
+    not. A `strict` number is plain digits; otherwise it may be as in an export, such as `NaN`.
     Text is not trimmed. Blank lines are not records, and nor is a header, even where joining
     exports has repeated it. Fields hold no line breaks, so a large file is split among tasks.
 
@@ -46,9 +46,10 @@ class DeliveredFiles:
         self._pattern = pattern
         self._strict = strict
         self._headers, summary = self._read_headers()
-        self.found = summary.get("width") is not None
+        self.found = bool(summary.get("files"))
+        self._has_colons = bool(summary.get("colons"))
         self._width = summary.get("width") or 1
-        is_shared = summary.get("first") == summary.get("last")
+        is_shared = summary.get("first") == summary.get("last") and not self._has_colons
         self._shared_names = _plain_names(summary.get("first")) if is_shared else None
 
     def records(self, schema: StructType) -> DataFrame:
@@ -77,9 +78,7 @@ class DeliveredFiles:
         text = F.col(field.name)
         if isinstance(field.dataType, StringType):
             return text
-        if self._strict:
-            return csv_text.read_number(text, field.dataType).alias(field.name)
-        return text.try_cast(field.dataType).alias(field.name)
+        return csv_text.read_number(text, field.dataType, not self._strict).alias(field.name)
 
     def _read_headers(self) -> tuple[DataFrame, dict]:
         listing = (
@@ -93,12 +92,15 @@ class DeliveredFiles:
             listing, files.read_header, "file_id string, location string, header binary"
         ).select(
             "file_id",
+            "location",
             base_name(F.col("location")).alias("file_name"),
             header.alias("header"),
             csv_text.header_names(header).alias("names"),
         )
         summary = Observation()
         figures = (
+            F.count("*").alias("files"),
+            F.count_if(F.col("file_name").contains(":")).alias("colons"),
             F.max(F.array_size("names")).alias("width"),
             F.min("header").cast("binary").alias("first"),
             F.max("header").cast("binary").alias("last"),
@@ -110,19 +112,31 @@ class DeliveredFiles:
         positions = ((F.array_position("names", n) - 1).cast("int").alias(n) for n in names)
         layouts = self._headers.select("file_id", "file_name", "header", *positions)
         line = F.col("value")
-        lines = self._spark.read.text(self._path, pathGlobFilter=self._pattern)
         slots = [f"_field_{position}" for position in range(self._width)]
         parsed = F.from_csv(line, ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
         picked = (F.get(F.array(*slots), name).alias(name) for name in names)
         # Behind a generator a line is parsed once; a later filter would otherwise get its own copy.
         return (
-            lines.select(_file_id(), line)
+            self._lines()
             .join(layouts, "file_id")
             .where((F.trim(line) != "") & (line != F.col("header")))
             .select("*", F.inline(F.array(parsed)))
             .select("file_name", *picked, line.alias("raw_text"))
         )
 
+    def _lines(self) -> DataFrame:
+        """Every line with its `file_id`. Hadoop cannot open a name with a colon, so Arrow does."""
+        lines = self._spark.read.text(self._path, pathGlobFilter=self._pattern)
+        if not self._has_colons:
+            return lines.select(_file_id(), "value")
+        awkward = self._headers.where(F.col("file_name").contains(":"))
+        spread = awkward.select("file_id", "location").repartition(shuffle_partitions(self._spark))
+        theirs = for_each_file(spread, files.read_lines, "file_id string, value binary")
+        others = lines.where(~F.col("_metadata.file_name").contains(":"))
+        return others.select(_file_id(), "value").union(
+            theirs.select("file_id", F.col("value").cast("string"))
+        )
+
     def _by_shared_header(self, names: Sequence[str]) -> DataFrame:
         """Spark's own reader, which needs no join and parses only the columns in use."""
         header = self._shared_names

@@ -76,6 +76,11 @@ class Folder:
             for status in self._store.listStatus(self._path, own):
                 self._store.delete(status.getPath(), False)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not in use."""
+        if self.has(new_name) or not self._store.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Cannot rename {self.location}/{name} to {new_name}")
+
     def new_subfolder(self) -> Subfolder:
         """Reserve a subfolder with a name that nothing else has."""
         return Subfolder(self)

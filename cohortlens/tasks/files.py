@@ -8,7 +8,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
-from itertools import islice
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -73,11 +72,42 @@ def filled_lines(source: BinaryIO, errors: str = "replace") -> Iterator[str]:
 
 
 def read_header(file_id: str, location: str) -> Iterator[tuple]:
-    """The exact bytes of a file's first line that is not blank. Only its start is read."""
+    """The exact bytes of a file's first line that is not blank, if any. Only its start is read."""
+    _, header = next(read_lines(file_id, location), (file_id, None))
+    yield file_id, location, header
+
+
+def read_lines(file_id: str, location: str) -> Iterator[tuple]:
+    """The exact bytes of each line of a file that is not blank."""
     store, path = locate(location)
     with store.open_input_stream(path) as source:
-        for line in islice(filled_lines(source, "surrogateescape"), 1):
-            yield file_id, location, line.encode(errors="surrogateescape")
+        for line in filled_lines(source, "surrogateescape"):
+            yield file_id, line.encode(errors="surrogateescape")
+
+
+def list_entries(location: str) -> Iterator[tuple]:
+    """Location, length and whether it is a folder, for all that a folder holds or for one file."""
+    store, path = locate(location)
+    if (own := store.get_file_info(path)).is_file:
+        yield location, own.size, False
+        return
+    for entry in store.get_file_info(fs.FileSelector(path)):
+        if entry.type != fs.FileType.NotFound:
+            name = entry.path.rpartition("/")[2]
+            yield f"{location.rstrip('/')}/{name}", entry.size, not entry.is_file
+
+
+def land_found(
+    folder: str, draft_prefix: str, location: str, path: str, landed: bool
+) -> Iterator[tuple]:
+    """Size and checksum of a stored file, which is also copied into `folder` if it is to be."""
+    store, own_path = locate(location)
+    with store.open_input_stream(own_path, compression=None) as source:
+        if landed:
+            name = path.rpartition("/")[2]
+            yield path, *place_file(source, *locate(folder), name, draft_prefix), True
+        else:
+            yield path, *digest(source), False
 
 
 def read_digest(folder: str, file_name: str) -> Iterator[tuple]:

@@ -1,11 +1,11 @@
 """Reading one zip archive, or one share of a large one, inside a task.
 
-An archive arrives either as its bytes (`content`) or as the `location` of a file. Members are
-streamed, so none has to fit in memory.
+An archive is opened at its `location`. Members are streamed, so none has to fit in memory.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import zipfile
 from collections.abc import Iterator
@@ -60,7 +60,7 @@ class _StoredFile(io.RawIOBase):
 
 
 @contextmanager
-def _opened(content: bytes | None, location: str | None) -> Iterator[zipfile.ZipFile]:
+def _opened(location: str, content: bytes | None = None) -> Iterator[zipfile.ZipFile]:
     if content is not None:
         source = io.BytesIO(content)
     else:
@@ -69,49 +69,68 @@ def _opened(content: bytes | None, location: str | None) -> Iterator[zipfile.Zip
         yield archive
 
 
+def store_and_check(
+    folder: str, share_bytes: int, checksums: bool, archive_name: str, content: bytes
+) -> list[tuple]:
+    """Keep an archive that came as bytes as a file in `folder`, and check it if it is small.
+
+    A large one is left to several tasks: its one row has no share and gives the archive's size.
+    """
+    name = hashlib.sha256(archive_name.encode()).hexdigest()
+    place_file(io.BytesIO(content), *locate(folder), name)
+    location = f"{folder}/{name}"
+    if len(content) > share_bytes:
+        return [(archive_name, location, None, None, None, len(content), None, None)]
+    return check_members(checksums, archive_name, location, 0, 1, content)
+
+
 def check_members(
-    archive_name: str, content: bytes | None, location: str | None, share: int, shares: int
+    checksums: bool,
+    archive_name: str,
+    location: str,
+    share: int,
+    shares: int,
+    content: bytes | None = None,
 ) -> list[tuple]:
     """Read this share of the entries to their end: one row per member, or one row of damage."""
-    members = []
+    members, place = [], (archive_name, location, share)
     try:
-        with _opened(content, location) as archive:
-            for entry in archive.infolist()[share::shares]:
+        with _opened(location, content) as archive:
+            for number, entry in list(enumerate(archive.infolist()))[share::shares]:
                 with archive.open(entry) as source:
-                    size, checksum = digest(source)
+                    size, checksum = digest(source) if checksums else (_size(source), None)
                 # Of several entries with one path, `getinfo` gives the last.
                 if not entry.filename.endswith("/") and archive.getinfo(entry.filename) is entry:
-                    members.append((archive_name, share, entry.filename, size, checksum, None))
+                    members.append((*place, number, entry.filename, size, checksum, None))
     except (StorageError, MemoryError):
         raise
     except Exception as error:
-        return [(archive_name, share, None, None, None, f"{type(error).__name__}: {error}")]
+        return [(*place, None, None, None, None, f"{type(error).__name__}: {error}")]
     return members
 
 
+def _size(source: io.BufferedIOBase) -> int:
+    return sum(map(len, iter(partial(source.read, BLOCK_BYTES), b"")))
+
+
 def copy_members(
-    folder: str,
-    draft_prefix: str,
-    archive_name: str,
-    content: bytes | None,
-    location: str | None,
-    members: list[dict],
+    folder: str, draft_prefix: str, archive_name: str, location: str, members: list[dict]
 ) -> Iterator[tuple]:
-    """Unpack each of `members` into `folder` under its `file_name`."""
+    """Unpack each of `members` into `folder` under its `file_name`, which may have subfolders."""
     store, folder_path = locate(folder)
-    with _opened(content, location) as archive:
+    with _opened(location) as archive:
         for member in members:
             name, path = member["file_name"], member["member_path"]
+            if subfolder := name.rpartition("/")[0]:
+                store.create_dir(f"{folder_path}/{subfolder}")
             with archive.open(path) as source:
                 size, checksum = place_file(source, store, folder_path, name, draft_prefix)
             yield name, archive_name, path, size, checksum
 
 
-def read_byte_blocks(
-    archive_name: str, content: bytes | None, location: str | None, members: list[dict]
-) -> Iterator[tuple]:
+def read_byte_blocks(archive_name: str, location: str, members: list[dict]) -> Iterator[tuple]:
     """The unpacked bytes of each of `members` in numbered blocks, at least one per member."""
-    with _opened(content, location) as archive:
+    with _opened(location) as archive:
         for member in members:
             with archive.open(member["member_path"]) as source:
                 rest = iter(partial(source.read, BLOCK_BYTES), b"")
@@ -119,17 +138,14 @@ def read_byte_blocks(
                     yield archive_name, member["member_path"], number, block
 
 
-def read_line_blocks(
-    archive_name: str, content: bytes | None, location: str | None, members: list[dict]
-) -> Iterator[tuple]:
-    """The records of each of `members` in numbered blocks of lines, each with the header line."""
-    with _opened(content, location) as archive:
+def read_line_blocks(archive_name: str, location: str, members: list[dict]) -> Iterator[tuple]:
+    """All lines after the header of each of `members`, in numbered blocks that carry the header."""
+    with _opened(location) as archive:
         for member in members:
             lines = filled_lines(archive.open(member["member_path"]))
             header = next(lines, None)
             if header is not None:
-                records = (line for line in lines if line != header)
-                for number, block in enumerate(_blocks(records)):
+                for number, block in enumerate(_blocks(lines)):
                     yield archive_name, member["member_path"], header, number, block
 
 

@@ -51,19 +51,24 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_location(spark: SparkSession) -> str:
+    """A new place in the shared folder for intermediate files."""
+    place = Folder(spark, shared_folder(spark)).new_subfolder()
+    if (made := _short_lived.get()) is not None:
+        made.append(place)
+    return place.location
+
+
 def as_table(rows: DataFrame) -> DataFrame:
     """Like `materialise`, but as Parquet, so that Spark knows the real size and prunes columns."""
-    spark = rows.sparkSession
-    table = Folder(spark, shared_folder(spark)).new_subfolder()
-    if (made := _short_lived.get()) is not None:
-        made.append(table)
-    rows.write.parquet(table.location)
-    return spark.read.schema(rows.schema).parquet(table.location)
+    location = scratch_location(rows.sparkSession)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
-    """Discard at the end of the block the tables that `as_table` wrote in it, on this thread.
+    """Discard at the end of the block the tables and scratch files written in it, on this thread.
 
     For work that repeats without end, such as the batches of a stream.
     """

@@ -31,10 +31,9 @@ class Member:
 
     @property
     def lines(self) -> list[list[str]]:
-        """The header and then the records, which a repeat of the header is not."""
+        """The fields of every line that is not blank, the header first."""
         text = io.StringIO(self.content.decode("utf-8-sig"), newline="")
-        lines = [line for line in csv.reader(text) if line]
-        return lines[:1] + [line for line in lines if line != lines[0]]
+        return [line for line in csv.reader(text) if line]
 
 
 def archives_in(folder: str) -> list[dict]:
@@ -86,7 +85,8 @@ def records(archives: Iterable[Mapping], prefix: str, columns: Mapping[str, str]
         if not name.startswith(prefix) or not member.lines:
             continue
         header, *lines = member.lines
-        for line in lines:
+        # In a typed table, a repeat of the header is not a record.
+        for line in (line for line in lines if line != header):
             texts = [dict(zip(header, line)).get(column, "") for column in columns]
             values = [convert(text, kind) for text, kind in zip(texts, columns.values())]
             bad = sum(text != "" and value is None for text, value in zip(texts, values))

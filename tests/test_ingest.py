@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import io
+import math
 import re
 import zipfile
 from collections import Counter
 from datetime import datetime
+from itertools import cycle
 
 import pytest
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from cohortlens.ingest import jobs
 from cohortlens.ingest.inference import infer_column_types
 from cohortlens.ingest.landed import DELIVERED_SUBMISSIONS, Inputs, submission_files
+from cohortlens.plans.jobs import full_refresh
 from cohortlens.sinks.landing import land
 from cohortlens.sources import archives
 from cohortlens.sources.folders import Folder
@@ -120,11 +124,8 @@ def test_unpacked_blocks_add_up_to_the_members(spark, tmp_path):
 
 def test_landed_files_are_found_and_counted(spark, odd_school):
     drops = by_hand.archives_in(odd_school)
-    sizes = [
-        (name, len(member.content))
-        for name, member in by_hand.landed(drops).items()
-        if member.content and not name.startswith(".")
-    ]
+    sizes = [(name, len(member.content)) for name, member in by_hand.landed(drops).items()]
+    assert any(name.startswith(".") for name, _ in sizes) and any(not size for _, size in sizes)
     assert_rows(jobs.landed_file_sizes(spark, odd_school), sizes)
     rows = by_hand.records(drops, "studentAssessment", SUBMISSION_COLUMNS)
     rows += by_hand.records(drops, "studentInfo", ENROLMENT_COLUMNS)
@@ -225,16 +226,18 @@ def test_a_header_is_never_a_record_even_if_repeated_or_not_utf8(spark, tmp_path
     assert_rows(Inputs(spark, str(tmp_path)).enrolments().select("id_student"), [(1,), (2,)])
 
 
-@pytest.mark.parametrize("share_bytes", [archives.SHARE_BYTES, 150])
-def test_zip_files_on_storage_give_the_same_as_their_bytes(spark, tmp_path, share_bytes):
-    drops = [drop for drop in school.odd_archives() if drop["content"]]
+@pytest.mark.parametrize("share_bytes", [archives.DEFAULT_SHARE_BYTES, 150])
+def test_zip_files_on_storage_give_the_same_as_their_bytes(spark, configure, tmp_path, share_bytes):
+    configure({archives.SHARE_BYTES_SETTING: share_bytes})
+    drops = school.odd_archives()
+    assert any(not drop["content"] for drop in drops)
     folder = tmp_path / "drops ü%"
-    (folder / "nested").mkdir(parents=True)
-    for drop in drops:
-        drop["archive_name"] = f"nested/{drop['archive_name']}"
+    for drop, place in zip(drops, cycle(["_", "_late/", "nested/.deep/10:30/"])):
+        drop["archive_name"] = place + drop["archive_name"]
+        (folder / drop["archive_name"]).parent.mkdir(parents=True, exist_ok=True)
         (folder / drop["archive_name"]).write_bytes(drop["content"])
     found = archives.find_archives(spark, str(folder))
-    inspected = archives.inspect(found, share_bytes)
+    inspected = archives.inspect(found, checksums=True)
     members, damaged = by_hand.unpack(drops)
     assert_rows(
         inspected.members.select("archive_name", "member_path", "sha256"),
@@ -244,6 +247,92 @@ def test_zip_files_on_storage_give_the_same_as_their_bytes(spark, tmp_path, shar
     assert_rows(land(found, str(tmp_path / "landing ü%")).files, manifest(by_hand.landed(drops)))
 
 
+def test_a_large_archive_in_a_table_is_shared_out_and_its_bytes_are_not_shuffled(
+    spark, configure, tmp_path
+):
+    configure({archives.SHARE_BYTES_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    content = school.zipped((f"{number}.csv", f"a\n{number}\n") for number in range(60))
+    drops = [{"archive_name": "large.zip", "content": content}]
+    table = school.frame(spark, "archives", drops)
+    assert archives.inspect(table).members.select("share").distinct().count() > 3
+    unpacked = archives.unpack(table)
+    assert "content" not in unpacked._jdf.queryExecution().executedPlan().toString()
+    assert unpacked.select(F.spark_partition_id()).distinct().count() > 1
+    assert_rows(land(table, str(tmp_path)).files, manifest(by_hand.landed(drops)))
+
+
+def test_a_tree_is_unpacked_walked_and_landed(spark, data_dir, tmp_path):
+    drops = by_hand.archives_in(data_dir)
+    late = {d["archive_name"] for d in drops if d["received_at"] >= datetime(2025, 8, 15)}
+    tree = {}
+    for member in by_hand.unpack(drops)[0]:
+        parts = [part for part in member.path.split("/") if part not in ("", ".", "..")]
+        tree["/".join(["_late"] * (member.archive in late) + [member.archive, *parts])] = member
+    found = {path: tree[path] for path in sorted(tree, key=str.encode) if path.endswith(".csv")}
+    best = {member.name: path for path, member in found.items()}
+    expected = [(path, len(m.content), m.sha256, best[m.name] == path) for path, m in found.items()]
+    assert_rows(jobs.folder_tree_ingest(spark, data_dir, str(tmp_path)), expected)
+    stored = (path for path in (tmp_path / "tree").rglob("*") if path.is_file())
+    assert {str(path.relative_to(tmp_path / "tree")) for path in stored} == set(tree)
+    landed = {name: found[path] for name, path in best.items()}
+    assert by_hand.folder_contents(tmp_path / "landing") == contents(landed)
+
+
+def test_records_lost_and_gained_by_overwriting_are_counted(spark, data_dir):
+    columns = {"id_assessment": "bigint", "id_student": "bigint", "score": "double"}
+
+    def records(member: by_hand.Member) -> Counter:
+        rows = (dict(zip(member.lines[0], line)) for line in member.lines[1:])
+        return Counter(
+            tuple(by_hand.convert(row.get(name, ""), kind) for name, kind in columns.items())
+            for row in rows
+        )
+
+    drops = by_hand.archives_in(data_dir)
+    winners, expected = by_hand.landed(drops), []
+    for member in by_hand.unpack(drops)[0]:
+        if re.fullmatch(r"studentAssessment.*\.csv", member.name) and member != winners[member.name]:
+            winner = winners[member.name]
+            own, theirs = records(member), records(winner)
+            counts = own.total(), (own - theirs).total(), (theirs - own).total()
+            expected.append((member.archive, member.path, winner.archive, winner.path, *counts))
+    assert expected
+    assert_rows(jobs.overwritten_records_audit(spark, data_dir), expected)
+
+
+def test_a_file_with_a_colon_in_its_name_is_read_with_the_others(spark, tmp_path):
+    members = [
+        ("studentAssessment_10:30.csv", "\ufeffid_student,score\r\n1,5\r\n\r\n2,x\r\n"),
+        ("studentAssessment_b.csv", "id_student,score\n3,7\n"),
+        ("studentInfo:.csv", "id_student,code_module\n1,é\n"),
+    ]
+    drops = [{"archive_name": "a.zip", "content": school.zipped(members)}]
+    data = school.write({"archives": drops}, tmp_path)
+    expected = by_hand.records(drops, "studentAssessment", SUBMISSION_COLUMNS)
+    assert_rows(jobs.submission_files_to_table(spark, data), expected)
+    assert [row.code_module for row in jobs.enrolment_files_to_table(spark, data).collect()] == ["é"]
+    assert {row.table_name: row.row_count for row in full_refresh(spark, data).collect()} == {
+        "student_mean_scores": 1,
+        "module_pass_rates": 0,
+        "assessment_difficulty": 0,
+    }
+
+
+def test_a_repeated_header_spoils_the_inferred_types(spark):
+    text = "id_student,score\n1,5\nid_student,score\n2,6\n"
+    drop = {"archive_name": "a", "content": school.zipped([("student.csv", text)])}
+    inferred = infer_column_types(school.frame(spark, "archives", [drop]))
+    assert_rows(inferred.select("filled_values", "inferred_type"), [(3, "string")] * 2)
+
+
+def test_reports_read_the_numbers_of_an_export_and_no_others(spark, tmp_path):
+    scores = {"5d": None, "7f": None, "+5": None, " 5": None, "1.0E-4": 1e-4, "NaN": math.nan}
+    lines = "".join(f"{student},{text}\n" for student, text in enumerate(scores))
+    (tmp_path / "studentAssessment.csv").write_text(f"id_student,score\n{lines}")
+    rows = Inputs(spark, str(tmp_path)).submissions().select("id_student", "score")
+    assert_rows(rows, enumerate(scores.values()))
+
+
 def test_no_archives_land_nothing(spark, tmp_path):
     folder = school.write({}, tmp_path)
     assert_rows(jobs.submission_files_to_table(spark, folder, str(tmp_path / "out")), [])
@@ -281,7 +370,7 @@ def test_drafts_left_by_killed_tasks_are_removed_but_not_those_of_other_runs(spa
 
 def test_a_failing_store_is_not_mistaken_for_damage(tmp_path):
     with pytest.raises(zips.StorageError):
-        zips.check_members("gone.zip", None, f"file:{tmp_path}/gone.zip", 0, 1)
+        zips.check_members(False, "gone.zip", f"file:{tmp_path}/gone.zip", 0, 1)
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
@@ -289,5 +378,5 @@ def test_corrupt_compressed_data_is_damage(method):
     content = bytearray(school.zipped([("x.csv", bytes(range(256)) * 20)], method))
     # Bytes inside the member are spoiled on purpose; the archive's directory stays whole.
     content[50:70] = bytes(20)
-    [(_, _, path, _, _, damage)] = zips.check_members("a", bytes(content), None, 0, 1)
+    [(*_, path, _, _, damage)] = zips.check_members(False, "a", "", 0, 1, bytes(content))
     assert path is None and damage
