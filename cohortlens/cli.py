@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from cohortlens import registry
-from cohortlens.plans.refresh import refresh
+from cohortlens.plans.refresh import MissingInput, refresh
 from cohortlens.session import build_session
 from cohortlens.sinks.jdbc import JdbcWarehouse
 from cohortlens.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
@@ -104,18 +104,19 @@ def _refresh(options: argparse.Namespace) -> int:
     spark = build_session()
     run_id = options.resume or uuid.uuid4().hex
     print(f"Run {run_id}", flush=True)
-    outcome = refresh(
-        find_archives(spark, options.archives),
-        options.landing,
-        options.staging,
-        _warehouse(spark, options),
-        run_id,
-        options.retry_delay,
-    )
+    archives, warehouse = find_archives(spark, options.archives), _warehouse(spark, options)
+    problems = []
+    try:
+        outcome = refresh(
+            archives, options.landing, options.staging, warehouse, run_id, options.retry_delay
+        )
+    except MissingInput as failure:
+        outcome, problems = failure.outcome, [str(failure)]
     outcome.audit.show(truncate=False)
-    for reason in outcome.refused.values():
-        print(reason)
-    return 1 if outcome.refused else 0
+    problems += outcome.refused.values()
+    for problem in problems:
+        print(problem)
+    return 1 if problems else 0
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:

@@ -1,7 +1,7 @@
 """Jobs that stage and publish the reports.
 
 They stage CSV under `<output_dir>/staging` and keep their tables under `<output_dir>/warehouse`.
-A refused load is logged, and the job returns the table with the rows it had before.
+A refused load or a missing input is logged, and the job returns the table with the rows it had.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from cohortlens.sinks.jdbc import JdbcWarehouse, embedded_warehouse
 from cohortlens.sinks.warehouse import CatalogWarehouse, FolderWarehouse, TableSpec, Warehouse
 from cohortlens.sources.csv_files import read_inferred, read_staged
 from cohortlens.sources.tables import Tables
-from cohortlens.workspace import output_folder
+from cohortlens.workspace import as_table, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,27 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     output = output_folder(spark, output_dir)
     drops = Tables(spark, data_dir).archives
     warehouse = _warehouse(spark, output)
-    return refresh.refresh(drops, f"{output}/landing", f"{output}/staging", warehouse).audit
+    try:
+        return refresh.refresh(drops, f"{output}/landing", f"{output}/staging", warehouse).audit
+    except refresh.MissingInput as failure:
+        log.error("%s", failure)
+    for branch in BRANCHES:
+        warehouse.create(branch.table)
+    return refresh.audit(warehouse)
+
+
+def warehouse_plain_read(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pass_marks: Sequence[float] = (60, 50, 40),
+) -> DataFrame:
+    """Publish the pass rates at each pass mark in turn, then read the table as anyone else would."""
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    for pass_mark in pass_marks:
+        report = standard.pass_rates(tables.submissions, tables.enrolments, pass_mark)
+        _loaded(partial(loads.publish, report), PASS_RATES.table, _warehouse(spark, output), times=1)
+    return spark.read.parquet(f"{output}/warehouse/{PASS_RATES.table.name}")
 
 
 def warehouse_row_audit(
@@ -132,9 +152,11 @@ def warehouse_database_round_trip(
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
     warehouse = JdbcWarehouse(spark, url, properties) if url else embedded_warehouse(spark)
     report = _report(spark, data_dir, MEAN_SCORES).where(is_finite(F.col("mean_score")))
+    spec = published.WIDE_MEAN_SCORES
+    text = as_table(report).select(*loads.text_columns(spec))
     for _ in range(times):
-        loads.publish(report, published.WIDE_MEAN_SCORES, warehouse)
-    return warehouse.read(published.WIDE_MEAN_SCORES)
+        loads.load_text(text, spec, warehouse)
+    return warehouse.read(spec)
 
 
 def csv_export_round_trip(

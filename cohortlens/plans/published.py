@@ -62,11 +62,15 @@ WIDE_MEAN_SCORES = TableSpec(
 
 @dataclass(frozen=True)
 class Branch:
-    """A `table`, the `report` of submissions and enrolments that fills it, and its main figure."""
+    """A `table`, the `report` of submissions and enrolments that fills it, and its main figure.
+
+    `needs` names the inputs that the report really reads.
+    """
 
     table: TableSpec
     report: Callable[[DataFrame, DataFrame], DataFrame]
     measure: str
+    needs: tuple[str, ...] = ("submissions", "enrolments")
 
 
 MEAN_SCORES = Branch(STUDENT_MEAN_SCORES, standard.mean_scores, "mean_score")
@@ -75,5 +79,6 @@ DIFFICULTY = Branch(
     ASSESSMENT_DIFFICULTY,
     lambda submissions, _: standard.assessment_difficulty(submissions),
     "avg_score",
+    needs=("submissions",),
 )
 BRANCHES = (MEAN_SCORES, PASS_RATES, DIFFICULTY)

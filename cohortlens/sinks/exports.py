@@ -47,9 +47,14 @@ def export_json(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.json(path, rows.schema, mode="FAILFAST")
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write Parquet."""
+    _export(rows, path, "parquet")
+
+
 def export_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return the rows as written."""
-    _export(rows, path, "parquet")
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

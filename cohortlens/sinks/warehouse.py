@@ -11,7 +11,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from cohortlens.sinks.stored import MissingTable, StoredTable, require_same_columns
+from cohortlens.sinks.plain import PlainTable
+from cohortlens.sinks.stored import MissingTable, require_same_columns
 
 
 @dataclass(frozen=True)
@@ -63,12 +64,11 @@ class Warehouse(Protocol):
 
 
 class FolderWarehouse:
-    """Each table is a `StoredTable` in a subfolder of `root`. No service is needed."""
+    """Each table is the Parquet folder `<root>/<name>`, which any reader can open as it is."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._tables: dict[str, StoredTable] = {}
 
     def create(self, spec: TableSpec) -> None:
         self.table(spec).create(spec.schema)
@@ -79,18 +79,13 @@ class FolderWarehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def table(self, spec: TableSpec) -> StoredTable:
+    def table(self, spec: TableSpec) -> PlainTable:
         """The stored table behind `spec`."""
-        if spec.name not in self._tables:
-            self._tables[spec.name] = StoredTable(self.spark, f"{self.root}/{spec.name}")
-        return self._tables[spec.name]
+        return PlainTable(self.spark, self.root, spec.name)
 
 
 class CatalogWarehouse(FolderWarehouse):
-    """A folder warehouse whose tables can also be queried by name in a catalog `database`.
-
-    After each load the catalog entry is pointed at the new files, which is a single step.
-    """
+    """A folder warehouse whose tables can also be queried by name in a catalog `database`."""
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         super().__init__(spark, root)
@@ -101,17 +96,12 @@ class CatalogWarehouse(FolderWarehouse):
         if not self.spark.catalog.tableExists(self._name(spec)):
             super().create(spec)
             table = self.table(spec)
-            if not table.locations():
-                table.replace(table.read())
-            self.spark.catalog.createTable(
-                self._name(spec), table.locations()[0], "parquet", spec.schema
-            )
+            self.spark.catalog.createTable(self._name(spec), table.location, "parquet", table.schema())
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         require_same_columns(self._name(spec), self.read(spec).schema, spec.schema)
         super().replace(spec, rows)
-        location = _quoted(self.table(spec).locations()[0])
-        self.spark.sql(f"ALTER TABLE {self._name(spec)} SET LOCATION {location}")
+        self.spark.catalog.refreshTable(self._name(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
         if not self.spark.catalog.tableExists(self._name(spec)):

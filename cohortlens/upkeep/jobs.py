@@ -15,6 +15,7 @@ from cohortlens.sinks.stored import KeyedTable
 from cohortlens.sources.tables import Tables
 from cohortlens.upkeep import corrections, derived
 from cohortlens.upkeep.incremental import IncrementalMeanScores
+from cohortlens.upkeep.retention import StudentRecords
 from cohortlens.workspace import output_folder
 
 # When the stored reports were last built, unless the caller says otherwise.
@@ -113,6 +114,24 @@ def difficulty_refresh_diff(
     return derived.difficulty_changes(submissions, _handed_in_before(last_built))
 
 
+def expired_students_purge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = "2023-01-01 00:00:00",
+) -> DataFrame:
+    """Store the tables that name students, erase those with nothing since `cutoff`, count the rest.
+
+    A table that an earlier run stored in `output_dir` is purged as it stands.
+    """
+    tables, stored = Tables(spark, data_dir), StudentRecords(spark, output_folder(spark, output_dir))
+    for name, table in stored.tables.items():
+        if table.schema() is None:
+            table.replace(tables.read(name))
+    stored.purge(tables.course_runs, _time(cutoff))
+    return stored.row_counts()
+
+
 def _time(moment: str) -> Column:
     return F.lit(moment).cast("timestamp_ntz")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -13,9 +14,11 @@ from cohortlens.plans import loads
 from cohortlens.plans.published import ASSESSMENT_DIFFICULTY, MODULE_PASS_RATES, STUDENT_MEAN_SCORES
 from cohortlens.sinks.exports import export_csv
 from cohortlens.sinks.jdbc import JdbcWarehouse, embedded_warehouse
+from cohortlens.sinks.plain import PlainTable
 from cohortlens.sinks.stored import MissingTable
 from cohortlens.sinks.warehouse import CatalogWarehouse, Field, FolderWarehouse, TableSpec
 from cohortlens.sources.csv_files import read_export, read_staged
+from cohortlens.sources.folders import Folder
 from tests.compare import assert_rows
 
 OLD_ROWS = [
@@ -108,6 +111,40 @@ def test_a_load_that_fails_keeps_the_old_rows(spark, warehouse):
     assert_rows(warehouse.read(STUDENT_MEAN_SCORES), OLD_ROWS)
 
 
+def test_any_reader_finds_just_the_current_rows_and_copies_do_not_pile_up(spark, tmp_path):
+    folder = tmp_path / STUDENT_MEAN_SCORES.name
+    for run in range(4):
+        rows = mean_scores(spark, [(run, "A", "B", 1.0, 1)]).coalesce(1)
+        loads.publish(rows, STUDENT_MEAN_SCORES, FolderWarehouse(spark, str(tmp_path)))
+        assert pq.read_table(folder)["id_student"].to_pylist() == [run]
+    assert_rows(spark.read.parquet(str(folder), recursiveFileLookup=True), [(3, "A", "B", 1.0, 1)])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_writer_stopped_between_renames_leaves_old_or_new_rows(spark, monkeypatch, tmp_path, renames):
+    table, rename, left = PlainTable(spark, str(tmp_path), "t"), Folder.rename, iter(range(renames))
+    table.replace(spark.range(1))
+
+    def stopping(*arguments):
+        if next(left, None) is None:
+            raise KeyboardInterrupt
+        rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "rename", stopping)
+        table.replace(spark.range(2))
+    assert table.read().count() == (2 if renames else 1)
+
+
+def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t/thesis.txt").write_text("the only copy")
+    with pytest.raises(FileExistsError):
+        PlainTable(spark, str(tmp_path), "t").replace(spark.range(1))
+    assert (tmp_path / "t/thesis.txt").exists()
+
+
 def test_a_table_with_other_columns_is_never_altered(spark, warehouse):
     other = TableSpec(STUDENT_MEAN_SCORES.name, ASSESSMENT_DIFFICULTY.fields)
     old = [(1, 2.0, None, 1, "Hard")]
@@ -181,7 +218,7 @@ def test_a_bad_number_refuses_the_load_and_leaves_nothing_behind(spark, tmp_path
     with pytest.raises(loads.LoadRefused, match="1 value.* num_submissions"):
         loads.load_staged(spark, path, ASSESSMENT_DIFFICULTY, warehouse)
     assert_rows(warehouse.read(ASSESSMENT_DIFFICULTY), [])
-    assert warehouse.table(ASSESSMENT_DIFFICULTY).unused_locations() == []
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
 
 
 @pytest.mark.parametrize("content", ["", ",".join(STUDENT_MEAN_SCORES.names) + "\n"])

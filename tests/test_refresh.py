@@ -15,6 +15,7 @@ from cohortlens.plans.journal import Journal, TaskFailed
 from cohortlens.plans.published import MODULE_PASS_RATES, STUDENT_MEAN_SCORES
 from cohortlens.registry import plain_sql
 from cohortlens.sinks.jdbc import embedded_warehouse
+from cohortlens.sinks.plain import PlainTable
 from cohortlens.sinks.stored import MissingTable
 from cohortlens.sinks.warehouse import FolderWarehouse
 from tests import by_hand, school, worked_example
@@ -116,6 +117,53 @@ def test_a_stopped_run_carries_on_without_repeating_finished_tasks(spark, publis
     assert publish() == (summary_with({"module_pass_rates": 2}), {})
 
 
+def test_a_load_stopped_in_its_write_leaves_no_file_after_the_restart(monkeypatch, publish, tmp_path):
+    trade, written = PlainTable._trade, set()
+
+    def stopping(table):
+        if table.location.endswith(MODULE_PASS_RATES.name) and table.schema() is not None:
+            written.update(path.name for path in tmp_path.glob("warehouse/_module*/*.parquet"))
+            raise KeyboardInterrupt
+        trade(table)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(PlainTable, "_trade", stopping)
+        publish()
+    assert publish() == (summary_with({"module_pass_rates": 2}), {})
+    assert written and not written & {path.name for path in tmp_path.rglob("*.parquet")}
+
+
+def test_tables_whose_input_was_not_delivered_keep_their_rows(spark, tmp_path):
+    warehouse = FolderWarehouse(spark, str(tmp_path / "warehouse"))
+
+    def run(name: str, members: dict) -> refresh.Outcome:
+        drop = {"archive_name": "a.zip", "content": school.zipped(members.items())}
+        folders = (str(tmp_path / name / part) for part in ("landing", "staging"))
+        return refresh.refresh(school.frame(spark, "archives", [drop]), *folders, warehouse)
+
+    run("whole", worked_example.DELIVERED)
+    with pytest.raises(refresh.MissingInput, match="for enrolments;") as failure:
+        run("partial", {"studentAssessment.csv": "id_student,score\n", "studentInfo.csv": ""})
+    outcome = failure.value.outcome
+    assert {name: (outcome.status(name), count) for name, count, _ in outcome.audit.collect()} == {
+        "student_mean_scores": ("missing_input", ROW_COUNTS["student_mean_scores"]),
+        "module_pass_rates": ("missing_input", ROW_COUNTS["module_pass_rates"]),
+        "assessment_difficulty": ("replaced", 0),
+    }
+
+
+def test_the_command_line_fails_on_a_delivery_of_only_damage(spark, monkeypatch, tmp_path, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives/empty.zip").touch()
+    options = ("archives", "landing", "staging", "warehouse")
+    assert cli.main(["refresh", *(f"--{name}={tmp_path / name}" for name in options)]) == 1
+    assert "submissions or enrolments" in capsys.readouterr().out
+    assert not (tmp_path / "warehouse").exists()
+    assert spark.read.csv(str(tmp_path / "staging/damaged"), header=True).first()[0] == "empty.zip"
+    assert_rows(jobs.full_refresh(spark, school.write({}, tmp_path)), [(t, 0, 0.0) for t in ROW_COUNTS])
+
+
 def test_a_failed_task_is_tried_once_more(publish):
     assert publish(OSError("made-up outage")) == (summary_with({"module_pass_rates": 2}), {})
 

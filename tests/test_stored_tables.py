@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cohortlens.registry import plain_sql
 from cohortlens.schemas import MARK
 from cohortlens.sinks import stored
 from cohortlens.sinks.by_presentation import PresentationTable
+from cohortlens.sinks.plain import PlainTable
 from cohortlens.sinks.stored import KeyedTable, StoredTable
 from cohortlens.sources.tables import Tables
 from cohortlens.upkeep import corrections, jobs
@@ -111,6 +114,23 @@ def test_incremental_means_skip_applied_batches_and_follow_new_enrolments(spark,
     assert_rows(IncrementalMeanScores(spark, str(tmp_path)).read(), expected)
 
 
+def test_a_purge_stopped_between_tables_ends_with_no_trace_of_the_erased(spark, monkeypatch, tmp_path):
+    old, cutoff = datetime(2022, 12, 31, 23, 59), datetime(2023, 1, 1)
+    submissions = [(1, old), (1, None), (2, old), (2, cutoff), (3, None), (None, old)]
+    tables = {
+        "submissions": [{"id_student": student, "submitted_at": at} for student, at in submissions],
+        "enrolments": [{"id_student": student} for student in (1, 2, 2)],
+    }
+    data, output = school.write(tables, tmp_path), tmp_path / "stored"
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(PlainTable, "forget_earlier_rows", lambda table: 1 / 0)
+        jobs.expired_students_purge(spark, data, str(output))
+    expected = [(2, 2, 2, 0), (3, 1, 0, 0), (None, 1, 0, 0)]
+    assert_rows(jobs.expired_students_purge(spark, data, str(output)), expected)
+    files = output.rglob("*.parquet")
+    assert {s for file in files for s in pq.read_table(file)["id_student"].to_pylist()} == {2, 3, None}
+
+
 def test_short_lived_tables_go_at_the_end_of_their_block_and_others_stay(spark):
     lasting = workspace.as_table(spark.range(3))
     with workspace.short_lived_tables():
