@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,51 @@ from cohortlens.llm.words import offsets_of, ranges, text_blocks
 BLOCK_BYTES = 4 * 2**20
 REMEMBERED_WORDS = 1_000_000
 _PROBE = " One  two,\tthree's\n\n4 été\v(five)\f\rsix "
+_LATIN_END = 0x250
+
+
+class PlainWords:
+    """A short cut for words of Latin letters with stops or commas after them.
+
+    Most of a tokenizer's time goes into normalising and splitting, which such a word does not need:
+    it is spelt letter by letter as the tokenizer would spell it and handed straight to the model.
+    The spellings are asked of the tokenizer, and the short cut is off unless a probe bears it out.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {
+            code: pieces[0][1:-1]
+            for code in range(_LATIN_END)
+            if chr(code).isalpha() and len(pieces := self._pieces(f"a{chr(code)}a")) == 1
+        }
+        letters = "".join(map(chr, self._spelling))
+        self._shape = re.compile(f"([{letters}]+)([.,]{{0,3}})" if letters else "(?!)")
+        self._endings: dict[str, list[int]] = {}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probes = [letters, *(f"{letter}b{letter}," for letter in letters), "a", "Word..."]
+        if any(set(token) <= {*letters, ".", ","} for token in added) or any(
+            self.encode(word) != self._whole(word) for word in probes
+        ):
+            self._shape = re.compile("(?!)")
+
+    def encode(self, word: str) -> list[int]:
+        """The ids of any word."""
+        if not (plain := self._shape.fullmatch(word)):
+            return self._whole(word)
+        stem, ending = plain.groups()
+        if ending not in self._endings:
+            self._endings[ending] = self._whole(ending)
+        tokens = self._model.tokenize(stem.translate(self._spelling))
+        return [token.id for token in tokens] + self._endings[ending]
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _pieces(self, text: str) -> list[str]:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normaliser.normalize_str(text) if normaliser else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
 
 class Encoder:
@@ -28,7 +74,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(serialised)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._encode([_PROBE])[0], self._encode(_PROBE.split())[0])
+        self._words = PlainWords(self._tokenizer)
+        by_word = [one for word in _PROBE.split() for one in self._words.encode(word)]
+        self._by_word = by_word == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._known = pa.array([], pa.large_string())
         self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int32)
 
@@ -37,20 +85,10 @@ class Encoder:
         for block in text_blocks(texts, BLOCK_BYTES):
             if self._by_word:
                 ids, offsets = self._encode_words(block)
+                yield from np.split(ids, offsets[1:-1])
             else:
-                ids, lengths = self._encode(block.to_pylist(), 16)
-                offsets = offsets_of(lengths)
-            yield from np.split(ids, offsets[1:-1])
-
-    def _encode(self, texts: list[str], at_once: int = 4096) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many each has."""
-        ids, lengths = [np.zeros(0, np.uint32)], []
-        for first in range(0, len(texts), at_once):
-            part = texts[first : first + at_once]
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths += map(len, lists)
-        return np.concatenate(ids), np.array(lengths, np.int32)
+                for text in block.to_pylist():
+                    yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
@@ -63,9 +101,12 @@ class Encoder:
         is_new = entry < 0
         entry[is_new] = len(self._known) + np.arange(is_new.sum())
         new_words = distinct.filter(is_new)
-        new_ids, new_lengths = self._encode(new_words.to_pylist())
-        ids = np.concatenate([self._ids, new_ids])
-        lengths = np.concatenate([self._lengths, new_lengths])
+        new_ids, new_lengths = array("I"), array("i")
+        for own in map(self._words.encode, new_words.to_pylist()):
+            new_ids.extend(own)
+            new_lengths.append(len(own))
+        ids = np.concatenate([self._ids, np.asarray(new_ids)])
+        lengths = np.concatenate([self._lengths, np.asarray(new_lengths)])
         if len(self._known) < REMEMBERED_WORDS:
             self._known = pa.concat_arrays([self._known, new_words])
             self._ids, self._lengths = ids, lengths
