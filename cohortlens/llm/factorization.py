@@ -43,8 +43,8 @@ class Bags:
 def term_bags(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Bags:
     """The hashed words and stems of whole texts, or their places in a sorted `vocabulary`.
 
-    A term's value grows with the logarithm of its count and shrinks with the fourth root of the
-    text's length: one stray word in a book counts for little, a rant inside it still for much.
+    A term's value is the square root of its count over the fourth root of the text's length, and 1
+    at most: one stray word in a book counts for little, a rant inside it still for much.
     """
     words = Words.without_punctuation(texts)
     owners = words.owners()
@@ -64,7 +64,7 @@ def term_bags(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Bags:
         terms, holders = places[known], holders[tried[known]]
     pairs, counts = np.unique(holders << TERM_BITS | terms, return_counts=True)
     holders = pairs >> TERM_BITS
-    values = (1 + np.log(counts)) / words.counts()[holders] ** 0.25
+    values = np.minimum(np.sqrt(counts) / words.counts()[holders] ** 0.25, 1)
     offsets = offsets_of(np.bincount(holders, minlength=len(texts)))
     return Bags(offsets, pairs & (1 << TERM_BITS) - 1, values)
 
