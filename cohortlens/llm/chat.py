@@ -55,9 +55,9 @@ class ChatTemplate:
     """A turn is written as `marker`, its role's label, `separator`, the text and `end`.
 
     Inside a text a backslash is doubled, and one is put after the first character of `marker` and
-    of `end`. So neither ever appears in a formatted text, and `unescape` gives the text back. A role
-    that the template lacks is labelled with its URL-encoded name in brackets. With `loss_on_end`,
-    the `end` of a turn bears loss if its text does, which teaches a model to stop.
+    of `end`. So neither ever appears in a formatted text, and `unescape` gives the text back. A
+    role that the template lacks is labelled with its URL-encoded name in brackets. With
+    `loss_on_end`, the `end` of a turn bears loss if its text does, which teaches a model to stop.
     """
 
     roles: Mapping[str, Role] = field(default_factory=_usual_roles)
@@ -88,14 +88,14 @@ class ChatTemplate:
     def segments(self, turns: DataFrame) -> DataFrame:
         """Three rows for each row of `conv_id`, `turn`, `role` and `text`: header, text and end.
 
-        Columns: `conv_id`, `position` of the turn from 1, `part` from 0, `text`, `loss` and `problem`.
-        In order of `position` and `part` they make the formatted conversation. Every turn is written,
-        and `problem` says what the machine found wrong with it, if anything: `unknown_role`,
-        `bad_opening`, `bad_transition` or `bad_ending`.
+        Columns: `conv_id`, `position` of the turn from 1, `part` from 0, `text`, `loss` and
+        `problem`. In order of `position` and `part` they make the formatted conversation. Every
+        turn is written, and `problem` says what the machine found wrong with it, if anything:
+        `unknown_role`, `bad_opening`, `bad_transition` or `bad_ending`.
 
-        Turns go by `turn`, nulls last, then by role and text; a repeated row is written twice. A null
-        text or role is empty, and null is a `conv_id` like any other. Other columns are ignored, and
-        an empty table gives an empty result.
+        Turns go by `turn`, nulls last, then by role and text; a repeated row is written twice. A
+        null text or role is empty, and null is a `conv_id` like any other. Other columns are
+        ignored, and an empty table gives an empty result.
         """
         rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), "text")
         rows = rows.withColumn("text", text_or_empty())
@@ -127,7 +127,7 @@ class ChatTemplate:
         return role.isin([name for name, rules in self.roles.items() if getattr(rules, quality)])
 
     def _problem(self, state: Column, role: Column, is_last: Column) -> Column:
-        """One step of the machine. A null state is the start; any role may follow an unknown one."""
+        """One step of the machine. Null is the start; any role may follow an unknown one."""
         allowed = ~state.isin(list(self.roles))
         for name, rules in self.roles.items():
             allowed |= (state == name) & role.isin(list(rules.followed_by))
@@ -164,20 +164,24 @@ class ChatTemplate:
         """Parse each conversation's formatted text and sum it up, to prove that nothing was lost.
 
         Gives `conv_id`, `n_turns`, `turns_sha256` (of role and text, a line feed after each),
-        `loss_chars` and `loss_sha256` (of the unescaped text under the loss mask), `formatted_chars`,
-        `valid` and `first_problem`. A digest is sequential, so a conversation streams through one
-        task, which holds a turn of it at a time.
+        `loss_chars` and `loss_sha256` (of the unescaped text under the loss mask),
+        `formatted_chars`, `valid` and `first_problem`. A digest is sequential, so a conversation
+        streams through one task, which holds a turn of it at a time.
         """
         schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_SUMMARY).fields])
         arrow_schema, parser = to_arrow_schema(schema), self.parser()
 
         def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
-            results = ((key, *parser.summary(own)) for key, own in groupby(rows, lambda row: row[0]))
+            results = (
+                (key, *parser.summary(own)) for key, own in groupby(rows, lambda row: row[0])
+            )
             while chunk := list(islice(results, 4096)):
                 yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-        ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "position", "part")
+        ordered = segments.repartition("conv_id").sortWithinPartitions(
+            "conv_id", "position", "part"
+        )
         return ordered.select("conv_id", "text", "loss", "problem").mapInArrow(summarise, schema)
 
 

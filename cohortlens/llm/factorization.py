@@ -83,7 +83,7 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is positive. All pairs of terms cost time linear in the terms."""
+        """The chance that each text is positive. All pairs are summed in linear time."""
         bags = term_bags(texts, self.vocabulary)
         owners, values = bags.owners(), bags.values
         own_squares = (self.factors**2).sum(axis=1)[bags.terms] * values**2

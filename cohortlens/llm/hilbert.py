@@ -30,7 +30,9 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     for level in range(bits - 1, 0, -1):
         flips ^= (x[-1] >> level & 1) * np.uint16((1 << level) - 1)
     x ^= flips
-    digits = np.concatenate([(x >> level & 1).astype(np.uint8) for level in range(bits - 1, -1, -1)])
+    digits = np.concatenate(
+        [(x >> level & 1).astype(np.uint8) for level in range(bits - 1, -1, -1)]
+    )
     return np.ascontiguousarray(np.packbits(digits, axis=0).T)
 
 
@@ -48,7 +50,9 @@ class Curve:
         dimensions = sample.shape[1]
         axes = np.linalg.qr(random.normal(size=(max(dimensions, AXES), AXES)))[0][:dimensions]
         projection = axes / np.maximum((sample @ axes).std(axis=0), 1e-9)
-        return cls(projection, np.median(sample @ projection, axis=0) + random.uniform(-0.3, 0.3, AXES))
+        return cls(
+            projection, np.median(sample @ projection, axis=0) + random.uniform(-0.3, 0.3, AXES)
+        )
 
     def keys(self, units: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Byte strings in the order of the curve. Rows in one grid cell follow their ids."""
@@ -56,5 +60,7 @@ class Curve:
         spread = 0.5 + 0.5 * np.tanh(0.85 * (units @ self.projection - self.centre))
         cells = np.minimum(spread * 2**BITS, 2**BITS - 1).T
         sortable = (ids.view(np.uint64) ^ np.uint64(1 << 63)).astype(">u8")
-        keys = np.hstack([hilbert_keys(np.ascontiguousarray(cells), BITS), sortable[:, None].view("u1")])
+        keys = np.hstack(
+            [hilbert_keys(np.ascontiguousarray(cells), BITS), sortable[:, None].view("u1")]
+        )
         return keys.view(f"S{KEY_BYTES + 8}").ravel()

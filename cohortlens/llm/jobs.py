@@ -67,7 +67,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = F.col("findings")
 
     def listed(items: Column) -> Column:
-        return F.array_join(F.transform(items, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
+        return F.array_join(
+            F.transform(items, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter(findings, lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -140,7 +142,7 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).select(
         "doc_id",
         "start",

@@ -27,6 +27,8 @@ from cohortlens.operators.components import smallest_connected
 from cohortlens.operators.joins import skew_join
 from cohortlens.workspace import as_table
 
+_SIGNATURE = "struct<size long, fingerprint binary, buckets array<long>>"
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -47,7 +49,7 @@ class NearDuplicates:
     rows_per_band: int = 5
 
     def classes(self, documents: DataFrame) -> DataFrame:
-        """Per document: `n_shingles`, `component_id` (the class's smallest id), `kept`, `n_rows`."""
+        """Per document: `n_shingles`, its class's smallest id `component_id`, `kept`, `n_rows`."""
         texts = documents.where(F.col("doc_id").isNotNull()).select(
             "doc_id", text_or_empty().alias("text")
         )
@@ -87,8 +89,8 @@ class NearDuplicates:
                 F.first("buckets").alias("buckets"),
             )
         )
-        copied = originals.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("b"))
-        copies = skew_join(signed.select("fingerprint", F.col("doc_id").alias("a")), copied, "fingerprint")
+        copied = originals.where(F.col("copies") > 1).selectExpr("fingerprint", "doc_id AS b")
+        copies = skew_join(signed.selectExpr("fingerprint", "doc_id AS a"), copied, "fingerprint")
 
         members = as_table(_bucket_members(originals))
         candidates = as_table(members.select("doc_id").distinct())
@@ -114,7 +116,7 @@ class NearDuplicates:
         def sign(texts: pa.Array) -> pa.Array:
             return signatures(texts, *settings)
 
-        return F.arrow_udf(sign, "struct<size long, fingerprint binary, buckets array<long>>")("text")
+        return F.arrow_udf(sign, _SIGNATURE)("text")
 
     def _shingles(self) -> Column:
         shingle_words = self.shingle_words
@@ -142,11 +144,14 @@ class NearDuplicates:
     def _pairs_across_classes(self, contested: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs of different classes that could be linked, given the rarest shingle they share.
 
-        If that is the first they share, they have at most the smaller `rest` in common. Holders of a
-        shingle that are in its main class are paired with the others only, never among themselves.
+        If that is the first they share, they have at most the smaller `rest` in common. Holders of
+        a shingle that are in its main class are paired with the others only, never among
+        themselves.
         """
         rest, size = F.col("rest"), F.col("size")
-        prefixes = as_table(_crossing_shingles(contested, sets).where(self._enough(rest, size, rest)))
+        prefixes = as_table(
+            _crossing_shingles(contested, sets).where(self._enough(rest, size, rest))
+        )
         per_class = prefixes.groupBy("shingle", "label").agg(
             F.count("*").alias("holders"), F.min("size").alias("smallest")
         )
@@ -196,7 +201,7 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The members of buckets of two or more. The fuller its buckets, the more central a document."""
+    """The members of shared buckets. The fuller its buckets, the more central a document."""
     entries = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     centrality = F.sum("count").over(Window.partitionBy("doc_id"))

@@ -38,8 +38,8 @@ class CurveSearch:
     """Finds the `k` nearest rows of `vec_id` and `embedding` for each row of a table of queries.
 
     The curves are fitted on at most `sample_rows` rows and the recall measured on at most `probes`
-    queries; every row is indexed. Results have `query_id`, `rank` from 1, `vec_id` and the cosine as
-    `score`, nearest first and ties to the smaller id. A query never finds its own id.
+    queries; every row is indexed. Results have `query_id`, `rank` from 1, `vec_id` and the cosine
+    as `score`, nearest first and ties to the smaller id. A query never finds its own id.
 
     Rows take no part if their id or vector is null, or the vector is zero, has a null or non-finite
     component, or is not of the most common length. A repeated row counts once, and an id with
@@ -118,7 +118,9 @@ class CurveSearch:
         n_sample = len(landmarks[0])
         if not pairs.num_rows:
             return n_sample
-        asking = probes.take(pc.index_in(pairs["query_id"], value_set=probes["vec_id"].combine_chunks()))
+        asking = probes.take(
+            pc.index_in(pairs["query_id"], value_set=probes["vec_id"].combine_chunks())
+        )
         places = [
             np.array([
                 np.searchsorted(keys, curve.keys(_units(matrix), ids), "right")
@@ -179,7 +181,8 @@ def _place(
     )
     source = np.concatenate([rows, visitor])
     step = np.concatenate([np.zeros_like(rows), step])
-    lane = np.concatenate([mix(ids[rows].view(np.uint64)) % np.uint64(lanes), lane]).astype(np.int32)
+    own_lane = mix(ids[rows].view(np.uint64)) % np.uint64(lanes)
+    lane = np.concatenate([own_lane.astype(np.int32), lane.astype(np.int32)])
     copies = batch.select(["is_query", "vec_id", "embedding"]).take(source)
     for number, (curve, limits) in enumerate(zip(curves, borders)):
         home = np.searchsorted(limits, curve.keys(units, ids), "right")
@@ -210,7 +213,9 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             order = np.lexsort((ids[row], -scores, query))
             top = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
             found.append((query_ids[query[top]], ids[row[top]], scores[top]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+    return pa.table(
+        [np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"]
+    )
 
 
 def _cosines(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:

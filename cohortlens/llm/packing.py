@@ -92,7 +92,7 @@ class Packing:
     def pack_documents(self, documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         """Tokenise each whole `text`, end it with `end_id`, and pack it with loss on every token.
 
-        A null text is empty and gives the end token alone. Only the driver reads the tokenizer file.
+        A null text is empty and gives the end token alone. Executors need not see the file.
         """
         serialised = Path(tokenizer_file).read_text(encoding="utf-8")
         shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": serialised})
@@ -147,7 +147,9 @@ class Packing:
                 yield Piece(doc_id, start, len(ids), loss, ids[part].copy(), own_mask)
                 start += length
 
-    def _pack(self, rows: DataFrame, read: Callable[[pa.RecordBatch], Iterable[Example]]) -> DataFrame:
+    def _pack(
+        self, rows: DataFrame, read: Callable[[pa.RecordBatch], Iterable[Example]]
+    ) -> DataFrame:
         schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE).fields])
         arrow_schema = to_arrow_schema(schema)
 
@@ -158,7 +160,8 @@ class Packing:
                 offset = 0
                 for doc_id, start, doc_tokens, loss_tokens, ids, mask in sequence:
                     content = ids.astype("<u4").tobytes(), None if mask is None else mask.tobytes()
-                    yield doc_id, start, len(ids), doc_tokens, loss_tokens, sequence_id, offset, *content
+                    sizes = len(ids), doc_tokens, loss_tokens
+                    yield doc_id, start, *sizes, sequence_id, offset, *content
                     offset += len(ids)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

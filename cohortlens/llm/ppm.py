@@ -97,7 +97,9 @@ class LanguageModel:
         )
         rare_grams = sums.select("row", F.explode("rare_grams").alias("key"))
         costs = self._log_probabilities(rare_grams.select("key").distinct())
-        of_grams = skew_join(rare_grams, costs, "key").select("row", F.col("log_p").alias("symbol_logs"))
+        of_grams = skew_join(rare_grams, costs, "key").select(
+            "row", F.col("log_p").alias("symbol_logs")
+        )
         parts = [sums.drop("rare_words", "rare_grams"), of_words, of_grams]
         totals = (
             reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -109,11 +111,12 @@ class LanguageModel:
         )
         n_tokens, score = F.col("n_words") + 1, F.col("symbol_logs")
         whole = math.log10(self.n_tokens + 0.5 * (self.n_distinct + 1))
+        base_score = F.col("word_logs") + math.log10(self.n_texts + 0.5) - n_tokens * whole
         return totals.select(
             "doc_id",
             n_tokens.alias("n_tokens"),
             (F.col("n_known") + int(self.n_texts > 0)).alias("n_known"),
-            (F.col("word_logs") + math.log10(self.n_texts + 0.5) - n_tokens * whole).alias("base_score"),
+            base_score.alias("base_score"),
             score.alias("score"),
             (-score * math.log2(10) / F.col("n_symbols")).alias("bits_per_byte"),
         )
@@ -136,27 +139,35 @@ class LanguageModel:
         return F.arrow_udf(add_up, _SUMS)(text_or_empty())
 
     def _log_probabilities(self, grams: DataFrame) -> DataFrame:
-        """For each `key`, the escapes down to the longest context that knows its byte, then that."""
+        """Per `key`: the escapes down to the longest context that knows its byte, and the byte."""
         steps = _suffixes(grams, self.order)
-        contexts = self.trie.groupBy("depth", "context").agg(F.first("log_escape").alias("log_escape"))
+        contexts = self.trie.groupBy("depth", "context").agg(
+            F.first("log_escape").alias("log_escape")
+        )
         symbols = self.trie.select("depth", "context", "symbol", "log_p")
         steps = skew_join(steps, contexts, ["depth", "context"], "left")
         steps = skew_join(steps, symbols, ["depth", "context", "symbol"], "left")
         # Whatever follows a context also follows its suffixes, so all misses lie above all hits.
         hit = F.col("log_p").isNotNull()
         escapes = F.coalesce(F.sum(F.when(~hit, F.col("log_escape"))), F.lit(0.0))
-        found = F.coalesce(F.max_by("log_p", F.when(hit, F.col("depth"))), F.lit(-math.log10(ALPHABET)))
+        found = F.coalesce(
+            F.max_by("log_p", F.when(hit, F.col("depth"))), F.lit(-math.log10(ALPHABET))
+        )
         return steps.groupBy("key").agg((escapes + found).alias("log_p"))
 
 
 def _suffixes(grams: DataFrame, order: int) -> DataFrame:
-    """Each gram at every `depth`. Later bytes of a gram are the more significant ones in its key."""
+    """Each gram at every `depth`. Its later bytes are the more significant in its key."""
     context = F.col("key").bitwiseAND((1 << 8 * order) - 1)
     steps = [
-        F.struct(F.lit(depth).alias("depth"), F.shiftright(context, 8 * (order - depth)).alias("context"))
+        F.struct(
+            F.lit(depth).alias("depth"), F.shiftright(context, 8 * (order - depth)).alias("context")
+        )
         for depth in range(order + 1)
     ]
-    return grams.select("*", F.shiftright("key", 8 * order).alias("symbol"), F.inline(F.array(*steps)))
+    return grams.select(
+        "*", F.shiftright("key", 8 * order).alias("symbol"), F.inline(F.array(*steps))
+    )
 
 
 def _trie(grams: DataFrame, order: int) -> DataFrame:
@@ -219,7 +230,9 @@ def _grams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     joined = np.insert(joined, offsets[:-1][blank], END)
     offsets = offsets + offsets_of(blank)
     joined[offsets[1:] - 1] = END
-    padded = np.insert(np.append(joined, np.zeros(8, np.uint8)), np.repeat(offsets[:-1], lead), START)
+    padded = np.insert(
+        np.append(joined, np.zeros(8, np.uint8)), np.repeat(offsets[:-1], lead), START
+    )
     wanted = np.ones(len(joined) + lead * len(blank), bool)
     wanted[ranges(offsets[:-1] + lead * np.arange(len(blank)), np.full(len(blank), lead))] = False
     windows = eight_bytes_from(padded)[: len(wanted) - order] & np.uint64((1 << 8 * order + 8) - 1)
@@ -240,11 +253,14 @@ def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
 
     def flush(is_word: bool) -> pa.RecordBatch:
         keys, counts = pending[is_word].pop()
-        return pa.record_batch({"is_word": np.full(len(keys), is_word), "key": keys, "count": counts})
+        return pa.record_batch(
+            {"is_word": np.full(len(keys), is_word), "key": keys, "count": counts}
+        )
 
     for block in (block for batch in batches for block in text_blocks(batch["text"], 2**20)):
         words = Words.between_spaces(block)
-        for is_word, keys in ((True, words.hashes().view(np.int64)), (False, _grams(words, order)[0])):
+        seen = {True: words.hashes().view(np.int64), False: _grams(words, order)[0]}
+        for is_word, keys in seen.items():
             if len(keys):
                 pending[is_word].append(np.unique(keys, return_counts=True))
             is_full = sum(len(part) for part, _ in pending[is_word]) > _PENDING_KEYS

@@ -129,7 +129,9 @@ class SecretScan:
         )
 
     def _row_key(self) -> Column:
-        origin = F.to_json(F.array(*(F.col(c).cast("string") for c in (self.repository, self.owner))))
+        origin = F.to_json(
+            F.array(*(F.col(c).cast("string") for c in (self.repository, self.owner)))
+        )
         return F.concat_ws(":", "doc_id", F.xxhash64(text_or_empty(), origin))
 
     def _matches(self, documents: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 class Sketcher:
     """Sketches of `size` coordinates.
 
-    In each of the first `size` rounds every shingle is hashed to a bin, and a bin keeps the smallest
-    value of the earliest round that reaches it. In round `size + j` all shingles go to bin j, so
-    even a set of one shingle fills every coordinate. Rounds stop as soon as all are filled.
+    In each of the first `size` rounds every shingle is hashed to a bin, and a bin keeps the
+    smallest value of the earliest round that reaches it. In round `size + j` all shingles go to bin
+    j, so even a set of one shingle fills every coordinate. Rounds stop as soon as all are filled.
     """
 
     def __init__(self, size: int):

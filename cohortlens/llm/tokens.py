@@ -88,7 +88,8 @@ class Encoder:
                 yield from np.split(ids, offsets[1:-1])
             else:
                 for text in block.to_pylist():
-                    yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+                    ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+                    yield np.array(ids, np.uint32)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)

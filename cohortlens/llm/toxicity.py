@@ -45,12 +45,12 @@ class ToxicityModel:
         common_terms: int = 256,
         rank: int = 8,
     ) -> ToxicityModel:
-        """Learn `labels.toxic`, 0 or 1, from a sample of at most `max_rows_per_class` documents each.
+        """Learn `labels.toxic`, 0 or 1, from at most `max_rows_per_class` documents of each.
 
         The sample is drawn by a hash of `doc_id` and weighted back to the classes' real shares.
         Spark counts all its terms; the model gets the `telling_terms` that depend most on the label
-        and the `common_terms` most frequent ones, which may matter only in pairs. The fit holds just
-        those terms of the sample, so its size is bounded by the arguments.
+        and the `common_terms` most frequent ones, which may matter only in pairs. The fit holds
+        just those terms of the sample, so its size is bounded by the arguments.
 
         Null and other labels are ignored, as are rows without an id. If an id has both labels it is
         toxic, and if it has several texts the greatest is used. With no labelled document every
@@ -61,7 +61,9 @@ class ToxicityModel:
         known = as_table(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
         in_class = dict(known.groupBy("toxic").count().collect())
         negatives, positives = (
-            known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows_per_class)
+            known.where(F.col("toxic") == label)
+            .orderBy(F.xxhash64("doc_id"))
+            .limit(max_rows_per_class)
             for label in (0, 1)
         )
         sample = as_table(
@@ -74,9 +76,8 @@ class ToxicityModel:
         vocabulary, relevance = _vocabulary(sample, sizes, telling_terms, common_terms)
         bags, classes = _features(sample, vocabulary)
         importance = np.array([in_class.get(label, 0) / max(sizes[label], 1) for label in (0, 1)])
-        return cls(
-            FactorizationMachine.fit(vocabulary, relevance, bags, classes, importance[classes], rank)
-        )
+        weights = importance[classes]
+        return cls(FactorizationMachine.fit(vocabulary, relevance, bags, classes, weights, rank))
 
     def score(self) -> Column:
         """The chance, from 0 to 1, that a row's `text` is toxic."""
@@ -102,7 +103,9 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bags = term_bags(block)
             terms, which, holders = np.unique(bags.terms, return_inverse=True, return_counts=True)
             positive = np.bincount(which, toxic[done + bags.owners()], len(terms)).astype(np.int64)
-            yield pa.record_batch({"term": terms, "positive": positive, "negative": holders - positive})
+            yield pa.record_batch(
+                {"term": terms, "positive": positive, "negative": holders - positive}
+            )
             done += len(block)
 
 
@@ -114,7 +117,8 @@ def _vocabulary(
     holders, total = positive + negative, max(sum(sizes), 1)
 
     def surprise(seen: Column, of_terms: Column, of_class: int) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen * total / (of_terms * of_class))).otherwise(0.0)
+        expected = of_terms * of_class / total
+        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
     g_statistic = sum(
         surprise(seen, holders, size) + surprise(size - seen, total - holders, size)

@@ -123,7 +123,9 @@ def page_index(records: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("target"))
         .agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("payload_bytes"))
     )
-    revisits = skew_join(entries.where(is_revisit).drop("payload_bytes"), responses, "target", "left")
+    revisits = skew_join(
+        entries.where(is_revisit).drop("payload_bytes"), responses, "target", "left"
+    )
     return revisits.unionByName(entries.where(~is_revisit), allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
     )

@@ -124,5 +124,6 @@ def _verify(content: bytes, stated: str | None, problem: str) -> None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         raise BadRecord("unknown_digest")
     actual = hashlib.new(algorithm, content).digest()
-    if value.rstrip("=") not in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex()):
+    in_base_32 = base64.b32encode(actual).decode().lower().rstrip("=")
+    if value.rstrip("=") not in (in_base_32, actual.hex()):
         raise BadRecord(problem)

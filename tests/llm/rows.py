@@ -21,7 +21,10 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def documents(spark: SparkSession, texts: dict | list, source: str = "src") -> DataFrame:
     """A table from texts by id, or from a list of (id, text) or (id, text, source)."""
     rows = texts.items() if isinstance(texts, dict) else texts
-    full = [(i, text, "en", *(rest or [source]), None if text is None else len(text)) for i, text, *rest in rows]
+    full = [
+        (i, text, "en", *(rest or [source]), None if text is None else len(text))
+        for i, text, *rest in rows
+    ]
     return spark.createDataFrame(full, DOCUMENTS).coalesce(3)
 
 

@@ -65,7 +65,9 @@ def test_the_machine_names_the_first_thing_wrong(spark):
         "user assistant user": "bad_ending",
         "user robot assistant": "unknown_role",
     }
-    rows = [(i, n, role, "hi") for i, chat in enumerate(expected) for n, role in enumerate(chat.split())]
+    rows = [
+        (i, n, role, "hi") for i, chat in enumerate(expected) for n, role in enumerate(chat.split())
+    ]
     rows += [(9, 0, "user", "hi"), (9, 1, "assistant", "hi"), (9, 1, "assistant", "hi")]
     found = chat_digests(spark.createDataFrame(rows, TURNS)).orderBy("conv_id").collect()
     assert [row.first_problem for row in found] == [*expected.values(), "bad_transition"]
@@ -73,10 +75,14 @@ def test_the_machine_names_the_first_thing_wrong(spark):
 
 
 def test_a_template_of_ones_own(spark):
-    roles = {"q": Role("Q", ("a",), may_open=True), "a": Role("A", ("q",), may_close=True, loss=True)}
+    roles = {
+        "q": Role("Q", ("a",), may_open=True), "a": Role("A", ("q",), may_close=True, loss=True)
+    }
     template = ChatTemplate(roles, "<|start|>", "\n", "<|end|>", loss_on_end=True)
     turns = spark.createDataFrame([(1, 1, "a", "<|end|>"), (1, 0, "q", "why")], TURNS)
-    assert [(r.text, r.loss) for r in template.segments(turns).orderBy("position", "part").collect()] == [
+    assert [
+        (r.text, r.loss) for r in template.segments(turns).orderBy("position", "part").collect()
+    ] == [
         ("<|start|>Q\n", False), ("why", False), ("<|end|>", False),
         ("<|start|>A\n", False), ("<\\|end|>", True), ("<|end|>", True),
     ]

@@ -100,4 +100,6 @@ def test_words_that_differ_anywhere_hash_apart():
     words = [stem[:n] + tail for n in range(26) for tail in ("1", "2", "1\0", "é")]
     words += [stem[:8] + stem[16:24] + stem[8:16], stem[:24]]
     assert len(set(Words.between_spaces(pa.array([" ".join(words)])).hashes())) == len(words)
-    assert [len(s) for s in shingle_sets(pa.array([None, "a", "a " * 9, "a b c d e f"]), 5)] == [0, 1, 1, 2]
+    assert [
+        len(s) for s in shingle_sets(pa.array([None, "a", "a " * 9, "a b c d e f"]), 5)
+    ] == [0, 1, 1, 2]

@@ -27,7 +27,9 @@ def recall(found: list, matrix: np.ndarray, every: int) -> float:
         cosines = units @ units[query]
         assert [row.rank for row in own] == [1, 2, 3, 4, 5]
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx(cosines[[r.vec_id for r in own]], abs=1e-12)
+        assert [row.score for row in own] == pytest.approx(
+            cosines[[r.vec_id for r in own]], abs=1e-12
+        )
         cosines[query] = -2
         hits += len({r.vec_id for r in own} & {*np.argsort(-cosines.round(13), kind="stable")[:5]})
     return hits / 5 / len(queries)
@@ -44,7 +46,9 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 
 def test_recall_on_the_given_embeddings(spark, shared_tables):
     folder = shared_tables("sf0.1")
-    matrix = np.array(pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
+    matrix = np.array(
+        pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()
+    )
     assert recall(nearest_embeddings(spark, folder).collect(), matrix, 50) >= 0.9
 
 
@@ -56,17 +60,25 @@ def test_recall_holds_beyond_the_probes_with_clusters_and_copies(spark):
     matrix = random.permutation(matrix)
     table = spark.createDataFrame(pa.table({"vec_id": range(6000), "embedding": matrix.tolist()}))
     search = CurveSearch(curves=8, sample_rows=1000, probes=100)
-    assert recall(search.nearest(table, table.where("vec_id % 20 = 0")).collect(), matrix, 20) >= 0.9
+    assert recall(
+        search.nearest(table, table.where("vec_id % 20 = 0")).collect(), matrix, 20
+    ) >= 0.9
 
 
 def test_odd_rows(spark):
     rows = [
-        (0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [2.0, 0.0]), (-3, [1e300, 0.0]), (4, [0.0, 1.0]), (5, [-1.0, 0.0]),
-        (10, None), (11, [0.0, 0.0]), (12, [1.0, None]), (13, [math.nan, 1.0]), (14, [math.inf, 1.0]),
+        (0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [2.0, 0.0]), (-3, [1e300, 0.0]), (4, [0.0, 1.0]),
+        (5, [-1.0, 0.0]),
+        (10, None), (11, [0.0, 0.0]), (12, [1.0, None]), (13, [math.nan, 1.0]),
+        (14, [math.inf, 1.0]),
         (15, []), (16, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]),
     ]
     table = with_clashing_columns(spark.createDataFrame(rows, VECTORS))
     found = CurveSearch().nearest(table, table.where("vec_id = 0 or vec_id > 9")).orderBy("rank")
-    assert [tuple(row) for row in found.collect()] == [(0, 1, -3, 1), (0, 2, 7, 1), (0, 3, 4, 0), (0, 4, 5, -1)]
+    assert [tuple(row) for row in found.collect()] == [
+        (0, 1, -3, 1), (0, 2, 7, 1), (0, 3, 4, 0), (0, 4, 5, -1)
+    ]
     alone = table.where("vec_id = 4")
-    assert CurveSearch().nearest(alone, alone).count() == CurveSearch().nearest(table.limit(0), table).count() == 0
+    assert CurveSearch().nearest(alone, alone).count() == CurveSearch().nearest(
+        table.limit(0), table
+    ).count() == 0

@@ -23,7 +23,9 @@ def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
     labels = [(i, int(i in TOXIC)) for i in [*CLEAN, *TOXIC] if i % 10]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{path}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     documents(spark, []).write.parquet(f"{path}/documents.parquet")
     return str(path)
 
@@ -36,7 +38,9 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, folder):
         assert docs.columns == columns
         assert {row.doc_id for row in docs.select("doc_id").collect()} == left
     assert docs.count() == len(left)
-    assert tuple(docs.where("doc_id = 203").select("text", "n_chars").first()) == ("é password=<SECRET> end", 23)
+    assert tuple(docs.where("doc_id = 203").select("text", "n_chars").first()) == (
+        "é password=<SECRET> end", 23
+    )
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == left
 

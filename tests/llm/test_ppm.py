@@ -57,7 +57,9 @@ def test_the_plain_model_is_a_distribution():
 
 @pytest.mark.parametrize("order, head_rows", [(4, 10**6), (2, 40), (0, 0)])
 def test_scores_are_those_of_the_plain_models_however_little_is_broadcast(spark, order, head_rows):
-    model = LanguageModel.train(with_clashing_columns(documents(spark, list(enumerate(TRAINING)))), order)
+    model = LanguageModel.train(
+        with_clashing_columns(documents(spark, list(enumerate(TRAINING)))), order
+    )
     rows = [*enumerate(SCORED), (0, SCORED[0]), (None, "abc")]
     scores = model.score(with_clashing_columns(documents(spark, rows)), head_rows).collect()
     plain, texts = PlainPpm(TRAINING, order), dict(rows)
@@ -78,5 +80,7 @@ def test_held_out_prose_is_compressed(spark, corpus_dir, corpus_texts):
     scores = language_model_scores(spark, corpus_dir).collect()
     held_out = [row for row in scores if row.held_out]
     assert len(scores) == len(corpus_texts) and 100 < len(held_out) < 300
-    assert {row.train_tokens for row in scores} == {sum(r.n_tokens for r in scores if not r.held_out)}
+    assert {row.train_tokens for row in scores} == {
+        sum(r.n_tokens for r in scores if not r.held_out)
+    }
     assert sum(row.bits_per_byte for row in held_out) / len(held_out) < 3
