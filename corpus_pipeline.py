@@ -54,7 +54,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and pack it: one row per piece, with its ids and its place in a sequence."""
+    """Tokenise and pack every row: one row per piece, with its ids and its place."""
     return packed_pieces(docs)
 
 
