@@ -5,11 +5,11 @@ Everything here uses marks and the catalog's cohorts. Enrolment does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import records
-from cohortlens.functions.numbers import correlation, varies
+from cohortlens.functions.numbers import NOISE, correlation, varies
 from cohortlens.operators.joins import skew_join
 from cohortlens.operators.pairs import shared_pairs
 from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT
@@ -79,14 +79,31 @@ def pair_correlations(
     pair = ("first_assessment", "second_assessment")
     first = marks.withColumnsRenamed({ASSESSMENT: pair[0], "mark": "first_mark"})
     second = marks.withColumnsRenamed({ASSESSMENT: pair[1], "mark": "second_mark"})
+    x, y = F.col("first_mark"), F.col("second_mark")
+    terms = {"students": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
+    extremes = {"low_x": x, "low_y": y, "high_x": -x, "high_y": -y}
+
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in terms)
+        return rows.groupBy(*pair).agg(*sums, *(F.min(name).alias(name) for name in extremes))
+
+    def tally(pairs: DataFrame) -> DataFrame:
+        return merge(pairs.withColumns({**terms, **extremes}))
+
+    def moment(a: str, b: str) -> Column:
+        return F.col("students") * F.col(a + b) - F.col(a) * F.col(b)
+
+    once = F.col(pair[0]) < F.col(pair[1])
+    both_vary = F.least(*(-F.col(f"high_{a}") - F.col(f"low_{a}") for a in "xy")) > NOISE
+    pearson = F.try_divide(moment("x", "y"), F.sqrt(moment("x", "x") * moment("y", "y")))
     return (
-        shared_pairs(first, second, COHORT, pair, min_students, F.col(pair[0]) < F.col(pair[1]))
-        .groupBy(*pair)
-        .agg(
-            F.count("*").alias("students"),
-            F.avg("first_mark").alias("first_mean"),
-            F.avg("second_mark").alias("second_mean"),
-            correlation("first_mark", "second_mark").alias("correlation"),
-        )
+        merge(shared_pairs(first, second, COHORT, pair, min_students, once, tally))
         .where(F.col("students") >= min_students)
+        .select(
+            *pair,
+            "students",
+            (F.col("x") / F.col("students")).alias("first_mean"),
+            (F.col("y") / F.col("students")).alias("second_mean"),
+            F.when(both_vary, pearson).alias("correlation"),
+        )
     )

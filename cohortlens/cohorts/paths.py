@@ -101,12 +101,20 @@ def progression(
         .distinct()
     )
     step = ("from_module", "to_module")
+    targets = taken.withColumnRenamed(MODULE, step[1])
+
+    def tally(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.groupBy(*step, STUDENT)
+            .agg(F.max("succeeded").alias("succeeded"))
+            .groupBy(*step)
+            .agg(F.count("*").alias("students"), F.count_if("succeeded").alias("succeeded"))
+        )
+
     return (
-        shared_pairs(origins, taken.withColumnRenamed(MODULE, step[1]), ["day"], step, min_students)
-        .groupBy(*step, STUDENT)
-        .agg(F.max("succeeded").alias("succeeded"))
+        shared_pairs(origins, targets, ["day"], step, min_students, tally=tally)
         .groupBy(*step)
-        .agg(F.count("*").alias("students"), F.count_if("succeeded").alias("succeeded"))
+        .agg(F.sum("students").alias("students"), F.sum("succeeded").alias("succeeded"))
         .where(F.col("students") >= min_students)
         .withColumn("success_rate", percent(F.col("succeeded"), F.col("students")))
     )
@@ -124,10 +132,11 @@ def linked_groups(submissions: DataFrame, catalog: DataFrame, min_shared: int =
     taken = as_table(work.select(STUDENT, MODULE).distinct())
     ends = ("first", "second")
     first, second = (taken.withColumnRenamed(MODULE, end) for end in ends)
+    once = F.col("first") < F.col("second")
     links = as_table(
-        shared_pairs(first, second, [], ends, min_shared, keep=F.col("first") < F.col("second"))
+        shared_pairs(first, second, [], ends, min_shared, once, lambda p: p.groupBy(*ends).count())
         .groupBy(*ends)
-        .count()
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_shared)
     )
     link_ends = links.select(F.explode(F.array(*ends)).alias(MODULE))

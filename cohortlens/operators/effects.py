@@ -87,7 +87,8 @@ def _laid_out(observations: DataFrame) -> Iterator[tuple[DataFrame, Attach]]:
     """The observations, and the way to join one side's effects to them without moving them."""
     spark = observations.sparkSession
     ids = max(observations.agg(*map(F.approx_count_distinct, EFFECT)).first())
-    if ids * _EFFECT_BYTES <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    broadcast_bytes = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if ids * _EFFECT_BYTES <= broadcast_bytes:
         yield observations, skew_join
         return
     blocks = shuffle_partitions(spark)

@@ -6,7 +6,7 @@ wide key is cut into tiles, which are spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,7 @@ def shared_pairs(
     items: tuple[str, str],
     min_students: int,
     keep: Column | None = None,
+    tally: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """`left` joined to `right` on the student and `within`, less pairs that cannot be frequent.
 
@@ -56,8 +57,11 @@ def shared_pairs(
 
     `items` names the item column of each side, and each side has one row per student, `within`
     and item. Only rows that satisfy `keep` are returned. All rows of every pair of items with at
-    least `min_students` are there; the caller aggregates them and applies that minimum. Both
-    sides are read more than once, so they should be stored.
+    least `min_students` are there; the caller applies that minimum. Both sides are read more
+    than once, so they should be stored.
+
+    `tally` aggregates rows by the two items. It is applied to the ordinary students and to the
+    busiest apart, so the pairs are made once and never stored, and the caller merges the parts.
     """
     keys = [STUDENT, *within]
     keep = F.lit(True) if keep is None else keep
@@ -69,14 +73,13 @@ def shared_pairs(
         .take(max(min_students - 1, 1))
     )
     if not busiest:
-        return left.join(right, keys).where(keep)
+        return tally(left.join(right, keys).where(keep))
 
     is_busy = F.col(STUDENT).isin([row[STUDENT] for row in busiest[: min_students - 1]])
     others = _tiled_join(left.where(~is_busy), right.where(~is_busy), keys, items[0], wide)
-    # Stored, because the pairs are needed both as they are and to name the candidates.
-    others = as_table(others.where(keep))
+    others = as_table(tally(others.where(keep)))
     candidates = skew_join(others.select(*items).distinct(), left.where(is_busy), items[0])
-    return others.unionByName(candidates.join(right.where(is_busy), [*keys, items[1]]))
+    return others.unionByName(tally(candidates.join(right.where(is_busy), [*keys, items[1]])))
 
 
 def _wide_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from cohortlens.functions import scores
 from cohortlens.functions.numbers import NOISE
 from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.operators.ordered import in_order
+from cohortlens.operators.pairs import fan_out
 from cohortlens.schemas import ENROLMENT, MARK, STUDENT
 from cohortlens.sinks.stored import KeyedTable
 from cohortlens.students.grades import course_grades
@@ -79,8 +80,8 @@ def history(changes: DataFrame) -> DataFrame:
 def concerned_attempts(changes: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each change with every attempt at that mark in the `MATCH_DAYS` up to it, ends included.
 
-    The join key includes a time bucket, so a mark with very many attempts is spread over many
-    tasks and a change meets only attempts near its own time.
+    The join key includes a time bucket, so a change meets only attempts near its own time. A mark
+    with very many of both in one bucket is cut into tiles for many tasks.
     """
 
     def bucket(time: Column) -> Column:
@@ -89,9 +90,9 @@ def concerned_attempts(changes: DataFrame, attempts: DataFrame) -> DataFrame:
     changed_at, submitted_at = F.col("changed_at"), F.col("submitted_at")
     earliest = changed_at - F.make_dt_interval(F.lit(MATCH_DAYS))
     buckets = F.explode(F.sequence(bucket(earliest), bucket(changed_at)))
+    placed = attempts.withColumn("bucket", bucket(submitted_at))
     return (
-        attempts.withColumn("bucket", bucket(submitted_at))
-        .join(changes.withColumn("bucket", buckets), [*MARK, "bucket"])
+        fan_out(placed, changes.withColumn("bucket", buckets), [*MARK, "bucket"], "submitted_at")
         .where(submitted_at.between(earliest, changed_at))
         .select("change_id", *MARK, "submitted_at", F.col("score").alias("old_score"), "new_score")
     )

@@ -124,7 +124,8 @@ def expired_students_purge(
 
     A table that an earlier run stored in `output_dir` is purged as it stands.
     """
-    tables, stored = Tables(spark, data_dir), StudentRecords(spark, output_folder(spark, output_dir))
+    tables = Tables(spark, data_dir)
+    stored = StudentRecords(spark, output_folder(spark, output_dir))
     for name, table in stored.tables.items():
         if table.schema() is None:
             table.replace(tables.read(name))

@@ -62,6 +62,10 @@ class StudentRecords:
 
     def row_counts(self) -> DataFrame:
         """Each student's rows in each table. Rows without a student make one group."""
-        named = (t.read().select(STUDENT, F.lit(name).alias("table")) for name, t in self.tables.items())
-        counts = (F.count_if(F.col("table") == name).alias(rows) for name, rows in ROW_NAMES.items())
+        named = (
+            t.read().select(STUDENT, F.lit(name).alias("table")) for name, t in self.tables.items()
+        )
+        counts = (
+            F.count_if(F.col("table") == name).alias(rows) for name, rows in ROW_NAMES.items()
+        )
         return reduce(DataFrame.union, named).groupBy(STUDENT).agg(*counts)
