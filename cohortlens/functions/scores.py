@@ -51,7 +51,7 @@ def passes(pass_mark: float | Column = PASS_MARK, column: str = "score") -> Colu
 
 
 def grade_passes(grade: Column) -> Column:
-    """Whether a computed grade reaches the pass mark, which the rounding of its sums must not decide."""
+    """Whether a computed grade reaches the pass mark, however its sums were rounded."""
     return without_noise(grade) >= PASS_MARK
 
 

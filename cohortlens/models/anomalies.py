@@ -115,7 +115,9 @@ def _twins(marks: DataFrame) -> DataFrame:
     Nearby is the same slot or one beside it. In a busy slot many marks agree by chance, so a match
     says less there, but it always counts. Groups are counted, never paired.
     """
-    own = as_table(marks.where(F.col("slot").isNotNull()).groupBy(ASSESSMENT, "slot", "mark").count())
+    own = as_table(
+        marks.where(F.col("slot").isNotNull()).groupBy(ASSESSMENT, "slot", "mark").count()
+    )
     spread = own.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
     others = {
         "same_nearby": (spread, [ASSESSMENT, "slot", "mark"]),

@@ -53,11 +53,13 @@ def warehouse_plain_read(
     output_dir: str | None = None,
     pass_marks: Sequence[float] = (60, 50, 40),
 ) -> DataFrame:
-    """Publish the pass rates at each pass mark in turn, then read the table as anyone else would."""
+    """Publish the pass rates at each pass mark in turn, then read them as plain Parquet."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
     for pass_mark in pass_marks:
         report = standard.pass_rates(tables.submissions, tables.enrolments, pass_mark)
-        _loaded(partial(loads.publish, report), PASS_RATES.table, _warehouse(spark, output), times=1)
+        _loaded(
+            partial(loads.publish, report), PASS_RATES.table, _warehouse(spark, output), times=1
+        )
     return spark.read.parquet(f"{output}/warehouse/{PASS_RATES.table.name}")
 
 

@@ -13,6 +13,7 @@ table finishes the trade.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.sinks.exports import write_parquet
@@ -64,9 +65,8 @@ class PlainTable:
         self._write_spare(self._no_rows(self.read().schema))
 
     def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0, numPartitions=1).selectExpr(
-            *(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-        )
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self.spark.range(0, numPartitions=1).select(*nulls)
 
     def _write_spare(self, rows: DataFrame) -> None:
         spare = f"{self._root.location}/{self._spare}"

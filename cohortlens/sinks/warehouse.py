@@ -96,7 +96,9 @@ class CatalogWarehouse(FolderWarehouse):
         if not self.spark.catalog.tableExists(self._name(spec)):
             super().create(spec)
             table = self.table(spec)
-            self.spark.catalog.createTable(self._name(spec), table.location, "parquet", table.schema())
+            self.spark.catalog.createTable(
+                self._name(spec), table.location, "parquet", table.schema()
+            )
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         require_same_columns(self._name(spec), self.read(spec).schema, spec.schema)

@@ -117,7 +117,9 @@ def streak_alerts(submissions: DataFrame, folder: str, every: str | None = None)
 
     def revise(rows: DataFrame, batch: int) -> None:
         active = as_table(seen.add(rows, batch).select(STUDENT).distinct())
-        history = as_table(skew_join(seen.read(seen.shelves_of(active)), active, STUDENT, "left_semi"))
+        history = as_table(
+            skew_join(seen.read(seen.shelves_of(active)), active, STUDENT, "left_semi")
+        )
         # Failures are never taken back, so students with too few have never had an alert.
         students = as_table(
             history.where(F.col("score") < scores.PASS_MARK)
