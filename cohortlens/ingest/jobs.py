@@ -11,6 +11,7 @@ from cohortlens.ingest.inference import infer_column_types
 from cohortlens.ingest.overwrites import overwritten_records
 from cohortlens.schemas import ENROLMENT, ENROLMENTS, pick
 from cohortlens.sinks.landing import land, land_tree, stored_checksums, unpack_tree, winners
+from cohortlens.sinks.plain import PlainTable
 from cohortlens.sources import archives
 from cohortlens.sources.tables import Tables
 from cohortlens.sources.trees import find_files
@@ -158,7 +159,8 @@ def enrolment_files_to_table(
 
 
 def _stored(records: DataFrame, output: str, name: str) -> DataFrame:
-    return landed.store_records(records, f"{output}/{name}", f"{output}/quarantine/{name}")
+    table = PlainTable(records.sparkSession, output, name)
+    return landed.store_records(records, table, f"{output}/quarantine/{name}")
 
 
 def _land(drops: DataFrame, output: str, damage_report: str = "damaged") -> DataFrame:

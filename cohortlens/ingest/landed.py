@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.schemas import ENROLMENT, ENROLMENTS, MARK, SUBMISSIONS, pick
 from cohortlens.sinks.exports import export_parquet
-from cohortlens.sinks.stored import StoredTable
+from cohortlens.sinks.plain import PlainTable
 from cohortlens.sources.csv_files import DeliveredFiles
 from cohortlens.sources.folders import Folder
 from cohortlens.sources.tables import Tables
@@ -81,13 +81,12 @@ def column_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return submissions.unionByName(enrolments).where(F.col("null_values") > 0)
 
 
-def store_records(records: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+def store_records(records: DataFrame, table: PlainTable, quarantine_path: str) -> DataFrame:
     """Store delivered records as a typed table, and copy those with bad fields to quarantine.
 
     The CSV text is parsed once: the table keeps the raw line of just the bad records, and the
     quarantine is filled from there. Returns the table without that column.
     """
-    table = StoredTable(records.sparkSession, table_path)
     is_bad = F.col("bad_fields") > 0
     table.replace(records.withColumn("raw_text", F.when(is_bad, F.col("raw_text"))))
     stored = table.read()

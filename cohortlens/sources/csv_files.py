@@ -24,6 +24,8 @@ from cohortlens.tasks.batches import for_each_file
 from cohortlens.workspace import as_table
 
 _EXPORTED = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
+# Broadcasting this much is far cheaper than shuffling the lines of as many files.
+_BROADCAST_LAYOUT_BYTES = 128 * 2**20
 # U+FFFF is reserved and never occurs in text.
 _NEVER_IN_TEXT = "\uffff"
 _PLAIN_HEADER = re.compile(r'("?)[a-z]\w*\1(,("?)[a-z]\w*\3)*', re.ASCII | re.IGNORECASE)
@@ -47,6 +49,7 @@ class DeliveredFiles:
         self._strict = strict
         self._headers, summary = self._read_headers()
         self.found = bool(summary.get("files"))
+        self._layout_bytes = summary.get("bytes") or 0
         self._has_colons = bool(summary.get("colons"))
         self._width = summary.get("width") or 1
         is_shared = summary.get("first") == summary.get("last") and not self._has_colons
@@ -98,19 +101,22 @@ class DeliveredFiles:
             csv_text.header_names(header).alias("names"),
         )
         summary = Observation()
+        layout = F.concat_ws("", "file_id", "file_name", "header")
         figures = (
             F.count("*").alias("files"),
+            F.sum(F.octet_length(layout) + 64).alias("bytes"),
             F.count_if(F.col("file_name").contains(":")).alias("colons"),
             F.max(F.array_size("names")).alias("width"),
             F.min("header").cast("binary").alias("first"),
             F.max("header").cast("binary").alias("last"),
         )
-        # Once the table is stored its size is known, and Spark broadcasts it if that is small.
         return as_table(headers.observe(summary, *figures)), summary.get
 
     def _by_own_header(self, names: Sequence[str]) -> DataFrame:
         positions = ((F.array_position("names", n) - 1).cast("int").alias(n) for n in names)
         layouts = self._headers.select("file_id", "file_name", "header", *positions)
+        if self._layout_bytes <= _BROADCAST_LAYOUT_BYTES:
+            layouts = F.broadcast(layouts)
         line = F.col("value")
         slots = [f"_field_{position}" for position in range(self._width)]
         parsed = F.from_csv(line, ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
