@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import spare_name, text_or_empty
+from cohortlens.llm.frames import spare_name, text_or_empty, use_small_batches
 from cohortlens.llm.words import Words, ranges, run_hashes, text_blocks
 
 SEED_WORDS = 4
@@ -180,6 +180,7 @@ class Decontamination:
                 yield block.toArrow()
 
     def _search(self, documents: DataFrame, items: pa.Table) -> Column:
+        use_small_batches(documents.sparkSession)
         settings = self.error_percent, self.min_words
         texts = items["text"].cast(pa.string()).combine_chunks()
         shared = documents.sparkSession.sparkContext.broadcast(texts)

@@ -11,6 +11,8 @@ from cohortlens.operators.joins import skew_join
 
 BROADCAST_ROWS_SETTING = "spark.cohortlens.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +20,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's 64 MB are held several times over, outside the heap and in each worker. The setting is
+    read when a result is computed, which is up to the caller, so it is left in place.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

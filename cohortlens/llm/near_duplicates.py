@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import join_stored, own_columns, text_or_empty
+from cohortlens.llm.frames import join_stored, own_columns, text_or_empty, use_small_batches
 from cohortlens.llm.sketching import shingle_lists, signatures
 from cohortlens.operators.components import smallest_connected
 from cohortlens.operators.joins import skew_join
@@ -50,6 +50,7 @@ class NearDuplicates:
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """Per document: `n_shingles`, its class's smallest id `component_id`, `kept`, `n_rows`."""
+        use_small_batches(documents.sparkSession)
         texts = documents.where(F.col("doc_id").isNotNull()).select(
             "doc_id", text_or_empty().alias("text")
         )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.frames import text_or_empty
+from cohortlens.llm.frames import text_or_empty, use_small_batches
 from cohortlens.llm.tokens import Encoder
 
 _SEQUENCE_BITS = 36
@@ -150,6 +150,7 @@ class Packing:
     def _pack(
         self, rows: DataFrame, read: Callable[[pa.RecordBatch], Iterable[Example]]
     ) -> DataFrame:
+        use_small_batches(rows.sparkSession)
         schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE).fields])
         arrow_schema = to_arrow_schema(schema)
 
@@ -166,7 +167,7 @@ class Packing:
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             results = placed(batches)
-            while chunk := list(islice(results, 1024)):
+            while chunk := list(islice(results, 256)):
                 yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
         return rows.mapInArrow(pack, schema)

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from cohortlens.llm.words import offsets_of, ranges, text_blocks
 
-BLOCK_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 1_000_000
+BLOCK_BYTES = 2_200_000
+REMEMBERED_WORDS = 800_000
 _PROBE = " One  two,\tthree's\n\n4 été\v(five)\f\rsix "
 _LATIN_END = 0x250
 

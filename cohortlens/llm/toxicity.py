@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.factorization import Bags, FactorizationMachine, term_bags
-from cohortlens.llm.frames import spare_name, text_or_empty
+from cohortlens.llm.frames import spare_name, text_or_empty, use_small_batches
 from cohortlens.llm.words import offsets_of, text_blocks
 from cohortlens.workspace import as_table
 
@@ -21,7 +21,7 @@ THRESHOLD = 0.7
 _SIGNIFICANT = 20.0
 # The relevance of a term that says nothing by itself. It may still count in pairs.
 _LEAST_RELEVANCE = 0.08
-_COUNTED_BYTES = 4 * 2**20
+_COUNTED_BYTES = 2_200_000
 _FEATURES = pa.struct([("terms", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
 
 
@@ -56,6 +56,7 @@ class ToxicityModel:
         toxic, and if it has several texts the greatest is used. With no labelled document every
         score is one half; with one class, scores lean to that class.
         """
+        use_small_batches(documents.sparkSession)
         known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
         known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         known = as_table(known.join(documents.select("doc_id"), "doc_id", "left_semi"))

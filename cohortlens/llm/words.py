@@ -57,6 +57,8 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.
     block = offsets_of(sizes + 1)[:-1] // block_bytes
     for first, end in pairwise([*np.flatnonzero(np.diff(block, prepend=-1)), len(texts)]):
         yield pc.fill_null(texts.slice(first, end - first), "").cast(pa.string())
+    # Arrow would otherwise keep what the blocks used for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def _folding(separators: str) -> bytes:
