@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import landing_name
@@ -64,12 +64,11 @@ def inspect(archives: DataFrame, checksums: bool = False) -> Contents:
         return _contents(_check_in_shares(archives, share_bytes, checksums))
     folder = Folder(spark, scratch_location(spark)).create().location
     store = partial(zips.store_and_check, folder, share_bytes, checksums)
-    is_large, seen = F.col("share").isNull(), Observation()
-    stored = for_each_file(archives.select("archive_name", "content"), store, _CHECKED)
-    stored = as_table(stored.observe(seen, F.count_if(is_large).alias("large")))
-    if not seen.get.get("large"):
-        return _contents(stored, in_shares=False)
+    stored = as_table(for_each_file(archives.select("archive_name", "content"), store, _CHECKED))
+    is_large = F.col("share").isNull()
     large = stored.where(is_large).withColumnRenamed("size_bytes", "length")
+    if large.isEmpty():
+        return _contents(stored, in_shares=False)
     checked = _check_in_shares(large, share_bytes, checksums)
     return _contents(stored.where(~is_large).unionByName(checked))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import skew_join
 from cohortlens.reports import standard
-from cohortlens.schemas import STUDENT
-from cohortlens.sinks.stored import KeyedTable, StoredTable
+from cohortlens.schemas import ENROLMENT, STUDENT
+from cohortlens.sinks.stored import KeyedTable
+from cohortlens.sources.folders import Folder
 
 _TOTALS = ("score_sum", "scored", "assessed")
 
@@ -15,13 +17,14 @@ _TOTALS = ("score_sum", "scored", "assessed")
 class IncrementalMeanScores:
     """Running totals per student, and the report that follows from them, stored in `folder`.
 
-    A batch rewrites the totals of its own students only. The report is then derived from the
-    totals, so it also follows changes in the enrolments.
+    A batch rewrites the totals and the report rows of its own students only. If the enrolments are
+    not those of the batch before, the whole report is derived from the totals again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._totals = KeyedTable(spark, f"{folder}/score_totals", [STUDENT])
-        self._report = StoredTable(spark, f"{folder}/mean_scores")
+        self._report = KeyedTable(spark, f"{folder}/mean_scores", ENROLMENT)
+        self._digests = Folder(spark, f"{folder}/enrolment_digests")
 
     def apply(self, batch: int, submissions: DataFrame, enrolments: DataFrame) -> bool:
         """Take in batch 1, 2, 3 and so on. Returns False for one that was applied before.
@@ -39,11 +42,26 @@ class IncrementalMeanScores:
                 {name: F.col(name) + F.coalesce(f"earlier.{name}", F.lit(0)) for name in _TOTALS}
             )
         self._totals.upsert(totals.drop("earlier"), batch)
-        copies = standard.enrolment_copies(enrolments)
-        report = standard.means_from_totals(self._totals.read(), copies, "last_batch")
-        self._report.replace(report, batch)
+        self._update_report(batch, enrolments)
         return True
 
     def read(self) -> DataFrame:
         """The report, with the `last_batch` that gave each row a score."""
         return self._report.read()
+
+    def _update_report(self, batch: int, enrolments: DataFrame) -> None:
+        digest, before = _digest(enrolments), f"{batch - 1}.json"
+        totals, write = self._totals.read(), self._report.replace
+        if self._digests.has(before) and self._digests.read_record(before) == digest:
+            totals, write = totals.where(F.col("last_batch") == batch), self._report.upsert
+            enrolments = skew_join(enrolments, totals.select(STUDENT), STUDENT, "left_semi")
+        copies = standard.enrolment_copies(enrolments)
+        write(standard.means_from_totals(totals, copies, "last_batch"), batch)
+        # Written last: after a stop just before it, the next batch derives the whole report.
+        self._digests.write_record(f"{batch}.json", digest)
+
+
+def _digest(enrolments: DataFrame) -> dict[str, str]:
+    """A checksum of who is enrolled where and how often, whatever the order of the rows."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*ENROLMENT))).cast("decimal(38, 0)")
+    return {"sum_of_hashes": str(enrolments.agg(F.sum(row_hash)).first()[0])}

@@ -180,6 +180,19 @@ def test_an_existing_database_table_keeps_its_narrower_types(spark, configure):
     assert_rows(warehouse.read(STUDENT_MEAN_SCORES), OLD_ROWS[:2])
 
 
+def test_a_database_scan_is_spread_evenly_however_the_ids_lie(spark):
+    ids = [*range(0, 8 * 400, 8), -(2**63), 2**63 - 1, -5]
+    rows = [(student, "AAA", "2024B", 50.0, 1) for student in ids] + [(3, "A", "B", 1.0, None)]
+    warehouse = JdbcWarehouse(spark, embedded_warehouse(spark).url, connections=4)
+    rows += [(10**12 + 8 * step, "BBB", "2024B", 50.0, step % 7) for step in range(400)]
+    warehouse.create(STUDENT_MEAN_SCORES)
+    warehouse.replace(STUDENT_MEAN_SCORES, mean_scores(spark, rows))
+    stored = warehouse.read(STUDENT_MEAN_SCORES)
+    assert_rows(stored, rows)
+    sizes = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < len(rows) / 3
+
+
 def test_rows_staged_twice_by_a_repeated_task_are_published_once(spark):
     class Repeating(JdbcWarehouse):
         def _stage(self, rows, staging):

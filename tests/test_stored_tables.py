@@ -94,6 +94,20 @@ def test_every_change_is_either_usable_or_quarantined(spark, odd_school, tmp_pat
     assert_rows(reasons, [("missing_id",), ("unknown_type",), ("invalid_score",)])
 
 
+def test_incremental_means_write_only_the_rows_of_a_batchs_students(spark, tmp_path):
+    enrolments = spark.range(50).selectExpr(
+        "id AS id_student", "'AAA' AS code_module", "CAST(NULL AS string) AS code_presentation"
+    )
+    marks = spark.range(50).selectExpr("id AS id_student", "1L AS id_assessment", "60D AS score")
+    means = IncrementalMeanScores(spark, str(tmp_path))
+    means.apply(1, marks, enrolments)
+    means.apply(2, marks.where("id_student = 7").withColumn("score", F.lit(80.0)), enrolments)
+    layers = StoredTable(spark, str(tmp_path / "mean_scores")).locations()
+    assert [spark.read.parquet(layer).count() for layer in layers] == [50, 1]
+    others = [(student, "AAA", None, 60.0, 1, 1) for student in range(50) if student != 7]
+    assert_rows(means.read(), [*others, (7, "AAA", None, 70.0, 2, 2)])
+
+
 def test_incremental_means_skip_applied_batches_and_follow_new_enrolments(spark, tmp_path):
     def apply(batch, submissions, enrolments):
         return IncrementalMeanScores(spark, str(tmp_path)).apply(
