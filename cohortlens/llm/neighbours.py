@@ -5,8 +5,10 @@ part them; curves with other projections and shifts have their seams elsewhere.
 into key ranges of equal weight, a query is compared with its own range and the two beside it, and
 what all curves found is merged and ranked by the exact cosine.
 
-How wide the ranges must be depends on the data, so it is measured: brute force finds the true
-neighbours of a few probe queries, and the narrowest ranges that reach the wanted recall are used.
+How many curves and how wide ranges it takes depends on the data, so it is measured: brute force
+finds the true neighbours of a few probe queries, which gives the narrowest ranges that reach the
+wanted recall with each number of curves. Every curve moves all vectors once, so more curves are
+used only where they save many comparisons.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.frames import join_stored
 from cohortlens.llm.hilbert import Curve
 from cohortlens.llm.words import mix
 from cohortlens.workspace import as_table
@@ -28,18 +32,22 @@ from cohortlens.workspace import as_table
 RESULT = "query_id long, rank int, vec_id long, score double"
 _FOUND = "query_id long, vec_id long, score double"
 _PLACED = "curve int, range int, lane int, is_query boolean, vec_id long, embedding {vector}"
+_LANE = ("curve", "range", "lane")
 _BLOCK_ROWS = 4096
 _LANE_ROWS = 16_384
 _MATRIX_CELLS = 2**21
+# Fewer curves are preferred as long as they need at most this many times the fewest comparisons.
+_TOLERATED_WORK = 2
 
 
 @dataclass(frozen=True)
 class CurveSearch:
     """Finds the `k` nearest rows of `vec_id` and `embedding` for each row of a table of queries.
 
-    The curves are fitted on at most `sample_rows` rows and the recall measured on at most `probes`
-    queries; every row is indexed. Results have `query_id`, `rank` from 1, `vec_id` and the cosine
-    as `score`, nearest first and ties to the smaller id. A query never finds its own id.
+    From `min_curves` to `curves` curves are used. They are fitted on at most `sample_rows` rows and
+    the recall is measured on at most `probes` queries; every row is indexed. Results have
+    `query_id`, `rank` from 1, `vec_id` and the cosine as `score`, nearest first and ties to the
+    smaller id. A query never finds its own id.
 
     Rows take no part if their id or vector is null, or the vector is zero, has a null or non-finite
     component, or is not of the most common length. A repeated row counts once, and an id with
@@ -52,6 +60,11 @@ class CurveSearch:
     target_recall: float = 0.97
     sample_rows: int = 16_384
     probes: int = 256
+    min_curves: int = 4
+
+    def __post_init__(self):
+        if self.k < 1 or not 1 <= self.min_curves <= self.curves:
+            raise ValueError("k must be positive, and min_curves from 1 to curves")
 
     def nearest(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
         """The neighbours that the curves find."""
@@ -63,8 +76,10 @@ class CurveSearch:
         ids, matrix = _arrays(sample)
         curves = [Curve.fit(_units(matrix), seed) for seed in range(self.curves)]
         landmarks = [np.sort(curve.keys(_units(matrix), ids)) for curve in curves]
-        width = self._calibrate(rows, probes, curves, landmarks)
-        borders = [keys[width : len(keys) - width // 2 : width] for keys in landmarks]
+        places = self._neighbour_places(rows, probes, curves, landmarks)
+        n_curves, width = self.layout(*places, len(ids))
+        curves = curves[:n_curves]
+        borders = [keys[width : len(keys) - width // 2 : width] for keys in landmarks[:n_curves]]
         lanes = math.ceil(rows.count() * width / len(ids) / _LANE_ROWS)
         k = self.k
 
@@ -73,29 +88,61 @@ class CurveSearch:
                 for first in range(0, batch.num_rows, _BLOCK_ROWS):
                     yield from _place(batch.slice(first, _BLOCK_ROWS), curves, borders, lanes)
 
-        def compare(group: pa.Table) -> pa.Table:
-            is_query = group["is_query"]
-            return _best(group.filter(is_query), group.filter(pc.invert(is_query)), k)
-
         both = rows.withColumn("is_query", F.lit(False)).unionByName(
             asked.withColumn("is_query", F.lit(True))
         )
         schema = _PLACED.format(vector=both.schema["embedding"].dataType.simpleString())
-        ranges = both.mapInArrow(place, schema).repartitionByRange("curve", "range", "lane")
-        return self._ranked(ranges.groupBy("curve", "range", "lane").applyInArrow(compare, _FOUND))
+        ranges = both.mapInArrow(place, schema).repartitionByRange(*_LANE)
+        in_lanes = ranges.sortWithinPartitions(*_LANE, "is_query")
+        return self._ranked(in_lanes.mapInArrow(lambda batches: _compare(batches, k), _FOUND))
+
+    def layout(self, asking: np.ndarray, answering: np.ndarray, n_sample: int) -> tuple[int, int]:
+        """The number of curves to use, and the sample rows per key range.
+
+        `asking` and `answering` have a row per curve and a column per pair of a probe and a true
+        neighbour, and say how many of the `n_sample` rows come before each of the two.
+        """
+        widths = dict.fromkeys(range(self.min_curves, len(asking) + 1), n_sample)
+        width = self.k + 1
+        while width < n_sample and asking.size:
+            met = np.logical_or.accumulate(np.abs(asking // width - answering // width) <= 1)
+            for count in widths:
+                if met[count - 1].mean() >= self.target_recall:
+                    widths[count] = min(widths[count], width)
+            width = math.ceil(1.15 * width)
+        least = min(count * width for count, width in widths.items())
+        return next(pair for pair in widths.items() if math.prod(pair) <= _TOLERATED_WORK * least)
 
     def _prepare(self, vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Usable rows and queries. Of equal vectors only the `k` + 1 smallest ids can be found."""
+        """The usable rows and queries, stored."""
         rows, asked = _usable(vectors), _usable(queries)
         lengths = rows.groupBy(F.size("embedding").alias("length")).count()
         common = lengths.orderBy(F.desc("count"), "length").first()
         fits = F.size("embedding") == (common.length if common else 0)
-        among_equals = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        rows = rows.where(fits).distinct().withColumn("place", among_equals)
-        return (
-            as_table(rows.where(F.col("place") <= self.k + 1).drop("place")),
-            as_table(asked.where(fits).distinct()),
+        rows, asked = self._first_copies(rows.where(fits)), asked.where(fits).distinct()
+        return as_table(rows), as_table(asked)
+
+    def _first_copies(self, rows: DataFrame) -> DataFrame:
+        """Of equal vectors only the `k` + 1 smallest ids can be found, so only those are kept.
+
+        Copies are told by 96 bits of hash, which saves shuffling the vectors that have none.
+        """
+        hashes = ["long_hash", "short_hash"]
+        hashed = rows.withColumns(dict(zip(hashes, (F.xxhash64("embedding"), F.hash("embedding")))))
+        by_id = F.row_number().over(Window.partitionBy(*hashes).orderBy("vec_id"))
+        copied = as_table(
+            hashed.groupBy(*hashes, "vec_id")
+            .count()
+            .withColumn("place", by_id)
+            .where(F.col("place") <= self.k + 1)
+            .groupBy(*hashes)
+            .agg(F.max("vec_id").alias("last_id"), F.sum("count").alias("copies"))
+            .where(F.col("copies") > 1)
         )
+        n_copied = copied.count()
+        alone = join_stored(hashed, copied, hashes, "left_anti", n_copied)
+        first = join_stored(hashed, copied, hashes, "inner", n_copied).where("vec_id <= last_id")
+        return alone.select(*rows.columns).unionByName(first.select(*rows.columns).distinct())
 
     def _ranked(self, found: DataFrame) -> DataFrame:
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -103,10 +150,10 @@ class CurveSearch:
         ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= self.k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
-    def _calibrate(
+    def _neighbour_places(
         self, rows: DataFrame, probes: pa.Table, curves: list[Curve], landmarks: list[np.ndarray]
-    ) -> int:
-        """The fewest sample rows per key range with which the probes reach the wanted recall."""
+    ) -> list[np.ndarray]:
+        """Where on each curve the probes lie, and where their true neighbours do."""
         k = self.k
 
         def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,26 +162,18 @@ class CurveSearch:
 
         truth = self._ranked(rows.mapInArrow(brute_force, _FOUND))
         pairs = rows.join(F.broadcast(truth), "vec_id").toArrow()
-        n_sample = len(landmarks[0])
         if not pairs.num_rows:
-            return n_sample
+            return [np.zeros((len(curves), 0), np.int64)] * 2
         asking = probes.take(
             pc.index_in(pairs["query_id"], value_set=probes["vec_id"].combine_chunks())
         )
-        places = [
+        return [
             np.array([
                 np.searchsorted(keys, curve.keys(_units(matrix), ids), "right")
                 for curve, keys in zip(curves, landmarks)
             ])
             for ids, matrix in map(_arrays, (asking, pairs))
         ]
-        width = k + 1
-        while width < n_sample:
-            met = (np.abs(places[0] // width - places[1] // width) <= 1).any(axis=0)
-            if met.mean() >= self.target_recall:
-                break
-            width = math.ceil(1.15 * width)
-        return width
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -192,8 +231,28 @@ def _place(
         yield placed.filter((target >= 0) & (target <= len(limits)))
 
 
+def _compare(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The nearest rows in each lane. Its rows come first and are held; its queries stream by."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            keys = np.column_stack([np.asarray(batch[name]) for name in (*_LANE, "is_query")])
+            starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+            for first, end in pairwise([*starts, batch.num_rows]):
+                yield keys[first].tolist(), batch.slice(first, end - first)
+
+    held_lane = held = None
+    for (*lane, is_query), run in groupby(runs(), lambda keyed: keyed[0]):
+        parts = (part for _, part in run)
+        if not is_query:
+            held_lane, held = lane, pa.Table.from_batches(parts)
+        elif lane == held_lane:
+            for part in parts:
+                yield from _best(pa.table(part), held, k).to_batches()
+
+
 def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` nearest rows.
+    """Each query's `k` nearest rows, and one more for each row that repeats an id.
 
     A matrix product rounds differently from block to block, so it only makes the short list. The
     scores are then worked out pair by pair, which gives a pair the same bits wherever it is met.
@@ -202,6 +261,7 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     if queries.num_rows and rows.num_rows:
         ids, matrix = _arrays(rows)
         units, at_once = _units(matrix), max(_MATRIX_CELLS // len(ids), 1)
+        k += len(ids) - len(np.unique(ids))
         for first in range(0, queries.num_rows, at_once):
             query_ids, asked = _arrays(queries.slice(first, at_once))
             rough = _units(asked) @ units.T

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cohortlens.llm.frames import BATCH_BYTES_SETTING, BROADCAST_ROWS_SETTING
 from cohortlens.llm.hilbert import hilbert_keys
 from cohortlens.llm.jobs import nearest_embeddings
 from cohortlens.llm.neighbours import CurveSearch
@@ -65,6 +66,32 @@ def test_recall_holds_beyond_the_probes_with_clusters_and_copies(spark):
     ) >= 0.9
 
 
+def test_more_curves_are_used_only_where_they_save_comparisons():
+    asking = np.zeros((8, 100), np.int64)
+    assert CurveSearch(curves=8).layout(asking, asking + 3, 1000) == (4, 6)
+    # Each neighbour is close on one curve only, and far away on all the others.
+    answering = np.where(np.arange(8)[:, None] == np.arange(100) % 8, 3, 900)
+    assert CurveSearch(curves=8).layout(asking, answering, 1000) == (8, 6)
+
+
+def test_results_do_not_depend_on_batches_or_broadcasts(spark, configure):
+    matrix = np.random.default_rng(2).normal(size=(300, 8))
+    matrix[:100] = matrix[0]
+    table = spark.createDataFrame(pa.table({"vec_id": range(300), "embedding": matrix.tolist()}))
+    table = table.union(table.where("vec_id % 7 = 0"))
+    whole = sorted(CurveSearch().nearest(table, table).collect())
+    assert recall(whole, matrix, 1) >= 0.9
+    configure({BATCH_BYTES_SETTING: 2000, BROADCAST_ROWS_SETTING: 0})
+    assert sorted(CurveSearch().nearest(table, table).collect()) == whole
+
+
+def test_an_id_with_many_vectors_does_not_crowd_out_the_others(spark):
+    rows = [(0, [1.0, 0.0]), *((1, [1.0, step / 100]) for step in range(1, 9))]
+    table = spark.createDataFrame([*rows, (2, [1.0, 1.0]), (3, [0.0, 1.0])], VECTORS)
+    found = CurveSearch(k=3).nearest(table, table.where("vec_id = 0")).orderBy("rank")
+    assert [row.vec_id for row in found.collect()] == [1, 2, 3]
+
+
 def test_odd_rows(spark):
     rows = [
         (0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [2.0, 0.0]), (-3, [1e300, 0.0]), (4, [0.0, 1.0]),
