@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import skew_join
@@ -129,25 +129,30 @@ def _sweep(
     fitted: dict[str, DataFrame] = {}
     relaxation, largest_steps = 1.0, []
     for _ in range(max_sweeps):
-        progress = []
         for side, table in tables.items():
-            seen = Observation()
             moved = _newton_step(observations, attach, fitted, side, model, penalty, relaxation)
-            moved = moved.observe(
-                seen, F.max(F.abs("step")).alias("step"), F.max("curvature").alias("curvature")
-            )
-            table.replace(moved.drop("step", "curvature"))
+            table.replace(moved)
             fitted[side] = table.read()
-            progress.append(seen.get)
-        largest_steps.append(max(side.get("step") or 0 for side in progress))
+        largest_step, curvature = _progress(fitted)
+        largest_steps.append(largest_step)
         # A plain sweep removes at least penalty / (penalty + curvature) of any error.
-        curvature = min(side.get("curvature") or 0 for side in progress)
         if largest_steps[-1] <= max(tolerance * penalty / (penalty + curvature) / 2, _NOISE_STEP):
-            return Effects(fitted[STUDENT], fitted[ASSESSMENT])
+            settled = {side: effects.drop("step", "curvature") for side, effects in fitted.items()}
+            return Effects(settled[STUDENT], settled[ASSESSMENT])
         relaxation = _next_relaxation(relaxation, largest_steps)
     raise RuntimeError(f"The effects did not settle in {max_sweeps} sweeps")
 
 
+def _progress(fitted: dict[str, DataFrame]) -> tuple[float, float]:
+    """The largest step of a sweep, and the smaller of the two sides' largest curvatures."""
+    students, assessments = (
+        fitted[side].select("step", F.col("curvature").alias(side)) for side in EFFECT
+    )
+    both = students.unionByName(assessments, allowMissingColumns=True)
+    step, curvature = both.agg(F.max(F.abs("step")), F.least(*map(F.max, EFFECT))).first()
+    return step or 0, curvature or 0
+
+
 def _newton_step(
     observations: DataFrame,
     attach: Attach,

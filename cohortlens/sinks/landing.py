@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import LANDED_SUFFIX, base_name, contained
@@ -38,9 +38,8 @@ class Landing:
 
     def report_damage(self, path: str) -> None:
         """Export the list of damaged archives and warn if there are any."""
-        exported = Observation()
-        export_csv(self.damaged.observe(exported, F.count("*").alias("rows")), path)
-        if count := exported.get.get("rows"):
+        export_csv(self.damaged, path)
+        if count := self.damaged.count():
             log.warning("%d damaged archive(s) were not landed; see %s", count, path)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,13 +47,14 @@ class DeliveredFiles:
         self._path = path
         self._pattern = pattern
         self._strict = strict
-        self._headers, summary = self._read_headers()
-        self.found = bool(summary.get("files"))
-        self._layout_bytes = summary.get("bytes") or 0
-        self._has_colons = bool(summary.get("colons"))
-        self._width = summary.get("width") or 1
-        is_shared = summary.get("first") == summary.get("last") and not self._has_colons
-        self._shared_names = _plain_names(summary.get("first")) if is_shared else None
+        self._headers = as_table(self._read_headers())
+        summary = _summarise(self._headers)
+        self.found = summary.files > 0
+        self._layout_bytes = summary.bytes or 0
+        self._has_colons = summary.colons > 0
+        self._width = summary.width or 1
+        is_shared = summary.first == summary.last and not self._has_colons
+        self._shared_names = _plain_names(summary.first) if is_shared else None
 
     def records(self, schema: StructType) -> DataFrame:
         """Each record's `file_name`, its columns of `schema`, `bad_fields` and `raw_text`.
@@ -83,7 +84,7 @@ class DeliveredFiles:
             return text
         return csv_text.read_number(text, field.dataType, not self._strict).alias(field.name)
 
-    def _read_headers(self) -> tuple[DataFrame, dict]:
+    def _read_headers(self) -> DataFrame:
         listing = (
             self._spark.read.format("binaryFile")
             .load(self._path, pathGlobFilter=self._pattern)
@@ -91,7 +92,7 @@ class DeliveredFiles:
             .coalesce(shuffle_partitions(self._spark))
         )
         header = F.col("header").cast("string")
-        headers = for_each_file(
+        return for_each_file(
             listing, files.read_header, "file_id string, location string, header binary"
         ).select(
             "file_id",
@@ -100,17 +101,6 @@ class DeliveredFiles:
             header.alias("header"),
             csv_text.header_names(header).alias("names"),
         )
-        summary = Observation()
-        layout = F.concat_ws("", "file_id", "file_name", "header")
-        figures = (
-            F.count("*").alias("files"),
-            F.sum(F.octet_length(layout) + 64).alias("bytes"),
-            F.count_if(F.col("file_name").contains(":")).alias("colons"),
-            F.max(F.array_size("names")).alias("width"),
-            F.min("header").cast("binary").alias("first"),
-            F.max("header").cast("binary").alias("last"),
-        )
-        return as_table(headers.observe(summary, *figures)), summary.get
 
     def _by_own_header(self, names: Sequence[str]) -> DataFrame:
         positions = ((F.array_position("names", n) - 1).cast("int").alias(n) for n in names)
@@ -158,6 +148,19 @@ class DeliveredFiles:
         )
 
 
+def _summarise(headers: DataFrame) -> Row:
+    """The figures of all files' headers that decide how their records are read."""
+    layout = F.concat_ws("", "file_id", "file_name", "header")
+    return headers.agg(
+        F.count("*").alias("files"),
+        F.sum(F.octet_length(layout) + 64).alias("bytes"),
+        F.count_if(F.col("file_name").contains(":")).alias("colons"),
+        F.max(F.array_size("names")).alias("width"),
+        F.min("header").cast("binary").alias("first"),
+        F.max("header").cast("binary").alias("last"),
+    ).first()
+
+
 def _plain_names(header: bytes | None) -> list[str] | None:
     """The names in a header, if they can all serve as Spark column names as they are."""
     text = bytes(header or b"").decode(errors="replace")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import base_name
@@ -30,13 +30,11 @@ def find_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     location, is_folder = F.col("location"), F.col("is_folder")
     folders, levels = spark.range(1, numPartitions=1).select(F.lit(top).alias("location")), []
     while True:
-        seen = Observation()
         entries = for_each_file(folders, files.list_entries, _ENTRY)
-        entries = entries.where(is_folder | location.endswith(suffix))
-        levels.append(as_table(entries.observe(seen, F.count_if(is_folder).alias("folders"))))
-        if not (count := seen.get.get("folders")):
-            break
+        levels.append(as_table(entries.where(is_folder | location.endswith(suffix))))
         folders = levels[-1].where(is_folder).select(location)
+        if not (count := folders.count()):
+            break
         folders = folders.repartition(min(count, shuffle_partitions(spark)))
     below_top = F.substring(location, len(top.rstrip("/")) + 2, 2**31 - 1)
     path = F.when(location == top, base_name(location)).otherwise(below_top)
