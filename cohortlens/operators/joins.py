@@ -9,7 +9,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+
+def spare_name(name: str, *tables: DataFrame) -> str:
+    """`name`, changed if need be so that none of the tables has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def skew_join(
@@ -25,10 +31,11 @@ def skew_join(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     key_hash = F.hash(*(F.col(key).cast(other.schema[key].dataType) for key in keys))
+    hashed = spare_name("_key_hash", rows, other)
     return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(other.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-        .drop(_KEY_HASH)
+        rows.withColumn(hashed, key_hash)
+        .join(other.withColumn(hashed, key_hash), [*keys, hashed], how)
+        .drop(hashed)
     )
 
 

@@ -48,6 +48,12 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(skewed):
     assert shares(skew_join(skewed, totals, "key")) < 0.15
 
 
+def test_a_skew_join_keeps_columns_that_are_named_like_its_own(spark):
+    left = spark.sql("SELECT 1 AS key, 'left' AS _key_hash")
+    right = spark.sql("SELECT 1 AS key, 'right' AS _KEY_HASH_")
+    assert_rows(skew_join(left, right, "key"), [(1, "left", "right")])
+
+
 def test_a_hot_group_is_walked_by_many_tasks(skewed):
     walked = in_order(skewed, ["key"], ["id"], nearby=lambda w: {"before": F.lag("id").over(w)})
     assert largest_task_share(walked.where(F.col("before") + F.col("seq") > 0)) < 0.25
