@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library imports this package. The functions that it runs inside tasks travel
-with the task, so executors need only PySpark, PyArrow, NumPy, pandas and, to pack, `tokenizers`.
+with the task, so executors need only PySpark, PyArrow, NumPy, pandas and the two tokenizer
+libraries, `tokenizers` and `sentencepiece`.
 """
 
 import sys

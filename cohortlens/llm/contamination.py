@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import spare_name, text_or_empty, use_small_batches
+from cohortlens.llm.frames import text_or_empty, use_small_batches
 from cohortlens.llm.words import Words, ranges, run_hashes, text_blocks
+from cohortlens.operators.joins import spare_name
 
 SEED_WORDS = 4
 _FILTER_MASK = np.uint64((1 << 20) - 1)
@@ -158,7 +159,7 @@ class Decontamination:
 
     def remove(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that hold no item, with all their columns."""
-        found = spare_name(documents, "found")
+        found = spare_name("found", documents)
         for items in self._blocks(benchmark):
             searched = documents.withColumn(found, self._search(documents, items))
             documents = searched.where(F.size(found) == 0).drop(found)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,19 +42,25 @@ def is_held_out(folds: int) -> Column:
     return fold.eqNullSafe(1)
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """`name`, changed if need be so that `rows` has no such column."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def own_columns(rows: DataFrame) -> list[Column]:
     """All columns of `rows` in order, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
+def vector_sum(rows: DataFrame, column: str, size: int) -> np.ndarray:
+    """The sum of the arrays in `column`, none longer than `size`. Only the sum is fetched."""
+    entries = rows.select(F.posexplode(column).alias("place", "entry")).where(F.col("entry") != 0)
+    places, sums = (c.to_numpy() for c in entries.groupBy("place").sum("entry").toArrow().columns)
+    total = np.zeros(size, sums.dtype)
+    total[places] = sums
+    return total
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that are sent to every task."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def join_stored(
     rows: DataFrame,
     table: DataFrame,
@@ -66,7 +73,6 @@ def join_stored(
     The table is counted, unless `table_rows` gives its size, and broadcast only if it is within
     `spark.cohortlens.broadcastRows`. Beyond that both sides are shuffled, with hot keys split.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if (table.count() if table_rows is None else table_rows) <= limit:
+    if (table.count() if table_rows is None else table_rows) <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
     return skew_join(rows, table, keys, how)

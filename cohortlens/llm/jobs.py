@@ -7,13 +7,16 @@ job reads only those it needs. A job that writes files takes an `output_dir`.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.alignment import TokenAlignment
 from cohortlens.llm.chat import ChatTemplate
 from cohortlens.llm.contamination import Decontamination
 from cohortlens.llm.frames import is_held_out, join_stored, read_table, text_or_empty
+from cohortlens.llm.grid import whitened_on_grid
 from cohortlens.llm.near_duplicates import NearDuplicates
 from cohortlens.llm.neighbours import CurveSearch
 from cohortlens.llm.packing import Packing
@@ -21,6 +24,7 @@ from cohortlens.llm.ppm import LanguageModel
 from cohortlens.llm.secret_scan import LIVE, SecretScan
 from cohortlens.llm.sharding import SHARD_BYTES, write_shards
 from cohortlens.llm.toxicity import THRESHOLD, ToxicityModel
+from cohortlens.llm.url_filter import ALLOW, BLOCK, UrlFilter
 from cohortlens.llm.warc import page_index, read_warc, write_warc
 from cohortlens.workspace import output_folder
 
@@ -29,6 +33,15 @@ TOXICITY_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+WHITENED_COMPONENTS = 4
+# Verdict, host and path of the rules that pages are judged by unless the caller has others.
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = QUERY_EVERY) -> DataFrame:
@@ -137,7 +150,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as pieces of 2048-token sequences. The folder defaults to `$TOKENIZER_DIR`."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer_file = _tokenizer_file(tokenizer_dir, TOKENIZER_FILE)
     return Packing().pack_documents(documents, tokenizer_file, END_OF_DOCUMENT_ID)
 
 
@@ -152,3 +165,29 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         "sequence_id",
         "offset",
     )
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, n_components: int = WHITENED_COMPONENTS
+) -> DataFrame:
+    """Every embedding's whitened coordinates on the leading components of the distinct ones."""
+    return whitened_on_grid(read_table(spark, data_dir, "embeddings"), n_components)
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES
+) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule of its own or through an alias."""
+    return UrlFilter.of(spark, rules).judge(read_table(spark, data_dir, "pages"))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens by two tokenizers line up, and how usual its links are."""
+    files = (_tokenizer_file(tokenizer_dir, name) for name in ALIGNED_TOKENIZER_FILES)
+    return TokenAlignment(read_table(spark, data_dir, "documents"), *files).by_document()
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

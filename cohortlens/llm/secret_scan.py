@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import join_stored, spare_name, text_or_empty
-from cohortlens.operators.joins import skew_join
+from cohortlens.llm.frames import join_stored, text_or_empty
+from cohortlens.operators.joins import skew_join, spare_name
 from cohortlens.workspace import as_table
 
 LIVE, SHARED, EXAMPLE = "live", "shared", "example"
@@ -101,7 +101,7 @@ class SecretScan:
 
         Overlapping spans become one placeholder. Texts with nothing to cut stay as they are.
         """
-        key, cuts = spare_name(documents, "row_key"), spare_name(documents, "cuts")
+        key, cuts = spare_name("row_key", documents), spare_name("cuts", documents)
         in_text = Window.partitionBy("row_key").orderBy("byte_start", "byte_end")
         cut_so_far = F.max("byte_end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
         table = as_table(

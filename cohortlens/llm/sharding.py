@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from cohortlens.llm.frames import join_stored, own_columns, spare_name, text_or_empty
+from cohortlens.llm.frames import join_stored, own_columns, text_or_empty
+from cohortlens.operators.joins import spare_name
 from cohortlens.workspace import as_table
 
 SHARD_BYTES = 64 * 2**20
@@ -78,7 +79,7 @@ def assign_shards(documents: DataFrame, directory: DataFrame, key: str = "doc_id
     rows = documents.drop("shard")
     # The directory is indexed by the bits that all shards have; an entry leads to a few shards.
     shallowest, entries = directory.agg(F.min("depth"), F.count("*")).first()
-    entry, address, choices = (spare_name(rows, name) for name in ("entry", "address", "choices"))
+    entry, address, choices = (spare_name(name, rows) for name in ("entry", "address", "choices"))
     index = directory.groupBy(
         _shift_right(F.col("shard"), F.col("depth") - (shallowest or 0)).alias(entry)
     ).agg(F.collect_list(F.struct("shard", "depth")).alias(choices))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.factorization import Bags, FactorizationMachine, term_bags
-from cohortlens.llm.frames import spare_name, text_or_empty, use_small_batches
+from cohortlens.llm.frames import text_or_empty, use_small_batches
 from cohortlens.llm.words import offsets_of, text_blocks
+from cohortlens.operators.joins import spare_name
 from cohortlens.workspace import as_table
 
 THRESHOLD = 0.7
@@ -92,7 +93,7 @@ class ToxicityModel:
 
     def remove(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score under `threshold`, with all their columns."""
-        score = spare_name(documents, "score")
+        score = spare_name("score", documents)
         return documents.withColumn(score, self.score()).where(F.col(score) < threshold).drop(score)
 
 
