@@ -79,31 +79,39 @@ def pair_correlations(
     pair = ("first_assessment", "second_assessment")
     first = marks.withColumnsRenamed({ASSESSMENT: pair[0], "mark": "first_mark"})
     second = marks.withColumnsRenamed({ASSESSMENT: pair[1], "mark": "second_mark"})
-    x, y = F.col("first_mark"), F.col("second_mark")
-    terms = {"students": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
-    extremes = {"low_x": x, "low_y": y, "high_x": -x, "high_y": -y}
-
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in terms)
-        return rows.groupBy(*pair).agg(*sums, *(F.min(name).alias(name) for name in extremes))
+    marks_of = {"x": F.col("first_mark"), "y": F.col("second_mark")}
+    moments, students = ("xx", "yy", "xy"), F.col("students")
 
     def tally(pairs: DataFrame) -> DataFrame:
-        return merge(pairs.withColumns({**terms, **extremes}))
+        """Means, and sums of products about them. Raw sums of squares would cancel."""
+        return pairs.groupBy(*pair).agg(
+            F.count("*").alias("students"),
+            *(F.avg(mark).alias(name) for name, mark in marks_of.items()),
+            *((F.count("*") * F.covar_pop(*map(marks_of.get, m))).alias(m) for m in moments),
+            *(F.min(mark).alias(f"low_{name}") for name, mark in marks_of.items()),
+            *(F.max(mark).alias(f"high_{name}") for name, mark in marks_of.items()),
+        )
 
-    def moment(a: str, b: str) -> Column:
-        return F.col("students") * F.col(a + b) - F.col(a) * F.col(b)
+    def merged(moment: str) -> Column:
+        # A pair has two tallies at most. Their covariance is a quarter of the product of the
+        # distances between their means, and 0 for a single one.
+        weight = F.min(students) / F.sum(students) * F.max(students)
+        return F.sum(moment) + 4 * F.covar_pop(*moment) * weight
+
+    def mean(name: str) -> Column:
+        return F.sum(students * F.col(name)) / F.sum(students)
 
     once = F.col(pair[0]) < F.col(pair[1])
-    both_vary = F.least(*(-F.col(f"high_{a}") - F.col(f"low_{a}") for a in "xy")) > NOISE
-    pearson = F.try_divide(moment("x", "y"), F.sqrt(moment("x", "x") * moment("y", "y")))
+    both_vary = F.least(*(F.max(f"high_{a}") - F.min(f"low_{a}") for a in marks_of)) > NOISE
+    pearson = F.try_divide(merged("xy"), F.sqrt(merged("xx") * merged("yy")))
     return (
-        merge(shared_pairs(first, second, COHORT, pair, min_students, once, tally))
-        .where(F.col("students") >= min_students)
-        .select(
-            *pair,
-            "students",
-            (F.col("x") / F.col("students")).alias("first_mean"),
-            (F.col("y") / F.col("students")).alias("second_mean"),
+        shared_pairs(first, second, COHORT, pair, min_students, once, tally)
+        .groupBy(*pair)
+        .agg(
+            F.sum(students).alias("students"),
+            mean("x").alias("first_mean"),
+            mean("y").alias("second_mean"),
             F.when(both_vary, pearson).alias("correlation"),
         )
+        .where(students >= min_students)
     )

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import itertools
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.assessments.items import pair_correlations
 from cohortlens.operators.components import smallest_connected
 from cohortlens.operators.joins import skew_join
 from cohortlens.operators.ordered import HOT_GROUP_SETTING, in_order, value_ranks
 from cohortlens.operators.pairs import fan_out, shared_pairs
+from tests import school
 from tests.compare import assert_rows
 
 
@@ -147,3 +150,19 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark):
     assert_rows(
         smallest_connected(spark.createDataFrame(edges, "a int, b int"), "a", "b"), expected
     )
+
+
+@pytest.mark.parametrize("hot_rows", [1, 100_000])
+def test_marks_that_hardly_differ_keep_their_correlation(spark, configure, hot_rows):
+    configure({HOT_GROUP_SETTING: hot_rows})
+    steps = [list(range(40)), [step + 9 * (step % 4) for step in range(40)]]
+    rows = [
+        {"id_assessment": assessment, "id_student": student, "score": 66.6666666 + step / 1e6}
+        for assessment, own in enumerate(steps)
+        for student, step in enumerate(own)
+    ]
+    catalog = [{"id_assessment": a, "code_module": "A", "code_presentation": "B"} for a in (0, 1)]
+    tables = (("submissions", rows), ("assessment_catalog", catalog))
+    (found,) = pair_correlations(*(school.frame(spark, *table) for table in tables)).collect()
+    assert found.students == 40
+    assert found.correlation == pytest.approx(statistics.correlation(*steps), abs=1e-7)
