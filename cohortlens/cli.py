@@ -1,4 +1,4 @@
-"""The command line: `refresh` for the whole run, `run` for one job and `list` to see them all."""
+"""The command line: `refresh` for the whole run, `audit` for its tables, and `run` for one job."""
 
 from __future__ import annotations
 
@@ -14,9 +14,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from cohortlens import registry
-from cohortlens.plans.refresh import MissingInput, refresh
+from cohortlens.plans.published import BRANCHES
+from cohortlens.plans.refresh import MissingInput, refresh, row_counts
 from cohortlens.session import build_session
 from cohortlens.sinks.jdbc import JdbcWarehouse
+from cohortlens.sinks.stored import MissingTable
 from cohortlens.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 from cohortlens.sources.archives import find_archives
 
@@ -54,9 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--archives", required=True, help="a zip file, or a folder with zip files")
     whole.add_argument("--landing", required=True, help="folder for the landed CSV files")
     whole.add_argument("--staging", required=True, help="folder for staged reports and run records")
-    whole.add_argument("--warehouse", required=True, help="folder for the tables, or a JDBC URL")
-    whole.add_argument("--database", help="also name the folder's tables in this catalog database")
-    whole.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
+    _add_warehouse_options(whole)
+    whole.add_argument("--single-files", action="store_true", help="stage each report as one file")
     whole.add_argument("--resume", metavar="RUN_ID", help="carry on a run that was stopped")
     whole.add_argument(
         "--retry-delay",
@@ -65,9 +66,21 @@ def _parser() -> argparse.ArgumentParser:
         help="seconds before a failed task is tried again (default %(default)s)",
     )
     whole.set_defaults(command=_refresh)
+
+    audit = commands.add_parser("audit", help="count the rows of published tables where they are")
+    _add_warehouse_options(audit)
+    published = [branch.table.name for branch in BRANCHES]
+    audit.add_argument("tables", nargs="*", default=published, help="default: the three reports")
+    audit.set_defaults(command=_audit)
     return parser
 
 
+def _add_warehouse_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="folder of the tables, or a JDBC URL")
+    command.add_argument("--database", help="catalog database that names the folder's tables")
+    command.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -108,7 +121,13 @@ def _refresh(options: argparse.Namespace) -> int:
     problems = []
     try:
         outcome = refresh(
-            archives, options.landing, options.staging, warehouse, run_id, options.retry_delay
+            archives,
+            options.landing,
+            options.staging,
+            warehouse,
+            run_id,
+            options.retry_delay,
+            single_files=options.single_files,
         )
     except MissingInput as failure:
         outcome, problems = failure.outcome, [str(failure)]
@@ -119,6 +138,16 @@ def _refresh(options: argparse.Namespace) -> int:
     return 1 if problems else 0
 
 
+def _audit(options: argparse.Namespace) -> int:
+    try:
+        counts = row_counts(_warehouse(build_session(), options), options.tables)
+    except MissingTable as failure:
+        print(failure)
+        return 1
+    counts.show(len(options.tables), truncate=False)
+    return 0
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.warehouse.startswith("jdbc:"):
         file = options.jdbc_properties

@@ -26,6 +26,20 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.unionByName(damaged, allowMissingColumns=True)
 
 
+def archive_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each file lies in its undamaged drop, how it is packed, and which share reads it."""
+    members = archives.inspect(Tables(spark, data_dir).archives).members
+    return members.select(
+        *archives.MEMBER,
+        F.col("extent.offset").alias("header_offset"),
+        F.col("extent.packed").alias("packed_bytes"),
+        "size_bytes",
+        "extent.method",
+        F.col("extent.crc").alias("crc32"),
+        "share",
+    )
+
+
 def unpacked_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpacked bytes of every file inside the undamaged drops, block by block."""
     return archives.unpack(Tables(spark, data_dir).archives)

@@ -2,6 +2,9 @@
 
 They stage CSV under `<output_dir>/staging` and keep their tables under `<output_dir>/warehouse`.
 A refused load or a missing input is logged, and the job returns the table with the rows it had.
+
+Jobs on a database use the one at `url` or in the setting `spark.cohortlens.jdbcUrl`. In local mode
+an embedded one stands in for it.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +26,10 @@ from cohortlens.reports import standard
 from cohortlens.schemas import ASSESSMENT, ASSESSMENT_CATALOG, pick
 from cohortlens.sinks.exports import export_csv
 from cohortlens.sinks.jdbc import JdbcWarehouse, embedded_warehouse
+from cohortlens.sinks.single_file import LINE_END, export_csv_file
 from cohortlens.sinks.warehouse import CatalogWarehouse, FolderWarehouse, TableSpec, Warehouse
-from cohortlens.sources.csv_files import read_inferred, read_staged
+from cohortlens.sources.csv_files import read_inferred
+from cohortlens.sources.quoted_csv import read_export, read_staged
 from cohortlens.sources.tables import Tables
 from cohortlens.workspace import as_table, output_folder
 
@@ -60,7 +65,7 @@ def warehouse_plain_read(
         _loaded(
             partial(loads.publish, report), PASS_RATES.table, _warehouse(spark, output), times=1
         )
-    return spark.read.parquet(f"{output}/warehouse/{PASS_RATES.table.name}")
+    return spark.read.parquet(_warehouse(spark, output).address(PASS_RATES.table.name))
 
 
 def warehouse_row_audit(
@@ -147,12 +152,9 @@ def warehouse_database_round_trip(
 ) -> DataFrame:
     """Publish the mean scores to a database in one transaction and scan them back.
 
-    The database is the one at `url` or in the setting `spark.cohortlens.jdbcUrl`; in local mode
-    an embedded one stands in for it. NaN and infinite means are left out, as not every database
-    stores them.
+    NaN and infinite means are left out, as not every database stores them.
     """
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    warehouse = JdbcWarehouse(spark, url, properties) if url else embedded_warehouse(spark)
+    warehouse = _database(spark, url, properties)
     report = _report(spark, data_dir, MEAN_SCORES).where(is_finite(F.col("mean_score")))
     spec = published.WIDE_MEAN_SCORES
     text = as_table(report).select(*loads.text_columns(spec))
@@ -161,6 +163,61 @@ def warehouse_database_round_trip(
     return warehouse.read(spec)
 
 
+def database_publish_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Publish all three reports to a database and have it count the rows that it stored."""
+    output = output_folder(spark, output_dir)
+    return _publish_all(spark, data_dir, output, _database(spark, url, properties))
+
+
+def database_range_scan(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Copy all scores to a database, then rate the assessments from a scan of it in key ranges."""
+    warehouse, spec = _database(spark, url, properties), published.SUBMISSION_SCORES
+    warehouse.create(spec)
+    warehouse.replace(spec, Tables(spark, data_dir).submissions)
+    return standard.assessment_difficulty(warehouse.read(spec))
+
+
+def report_single_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver each report as the one file `<output_dir>/<name>/<name>_data.csv` and read it back.
+
+    `count_sum` adds up the count that each record rests on: pairs, students or scores.
+    """
+    output, summaries = output_folder(spark, output_dir), []
+    for branch, count in zip(BRANCHES, ("num_assessments", "total_students", "num_submissions")):
+        report, path = _report(spark, data_dir, branch), f"{output}/{branch.file}"
+        export_csv_file(report, path)
+        summaries.append(
+            read_export(spark, path, report.schema, LINE_END).agg(
+                F.lit(branch.file).alias("path"),
+                F.count("*").alias("records"),
+                F.coalesce(F.sum(count), F.lit(0)).alias("count_sum"),
+            )
+        )
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def catalog_file_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the whole catalog as one CSV file, line breaks in titles and all, and read it back."""
+    path = f"{output_folder(spark, output_dir)}/assessment_catalog.csv"
+    export_csv_file(Tables(spark, data_dir).catalog, path)
+    return read_export(spark, path, ASSESSMENT_CATALOG, LINE_END)
+
+
 def csv_export_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -219,7 +276,14 @@ def _report(spark: SparkSession, data_dir: str, branch: Branch) -> DataFrame:
     return branch.report(tables.submissions, tables.enrolments)
 
 
-def _warehouse(spark: SparkSession, output: str) -> Warehouse:
+def _database(
+    spark: SparkSession, url: str | None, properties: Mapping[str, str] | None
+) -> JdbcWarehouse:
+    url = url or spark.conf.get(JDBC_URL_SETTING, None)
+    return JdbcWarehouse(spark, url, properties) if url else embedded_warehouse(spark)
+
+
+def _warehouse(spark: SparkSession, output: str) -> FolderWarehouse:
     return FolderWarehouse(spark, f"{output}/warehouse")
 
 
@@ -270,7 +334,5 @@ def _publish_all(
     tables = Tables(spark, data_dir)
     staging = f"{output}/staging"
     journal = Journal(spark, f"{staging}/runs/{uuid.uuid4().hex}")
-    outcome = refresh.publish_reports(
-        tables.submissions, tables.enrolments, staging, warehouse, journal, BRANCHES
-    )
-    return outcome.audit.select("table_name", "row_count")
+    refresh.publish_reports(tables.submissions, tables.enrolments, staging, warehouse, journal)
+    return refresh.row_counts(warehouse, [branch.table.name for branch in BRANCHES])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.sinks.warehouse import Field, TableSpec, Warehouse
-from cohortlens.sources.csv_files import read_staged
+from cohortlens.sources.quoted_csv import read_staged
 from cohortlens.workspace import materialise
 
 

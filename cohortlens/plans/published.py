@@ -59,23 +59,40 @@ WIDE_MEAN_SCORES = TableSpec(
     ),
 )
 
+# The scores themselves, for users who query them in a database.
+SUBMISSION_SCORES = TableSpec(
+    "submission_scores",
+    (
+        Field("id_assessment", LongType(), optional=True),
+        Field("id_student", LongType(), optional=True),
+        Field("score", DoubleType(), optional=True),
+    ),
+)
+
 
 @dataclass(frozen=True)
 class Branch:
-    """A `table`, the `report` of submissions and enrolments that fills it, and its main figure.
+    """A `report` of submissions and enrolments, the `table` that it fills, and its main figure.
 
     `needs` names the inputs that the report really reads.
     """
 
+    name: str
     table: TableSpec
     report: Callable[[DataFrame, DataFrame], DataFrame]
     measure: str
     needs: tuple[str, ...] = ("submissions", "enrolments")
 
+    @property
+    def file(self) -> str:
+        """The report's path, below any folder, when it is delivered as one file."""
+        return f"{self.name}/{self.name}_data.csv"
+
 
-MEAN_SCORES = Branch(STUDENT_MEAN_SCORES, standard.mean_scores, "mean_score")
-PASS_RATES = Branch(MODULE_PASS_RATES, standard.pass_rates, "pass_rate")
+MEAN_SCORES = Branch("mean_scores", STUDENT_MEAN_SCORES, standard.mean_scores, "mean_score")
+PASS_RATES = Branch("pass_rates", MODULE_PASS_RATES, standard.pass_rates, "pass_rate")
 DIFFICULTY = Branch(
+    "assessment_difficulty",
     ASSESSMENT_DIFFICULTY,
     lambda submissions, _: standard.assessment_difficulty(submissions),
     "avg_score",

@@ -22,6 +22,7 @@ PACKAGES = (
     "plans",
     "quality",
     "upkeep",
+    "privacy",
     "students",
     "cohorts",
     "assessments",

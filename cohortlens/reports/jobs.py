@@ -16,7 +16,7 @@ from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.reports import standard
 from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT, ENROLMENTS, MARK, STUDENT, SUBMISSIONS
 from cohortlens.sinks.exports import export_csv
-from cohortlens.sources.csv_files import read_export
+from cohortlens.sources.quoted_csv import read_export
 from cohortlens.sources.tables import Tables
 from cohortlens.sources.views import run_sql
 from cohortlens.workspace import output_folder

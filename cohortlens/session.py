@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+FILE_BLOCK_SETTING = "spark.cohortlens.fileBlockBytes"
+DEFAULT_FILE_BLOCK_BYTES = 128 * 2**20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,3 +47,13 @@ def defaults_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are few but each much work. Spark would merge them by their small size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def file_block_bytes(spark: SparkSession) -> int:
+    """The bytes of one large file that a task reads or writes."""
+    return int(spark.conf.get(FILE_BLOCK_SETTING, str(DEFAULT_FILE_BLOCK_BYTES)))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.folders import Folder
 
-# CSV fields may hold line breaks, so a reader cannot split a file; its size is limited instead.
+# CSV fields may hold line breaks, so most readers cannot split a file; its size is limited instead.
 MAX_CSV_ROWS_PER_FILE = 5_000_000
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def require_replaceable(spark: SparkSession, path: str, *own_names: str) -> None:
@@ -28,17 +29,8 @@ def export_csv(rows: DataFrame, path: str) -> None:
     Null becomes an empty field, quotes are doubled and spaces are kept. Without rows the folder
     holds just the header.
     """
-    _export(
-        rows,
-        path,
-        "csv",
-        header=True,
-        escape='"',
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=MAX_CSV_ROWS_PER_FILE,
-    )
+    layout = {"header": True, "lineSep": "\n", "maxRecordsPerFile": MAX_CSV_ROWS_PER_FILE}
+    _export(rows, path, "csv", **layout, **CSV_DIALECT)
 
 
 def export_json(rows: DataFrame, path: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The landing folder: one flat folder with the newest delivered version of each CSV file."""
+"""The landing folder: one flat folder with the newest delivered version of each CSV file.
+
+A file is copied by one task, unless it is larger than `spark.cohortlens.fileBlockBytes` and is not
+compressed where it comes from. Then many tasks copy a range each.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import LANDED_SUFFIX, base_name, contained
 from cohortlens.operators.joins import skew_join
-from cohortlens.session import shuffle_partitions
+from cohortlens.session import file_block_bytes, spread
+from cohortlens.sinks.assembly import assemble
 from cohortlens.sinks.exports import export_csv
-from cohortlens.sources.archives import MEMBER, SHARE, inspect, with_members
+from cohortlens.sources.archives import MEMBER, SHARE, in_ranges, inspect, with_members
 from cohortlens.sources.folders import Folder
 from cohortlens.sources.trees import find_files
 from cohortlens.tasks import files, zips
@@ -54,14 +59,19 @@ def winners(members: DataFrame) -> DataFrame:
 
 
 def land(
-    archives: DataFrame, folder: str, landed: DataFrame | None = None, withhold: str | None = None
+    archives: DataFrame,
+    folder: str,
+    landed: DataFrame | None = None,
+    withhold: str | None = None,
+    all_checksums: bool = True,
 ) -> Landing:
     """Unpack the CSV members of `archives`, unchanged, into `folder` under their base names.
 
     A file of the same name is replaced and nothing is removed. Given the manifest of what has
     `landed` before, a file is replaced only by a member of greater origin. Damaged archives land
     nothing and do not stop the others; a copy that fails does fail the job. Files whose names
-    start with `withhold` are not landed.
+    start with `withhold` are not landed. Without `all_checksums`, a file that was copied in ranges
+    is not read back for its `sha256`, which only one task could do.
     """
     contents = inspect(archives)
     chosen = winners(contents.members)
@@ -71,7 +81,7 @@ def land(
         held = landed.select("file_name", F.struct(*ORIGIN).alias("held"))
         is_newer = F.col("held").isNull() | (F.struct(*ORIGIN) > F.col("held"))
         chosen = as_table(chosen.join(held, "file_name", "left").where(is_newer).drop("held"))
-    return Landing(_copy(chosen, folder), contents.damaged)
+    return Landing(_copy(chosen, folder, all_checksums), contents.damaged)
 
 
 def unpack_tree(archives: DataFrame, root: str, subfolder: Column) -> Landing:
@@ -98,23 +108,40 @@ def land_tree(spark: SparkSession, root: str, folder: str) -> DataFrame:
     Of files with one name, that with the greatest path is `landed`. Each file found has a row with
     its `path`, `size_bytes` and `sha256`.
     """
-    found = find_files(spark, root, LANDED_SUFFIX).withColumn("name", base_name(F.col("path")))
-    best = found.groupBy("name").agg(F.max("path").alias("best"))
-    tasks = skew_join(found, best, "name").select(
-        "location", "path", (F.col("path") == F.col("best")).alias("landed")
-    )
+    path, is_large = F.col("path"), F.col("length") > file_block_bytes(spark)
+    found = find_files(spark, root, LANDED_SUFFIX).withColumn("file_name", base_name(path))
+    best = found.groupBy("file_name").agg(F.max(path).alias("best"))
+    ranked = skew_join(found, best, "file_name").withColumn("landed", path == F.col("best"))
+    tasks = ranked.where(~(is_large & F.col("landed"))).select("location", "path", "landed")
     target = Folder(spark, folder).create()
     with target.drafts() as prefix:
         copy = partial(files.land_found, target.location, prefix)
         schema = "path string, size_bytes bigint, sha256 string, landed boolean"
-        return as_table(for_each_file(tasks.repartition(shuffle_partitions(spark)), copy, schema))
+        copied = as_table(for_each_file(spread(tasks), copy, schema))
+    if found.where(is_large).isEmpty():
+        return copied
+    large = as_table(ranked.where(is_large & F.col("landed")).withColumn("start", F.lit(0)))
+    return copied.unionByName(_copy_in_ranges(large, folder).select(*copied.columns))
 
 
-def _copy(members: DataFrame, folder: str) -> DataFrame:
+def _copy(members: DataFrame, folder: str, all_checksums: bool = True) -> DataFrame:
     target = Folder(members.sparkSession, folder).create()
+    marked = members.withColumn("in_ranges", in_ranges(members.sparkSession))
     with target.drafts() as prefix:
         copy = partial(zips.copy_members, target.location, prefix)
-        return as_table(with_members(members, copy, MANIFEST))
+        rows = as_table(with_members(marked, copy, f"{MANIFEST}, location string, start bigint"))
+    is_left = F.col("start").isNotNull()
+    copied = rows.where(~is_left).drop("location", "start")
+    large = rows.where(is_left).drop("sha256").withColumnRenamed("size_bytes", "length")
+    if large.isEmpty():
+        return copied
+    return copied.unionByName(_copy_in_ranges(large, folder, all_checksums).select(*copied.columns))
+
+
+def _copy_in_ranges(sources: DataFrame, folder: str, checksums: bool = True) -> DataFrame:
+    """Make each `file_name` of `length` bytes from `start` of `location`; add size and checksum."""
+    pieces = sources.withColumn("offset", F.lit(0).cast("bigint"))
+    return sources.join(assemble(pieces, folder, checksums), "file_name")
 
 
 def stored_checksums(names: DataFrame, folder: str) -> DataFrame:

@@ -1,13 +1,9 @@
-"""Tables that any Parquet reader can open by one path that never changes.
+"""Parquet tables that ordinary readers open by one address, and that are replaced in one step.
 
-`<root>/<name>` holds exactly the current rows. New rows are written in full to the table's spare
-folder, `<root>/_<name>.spare`, and only then do the two folders trade names. So a failed write
-leaves the table as it was, the next write overwrites whatever it left, and there are never more
-than two copies. A table has one writer at a time.
-
-The trade is three renames, which are instant on HDFS and local disks. A reader that looks between
-the first two finds no table, never a mixed one; if the writer stops there, its next use of the
-table finishes the trade.
+A table has two copies. New rows are written in full to the idle one, and only then does a switch
+give readers that copy. So wherever a writer stops, readers get all the old rows or all the new
+ones, and the next write overwrites whatever it left. Reading writes nothing. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -18,70 +14,58 @@ from pyspark.sql.types import StructType
 
 from cohortlens.sinks.exports import write_parquet
 from cohortlens.sinks.stored import MissingTable, require_same_columns
+from cohortlens.sinks.switches import COPIES, Switch, path_switch
 from cohortlens.sources.folders import Folder
 
 _COLUMNS = "_columns.json"
 
 
 class PlainTable:
-    """A Parquet folder whose rows are replaced whole or not at all. Its columns never change."""
+    """A table whose rows are replaced whole or not at all. Its columns never change."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, switch: Switch | None = None):
         self.spark = spark
-        self._root = Folder(spark, root)
-        self._name, self._spare, self._outgoing = name, f"_{name}.spare", f"_{name}.outgoing"
-        self.location = f"{self._root.location}/{name}"
+        self.switch = switch or path_switch(spark, root, name)
+        self.address = self.switch.address
 
     def schema(self) -> StructType | None:
-        """The table's columns, or None if it does not exist. Another kind of folder is an error."""
-        self._finish_trade()
-        if not self._root.has(self._name):
-            return None
-        folder = Folder(self.spark, self.location)
-        if not folder.has(_COLUMNS):
-            raise FileExistsError(f"{self.location} exists and is no table of this library")
-        return StructType.fromJson(folder.read_record(_COLUMNS))
+        """The table's columns, or None if it does not exist. Anything else there is an error."""
+        copy = self.switch.current()
+        return None if copy is None else self._columns_in(self.switch.folder(copy))
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        if self.schema() is None:
+        if self.switch.current() is None:
             self.replace(self._no_rows(schema))
 
     def read(self) -> DataFrame:
         """The current rows. They must be used before the table is replaced again."""
-        if (schema := self.schema()) is None:
-            raise MissingTable(f"There is no table at {self.location}")
-        return self.spark.read.schema(schema).parquet(self.location)
+        if (copy := self.switch.current()) is None:
+            raise MissingTable(f"There is no table {self.address}")
+        folder = self.switch.folder(copy)
+        return self.spark.read.schema(self._columns_in(folder)).parquet(folder)
 
     def replace(self, rows: DataFrame) -> None:
         """Put `rows`, which may be derived from the current ones, in place of all rows."""
+        self.switch.turn_to(self.prepare(rows))
+
+    def prepare(self, rows: DataFrame) -> str:
+        """Write `rows` to the idle copy, where no reader sees them, and return that copy's name."""
         if (schema := self.schema()) is not None:
-            require_same_columns(self.location, schema, rows.schema)
-        self._write_spare(rows)
-        self._trade()
+            require_same_columns(self.address, schema, rows.schema)
+        idle = min(set(COPIES) - {self.switch.current()})
+        folder = self.switch.folder(idle)
+        write_parquet(rows, folder)
+        Folder(self.spark, folder).write_record(_COLUMNS, rows.schema.toNullable().jsonValue())
+        return idle
 
     def forget_earlier_rows(self) -> None:
-        """Empty the spare folder, so that no file holds any but the current rows."""
-        self._write_spare(self._no_rows(self.read().schema))
+        """Empty the idle copy, so that no file holds any but the current rows."""
+        self.prepare(self._no_rows(self.read().schema))
+
+    def _columns_in(self, folder: str) -> StructType:
+        return StructType.fromJson(Folder(self.spark, folder).read_record(_COLUMNS))
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return self.spark.range(0, numPartitions=1).select(*nulls)
-
-    def _write_spare(self, rows: DataFrame) -> None:
-        spare = f"{self._root.location}/{self._spare}"
-        write_parquet(rows, spare)
-        Folder(self.spark, spare).write_record(_COLUMNS, rows.schema.toNullable().jsonValue())
-
-    def _trade(self) -> None:
-        if self._root.has(self._name):
-            self._root.rename(self._name, self._outgoing)
-            self._finish_trade()
-        else:
-            self._root.rename(self._spare, self._name)
-
-    def _finish_trade(self) -> None:
-        if self._root.has(self._outgoing):
-            if not self._root.has(self._name):
-                self._root.rename(self._spare, self._name)
-            self._root.rename(self._outgoing, self._spare)

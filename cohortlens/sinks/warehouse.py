@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from cohortlens.sinks.plain import PlainTable
-from cohortlens.sinks.stored import MissingTable, require_same_columns
+from cohortlens.sinks.switches import CatalogSwitch, sql_text
 
 
 @dataclass(frozen=True)
@@ -62,57 +63,55 @@ class Warehouse(Protocol):
     def read(self, spec: TableSpec) -> DataFrame:
         """The stored rows. Raises `MissingTable` if there is no such table."""
 
+    def totals(self, name: str, measure: str | None = None) -> DataFrame:
+        """One row with a table's `row_count` and, if a `measure` is named, its `value_sum`.
+
+        They are worked out where the rows are. An empty table gives 0 for both, and a missing one
+        raises `MissingTable`.
+        """
+
 
 class FolderWarehouse:
-    """Each table is the Parquet folder `<root>/<name>`, which any reader can open as it is."""
+    """Tables as Parquet under `root`, each of which any reader can open by its `address`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     def create(self, spec: TableSpec) -> None:
-        self.table(spec).create(spec.schema)
+        self.table(spec.name).create(spec.schema)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        self.table(spec).replace(rows)
+        self.table(spec.name).replace(rows)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        return self.table(spec.name).read()
+
+    def totals(self, name: str, measure: str | None = None) -> DataFrame:
+        sums = [F.coalesce(F.sum(measure), F.lit(0.0)).alias("value_sum")] if measure else []
+        return self.table(name).read().agg(F.count("*").alias("row_count"), *sums)
+
+    def address(self, name: str) -> str:
+        """What a reader without this library names to get a table's rows, after any load.
 
-    def table(self, spec: TableSpec) -> PlainTable:
-        """The stored table behind `spec`."""
-        return PlainTable(self.spark, self.root, spec.name)
+        That is the path `<root>/<name>` on a local or mounted disk, and `<root>/<name>/{a/a,b/b}`
+        on other stores.
+        """
+        return self.table(name).address
+
+    def table(self, name: str) -> PlainTable:
+        """The stored table of this name."""
+        return PlainTable(self.spark, self.root, name)
 
 
 class CatalogWarehouse(FolderWarehouse):
-    """A folder warehouse whose tables can also be queried by name in a catalog `database`."""
+    """Tables as Parquet under `root`, whose `address` is their name in a catalog `database`."""
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         super().__init__(spark, root)
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(root)}")
-
-    def create(self, spec: TableSpec) -> None:
-        if not self.spark.catalog.tableExists(self._name(spec)):
-            super().create(spec)
-            table = self.table(spec)
-            self.spark.catalog.createTable(
-                self._name(spec), table.location, "parquet", table.schema()
-            )
-
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        require_same_columns(self._name(spec), self.read(spec).schema, spec.schema)
-        super().replace(spec, rows)
-        self.spark.catalog.refreshTable(self._name(spec))
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        if not self.spark.catalog.tableExists(self._name(spec)):
-            raise MissingTable(f"There is no table {self._name(spec)}")
-        return self.spark.table(self._name(spec))
-
-    def _name(self, spec: TableSpec) -> str:
-        return f"{self.database}.`{spec.name}`"
-
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(root)}")
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def table(self, name: str) -> PlainTable:
+        switch = CatalogSwitch(self.spark, self.root, name, self.database)
+        return PlainTable(self.spark, self.root, name, switch)

@@ -1,9 +1,12 @@
 """Zip archives as DataFrames. They are opened on executors, many at a time.
 
 An *archives* DataFrame has a unique `archive_name` and either the zip's bytes in `content` or,
-from `find_archives`, the `location` and `length` of a file. Bytes are stored as a file where they
-are first read, so only names are ever shuffled. Files are opened in place and may be of any size,
-and the members of a large one are shared out among several tasks.
+from `find_archives`, the `location` of a file. Bytes are stored as a file where they are first
+read, so only names are ever shuffled. Files are opened in place and may be of any size.
+
+One task parses an archive's directory into a table of offsets, and all later work goes by that
+table. The entries are dealt into *shares*: runs of neighbours that unpack to about the same number
+of bytes. A compressed member must be read by one task; a large uncompressed one is read in ranges.
 """
 
 from __future__ import annotations
@@ -11,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from zipfile import ZIP_STORED
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import landing_name
-from cohortlens.session import shuffle_partitions
+from cohortlens.session import file_block_bytes, spread
 from cohortlens.sources.folders import Folder
 from cohortlens.sources.trees import find_files
 from cohortlens.tasks import zips
@@ -27,14 +31,10 @@ SHARE_BYTES_SETTING = "spark.cohortlens.archiveShareBytes"
 DEFAULT_SHARE_BYTES = 32 * 2**20
 BLOCKS_PER_BATCH = 32
 
-# What names a member, and what says which task can open it.
+# What names a member, and what a task needs to open it.
 MEMBER = ("archive_name", "member_path")
-SHARE = ("location", "share")
+SHARE = ("location", "share", "extent")
 
-_CHECKED = (
-    "archive_name string, location string, share int, entry int, member_path string,"
-    " size_bytes bigint, sha256 string, damage string"
-)
 _LINES = "archive_name string, member_path string, header string, block int, lines array<string>"
 
 
@@ -60,29 +60,37 @@ def inspect(archives: DataFrame, checksums: bool = False) -> Contents:
     """Read every archive through once, keeping names and sizes, and `checksums` if asked to."""
     spark = archives.sparkSession
     share_bytes = int(spark.conf.get(SHARE_BYTES_SETTING, str(DEFAULT_SHARE_BYTES)))
-    if "content" not in archives.columns:
-        return _contents(_check_in_shares(archives, share_bytes, checksums))
-    folder = Folder(spark, scratch_location(spark)).create().location
-    store = partial(zips.store_and_check, folder, share_bytes, checksums)
-    stored = as_table(for_each_file(archives.select("archive_name", "content"), store, _CHECKED))
-    is_large = F.col("share").isNull()
-    large = stored.where(is_large).withColumnRenamed("size_bytes", "length")
-    if large.isEmpty():
-        return _contents(stored, in_shares=False)
-    checked = _check_in_shares(large, share_bytes, checksums)
-    return _contents(stored.where(~is_large).unionByName(checked))
+    if "content" in archives.columns:
+        files = archives.select("archive_name", "content")
+        read = partial(zips.store_and_list, Folder(spark, scratch_location(spark)).create().location)
+    else:
+        files, read = spread(archives.select("archive_name", "location")), zips.list_entries
+    read = partial(read, share_bytes=share_bytes, checksums=checksums)
+    entries = as_table(for_each_file(files, read, zips.ENTRY))
+    is_unread = F.col("size_bytes").isNull() & F.col("damage").isNull()
+    if entries.where(is_unread).isEmpty():
+        return _contents(entries, in_shares=False)
+    checked = _check_in_shares(entries.where(is_unread), checksums)
+    return _contents(entries.where(~is_unread).unionByName(checked))
+
+
+def in_ranges(spark: SparkSession) -> Column:
+    """Whether a member is uncompressed, and so large that several tasks should read it."""
+    method, packed, size = (F.col("extent")[name] for name in ("method", "packed", "size"))
+    return (method == ZIP_STORED) & (packed == size) & (size > file_block_bytes(spark))
 
 
 def with_members(
     members: DataFrame, work: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 1000
 ) -> DataFrame:
-    """Open each share of an archive again and hand `work` the list of its rows in `members`.
+    """For each share of an archive, hand `work` its rows of `members` in the order of their bytes.
 
     `members` needs `MEMBER` and `SHARE`; its other columns are passed along.
     """
-    details = [name for name in members.columns if name not in ("archive_name", *SHARE)]
-    shares = _spread(members, "archive_name", *SHARE).groupBy("archive_name", *SHARE)
-    tasks = shares.agg(F.collect_list(F.struct(*details)).alias("members"))
+    archive = ("archive_name", "location")
+    details = [name for name in members.columns if name not in (*archive, "extent")]
+    listed = F.sort_array(F.collect_list(F.struct("extent", *details))).alias("members")
+    tasks = spread(members, *archive, "share").groupBy(*archive, "share").agg(listed)
     return for_each_file(tasks.drop("share"), work, schema, batch_rows)
 
 
@@ -100,16 +108,31 @@ def line_blocks(members: DataFrame) -> DataFrame:
     """
     wanted = members.select(*MEMBER, *SHARE)
     blocks = with_members(wanted, zips.read_line_blocks, _LINES, BLOCKS_PER_BATCH)
-    return _spread(blocks, *MEMBER, "block")
-
-
-def _check_in_shares(files: DataFrame, share_bytes: int, checksums: bool) -> DataFrame:
-    count = F.greatest(F.ceil(F.col("length") / share_bytes), F.lit(1)).cast("int")
-    shares = files.select("archive_name", "location", count.alias("shares")).withColumn(
-        "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    return spread(blocks, *MEMBER, "block")
+
+
+def _check_in_shares(entries: DataFrame, checksums: bool) -> DataFrame:
+    # Unlike a CRC, a SHA-256 cannot be put together from ranges.
+    is_split = F.lit(False) if checksums else in_ranges(entries.sparkSession)
+    check = partial(zips.check_entries, checksums=checksums)
+    whole = with_members(entries.where(~is_split), check, zips.ENTRY)
+    return as_table(whole.unionByName(_check_in_ranges(entries.where(is_split))))
+
+
+def _check_in_ranges(entries: DataFrame) -> DataFrame:
+    step = file_block_bytes(entries.sparkSession)
+    key, size = ["archive_name", "entry"], F.col("extent.size")
+    skips = F.explode(F.sequence(F.lit(0), size - 1, F.lit(step)))
+    ranges = spread(entries.select(*key, "location", "extent", skips.alias("skip")))
+    schema = "archive_name string, entry int, part bigint"
+    crcs = (
+        for_each_file(ranges, partial(zips.crc_of_range, step), schema)
+        .groupBy(*key)
+        .agg(F.bit_xor("part").alias("crc"))
     )
-    check = partial(zips.check_members, checksums)
-    return as_table(for_each_file(_spread(shares, *SHARE), check, _CHECKED))
+    is_intact = F.col("crc").eqNullSafe(F.col("extent.crc"))
+    damage = F.when(~is_intact, F.format_string("BadZipFile: Entry %d is corrupt", "entry"))
+    return entries.join(crcs, key).withColumns({"size_bytes": size, "damage": damage}).drop("crc")
 
 
 def _contents(checked: DataFrame, in_shares: bool = True) -> Contents:
@@ -118,12 +141,7 @@ def _contents(checked: DataFrame, in_shares: bool = True) -> Contents:
         .groupBy("archive_name")
         .agg(F.min("damage").alias("damage"))
     )
-    members = checked.where(F.col("damage").isNull()).drop("damage")
+    members = checked.where(F.col("member_path").isNotNull()).drop("damage")
     if in_shares:
         members = members.join(damaged, "archive_name", "left_anti")
     return Contents(members.withColumn("landing_name", landing_name(F.col("member_path"))), damaged)
-
-
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    # These rows are few but each is much work, so Spark must not merge their partitions.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

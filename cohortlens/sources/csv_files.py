@@ -1,4 +1,4 @@
-"""CSV readers: for delivered files that differ in layout, and for the library's own exports.
+"""Reading delivered CSV files, which may differ in layout.
 
 Spark's reader binds the columns of all files by the first header it meets. Delivered files may
 each have a column order of their own, so their fields are read by position and then picked by
@@ -23,11 +23,8 @@ from cohortlens.tasks import files
 from cohortlens.tasks.batches import for_each_file
 from cohortlens.workspace import as_table
 
-_EXPORTED = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
 # Broadcasting this much is far cheaper than shuffling the lines of as many files.
 _BROADCAST_LAYOUT_BYTES = 128 * 2**20
-# U+FFFF is reserved and never occurs in text.
-_NEVER_IN_TEXT = "\uffff"
 _PLAIN_HEADER = re.compile(r'("?)[a-z]\w*\1(,("?)[a-z]\w*\3)*', re.ASCII | re.IGNORECASE)
 
 
@@ -176,24 +173,3 @@ def _file_id() -> Column:
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that share one header and let Spark infer the types, in an extra pass."""
     return spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, escape='"')
-
-
-def read_staged(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read exported CSV back as text, by column name. An empty field gives an empty string.
-
-    `path` is a folder or one file, with LF or CRLF line ends. Quoted fields may span lines.
-    Zero-byte and header-only files give no rows; a header that lacks one of `names` is an error.
-    """
-    # Left to detect the line end, Spark would also rewrite the ones inside quoted fields.
-    text = spark.read.options(**_EXPORTED, lineSep="\n").csv(path)
-    if text.columns and text.columns[-1].endswith("\r"):
-        text = spark.read.options(**_EXPORTED).csv(path)
-    if not text.columns:
-        return spark.range(0).select(*(F.lit("").alias(name) for name in names))
-    return text.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in names))
-
-
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back exactly what `export_csv` wrote, telling null text from empty text."""
-    options = {"lineSep": "\n", "nullValue": _NEVER_IN_TEXT, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_EXPORTED, **options).csv(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,11 +16,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path_class = self._hadoop.fs.Path
+        self._new_array = spark.sparkContext._gateway.new_array
         unqualified = self._path_class(path)
         self._store = unqualified.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._store.makeQualified(unqualified)
         self.location: str = self._path.toString()
 
+    @property
+    def mounted_at(self) -> str | None:
+        """The folder's path in the operating system, if it is on a local or mounted disk."""
+        return self._path.toUri().getPath() if self.location.startswith("file:") else None
+
     def create(self) -> Folder:
         """Make the folder if it is absent."""
         if not self._store.mkdirs(self._path):
@@ -42,6 +48,11 @@ class Folder:
         """The bytes in a file or subfolder."""
         return self._store.getContentSummary(self._child(name)).getLength()
 
+    def total_bytes(self) -> int:
+        """The bytes in all files that the folder's own path names, or that lie below it."""
+        found = self._store.globStatus(self._path) or []
+        return sum(self._store.getContentSummary(status.getPath()).getLength() for status in found)
+
     def read_record(self, name: str) -> dict:
         """The JSON object in a file."""
         stream = self._store.open(self._child(name))
@@ -51,11 +62,15 @@ class Folder:
             stream.close()
 
     def write_record(self, name: str, record: dict) -> None:
-        """Add a JSON file that appears whole or not at all. An existing file is never replaced."""
+        """Add a file with a JSON object."""
+        self.write_file(name, json.dumps(record).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a file that appears whole or not at all. An existing file is never replaced."""
         draft = f".{uuid.uuid4().hex}.partial"
         stream = self._store.create(self._child(draft), False)
         try:
-            stream.write(bytearray(json.dumps(record).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._store.rename(self._child(draft), self._child(name)):
@@ -81,6 +96,18 @@ class Folder:
         if self.has(new_name) or not self._store.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Cannot rename {self.location}/{name} to {new_name}")
 
+    def joins_files(self) -> bool:
+        """Whether the store can make one file out of several, as HDFS can."""
+        return self._store.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def join_files(self, name: str, parts: Sequence[str]) -> None:
+        """Have the store make a new file out of `parts`, which it may use up."""
+        paths = self._new_array(self._path_class, len(parts))
+        for index, part in enumerate(parts):
+            paths[index] = self._child(part)
+        self._store.create(self._child(name), False).close()
+        self._store.concat(self._child(name), paths)
+
     def new_subfolder(self) -> Subfolder:
         """Reserve a subfolder with a name that nothing else has."""
         return Subfolder(self)

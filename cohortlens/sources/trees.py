@@ -1,42 +1,53 @@
 """Finding files in a folder tree.
 
 Spark's own listing passes over empty files and over names that start with `_` or `.`, and a
-delivery may hold any of those. Here tasks list the tree, one level of folders at a time.
+delivery may hold any of those. Here tasks list the tree, one level of folders at a time. On a
+mounted disk a folder is read page by page, so it may hold any number of files, and beyond its first
+page the slow part, looking up each file's length, is shared out among all tasks.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.paths import base_name
-from cohortlens.session import shuffle_partitions
+from cohortlens.session import shuffle_partitions, spread
 from cohortlens.sources.folders import Folder
 from cohortlens.tasks import files
 from cohortlens.tasks.batches import for_each_file
 from cohortlens.workspace import as_table
 
+PAGE_ENTRIES = 5000
+
 _ENTRY = "location string, length bigint, is_folder boolean"
 
 
-def find_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+def find_files(
+    spark: SparkSession, root: str, suffix: str, page_entries: int = PAGE_ENTRIES
+) -> DataFrame:
     """`location`, `length` and `path` below `root` of every file whose name ends in `suffix`.
 
     `root` may also be one file. No file is opened; a folder that cannot be listed is an error.
     """
     top = Folder(spark, root).location
     location, is_folder = F.col("location"), F.col("is_folder")
-    folders, levels = spark.range(1, numPartitions=1).select(F.lit(top).alias("location")), []
+    is_unmeasured = ~is_folder & F.col("length").isNull()
+    list_entries = partial(files.list_entries, suffix, page_entries)
+    folders, found = spark.range(1, numPartitions=1).select(F.lit(top).alias("location")), []
     while True:
-        entries = for_each_file(folders, files.list_entries, _ENTRY)
-        levels.append(as_table(entries.where(is_folder | location.endswith(suffix))))
-        folders = levels[-1].where(is_folder).select(location)
-        if not (count := folders.count()):
+        entries = as_table(for_each_file(folders, list_entries, _ENTRY, page_entries))
+        n_folders, n_unmeasured = entries.agg(*map(F.count_if, (is_folder, is_unmeasured))).first()
+        found.append(entries.where(~is_folder & ~is_unmeasured))
+        if n_unmeasured:
+            rest = spread(entries.where(is_unmeasured).select(location), "location")
+            found.append(as_table(for_each_file(rest, files.measure, _ENTRY, page_entries)))
+        if not n_folders:
             break
-        folders = folders.repartition(min(count, shuffle_partitions(spark)))
+        folders = entries.where(is_folder).select(location)
+        folders = folders.repartition(min(n_folders, shuffle_partitions(spark)))
     below_top = F.substring(location, len(top.rstrip("/")) + 2, 2**31 - 1)
     path = F.when(location == top, base_name(location)).otherwise(below_top)
-    found = reduce(DataFrame.unionByName, levels).where(~is_folder)
-    return found.select("location", "length", path.alias("path"))
+    return reduce(DataFrame.unionByName, found).select("location", "length", path.alias("path"))

@@ -1,7 +1,7 @@
 """The little Python that runs inside Spark tasks: file and zip access, which Spark SQL lacks.
 
 These modules import nothing else from the library and travel with the task, so executors need
-only PySpark and PyArrow.
+only PySpark, PyArrow and NumPy.
 """
 
 import sys

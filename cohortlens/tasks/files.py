@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import io
+import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -43,24 +44,41 @@ def digest(source: BinaryIO, copy: BinaryIO | None = None) -> tuple[int, str]:
     return size, checksum.hexdigest()
 
 
-def place_file(
-    source: BinaryIO, store: fs.FileSystem, folder: str, name: str, draft_prefix: str = "."
-) -> tuple[int, str]:
-    """Copy a stream to `folder/name` and return its digest.
+def read_range(location: str, start: int, length: int) -> Iterator[bytes]:
+    """Exactly `length` bytes of a file from `start` on, block by block."""
+    store, path = locate(location)
+    with store.open_input_file(path) as source:
+        for position in range(start, start + length, BLOCK_BYTES):
+            wanted = min(BLOCK_BYTES, start + length - position)
+            if len(block := source.read_at(wanted, position)) < wanted:
+                raise OSError(f"{location} is shorter than when it was listed")
+            yield block
+
+
+@contextmanager
+def placed(store: fs.FileSystem, folder: str, name: str, draft_prefix: str) -> Iterator[BinaryIO]:
+    """A stream that becomes the file `folder/name`.
 
     The file is written as a hidden draft and gets its name only when it is complete, so readers
     never see part of one and a task may be repeated, or run twice at once, without harm.
     """
     partial = f"{folder}/{draft_prefix}{uuid.uuid4().hex}.partial"
     try:
-        with store.open_output_stream(partial, compression=None) as copy:
-            result = digest(source, copy)
+        with store.open_output_stream(partial, compression=None) as stream:
+            yield stream
         store.move(partial, f"{folder}/{name}")
     except BaseException:
         with suppress(OSError):
             store.delete_file(partial)
         raise
-    return result
+
+
+def place_file(
+    source: BinaryIO, store: fs.FileSystem, folder: str, name: str, draft_prefix: str = "."
+) -> tuple[int, str]:
+    """Copy a stream to `folder/name`, whole or not at all, and return its digest."""
+    with placed(store, folder, name, draft_prefix) as copy:
+        return digest(source, copy)
 
 
 def filled_lines(source: BinaryIO, errors: str = "replace") -> Iterator[str]:
@@ -85,16 +103,32 @@ def read_lines(file_id: str, location: str) -> Iterator[tuple]:
             yield file_id, line.encode(errors="surrogateescape")
 
 
-def list_entries(location: str) -> Iterator[tuple]:
-    """Location, length and whether it is a folder, for all that a folder holds or for one file."""
+def list_entries(suffix: str, measured_entries: int, location: str) -> Iterator[tuple]:
+    """Location, length and whether it is a folder, for one file or for what a folder holds.
+
+    Files count only if their name ends in `suffix`. On a mounted disk the folder is streamed, and
+    only the files among the first `measured_entries` get their length, which takes a call each.
+    """
     store, path = locate(location)
     if (own := store.get_file_info(path)).is_file:
-        yield location, own.size, False
-        return
-    for entry in store.get_file_info(fs.FileSelector(path)):
-        if entry.type != fs.FileType.NotFound:
-            name = entry.path.rpartition("/")[2]
-            yield f"{location.rstrip('/')}/{name}", entry.size, not entry.is_file
+        if location.endswith(suffix):
+            yield location, own.size, False
+    elif isinstance(store, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            wanted = (e for e in entries if e.is_dir() or e.name.endswith(suffix) and e.is_file())
+            for number, entry in enumerate(wanted):
+                length = entry.stat().st_size if number < measured_entries else None
+                yield f"{location.rstrip('/')}/{entry.name}", length, entry.is_dir()
+    else:
+        for entry in store.get_file_info(fs.FileSelector(path)):
+            is_folder = entry.type == fs.FileType.Directory
+            if is_folder or entry.is_file and entry.path.endswith(suffix):
+                yield f"{location.rstrip('/')}/{entry.base_name}", entry.size, is_folder
+
+
+def measure(location: str) -> Iterator[tuple]:
+    """The entry of a file on a mounted disk, with its length."""
+    yield location, os.path.getsize(locate(location)[1]), False
 
 
 def land_found(

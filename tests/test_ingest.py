@@ -370,7 +370,7 @@ def test_drafts_left_by_killed_tasks_are_removed_but_not_those_of_other_runs(spa
 
 def test_a_failing_store_is_not_mistaken_for_damage(tmp_path):
     with pytest.raises(zips.StorageError):
-        zips.check_members(False, "gone.zip", f"file:{tmp_path}/gone.zip", 0, 1)
+        zips.list_entries("gone.zip", f"file:{tmp_path}/gone.zip", share_bytes=10**6)
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
@@ -378,5 +378,6 @@ def test_corrupt_compressed_data_is_damage(method):
     content = bytearray(school.zipped([("x.csv", bytes(range(256)) * 20)], method))
     # Bytes inside the member are spoiled on purpose; the archive's directory stays whole.
     content[50:70] = bytes(20)
-    [(*_, path, _, _, damage)] = zips.check_members(False, "a", "", 0, 1, bytes(content))
+    rows = zips.list_entries("a", "", share_bytes=10**6, content=bytes(content))
+    [(*_, path, _, _, damage)] = rows
     assert path is None and damage

@@ -17,8 +17,7 @@ from cohortlens.sinks.jdbc import JdbcWarehouse, embedded_warehouse
 from cohortlens.sinks.plain import PlainTable
 from cohortlens.sinks.stored import MissingTable
 from cohortlens.sinks.warehouse import CatalogWarehouse, Field, FolderWarehouse, TableSpec
-from cohortlens.sources.csv_files import read_export, read_staged
-from cohortlens.sources.folders import Folder
+from cohortlens.sources.quoted_csv import read_export, read_staged
 from tests.compare import assert_rows
 
 OLD_ROWS = [
@@ -121,22 +120,6 @@ def test_any_reader_finds_just_the_current_rows_and_copies_do_not_pile_up(spark,
     assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
-@pytest.mark.parametrize("renames", [0, 1, 2])
-def test_a_writer_stopped_between_renames_leaves_old_or_new_rows(spark, monkeypatch, tmp_path, renames):
-    table, rename, left = PlainTable(spark, str(tmp_path), "t"), Folder.rename, iter(range(renames))
-    table.replace(spark.range(1))
-
-    def stopping(*arguments):
-        if next(left, None) is None:
-            raise KeyboardInterrupt
-        rename(*arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Folder, "rename", stopping)
-        table.replace(spark.range(2))
-    assert table.read().count() == (2 if renames else 1)
-
-
 def test_a_folder_that_is_not_a_table_is_never_replaced(spark, tmp_path):
     (tmp_path / "t").mkdir()
     (tmp_path / "t/thesis.txt").write_text("the only copy")

@@ -15,8 +15,8 @@ from cohortlens.plans.journal import Journal, TaskFailed
 from cohortlens.plans.published import MODULE_PASS_RATES, STUDENT_MEAN_SCORES
 from cohortlens.registry import plain_sql
 from cohortlens.sinks.jdbc import embedded_warehouse
-from cohortlens.sinks.plain import PlainTable
 from cohortlens.sinks.stored import MissingTable
+from cohortlens.sinks.switches import LinkSwitch
 from cohortlens.sinks.warehouse import FolderWarehouse
 from tests import by_hand, school, worked_example
 from tests.compare import assert_rows, duckdb_over
@@ -118,16 +118,17 @@ def test_a_stopped_run_carries_on_without_repeating_finished_tasks(spark, publis
 
 
 def test_a_load_stopped_in_its_write_leaves_no_file_after_the_restart(monkeypatch, publish, tmp_path):
-    trade, written = PlainTable._trade, set()
+    turn_to, written = LinkSwitch.turn_to, set()
 
-    def stopping(table):
-        if table.location.endswith(MODULE_PASS_RATES.name) and table.schema() is not None:
-            written.update(path.name for path in tmp_path.glob("warehouse/_module*/*.parquet"))
+    def stopping(switch, copy):
+        if switch.address.endswith(MODULE_PASS_RATES.name) and switch.current():
+            files = tmp_path.glob(f"warehouse/_module*/{copy}/*.parquet")
+            written.update(path.name for path in files)
             raise KeyboardInterrupt
-        trade(table)
+        turn_to(switch, copy)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PlainTable, "_trade", stopping)
+        patch.setattr(LinkSwitch, "turn_to", stopping)
         publish()
     assert publish() == (summary_with({"module_pass_rates": 2}), {})
     assert written and not written & {path.name for path in tmp_path.rglob("*.parquet")}
@@ -218,9 +219,15 @@ def test_the_command_line_refreshes_a_database_from_a_zip_file(
         "--jdbc-properties": tmp_path / "jdbc.json",
         "--retry-delay": 0,
     }
-    assert cli.main(["refresh", *(str(part) for option in options.items() for part in option)]) == 0
+    arguments = [str(part) for option in options.items() for part in option]
+    assert cli.main(["refresh", "--single-files", *arguments]) == 0
     assert "student_mean_scores" in capsys.readouterr().out
     assert_rows(refresh.audit(warehouse), worked_example.AUDIT)
+    assert (tmp_path / "staging/pass_rates/pass_rates_data.csv").is_file()
+    assert cli.main(["audit", "--warehouse", warehouse.url]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(f"|{name}|{count}|" in shown for name, count in ROW_COUNTS.items())
+    assert cli.main(["audit", "--warehouse", warehouse.url, "absent"]) == 1
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, monkeypatch, tmp_path, capsys):
