@@ -3,6 +3,9 @@
 If an item occurs with at most k words changed, added or dropped, then one of any k + 1 pieces of it
 occurs untouched. So the corpus is searched for exact pieces, and only the words around a hit are
 compared with the item, by the bit-parallel edit distance of Myers (1999). No match is missed.
+
+The corpus is scanned once. A small benchmark is sent to every task. Of a large one only a Bloom
+filter of its pieces is; the texts that pass it are joined to the items whose pieces they hold.
 """
 
 from __future__ import annotations
@@ -10,19 +13,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import text_or_empty, use_small_batches
-from cohortlens.llm.words import Words, ranges, run_hashes, text_blocks
-from cohortlens.operators.joins import spare_name
+from cohortlens.llm.frames import join_stored, own_columns, text_or_empty, use_small_batches
+from cohortlens.llm.words import Words, offsets_of, ranges, run_hashes, text_blocks
+from cohortlens.operators.joins import skew_join, spare_name
+from cohortlens.workspace import as_table
 
-SEED_WORDS = 4
+SEED_WORDS = 6
 _FILTER_MASK = np.uint64((1 << 20) - 1)
+# The filter of a large benchmark has this many 64-bit words, 16 MB in all.
+_FILTER_WORDS = 1 << 21
 _MATCH = pa.struct([("item", pa.int32()), ("words", pa.int32()), ("distance", pa.int32())])
 _MATCHES = "array<struct<item int, words int, distance int>>"
 
@@ -52,24 +57,24 @@ def best_edit_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
 class PieceIndex:
     """The pieces of some test items, looked up by the hash of their first few words."""
 
-    def __init__(self, texts: pa.Array, error_percent: int, min_words: int):
+    def __init__(self, texts: pa.Array, error_percent: int):
         words = Words.without_punctuation(texts)
         self.words, self.bounds = words.hashes(), words.bounds
         self.budgets = words.counts() * error_percent // 100
-        items = np.flatnonzero(words.counts() >= max(min_words, 1))
+        items = np.flatnonzero(words.counts())
         n_pieces = self.budgets[items] + 1
         self.item, number = np.repeat(items, n_pieces), ranges(np.zeros_like(items), n_pieces)
         size, parts = words.counts()[self.item], self.budgets[self.item] + 1
         self.start, self.end = number * size // parts, (number + 1) * size // parts
-        self.seeds = {}
-        seed_words = np.minimum(self.end - self.start, SEED_WORDS)
-        for length in np.unique(seed_words).tolist():
-            pieces = np.flatnonzero(seed_words == length)
+        self.seed_words = np.minimum(self.end - self.start, SEED_WORDS)
+        self.seed, self._by_length = np.zeros(len(self.item), np.uint64), {}
+        for length in np.unique(self.seed_words).tolist():
+            pieces = np.flatnonzero(self.seed_words == length)
             first = self.bounds[self.item[pieces]] + self.start[pieces]
-            seeds = run_hashes(self.words, length)[first]
+            self.seed[pieces] = seeds = run_hashes(self.words, length)[first]
             possible = np.zeros(int(_FILTER_MASK) + 1, bool)
             possible[seeds & _FILTER_MASK] = True
-            self.seeds[length] = np.sort(seeds), pieces[np.argsort(seeds)], possible
+            self._by_length[length] = np.sort(seeds), pieces[np.argsort(seeds)], possible
 
     def matches(self, texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         """For each text: the number, length and edit distance of every item in it."""
@@ -100,7 +105,7 @@ class PieceIndex:
         return self.words[self.bounds[item] : self.bounds[item + 1]]
 
     def _seed_hits(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        for length, (seeds, pieces, possible) in self.seeds.items():
+        for length, (seeds, pieces, possible) in self._by_length.items():
             runs = run_hashes(hashes, length)
             positions = np.flatnonzero(possible[runs & _FILTER_MASK])
             first = np.searchsorted(seeds, runs[positions])
@@ -119,22 +124,45 @@ def _merged(places: set[int], before: int, after: int) -> list[list[int]]:
     return stretches
 
 
+def _filter_places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the Bloom filter that each seed falls in, and its four bits there."""
+    bits = np.bitwise_or.reduce([1 << (seeds >> shift & 63) for shift in (0, 6, 12, 18)])
+    return (seeds >> 24) % _FILTER_WORDS, bits
+
+
+def _lists(owners: np.ndarray, n_owners: int, values: np.ndarray | pa.Array) -> pa.ListArray:
+    offsets = offsets_of(np.bincount(owners, minlength=n_owners))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def _passing_seeds(texts: pa.Array, lengths: Sequence[int], bloom: np.ndarray) -> pa.ListArray:
+    """For each text, the hashes of its runs of these lengths that may begin a piece."""
+    words = Words.without_punctuation(texts)
+    hashes, positions, seeds = words.hashes(), [np.zeros(0, np.intp)], [np.zeros(0, np.uint64)]
+    for length in lengths:
+        runs = run_hashes(hashes, length)
+        word, bits = _filter_places(runs)
+        positions.append(np.flatnonzero(bloom[word] & bits == bits))
+        seeds.append(runs[positions[-1]])
+    owners = words.owners()[np.concatenate(positions)]
+    return _lists(owners, len(texts), np.concatenate(seeds)[np.argsort(owners)].view(np.int64))
+
+
 @dataclass(frozen=True)
 class Decontamination:
     """Holds documents against a benchmark of `item_id` and `text`.
 
-    Texts are compared word by word, ignoring case, punctuation and spacing. An item of m words may
-    have `error_percent` of m edits, rounded down. Items under `min_words` words would match by
-    chance and are not looked for; nor are null ones. A null document is empty and clean. Each row
-    is judged for itself, whatever its id, and a repeated item counts once. If either table is empty
-    nothing matches. Other columns play no part.
+    Texts are compared word by word, ignoring case, punctuation and spacing; in a script without
+    spaces each character is a word. An item of m words may have `error_percent` of m edits, rounded
+    down. Every item that has a word is looked for, however short, in the whole of every text,
+    however long. A null document is empty and clean. Each row is judged for itself, whatever its
+    id, and a repeated item counts once. If either table is empty nothing matches. Other columns
+    play no part.
 
-    The benchmark goes to the tasks in blocks of at most `block_bytes` plus one item, with a pass
-    over the corpus for each. The corpus is never shuffled.
+    A benchmark of over `block_bytes` is never broadcast or fetched. The matches are the same.
     """
 
     error_percent: int = 15
-    min_words: int = 8
     block_bytes: int = 16 * 2**20
 
     def __post_init__(self):
@@ -143,54 +171,116 @@ class Decontamination:
 
     def matches(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A row per document and item in it: `doc_id`, `item_id`, `item_words`, `edit_distance`."""
-        spark, id_type = documents.sparkSession, benchmark.schema["item_id"].dataType
-        passes = []
-        for items in self._blocks(benchmark):
-            numbered = pa.table({"item": np.arange(len(items)), "item_id": items["item_id"]})
-            names = spark.createDataFrame(numbered, f"item long, item_id {id_type.simpleString()}")
-            hits = documents.select("doc_id", F.inline(self._search(documents, items)))
-            passes.append(hits.join(F.broadcast(names), "item"))
-        return reduce(DataFrame.unionByName, passes).select(
-            "doc_id",
-            "item_id",
-            F.col("words").alias("item_words"),
-            F.col("distance").alias("edit_distance"),
-        )
+        items, n_blocks = self._items(benchmark)
+        if n_blocks > 1:
+            found = self._joined(documents, items, n_blocks)
+        else:
+            table, id_type = items.toArrow(), benchmark.schema["item_id"].dataType.simpleString()
+            numbered = pa.table({"item": np.arange(len(table)), "item_id": table["item_id"]})
+            names = items.sparkSession.createDataFrame(numbered, f"item long, item_id {id_type}")
+            hits = documents.select("doc_id", F.inline(self._search(documents, table)))
+            found = hits.join(F.broadcast(names), "item")
+        columns = "doc_id", "item_id", "item_words", "edit_distance"
+        return found.select("doc_id", "item_id", "words", "distance").toDF(*columns)
+
+    def remove(self, documents: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFrame:
+        """The rows that hold no item, with all their columns.
 
-    def remove(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows that hold no item, with all their columns."""
-        found = spare_name("found", documents)
-        for items in self._blocks(benchmark):
-            searched = documents.withColumn(found, self._search(documents, items))
-            documents = searched.where(F.size(found) == 0).drop(found)
-        return documents
+        Very short items also occur by chance. To let those pass, give the `min_words` that count.
+        """
+        items, n_blocks = self._items(benchmark)
+        own = spare_name("found", documents)
+        if n_blocks > 1:
+            found = self._joined(documents, items, n_blocks).where(F.col("words") >= min_words)
+            leaking = as_table(found.select(F.col("digest").alias(own)).distinct())
+            kept = join_stored(documents.withColumn(own, _digest()), leaking, own, "left_anti")
+        else:
+            searched = documents.withColumn(own, self._search(documents, items.toArrow()))
+            kept = searched.where(~F.exists(own, lambda match: match.words >= min_words))
+        return kept.select(*own_columns(documents))
 
-    def _blocks(self, benchmark: DataFrame) -> Iterator[pa.Table]:
-        """The distinct items, in at least one block. Hashing deals them out by expected size."""
+    def _items(self, benchmark: DataFrame) -> tuple[DataFrame, int]:
+        """The distinct items, and the number of blocks that they fill."""
+        use_small_batches(benchmark.sparkSession)
         items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
-        pending = [(1, 0)]
-        while pending:
-            parts, part = pending.pop()
-            block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-            size = F.octet_length("text") + 32
-            total, largest = block.agg(F.sum(size), F.max(size)).first()
-            if total and total - largest > self.block_bytes:
-                ways = math.ceil(1.2 * total / self.block_bytes)
-                pending += [(parts * ways, part + parts * way) for way in range(ways)]
-            elif total or parts == 1:
-                yield block.toArrow()
+        size = items.agg(F.sum(F.octet_length("text") + 32)).first()[0]
+        return items, math.ceil((size or 0) / self.block_bytes)
 
     def _search(self, documents: DataFrame, items: pa.Table) -> Column:
-        use_small_batches(documents.sparkSession)
-        settings = self.error_percent, self.min_words
+        error_percent = self.error_percent
         texts = items["text"].cast(pa.string()).combine_chunks()
-        shared = documents.sparkSession.sparkContext.broadcast(texts)
+        shared = documents.sparkSession.sparkContext.broadcast({"texts": texts})
 
-        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = PieceIndex(shared.value, *settings)
-            for batch in batches:
-                found = [hits for block in text_blocks(batch) for hits in index.matches(block)]
-                yield pa.array(found, pa.list_(_MATCH))
+        def search(batch: pa.Array) -> pa.Array:
+            # A worker keeps a broadcast value between tasks, and so the index.
+            if "index" not in shared.value:
+                shared.value["index"] = PieceIndex(shared.value["texts"], error_percent)
+            index = shared.value["index"]
+            found = [hits for block in text_blocks(batch) for hits in index.matches(block)]
+            return pa.array(found, pa.list_(_MATCH))
 
         # Marked as it is, Spark does not run the search a second time to push a filter down.
         return F.arrow_udf(search, _MATCHES).asNondeterministic()(text_or_empty())
+
+    def _joined(self, documents: DataFrame, items: DataFrame, n_blocks: int) -> DataFrame:
+        """The matches by joins. Each distinct text meets its candidates a block at a time."""
+        error_percent = self.error_percent
+        items = as_table(items.withColumn("number", F.monotonically_increasing_id()))
+        pieces = as_table(items.select("number", F.inline(self._pieces())))
+        suspects = as_table(_suspects(documents, pieces))
+        seeds = suspects.select("digest", F.explode("seeds").alias("seed")).distinct()
+        pairs = skew_join(seeds, pieces, "seed").select("digest", "number").distinct()
+        candidates = (
+            skew_join(pairs, items, "number")
+            .groupBy("digest", F.pmod(F.xxhash64("number"), F.lit(n_blocks)))
+            .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+        )
+
+        def verify(texts: pa.Array, item_lists: pa.Array) -> pa.Array:
+            found = [
+                PieceIndex(own.values, error_percent).matches(texts.slice(row, 1))[0]
+                for row, own in enumerate(item_lists)
+            ]
+            return pa.array(found, pa.list_(_MATCH))
+
+        verified = F.arrow_udf(verify, _MATCHES).asNondeterministic()("text", "items.text")
+        found = (
+            skew_join(candidates, suspects.select("digest", "text").distinct(), "digest")
+            .select("digest", "items.item_id", F.inline(verified))
+            .withColumn("item_id", F.col("item_id")[F.col("item")])
+        )
+        return skew_join(suspects.select("doc_id", "digest"), found, "digest")
+
+    def _pieces(self) -> Column:
+        """Each piece of `text`: its `seed`, that seed's `length`, and its place in the filter."""
+        error_percent, names = self.error_percent, ["seed", "length", "word", "bits"]
+
+        def pieces_of(texts: pa.Array) -> pa.Array:
+            index = PieceIndex(texts, error_percent)
+            columns = index.seed, index.seed_words, *_filter_places(index.seed)
+            pieces = pa.StructArray.from_arrays([c.view(np.int64) for c in columns], names)
+            return _lists(index.item, len(texts), pieces)
+
+        fields = ", ".join(f"{name} long" for name in names)
+        return F.arrow_udf(pieces_of, f"array<struct<{fields}>>")("text")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
+def _suspects(documents: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The documents that may hold a piece, with the `seeds` that say so and the text's `digest`."""
+    words, bits = pieces.groupBy("word").agg(F.bit_or("bits")).toArrow().columns
+    bloom = np.zeros(_FILTER_WORDS, np.uint64)
+    bloom[words.to_numpy()] = bits.to_numpy().view(np.uint64)
+    lengths = [length for (length,) in pieces.select("length").distinct().collect()]
+    shared = documents.sparkSession.sparkContext.broadcast(bloom)
+
+    def seeds_of(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks(texts)
+        return pa.concat_arrays([_passing_seeds(block, lengths, shared.value) for block in blocks])
+
+    seeds = F.arrow_udf(seeds_of, "array<long>").asNondeterministic()(text_or_empty())
+    found = documents.select("doc_id", text_or_empty().alias("text"), seeds.alias("seeds"))
+    return found.where(F.size("seeds") > 0).withColumn("digest", _digest())

@@ -16,8 +16,13 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 19
 SPACE = ord(" ")
 WHITE_SPACE = " \t\n\v\f\r"
-# Latin-1 signs, general punctuation and spaces, and CJK punctuation.
-WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Latin-1 signs, general punctuation and spaces, CJK punctuation and its full-width forms.
+WIDE_PUNCTUATION = (
+    r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# The scripts that are written without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -90,8 +95,12 @@ class Words:
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> Words:
-        """Runs of anything but white space and punctuation, in lower case in every script."""
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")
+        """Runs of anything but white space and punctuation, in lower case in every script.
+
+        In a script without spaces, each character is a word.
+        """
+        apart = f"{WIDE_PUNCTUATION}|({UNSPACED})"
+        plain = pc.replace_substring_regex(pc.utf8_lower(texts), apart, r" \1 ")
         return cls(plain, WHITE_SPACE + string.punctuation)
 
     def counts(self) -> np.ndarray:
