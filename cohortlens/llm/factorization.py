@@ -2,7 +2,8 @@
 
 Beside a weight, each term has a short vector, and every two terms of a text add the dot product of
 their vectors. So an insult may count for more next to the mention of a group than either does
-alone, which no sum of weights can express.
+alone, which no sum of weights can express. There is no vocabulary: every term is hashed to one of a
+fixed number of rows, and a step of the fit touches only the rows of the terms that it sees.
 """
 
 from __future__ import annotations
@@ -14,10 +15,19 @@ import pyarrow as pa
 
 from cohortlens.llm.words import Words, mix, offsets_of, ranges
 
-TERM_BITS = 32
+TERM_BITS = 20
+N_TERMS = 1 << TERM_BITS
 # Beginnings of words, in bytes, count as terms too, so that one form teaches its relatives.
 STEM_BYTES = (4, 6)
-_FILTER_MASK = (1 << 18) - 1
+# The G statistic that a term unrelated to the label reaches about once in 100,000 times.
+_SIGNIFICANT = 20
+# The relevance of a term that says nothing by itself. It may still count in pairs.
+_LEAST_RELEVANCE = 0.08
+_RIDGE = 0.04
+_RATE = 0.5
+_FIRST_SQUARE = 0.2
+# The loss is looked at after whole passes over the rows, and no more often than this.
+_STEPS_BETWEEN_LOOKS = 30
 
 
 @dataclass(frozen=True)
@@ -28,20 +38,26 @@ class Bags:
     terms: np.ndarray
     values: np.ndarray
 
-    def owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+    def per_entry(self, of_rows: np.ndarray) -> np.ndarray:
+        """For each entry, what `of_rows` has for its row, along the last axis."""
+        return np.repeat(of_rows, np.diff(self.offsets), axis=-1)
 
-    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
-        """Some of the rows as a matrix."""
+    def per_row(self, of_entries: np.ndarray) -> np.ndarray:
+        """For each row, the sum of what `of_entries` has for its entries, along the last axis."""
+        filled = np.diff(self.offsets) > 0
+        sums = np.zeros((*of_entries.shape[:-1], len(filled)), of_entries.dtype)
+        sums[..., filled] = np.add.reduceat(of_entries, self.offsets[:-1][filled], axis=-1)
+        return sums
+
+    def take(self, rows: np.ndarray) -> Bags:
+        """Some of the rows."""
         sizes = self.offsets[rows + 1] - self.offsets[rows]
         entries = ranges(self.offsets[rows], sizes)
-        matrix = np.zeros((len(rows), width), np.float32)
-        matrix[np.repeat(np.arange(len(rows)), sizes), self.terms[entries]] = self.values[entries]
-        return matrix
+        return Bags(offsets_of(sizes), self.terms[entries], self.values[entries])
 
 
-def term_bags(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Bags:
-    """The hashed words and stems of whole texts, or their places in a sorted `vocabulary`.
+def term_bags(texts: pa.Array) -> Bags:
+    """All hashed words and stems of whole texts.
 
     A term's value is the square root of its count over the fourth root of the text's length, and 1
     at most: one stray word in a book counts for little, a rant inside it still for much.
@@ -54,90 +70,159 @@ def term_bags(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Bags:
         hashes.append(mix(words.heads(size)[longer]))
         holders.append(owners[longer])
     terms = (np.concatenate(hashes) >> np.uint64(64 - TERM_BITS)).view(np.int64)
-    holders = np.concatenate(holders)
-    if vocabulary is not None:
-        possible = np.zeros(_FILTER_MASK + 1, bool)
-        possible[vocabulary & _FILTER_MASK] = True
-        tried = np.flatnonzero(possible[terms & _FILTER_MASK])
-        places = np.searchsorted(vocabulary, terms[tried], "right") - 1
-        known = vocabulary[places] == terms[tried]
-        terms, holders = places[known], holders[tried[known]]
-    pairs, counts = np.unique(holders << TERM_BITS | terms, return_counts=True)
+    pairs, counts = np.unique(np.concatenate(holders) << TERM_BITS | terms, return_counts=True)
     holders = pairs >> TERM_BITS
-    values = np.minimum(np.sqrt(counts) / words.counts()[holders] ** 0.25, 1)
+    values = np.minimum(np.sqrt(counts / np.sqrt(words.counts())[holders]), 1)
     offsets = offsets_of(np.bincount(holders, minlength=len(texts)))
-    return Bags(offsets, pairs & (1 << TERM_BITS) - 1, values)
+    return Bags(offsets, (pairs & N_TERMS - 1).astype(np.int32), values.astype(np.float32))
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def _interactions(bags: Bags, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's sum over terms and pairs of terms, in linear time, and its sums of factors.
+
+    `weighted` has a column for each entry: its weight and then its factors, times its value.
+    """
+    sums = bags.per_row(weighted)
+    with_itself = bags.per_row(np.einsum("ij,ij->j", weighted[1:], weighted[1:]))
+    return sums[0] + ((sums[1:] ** 2).sum(axis=0) - with_itself) / 2, sums[1:]
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A `bias`, and a weight and a row of `factors` for each term of a sorted `vocabulary`."""
+    """A `bias`, and a row of `parameters` for each hashed term: its weight, then its factors."""
 
-    vocabulary: np.ndarray
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray
+    parameters: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is positive. All pairs are summed in linear time."""
-        bags = term_bags(texts, self.vocabulary)
-        owners, values = bags.owners(), bags.values
-        own_squares = (self.factors**2).sum(axis=1)[bags.terms] * values**2
-        alone = self.weights[bags.terms] * values - own_squares / 2
-        margins = self.bias + np.bincount(owners, alone, len(texts))
-        for factor in self.factors.T:
-            margins += np.bincount(owners, factor[bags.terms] * values, len(texts)) ** 2 / 2
-        return _logistic(margins)
+        """The chance that each text is positive."""
+        bags = term_bags(texts)
+        weighted = np.multiply(self.parameters.take(bags.terms, 0).T, bags.values, order="C")
+        return _logistic(self.bias + _interactions(bags, weighted)[0].astype(float))
 
     @classmethod
     def fit(
         cls,
-        vocabulary: np.ndarray,
-        relevance: np.ndarray,
         bags: Bags,
         labels: np.ndarray,
         importance: np.ndarray,
         rank: int,
-        steps: int = 1200,
         batch_rows: int = 128,
-        ridge: float = 0.04,
+        tolerance: float = 0.003,
     ) -> FactorizationMachine:
-        """Minimise the weighted log loss with Adam, from a fixed seed.
+        """Minimise the weighted log loss, from a fixed seed, until it falls by under `tolerance`.
 
-        A term's values are scaled by its `relevance`, so the ridge penalty holds back most those
-        terms that say least on their own. With no rows, every text gets one half.
+        With no rows, every text gets one half.
         """
-        random = np.random.default_rng(0)
-        width, total = len(vocabulary), len(labels)
-        scaled = Bags(bags.offsets, bags.terms, bags.values * relevance[bags.terms])
+        if not (total := len(labels)):
+            return cls(0.0, np.zeros((N_TERMS, 1), np.float32))
+        random, importance = np.random.default_rng(0), importance / importance.mean()
         odds = (importance @ labels + 0.5) / (importance @ (1 - labels) + 0.5)
-        # Column 0 has the weights and the others the factors; the last row has the bias.
-        model = np.zeros((width + 1, rank + 1), np.float32)
-        model[:-1, 1:] = random.normal(0, 0.05, (width, rank))
-        model[-1, 0] = np.log(odds)
-        penalty = np.zeros_like(model)
-        penalty[:-1] = ridge / max(total, 1)
-        mean, square = np.zeros_like(model), np.zeros_like(model)
-        importance = importance / max(importance.mean(), 1e-9) if total else importance
-        for step in range(1, steps + 1 if total else 0):
-            rows = random.integers(total, size=batch_rows)
-            x = scaled.dense(rows, width)
-            factors, sums, x_squared = model[:-1, 1:], x @ model[:-1], x * x
-            pairs = (sums[:, 1:] ** 2).sum(axis=1) - x_squared @ (factors**2).sum(axis=1)
-            errors = _logistic(model[-1, 0] + sums[:, 0] + pairs / 2) - labels[rows]
-            errors = (errors * importance[rows] / batch_rows).astype(np.float32)
-            sums[:, 0] = 1
-            gradient = penalty * model
-            gradient[:-1] += x.T @ (errors[:, None] * sums)
-            gradient[:-1, 1:] -= (errors @ x_squared)[:, None] * factors
-            gradient[-1, 0] = errors.sum()
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            rate = 0.05 * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            model -= np.float32(rate) * mean / (np.sqrt(square) + 1e-6)
-        unscaled = model[:-1] * relevance[:, None]
-        return cls(vocabulary, float(model[-1, 0]), unscaled[:, 0], unscaled[:, 1:])
+        descent = _Descent(bags, _relevance(bags, labels, random), np.log(odds), rank, random)
+        n_batches = -(-total // batch_rows)
+        n_passes = -(-_STEPS_BETWEEN_LOOKS // n_batches)
+        history = []
+        while len(history) < 2 or history[-1] < history[-2] - tolerance:
+            orders = (random.permutation(total) for _ in range(n_passes))
+            batches = (rows for order in orders for rows in np.array_split(order, n_batches))
+            losses = (descent.step(bags.take(b), labels[b], importance[b]) for b in batches)
+            history.append(sum(losses) / (n_passes * total))
+        return cls(descent.bias, descent.unscaled())
+
+
+def loss_and_gradient(
+    bias: float, own: np.ndarray, bags: Bags, labels: np.ndarray, importance: np.ndarray
+) -> tuple[float, float, np.ndarray]:
+    """The weighted log loss of some rows, and its slopes along the bias and along `own`.
+
+    `own` has a column of weight and factors for each term, and the bags count terms by column.
+    """
+    weighted = own.take(bags.terms, 1) * bags.values
+    margins, sums = _interactions(bags, weighted)
+    margins = margins + bias
+    errors = (importance * (_logistic(margins) - labels)).astype(own.dtype)
+    pull = bags.per_entry(errors) * bags.values
+    slopes = [pull, *(bags.per_entry(sums) - weighted[1:]) * pull]
+    gradient = np.array([np.bincount(bags.terms, s, own.shape[1]) for s in slopes], own.dtype)
+    loss = importance @ (np.logaddexp(0, margins) - margins * labels)
+    return float(loss), float(errors.sum()), gradient
+
+
+class _Descent:
+    """AdaGrad steps that read and write only the rows of the terms in a batch.
+
+    A term's values are scaled by its relevance, so the ridge penalty holds back most those terms
+    that say least on their own. Each occurrence of a term bears its share of that penalty.
+    """
+
+    def __init__(
+        self, bags: Bags, relevance: np.ndarray, bias: float, rank: int, random: np.random.Generator
+    ):
+        self.bias, self._relevance = float(bias), relevance
+        self._holders = _holders(bags.terms)
+        self._model = np.zeros((N_TERMS, rank + 1), np.float32)
+        for factor in self._model.T[1:]:
+            factor[self._holders > 0] = random.normal(0, 0.05, np.count_nonzero(self._holders))
+        # The sums of squared slopes so far: of the bias, of each weight and of each term's factors.
+        self._bias_squares, self._squares = 1.0, np.full((2, N_TERMS), _FIRST_SQUARE, np.float32)
+
+    def step(self, batch: Bags, labels: np.ndarray, importance: np.ndarray) -> float:
+        """Learn from one batch, and return its loss before that."""
+        terms, columns, seen = np.unique(batch.terms, return_inverse=True, return_counts=True)
+        scaled = Bags(batch.offsets, columns, batch.values * self._relevance[batch.terms])
+        own = self._model.take(terms, 0).T.copy()
+        loss, bias_slope, gradient = loss_and_gradient(self.bias, own, scaled, labels, importance)
+        gradient += own * (_RIDGE * seen / self._holders[terms])
+        for squares, slopes in zip(self._squares, (gradient[:1], gradient[1:])):
+            squares[terms] += (slopes**2).sum(axis=0) / max(len(slopes), 1)
+            slopes /= np.sqrt(squares[terms])
+        self._model[terms] = (own - _RATE * gradient).T
+        self._bias_squares += bias_slope**2
+        self.bias -= _RATE * bias_slope / self._bias_squares**0.5
+        return loss
+
+    def unscaled(self) -> np.ndarray:
+        """The parameters for values as they are. This ends the descent."""
+        return np.multiply(self._model, self._relevance[:, None], out=self._model)
+
+
+def _holders(terms: np.ndarray) -> np.ndarray:
+    return np.bincount(terms, minlength=N_TERMS).astype(np.float32)
+
+
+def _relevance(bags: Bags, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """How much each term says by itself: its log odds, as far as they can be trusted.
+
+    They are trusted if they are significant, or if far fewer terms depend as much on shuffled
+    labels, which is how a large vocabulary of rare insults shows.
+    """
+    log_odds, strength = _dependence(bags, labels)
+    by_chance = _dependence(bags, random.permutation(labels))[1]
+    as_strong, as_strong_by_chance = (
+        np.bincount(levels, minlength=_SIGNIFICANT + 1)[::-1].cumsum()[::-1] + 1
+        for levels in (strength, by_chance)
+    )
+    significance = np.arange(_SIGNIFICANT + 1) / _SIGNIFICANT
+    trust = np.maximum(significance, 1 - as_strong_by_chance / as_strong) ** 4
+    return _LEAST_RELEVANCE + np.abs(log_odds) * trust.astype(np.float32)[strength]
+
+
+def _dependence(bags: Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's log odds, and its G statistic as a whole number up to `_SIGNIFICANT`."""
+    counts = [_holders(bags.terms[bags.per_entry(labels == label)]) for label in (0, 1)]
+    sizes = [int((labels == label).sum()) for label in (0, 1)]
+    share = sum(counts) / len(labels)
+
+    def surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return 2 * seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))
+
+    g_statistic = sum(
+        surprise(seen, size * share) + surprise(size - seen, size * (1 - share))
+        for seen, size in zip(counts, sizes)
+    )
+    negative, positive = ((seen + 0.5) / (size + 1) for seen, size in zip(counts, sizes))
+    return np.log(positive / negative), np.clip(g_statistic.round(), 0, _SIGNIFICANT).astype(np.int8)

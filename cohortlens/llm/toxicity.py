@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.factorization import Bags, FactorizationMachine, term_bags
@@ -18,11 +18,6 @@ from cohortlens.operators.joins import spare_name
 from cohortlens.workspace import as_table
 
 THRESHOLD = 0.7
-# The G statistic that a term unrelated to the label reaches about once in 100,000 times.
-_SIGNIFICANT = 20.0
-# The relevance of a term that says nothing by itself. It may still count in pairs.
-_LEAST_RELEVANCE = 0.08
-_COUNTED_BYTES = 2_200_000
 _FEATURES = pa.struct([("terms", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
 
 
@@ -34,7 +29,7 @@ class ToxicityModel:
     id, so equal texts get equal scores, and an empty table gives an empty result.
     """
 
-    machine: FactorizationMachine
+    machine: Broadcast[FactorizationMachine]
 
     @classmethod
     def train(
@@ -42,16 +37,14 @@ class ToxicityModel:
         documents: DataFrame,
         labels: DataFrame,
         max_rows_per_class: int = 10_000,
-        telling_terms: int = 1024,
-        common_terms: int = 256,
+        max_bytes_per_class: int = 64 * 2**20,
         rank: int = 8,
     ) -> ToxicityModel:
         """Learn `labels.toxic`, 0 or 1, from at most `max_rows_per_class` documents of each.
 
-        The sample is drawn by a hash of `doc_id` and weighted back to the classes' real shares.
-        Spark counts all its terms; the model gets the `telling_terms` that depend most on the label
-        and the `common_terms` most frequent ones, which may matter only in pairs. The fit holds
-        just those terms of the sample, so its size is bounded by the arguments.
+        The sample is drawn by a hash of `doc_id`, ends early if its texts have reached
+        `max_bytes_per_class`, and is weighted back to the classes' real shares. The fit sees every
+        term of every text in it. The model has a fixed size, 4 MB times `rank` + 1.
 
         Null and other labels are ignored, as are rows without an id. If an id has both labels it is
         toxic, and if it has several texts the greatest is used. With no labelled document every
@@ -74,19 +67,19 @@ class ToxicityModel:
             .groupBy("doc_id", "toxic")
             .agg(F.max("text").alias("text"))
         )
-        sizes = [min(in_class.get(label, 0), max_rows_per_class) for label in (0, 1)]
-        vocabulary, relevance = _vocabulary(sample, sizes, telling_terms, common_terms)
-        bags, classes = _features(sample, vocabulary)
-        importance = np.array([in_class.get(label, 0) / max(sizes[label], 1) for label in (0, 1)])
-        weights = importance[classes]
-        return cls(FactorizationMachine.fit(vocabulary, relevance, bags, classes, weights, rank))
+        bags, classes = _features(_first_bytes(sample, max_bytes_per_class))
+        drawn = np.bincount(classes, minlength=2)
+        importance = np.array([in_class.get(label, 0) / max(drawn[label], 1) for label in (0, 1)])
+        machine = FactorizationMachine.fit(bags, classes, importance[classes], rank)
+        return cls(documents.sparkSession.sparkContext.broadcast(machine))
 
     def score(self) -> Column:
         """The chance, from 0 to 1, that a row's `text` is toxic."""
         machine = self.machine
 
         def chances(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([machine.probabilities(b) for b in text_blocks(texts)]))
+            parts = [machine.value.probabilities(block) for block in text_blocks(texts)]
+            return pa.array(np.concatenate(parts))
 
         # Marked as it is, Spark does not score a second time to push a filter down.
         return F.arrow_udf(chances, "double").asNondeterministic()(text_or_empty())
@@ -97,66 +90,30 @@ class ToxicityModel:
         return documents.withColumn(score, self.score()).where(F.col(score) < threshold).drop(score)
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term, the texts of either class that have it, added up block by block."""
-    for batch in batches:
-        toxic, done = batch["toxic"].to_numpy(), 0
-        for block in text_blocks(batch["text"], _COUNTED_BYTES):
-            bags = term_bags(block)
-            terms, which, holders = np.unique(bags.terms, return_inverse=True, return_counts=True)
-            positive = np.bincount(which, toxic[done + bags.owners()], len(terms)).astype(np.int64)
-            yield pa.record_batch(
-                {"term": terms, "positive": positive, "negative": holders - positive}
-            )
-            done += len(block)
-
-
-def _vocabulary(
-    sample: DataFrame, sizes: list[int], telling_terms: int, common_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms to learn from, and how relevant each is by itself."""
-    positive, negative = F.col("positive"), F.col("negative")
-    holders, total = positive + negative, max(sum(sizes), 1)
-
-    def surprise(seen: Column, of_terms: Column, of_class: int) -> Column:
-        expected = of_terms * of_class / total
-        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
-
-    g_statistic = sum(
-        surprise(seen, holders, size) + surprise(size - seen, total - holders, size)
-        for seen, size in zip((negative, positive), sizes)
-    )
-    counts = as_table(
-        sample.mapInArrow(_count_terms, "term long, positive long, negative long")
-        .groupBy("term")
-        .agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
-        .where(holders > 1)
-        .withColumn("g", g_statistic)
-    )
-    telling = counts.orderBy(F.desc("g"), "term").limit(telling_terms)
-    common = counts.orderBy(F.desc(holders), "term").limit(common_terms)
-    chosen = np.array(sorted({*telling.collect(), *common.collect()}), float).reshape(-1, 4)
-    terms, positives, negatives, g = chosen.T
-    log_ratio = np.log((positives + 0.5) / (sizes[1] + 1) * (sizes[0] + 1) / (negatives + 0.5))
-    trust = np.clip(g / _SIGNIFICANT, 0, 1) ** 4
-    return terms.astype(np.int64), _LEAST_RELEVANCE + np.abs(log_ratio) * trust
-
-
-def _features(sample: DataFrame, vocabulary: np.ndarray) -> tuple[Bags, np.ndarray]:
-    """The sample's values for the vocabulary, and its labels, in order of `doc_id`."""
-
-    def reduce_to_vocabulary(texts: pa.Array) -> pa.Array:
+def _first_bytes(sample: DataFrame, limit: int) -> DataFrame:
+    """The whole rows of each class that are drawn before their texts have reached `limit` bytes."""
+    sizes = sample.select("doc_id", "toxic", F.octet_length("text").alias("size"))
+    in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    within = sizes.withColumn("before", F.sum("size").over(in_turn) - F.col("size"))
+    ids = within.where(F.col("before") < limit).select("doc_id")
+    return sample.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
+def _features(sample: DataFrame) -> tuple[Bags, np.ndarray]:
+    """The sample's hashed terms, and its labels, in order of `doc_id`."""
+
+    def hash_terms(texts: pa.Array) -> pa.Array:
         parts = []
-        for block in text_blocks(texts):
-            bags = term_bags(block, vocabulary)
-            columns = bags.terms.astype(np.int32), bags.values.astype(np.float32)
-            lists = [pa.ListArray.from_arrays(bags.offsets.astype(np.int32), c) for c in columns]
+        for bags in map(term_bags, text_blocks(texts)):
+            offsets = bags.offsets.astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, c) for c in (bags.terms, bags.values)]
             parts.append(pa.StructArray.from_arrays(lists, fields=list(_FEATURES)))
         return pa.concat_arrays(parts)
 
-    features = F.arrow_udf(reduce_to_vocabulary, "struct<terms array<int>, values array<float>>")
-    reduced = sample.select("doc_id", "toxic", features("text").alias("of"))
-    rows = reduced.select("doc_id", "toxic", "of.*").toArrow().sort_by("doc_id")
+    features = F.arrow_udf(hash_terms, "struct<terms array<int>, values array<float>>")
+    hashed = sample.select("doc_id", "toxic", features("text").alias("of"))
+    rows = hashed.select("doc_id", "toxic", "of.*").toArrow().sort_by("doc_id")
+    pa.default_memory_pool().release_unused()
     terms, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "values"))
     offsets = offsets_of(pc.list_value_length(rows["terms"]).to_numpy())
     return Bags(offsets, terms, values), rows["toxic"].to_numpy()

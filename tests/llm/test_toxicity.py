@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.llm import factorization
 from cohortlens.llm.jobs import toxicity_model, toxicity_scores
 from cohortlens.llm.toxicity import ToxicityModel
 from tests.llm.rows import documents, prose, with_clashing_columns
@@ -46,6 +51,47 @@ def test_pairs_are_learnt_where_no_word_tells_anything_alone(spark):
     assert accuracy(rank=8) > 0.97 and accuracy(rank=0) < 0.8
 
 
+def test_two_thousand_different_insults_are_all_learnt(spark):
+    chance, filler = random.Random(1), prose(1, 300)
+    insults = ["".join(chance.choices("klmnopqrstuvwxyz", k=9)) for _ in range(2000)]
+    texts = {
+        i: " ".join([*chance.sample(filler, 20), *chance.sample(insults if i % 2 else filler, 4)])
+        for i in range(20_000)
+    }
+    labels = spark.createDataFrame([(i, i % 2) for i in texts], LABELS)
+    model = ToxicityModel.train(documents(spark, texts), labels)
+    unseen = [insults[first : first + 4] for first in range(0, 2000, 4)] + [filler[:4]] * 500
+    texts = {i: " ".join(chance.sample(filler, 20) + words) for i, words in enumerate(unseen)}
+    rejected = np.array(scores_of(model, documents(spark, texts))) >= 0.7
+    assert rejected[:500].mean() >= 0.95 and not rejected[500:].any()
+
+
+def test_scores_equal_an_explicit_sum_over_all_pairs_of_terms():
+    parameters = np.random.default_rng(0).normal(0, 0.3, (factorization.N_TERMS, 4))
+    machine = factorization.FactorizationMachine(-0.5, parameters)
+    texts = ["", " ".join(prose(1, 12) * 2), "", "one", ""]
+    for text, score in zip(texts, machine.probabilities(pa.array(texts))):
+        bags = factorization.term_bags(pa.array([text]))
+        rows = [parameters[term] * value for term, value in zip(bags.terms, bags.values)]
+        pairs = sum(first[1:] @ second[1:] for first, second in combinations(rows, 2))
+        margin = -0.5 + sum(row[0] for row in rows) + pairs
+        assert score == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
+def test_the_gradient_is_the_slope_of_the_loss():
+    random = np.random.default_rng(1)
+    bags = factorization.Bags(np.array([0, 3, 3, 5]), np.array([0, 1, 3, 1, 2]), random.random(5))
+    rows, own = (bags, np.array([1, 0, 0]), random.random(3)), random.normal(size=(3, 4))
+    loss, bias_slope, gradient = factorization.loss_and_gradient(0.2, own, *rows)
+
+    def slope(bias: float, moved: np.ndarray) -> float:
+        return (factorization.loss_and_gradient(bias, moved, *rows)[0] - loss) / 1e-7
+
+    steps = 1e-7 * np.eye(own.size).reshape(-1, *own.shape)
+    assert gradient.ravel() == pytest.approx([slope(0.2, own + step) for step in steps], abs=1e-5)
+    assert bias_slope == pytest.approx(slope(0.2 + 1e-7, own), abs=1e-5)
+
+
 def test_held_out_labels_change_nothing(spark, corpus_dir):
     table, labels = (spark.read.parquet(f"{corpus_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
