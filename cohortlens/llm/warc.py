@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.frames import join_stored, text_or_empty
+from cohortlens.llm.frames import join_stored, text_or_empty, use_small_batches
 from cohortlens.llm.warc_format import digest, encode_record, read_records
 from cohortlens.operators.joins import skew_join
 from cohortlens.session import shuffle_partitions
@@ -26,10 +26,11 @@ from cohortlens.workspace import as_table
 PAGE_ID_HEADER = "Page-Id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 BATCH_BYTES = 8 * 2**20
+PART_BYTES = 32 * 2**20
 
 _RECORD = (
     "location string, offset long, length long, problem string, headers map<string, string>, "
-    "payload binary"
+    "payload_bytes long, part int, payload binary"
 )
 
 
@@ -45,11 +46,13 @@ def write_warc(
     Of the pages with one payload of at least `min_revisit_bytes`, the smallest `page_id` gets a
     response record and the others revisit records that refer to it. Null `html` is an empty
     payload, and a null `url` an empty target. A repeated row is written again as it was, and a page
-    without an id is always a response. Other columns are ignored; an empty table gives no file.
+    without an id is always a response. Long pages are written whole. Other columns are ignored; an
+    empty table gives no file.
 
     Each partition becomes one file, which gets its name only when it is complete, so a task that is
     repeated after the loss of its executor replaces its own work.
     """
+    use_small_batches(pages.sparkSession)
     rows = pages.select(
         "page_id",
         text_or_empty("url").alias("url"),
@@ -78,16 +81,19 @@ def write_warc(
         return as_table(records.mapInArrow(write, "location string, n_records long"))
 
 
-def read_warc(files: DataFrame, max_record_bytes: int = 256 * 2**20) -> DataFrame:
+def read_warc(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """A row for each gzip member of the archives named in `location`, which must be qualified.
 
     A good record has `record_type`, `record_id`, `target_uri`, all its `headers` by lower-case name
     and its `payload`, with both digests verified. Anything else has a `problem` beside its
     `location`, `offset` and `length`, and costs no other record. An empty file gives no rows; a
     null location is skipped and a repeated one read once. A missing file fails the job.
+
+    Records may have any size. A payload whose `payload_bytes` exceed `part_bytes` comes in several
+    rows, numbered by `part` from 0 and equal in all else.
     """
     schema = StructType.fromDDL(_RECORD)
-    read = partial(_read_files, schema=to_arrow_schema(schema), limit=max_record_bytes)
+    read = partial(_read_files, schema=to_arrow_schema(schema), part_bytes=part_bytes)
     locations = files.select("location").where(F.col("location").isNotNull())
     spread = locations.repartition(shuffle_partitions(files.sparkSession), "location").distinct()
     headers = F.col("headers")
@@ -107,9 +113,9 @@ def page_index(records: DataFrame) -> DataFrame:
     """
     headers = F.col("headers")
     entries = as_table(
-        records.select(
+        records.where(F.col("part") == 0).select(
             headers[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id"),
-            F.length("payload").cast("long").alias("payload_bytes"),
+            "payload_bytes",
             F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
             "record_type",
             "record_id",
@@ -180,13 +186,13 @@ def _write_partition(
 
 
 def _read_files(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, limit: int
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, part_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for location in (name for batch in batches for name in batch["location"].to_pylist()):
         store, path = locate(location)
         with store.open_input_file(path) as source:
-            for record in read_records(source, limit):
+            for record in read_records(source, part_bytes):
                 rows.append({"location": location, **record})
                 held += len(record.get("payload", b"")) + 2048
                 if held >= BATCH_BYTES:

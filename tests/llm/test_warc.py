@@ -11,6 +11,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from cohortlens.llm import warc_format
 from cohortlens.llm.jobs import warc_round_trip
 from cohortlens.llm.warc import page_index, read_warc, write_warc
 from cohortlens.llm.warc_format import digest, encode_record, read_records
@@ -61,6 +62,24 @@ def test_odd_pages_read_back_from_files_that_gzip_reads(spark, tmp_path, least):
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in files)
 
 
+def test_a_page_of_any_size_comes_back_in_parts_and_its_revisit_resolves(spark, tmp_path):
+    html = "".join(f"<p>{number} é" for number in range(300_000))
+    pages = [(1, "a", html), (2, "b", html), (3, "c", "small")]
+    files = write_warc(spark.createDataFrame(pages, PAGES).coalesce(1), str(tmp_path))
+    records = read_warc(files, part_bytes=500_000)
+    assert sorted_rows(page_index(records)) == by_hand(pages)
+    parts = sorted(records.where("target_uri = 'a'").select("part", "payload").collect())
+    assert len(parts) == 7 and b"".join(payload for _, payload in parts) == html.encode()
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 3, 7])
+def test_records_read_the_same_wherever_the_inflated_chunks_end(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(warc_format, "INFLATE_BYTES", chunk_bytes)
+    http = {"Content-Type": "application/http", "WARC-Payload-Digest": digest(b"\r\n\r\nbody")}
+    archive = record(b"HTTP/1.1 200\r\n\r\n\r\n\r\nbody", **http) + record(b"")
+    assert problems(archive) == [b"\r\n\r\nbody", b""]
+
+
 def test_no_pages_give_no_files(spark, tmp_path):
     assert page_index(read_warc(write_warc(spark.createDataFrame([], PAGES), str(tmp_path)))).count() == 0
     assert not list(tmp_path.iterdir())
@@ -77,7 +96,7 @@ def test_damage_costs_only_the_record_that_has_it():
         "bad_length": gzip.compress(plain.replace(b"Length: 4", b"Length: 5")),
         "bad_block_digest": gzip.compress(plain.replace(b"good", b"evil")),
         "bad_payload_digest": record(b"good", **{"WARC-Payload-Digest": digest(b"other")}),
-        "too_large": record(bytes(5_000_000)),
+        "unknown_digest": record(b"good", **{"WARC-Payload-Digest": "rot13:tbbq"}),
     }
     for problem, damaged in cases.items():
         assert problems(good + damaged + record(noise), 10**6) == [b"good", problem, noise]
