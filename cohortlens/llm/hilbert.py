@@ -8,7 +8,8 @@ import numpy as np
 
 AXES = 16
 BITS = 12
-KEY_BYTES = AXES * BITS // 8
+# A key is the length of the vector, its place on the curve and its id.
+KEY_TYPE = np.dtype(f"S{4 + AXES * BITS // 8 + 8}")
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -60,7 +61,6 @@ class Curve:
         spread = 0.5 + 0.5 * np.tanh(0.85 * (units @ self.projection - self.centre))
         cells = np.minimum(spread * 2**BITS, 2**BITS - 1).T
         sortable = (ids.view(np.uint64) ^ np.uint64(1 << 63)).astype(">u8")
-        keys = np.hstack(
-            [hilbert_keys(np.ascontiguousarray(cells), BITS), sortable[:, None].view("u1")]
-        )
-        return keys.view(f"S{KEY_BYTES + 8}").ravel()
+        lengths = np.full((len(ids), 1), units.shape[1], ">u4").view("u1")
+        places = hilbert_keys(np.ascontiguousarray(cells), BITS)
+        return np.hstack([lengths, places, sortable[:, None].view("u1")]).view(KEY_TYPE).ravel()

@@ -1,14 +1,15 @@
 """Approximate nearest neighbours by cosine, along several shifted Hilbert curves.
 
 Vectors that are close tend to be close on a space-filling curve, except where the curve's seams
-part them; curves with other projections and shifts have their seams elsewhere. Each curve is cut
-into key ranges of equal weight, a query is compared with its own range and the two beside it, and
-what all curves found is merged and ranked by the exact cosine.
-
-How many curves and how wide ranges it takes depends on the data, so it is measured: brute force
-finds the true neighbours of a few probe queries, which gives the narrowest ranges that reach the
-wanted recall with each number of curves. Every curve moves all vectors once, so more curves are
-used only where they save many comparisons.
+part them; curves with other projections and shifts have their seams elsewhere. The rows are
+range-partitioned and sorted by their key on each curve, and a query is compared with a window of
+rows on either side of it, also across the borders of ranges. What all curves found is merged and
+ranked by the exact cosine.
+
+How many curves and how wide windows it takes depends on the data, so it is measured: brute force
+finds the true neighbours of a few probe queries, and one pass counts the rows that lie between each
+probe and its neighbours on every curve. Every curve moves all vectors once, so more curves are used
+only where they save many comparisons.
 """
 
 from __future__ import annotations
@@ -24,22 +25,64 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import join_stored
-from cohortlens.llm.hilbert import Curve
-from cohortlens.llm.words import mix
+from cohortlens.llm.cosines import FOUND, Rows, best_in_windows, by_length, units
+from cohortlens.llm.frames import join_stored, use_small_batches, vector_sum
+from cohortlens.llm.hilbert import KEY_TYPE, Curve
+from cohortlens.llm.words import ranges
+from cohortlens.session import shuffle_partitions
 from cohortlens.workspace import as_table
 
 RESULT = "query_id long, rank int, vec_id long, score double"
-_FOUND = "query_id long, vec_id long, score double"
-_PLACED = "curve int, range int, lane int, is_query boolean, vec_id long, embedding {vector}"
-_LANE = ("curve", "range", "lane")
+MIN_WIDTH = 32
+_PLACED = "curve int, range long, key binary, low long, high long, vec_id long, embedding {vector}"
 _BLOCK_ROWS = 4096
-_LANE_ROWS = 16_384
-_MATRIX_CELLS = 2**21
+_RANGE_ROWS = (1024, 16_384)
+_ROWS_PER_MARK = 256
+# Fewer vectors of one length than this say too little about their spread.
+_LEAST_SAMPLE = 32
 # Fewer curves are preferred as long as they need at most this many times the fewest comparisons.
 _TOLERATED_WORK = 2
 
 
+class Orderings:
+    """Several curves for the vectors of each length, fitted to those of a sample if it has some."""
+
+    def __init__(self, sample: Rows, count: int):
+        self.count = count
+        self._curves = {
+            length: self._fitted(matrix)
+            for length, (_, matrix) in by_length(sample).items()
+            if len(matrix) >= _LEAST_SAMPLE
+        }
+
+    def keys(self, rows: Rows) -> np.ndarray:
+        """The key of each row, with a line for each curve."""
+        ids, keys = np.asarray(rows["vec_id"]), np.empty((self.count, rows.num_rows), KEY_TYPE)
+        for length, (own, matrix) in by_length(rows).items():
+            curves, directions = self._curves.get(length), units(matrix)
+            if curves is None:
+                curves = self._fitted(np.random.default_rng(0).normal(size=(_LEAST_SAMPLE, length)))
+            keys[:, own] = [curve.keys(directions, ids[own]) for curve in curves[: self.count]]
+        return keys
+
+    def _fitted(self, matrix: np.ndarray) -> list[Curve]:
+        directions = units(matrix)
+        return [Curve.fit(directions, seed) for seed in range(self.count)]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The curves to use, and the `width`: the rows on either side that a query meets on each.
+
+    Sorted `marks` cut each curve into gaps, and `before` counts all rows that precede each gap.
+    """
+
+    orderings: Orderings
+    width: int
+    marks: np.ndarray
+    before: np.ndarray
+
+
 @dataclass(frozen=True)
 class CurveSearch:
     """Finds the `k` nearest rows of `vec_id` and `embedding` for each row of a table of queries.
@@ -47,12 +90,12 @@ class CurveSearch:
     From `min_curves` to `curves` curves are used. They are fitted on at most `sample_rows` rows and
     the recall is measured on at most `probes` queries; every row is indexed. Results have
     `query_id`, `rank` from 1, `vec_id` and the cosine as `score`, nearest first and ties to the
-    smaller id. A query never finds its own id.
+    smaller id. A query never finds its own id, and is compared with the vectors of its own length.
 
-    Rows take no part if their id or vector is null, or the vector is zero, has a null or non-finite
-    component, or is not of the most common length. A repeated row counts once, and an id with
-    several vectors counts with its nearest. Other columns are ignored. With nothing to search, or
-    to search for, the result is empty.
+    Rows take no part if their id or vector is null, or the vector is zero or has a null or
+    non-finite component. A repeated row counts once, and an id with several vectors counts with its
+    nearest. Other columns are ignored. With nothing to search, or to search for, the result is
+    empty.
     """
 
     k: int = 5
@@ -68,59 +111,63 @@ class CurveSearch:
 
     def nearest(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
         """The neighbours that the curves find."""
-        rows, asked = self._prepare(vectors, queries)
-        sample = _sample(rows, self.sample_rows)
-        probes = _sample(asked, self.probes)
+        return self.search(vectors, queries)[0]
+
+    def search(self, vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, Layout | None]:
+        """The same, and the layout that was chosen for it, which tells what the search costs."""
+        spark = vectors.sparkSession
+        use_small_batches(spark)
+        rows = as_table(self._first_copies(_usable(vectors)))
+        asked = as_table(_usable(queries).distinct())
+        sample, probes = _sample(rows, self.sample_rows), _sample(asked, self.probes)
         if not (sample.num_rows and probes.num_rows):
-            return vectors.sparkSession.createDataFrame([], RESULT)
-        ids, matrix = _arrays(sample)
-        curves = [Curve.fit(_units(matrix), seed) for seed in range(self.curves)]
-        landmarks = [np.sort(curve.keys(_units(matrix), ids)) for curve in curves]
-        places = self._neighbour_places(rows, probes, curves, landmarks)
-        n_curves, width = self.layout(*places, len(ids))
-        curves = curves[:n_curves]
-        borders = [keys[width : len(keys) - width // 2 : width] for keys in landmarks[:n_curves]]
-        lanes = math.ceil(rows.count() * width / len(ids) / _LANE_ROWS)
-        k = self.k
+            return spark.createDataFrame([], RESULT), None
+        layout = self._measure(rows, sample, probes)
+        k, width, shared = self.k, layout.width, spark.sparkContext.broadcast(layout)
+        per_task = layout.before[:, -1].sum() // shuffle_partitions(spark)
+        range_rows = int(np.clip(max(per_task // 4, width // 2), *_RANGE_ROWS))
 
         def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first in range(0, batch.num_rows, _BLOCK_ROWS):
-                    yield from _place(batch.slice(first, _BLOCK_ROWS), curves, borders, lanes)
+            for block in _blocks(batches):
+                yield from _place(block, shared.value, range_rows)
 
         both = rows.withColumn("is_query", F.lit(False)).unionByName(
             asked.withColumn("is_query", F.lit(True))
         )
         schema = _PLACED.format(vector=both.schema["embedding"].dataType.simpleString())
-        ranges = both.mapInArrow(place, schema).repartitionByRange(*_LANE)
-        in_lanes = ranges.sortWithinPartitions(*_LANE, "is_query")
-        return self._ranked(in_lanes.mapInArrow(lambda batches: _compare(batches, k), _FOUND))
+        found = (
+            both.mapInArrow(place, schema)
+            .repartitionByRange("curve", "range")
+            .sortWithinPartitions("curve", "range", "key", "low")
+            .drop("key")
+            .mapInArrow(lambda batches: _compare(batches, k, width), FOUND)
+        )
+        return self._ranked(found), layout
 
-    def layout(self, asking: np.ndarray, answering: np.ndarray, n_sample: int) -> tuple[int, int]:
-        """The number of curves to use, and the sample rows per key range.
+    def choose(self, distances: np.ndarray) -> tuple[int, int]:
+        """The number of curves to use, and the width of the windows.
 
-        `asking` and `answering` have a row per curve and a column per pair of a probe and a true
-        neighbour, and say how many of the `n_sample` rows come before each of the two.
+        `distances` has a line for each curve and a column for each pair of a probe and a true
+        neighbour, and says how many rows apart the two are.
         """
-        widths = dict.fromkeys(range(self.min_curves, len(asking) + 1), n_sample)
-        width = self.k + 1
-        while width < n_sample and asking.size:
-            met = np.logical_or.accumulate(np.abs(asking // width - answering // width) <= 1)
-            for count in widths:
-                if met[count - 1].mean() >= self.target_recall:
-                    widths[count] = min(widths[count], width)
-            width = math.ceil(1.15 * width)
-        least = min(count * width for count, width in widths.items())
-        return next(pair for pair in widths.items() if math.prod(pair) <= _TOLERATED_WORK * least)
-
-    def _prepare(self, vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The usable rows and queries, stored."""
-        rows, asked = _usable(vectors), _usable(queries)
-        lengths = rows.groupBy(F.size("embedding").alias("length")).count()
-        common = lengths.orderBy(F.desc("count"), "length").first()
-        fits = F.size("embedding") == (common.length if common else 0)
-        rows, asked = self._first_copies(rows.where(fits)), asked.where(fits).distinct()
-        return as_table(rows), as_table(asked)
+        widths = np.full(len(distances), max(MIN_WIDTH, self.k))
+        if distances.size:
+            nearest = np.minimum.accumulate(distances)
+            enough = np.quantile(nearest, self.target_recall, axis=1, method="higher")
+            widths = np.maximum(widths, enough)
+        options = list(enumerate(widths.tolist(), 1))[self.min_curves - 1 :]
+        least = min(map(math.prod, options))
+        return next(pair for pair in options if math.prod(pair) <= _TOLERATED_WORK * least)
+
+    def _measure(self, rows: DataFrame, sample: pa.Table, probes: pa.Table) -> Layout:
+        orderings = Orderings(sample, self.curves)
+        ends = [orderings.keys(side) for side in self._true_pairs(rows, probes)]
+        landmarks = orderings.keys(sample.slice(0, rows.count() // _ROWS_PER_MARK))
+        marks = np.sort(np.hstack([landmarks, *ends]), axis=1)
+        before = _rows_before(rows, orderings, marks)
+        asking, answering = (np.take_along_axis(before, _gaps(marks, keys), 1) for keys in ends)
+        orderings.count, width = self.choose(np.abs(asking - answering))
+        return Layout(orderings, width, marks[: orderings.count], before[: orderings.count])
 
     def _first_copies(self, rows: DataFrame) -> DataFrame:
         """Of equal vectors only the `k` + 1 smallest ids can be found, so only those are kept.
@@ -150,30 +197,18 @@ class CurveSearch:
         ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= self.k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
-    def _neighbour_places(
-        self, rows: DataFrame, probes: pa.Table, curves: list[Curve], landmarks: list[np.ndarray]
-    ) -> list[np.ndarray]:
-        """Where on each curve the probes lie, and where their true neighbours do."""
-        k = self.k
+    def _true_pairs(self, rows: DataFrame, probes: pa.Table) -> tuple[pa.Table, pa.Table]:
+        """Probes beside their true neighbours, by brute force: one window holds every row."""
+        k, everywhere = self.k, _with(probes, low=0, high=1)
 
         def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _best(probes, pa.table(batch), k).to_batches()
+                yield from best_in_windows(everywhere, _with(pa.table(batch), place=0), k)
 
-        truth = self._ranked(rows.mapInArrow(brute_force, _FOUND))
+        truth = self._ranked(rows.mapInArrow(brute_force, FOUND))
         pairs = rows.join(F.broadcast(truth), "vec_id").toArrow()
-        if not pairs.num_rows:
-            return [np.zeros((len(curves), 0), np.int64)] * 2
-        asking = probes.take(
-            pc.index_in(pairs["query_id"], value_set=probes["vec_id"].combine_chunks())
-        )
-        return [
-            np.array([
-                np.searchsorted(keys, curve.keys(_units(matrix), ids), "right")
-                for curve, keys in zip(curves, landmarks)
-            ])
-            for ids, matrix in map(_arrays, (asking, pairs))
-        ]
+        asking = pc.index_in(pairs["query_id"], value_set=probes["vec_id"].combine_chunks())
+        return probes.take(asking), pairs
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -190,99 +225,90 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("vec_id")).limit(size).toArrow()
 
 
-def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Ids, and vectors scaled by powers of two, which changes no cosine and prevents overflow."""
-    matrix = np.asarray(pc.list_flatten(rows["embedding"]), np.float64).reshape(rows.num_rows, -1)
-    exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]
-    return np.asarray(rows["vec_id"]), np.ldexp(matrix, -exponents)
+def _with(rows: pa.Table, **columns: np.ndarray | int) -> pa.Table:
+    """The ids and vectors of the rows, with further columns."""
+    added = {name: np.full(rows.num_rows, values) for name, values in columns.items()}
+    return pa.table({"vec_id": rows["vec_id"], "embedding": rows["embedding"], **added})
 
 
-def _norms(matrix: np.ndarray) -> np.ndarray:
-    return np.sqrt((matrix * matrix).sum(axis=1))
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, _BLOCK_ROWS):
+            yield batch.slice(first, _BLOCK_ROWS)
 
 
-def _units(matrix: np.ndarray) -> np.ndarray:
-    return matrix / _norms(matrix)[:, None]
+def _gaps(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The gap that each key falls in, on each curve. A mark begins the gap after it."""
+    return np.array([np.searchsorted(own, line, "right") for own, line in zip(marks, keys)])
 
 
-def _place(
-    batch: pa.RecordBatch, curves: list[Curve], borders: list[np.ndarray], lanes: int
-) -> Iterator[pa.RecordBatch]:
-    """Each row in its range on every curve. Queries go to all lanes of that range and those beside.
+def _rows_before(rows: DataFrame, orderings: Orderings, marks: np.ndarray) -> np.ndarray:
+    """For each curve, how many of all rows precede each gap, and last how many there are."""
+    shape = len(marks), marks.shape[1] + 2
+    shared = rows.sparkSession.sparkContext.broadcast((orderings, marks))
 
-    A wide range is dealt into lanes, which bounds the rows that one task compares.
-    """
-    ids, matrix = _arrays(batch)
-    units, is_query = _units(matrix), np.asarray(batch["is_query"])
-    rows, queries = np.flatnonzero(~is_query), np.flatnonzero(is_query)
-    visitor, step, lane = (
-        grid.ravel() for grid in np.meshgrid(queries, [-1, 0, 1], np.arange(lanes), indexing="ij")
-    )
-    source = np.concatenate([rows, visitor])
-    step = np.concatenate([np.zeros_like(rows), step])
-    own_lane = mix(ids[rows].view(np.uint64)) % np.uint64(lanes)
-    lane = np.concatenate([own_lane.astype(np.int32), lane.astype(np.int32)])
-    copies = batch.select(["is_query", "vec_id", "embedding"]).take(source)
-    for number, (curve, limits) in enumerate(zip(curves, borders)):
-        home = np.searchsorted(limits, curve.keys(units, ids), "right")
-        target = (home[source] + step).astype(np.int32)
-        columns = [np.full(len(source), number, np.int32), target, lane, *copies.columns]
-        placed = pa.record_batch(columns, ["curve", "range", "lane", *copies.schema.names])
-        yield placed.filter((target >= 0) & (target <= len(limits)))
-
-
-def _compare(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The nearest rows in each lane. Its rows come first and are held; its queries stream by."""
-
-    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
-        for batch in batches:
-            keys = np.column_stack([np.asarray(batch[name]) for name in (*_LANE, "is_query")])
-            starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
-            for first, end in pairwise([*starts, batch.num_rows]):
-                yield keys[first].tolist(), batch.slice(first, end - first)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (curves, borders), counts = shared.value, np.zeros(shape, np.int64)
+        for block in _blocks(batches):
+            np.add.at(counts, (np.c_[: shape[0]], _gaps(borders, curves.keys(block)) + 1), 1)
+        yield pa.record_batch({"counts": [counts.ravel()]})
 
-    held_lane = held = None
-    for (*lane, is_query), run in groupby(runs(), lambda keyed: keyed[0]):
-        parts = (part for _, part in run)
-        if not is_query:
-            held_lane, held = lane, pa.Table.from_batches(parts)
-        elif lane == held_lane:
-            for part in parts:
-                yield from _best(pa.table(part), held, k).to_batches()
+    counted = rows.mapInArrow(count, "counts array<long>")
+    return vector_sum(counted, "counts", math.prod(shape)).reshape(shape).cumsum(axis=1)
 
 
-def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` nearest rows, and one more for each row that repeats an id.
+def _place(batch: pa.RecordBatch, layout: Layout, range_rows: int) -> Iterator[pa.RecordBatch]:
+    """Each row in its range of every curve, and each query in all that its window may touch.
 
-    A matrix product rounds differently from block to block, so it only makes the short list. The
-    scores are then worked out pair by pair, which gives a pair the same bits wherever it is met.
+    A range is a run of gaps, and is named by the number of rows before it. Only queries have `low`
+    and `high`, which bound their window as far as their gap tells.
     """
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if queries.num_rows and rows.num_rows:
-        ids, matrix = _arrays(rows)
-        units, at_once = _units(matrix), max(_MATRIX_CELLS // len(ids), 1)
-        k += len(ids) - len(np.unique(ids))
-        for first in range(0, queries.num_rows, at_once):
-            query_ids, asked = _arrays(queries.slice(first, at_once))
-            rough = _units(asked) @ units.T
-            rough[query_ids[:, None] == ids] = -np.inf
-            place = max(len(ids) - k, 0)
-            bar = np.maximum(np.partition(rough, place, axis=1)[:, place] - 1e-12, -2)
-            query, row = np.nonzero(rough >= bar[:, None])
-            scores = _cosines(asked, query, matrix, row)
-            order = np.lexsort((ids[row], -scores, query))
-            top = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-            found.append((query_ids[query[top]], ids[row[top]], scores[top]))
-    return pa.table(
-        [np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"]
-    )
+    keys, is_query = layout.orderings.keys(batch), np.asarray(batch["is_query"])
+    for number, (gap, before) in enumerate(zip(_gaps(layout.marks, keys), layout.before)):
+        starts = before[np.flatnonzero(np.diff(before // range_rows, prepend=-1))]
+        low = np.maximum(before[gap] - is_query * (layout.width + 1), 0)
+        high = np.where(is_query, before[gap + 1] + layout.width, low + 1)
+        first = np.searchsorted(starts, low, "right") - 1
+        visits = np.searchsorted(starts, high) - first
+        source = np.repeat(np.arange(batch.num_rows), visits)
+        yield pa.record_batch(
+            {
+                "curve": np.full(len(source), number, np.int32),
+                "range": starts[ranges(first, visits)],
+                "key": pa.array(keys[number, source], pa.binary(keys.itemsize)).cast(pa.binary()),
+                "low": pa.array(low[source], mask=~is_query[source]),
+                "high": pa.array(high[source], mask=~is_query[source]),
+                **{name: batch[name].take(source) for name in ("vec_id", "embedding")},
+            }
+        )
+
 
+def _compare(batches: Iterable[pa.RecordBatch], k: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Slide the windows over each range. Only one width of rows and their queries are held."""
 
-def _cosines(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The cosine of `left[i]` and `right[j]`, a bounded number of pairs at a time."""
-    scores = np.empty(len(i))
-    for first in range(0, len(i), _BLOCK_ROWS):
-        part = slice(first, first + _BLOCK_ROWS)
-        a, b = left[i[part]], right[j[part]]
-        scores[part] = (a * b).sum(axis=1) / (_norms(a) * _norms(b))
-    return scores
+    def runs() -> Iterator[tuple[list[int], pa.Table]]:
+        for batch in batches:
+            keys = np.column_stack([np.asarray(batch[name]) for name in ("curve", "range")])
+            starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+            for first, end in pairwise([*starts, batch.num_rows]):
+                yield keys[first].tolist(), pa.table(batch.slice(first, end - first))
+
+    for (_, passed), run in groupby(runs(), lambda keyed: keyed[0]):
+        held_rows, waiting = [], []
+        for _, part in run:
+            is_query = np.asarray(part["low"].is_valid())
+            places = passed + np.cumsum(~is_query)
+            passed, asked = places[-1], part.filter(is_query)
+            rows = _with(part.filter(~is_query), place=places[~is_query] - 1)
+            queries = _with(
+                asked,
+                low=np.maximum(asked["low"], places[is_query] - width - 1),
+                high=np.minimum(asked["high"], places[is_query] + width),
+            )
+            near = pa.concat_tables([*held_rows, rows])
+            yield from best_in_windows(queries, near, k)
+            for earlier in waiting:
+                yield from best_in_windows(earlier, rows, k)
+            open_windows = pa.concat_tables([*waiting, queries])
+            waiting = [open_windows.filter(np.asarray(open_windows["high"]) > passed)]
+            held_rows = [near[-width - 1 :]]

@@ -13,7 +13,7 @@ import pytest
 from cohortlens.llm.frames import BATCH_BYTES_SETTING, BROADCAST_ROWS_SETTING
 from cohortlens.llm.hilbert import hilbert_keys
 from cohortlens.llm.jobs import nearest_embeddings
-from cohortlens.llm.neighbours import CurveSearch
+from cohortlens.llm.neighbours import MIN_WIDTH, CurveSearch
 from tests.llm.rows import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -67,11 +67,31 @@ def test_recall_holds_beyond_the_probes_with_clusters_and_copies(spark):
 
 
 def test_more_curves_are_used_only_where_they_save_comparisons():
-    asking = np.zeros((8, 100), np.int64)
-    assert CurveSearch(curves=8).layout(asking, asking + 3, 1000) == (4, 6)
+    assert CurveSearch(curves=8).choose(np.full((8, 100), 50)) == (4, 50)
     # Each neighbour is close on one curve only, and far away on all the others.
-    answering = np.where(np.arange(8)[:, None] == np.arange(100) % 8, 3, 900)
-    assert CurveSearch(curves=8).layout(asking, answering, 1000) == (8, 6)
+    distances = np.where(np.arange(8)[:, None] == np.arange(100) % 8, 3, 900)
+    assert CurveSearch(curves=8).choose(distances) == (8, MIN_WIDTH)
+
+
+def test_windows_count_real_rows_however_small_the_sample_is(spark):
+    random, n_rows = np.random.default_rng(1), 20_000
+    matrix = random.normal(size=(n_rows // 20, 24)).repeat(20, axis=0)
+    matrix = random.permutation(matrix + random.normal(size=matrix.shape) / 20)
+    table = spark.createDataFrame(pa.table({"vec_id": range(n_rows), "embedding": list(matrix)}))
+    found, layout = CurveSearch(sample_rows=40).search(table, table.where("vec_id % 50 = 0"))
+    assert recall(found.collect(), matrix, 50) >= 0.9
+    assert 2 * layout.width * layout.orderings.count < n_rows / 40
+
+
+def test_vectors_of_every_length_find_their_own_kind(spark):
+    matrix = np.random.default_rng(4).normal(size=(500, 4))
+    rare = [(-1, [1.0, 0.0]), (-2, [1.0, 1.0]), (-3, [-1.0, 0.0]), (-4, [2.0]), (-5, [1.0] * 9)]
+    table = spark.createDataFrame([*enumerate(matrix.tolist()), *rare, (-6, [3.0])], VECTORS)
+    found = CurveSearch(sample_rows=100).nearest(table, table).collect()
+    assert recall(found, matrix, 1) >= 0.9
+    assert sorted(row[:3] for row in found if row.query_id in (-1, -4, -5)) == [
+        (-4, 1, -6), (-1, 1, -2), (-1, 2, -3)
+    ]
 
 
 def test_results_do_not_depend_on_batches_or_broadcasts(spark, configure):
