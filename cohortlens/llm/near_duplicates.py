@@ -8,7 +8,8 @@ the work near linear although a bucket may hold a third of the corpus:
 3. The documents of buckets that still hold several classes are joined exactly, by prefix filtering
    (Chaudhuri et al., 2006). Two of them can be linked only through shingles that occur in several
    classes, and the rarest that they share must leave enough commoner ones after it. That rules out
-   the usual document that merely quotes a common passage. Every pair that remains is compared.
+   the usual document that merely quotes a common passage. A bitmap of each set rules out, inside
+   that join, most pages that merely share a template. Every pair that remains is compared.
 
 So every link that comparing all pairs in all buckets would find is honoured, with no cap anywhere.
 """
@@ -22,9 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import join_stored, own_columns, text_or_empty, use_small_batches
-from cohortlens.llm.sketching import shingle_lists, signatures
+from cohortlens.llm.sketching import PARITY_WORDS, parities, shingle_lists, signatures
 from cohortlens.operators.components import smallest_connected
 from cohortlens.operators.joins import skew_join
+from cohortlens.operators.pairs import fan_out
 from cohortlens.workspace import as_table
 
 _SIGNATURE = "struct<size long, fingerprint binary, buckets array<long>>"
@@ -38,9 +40,10 @@ class NearDuplicates:
     words is one shingle. No link is false. With the default 40 bands of 5 rows, a pair at exactly
     75% shares no bucket about once in 50,000 times, and one at 85% once in 10^10.
 
-    A null or blank text has no shingles and is linked with nothing. Rows that share a `doc_id` are
-    one document, linked through any of their texts and sized by the largest. Rows without an id are
-    in no class. Other columns play no part, and an empty table gives an empty result.
+    A null or blank text has no shingles and is linked with nothing, and a long one is read whole.
+    Rows that share a `doc_id` are one document, linked through any of their texts and sized by the
+    largest. Rows without an id are in no class. Other columns play no part, and an empty table
+    gives an empty result.
     """
 
     threshold_percent: int = 75
@@ -165,17 +168,27 @@ class NearDuplicates:
             )
             .where(F.col("classes") > 1)
         )
-        outsiders = (
+        outsiders = as_table(
             skew_join(prefixes, mixed, "shingle")
             .where(F.col("label") != F.col("main"))
             .where(self._enough(rest, size, F.greatest("smallest", rest)))
-            .select("shingle", "main", F.struct("doc_id", "label", "size", "rest").alias("other"))
         )
+        theirs = outsiders.select("shingle").distinct()
+        holders = as_table(skew_join(prefixes, theirs, "shingle", "left_semi"))
+        bitmaps = as_table(_bitmaps(sets, as_table(holders.select("doc_id").distinct())))
+        described = F.struct("doc_id", "label", "size", "rest", "bits").alias("other")
+        left = skew_join(holders, bitmaps, "doc_id")
+        right = skew_join(outsiders, bitmaps, "doc_id").select("shingle", "main", described)
         other = F.col("other")
+        unshared = sum(
+            F.bit_count(F.col("bits")[word].bitwiseXOR(other.bits[word]))
+            for word in range(PARITY_WORDS)
+        )
         return (
-            skew_join(prefixes, outsiders, "shingle")
+            fan_out(left, right, ["shingle"], "doc_id", sized_by=holders)
             .where((F.col("label") == F.col("main")) | (F.col("label") < other.label))
             .where(self._enough(F.least(rest, other.rest), size, other.size))
+            .where(self._enough((size + other.size - unshared) / 2, size, other.size))
             .select(F.col("doc_id").alias("a"), other.doc_id.alias("b"))
         )
 
@@ -215,6 +228,11 @@ def _contested(members: DataFrame) -> DataFrame:
     return skew_join(members, mixed, "bucket", "left_semi").select("doc_id", "label").distinct()
 
 
+def _bitmaps(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    bits = F.arrow_udf(parities, "array<long>")("shingles")
+    return join_stored(sets, ids, "doc_id", "left_semi").select("doc_id", bits.alias("bits"))
+
+
 def _has_several_classes() -> Column:
     return F.min("label") != F.max("label")
 

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 from cohortlens.llm.words import Words, mix, odd_constants, offsets_of, run_hashes, text_blocks
 
+PARITY_WORDS = 16
+
 _EMPTY = np.iinfo(np.uint64).max
 _ROUND_SHIFT = np.uint64(48)
 
@@ -89,6 +91,18 @@ def shingle_lists(texts: pa.Array, shingle_words: int) -> pa.ListArray:
     return _long_lists(list(shingle_sets(texts, shingle_words)))
 
 
+def parities(sets: pa.Array) -> pa.Array:
+    """For each set, whether each of 1,024 bins holds an odd number of its shingles, as bits.
+
+    Where two sets' bits differ, the bin has a shingle that only one of them holds. So the number of
+    differing bits is a lower bound on the number of shingles that they do not share.
+    """
+    shingles, owners = np.asarray(sets.flatten()), np.asarray(sets.value_parent_indices())
+    bits = np.zeros((len(sets), PARITY_WORDS), np.int64)
+    np.bitwise_xor.at(bits, (owners, (shingles >> 6) % PARITY_WORDS), 1 << (shingles & 63))
+    return _long_lists(list(bits.view(np.uint64)))
+
+
 def _long_lists(lists: list[np.ndarray]) -> pa.ListArray:
     offsets = offsets_of(np.array([len(items) for items in lists], np.int64)).astype(np.int32)
     values = np.concatenate([np.zeros(0, np.uint64), *lists]).view(np.int64)

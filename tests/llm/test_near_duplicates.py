@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -14,6 +15,7 @@ from cohortlens.llm.jobs import near_duplicate_classes
 from cohortlens.llm.near_duplicates import NearDuplicates
 from cohortlens.llm.sketching import Sketcher, shingle_sets
 from cohortlens.llm.words import Words, mix
+from cohortlens.operators.ordered import HOT_GROUP_SETTING
 from tests.llm.rows import documents, prose, with_clashing_columns, words_of
 
 
@@ -64,6 +66,24 @@ def test_chains_loose_families_and_common_passages_lose_no_link(spark, configure
     assert found(NearDuplicates().classes(documents(spark, by_id))) == by_brute_force(by_id)
 
 
+def test_pages_of_one_template_are_seldom_compared_and_lose_no_link(spark, configure, monkeypatch):
+    configure({HOT_GROUP_SETTING: 500})
+    chance, template, texts = random.Random(3), prose(8, 400), {}
+    for doc_id in range(200):
+        fields = {place: f"field{chance.randrange(5)}" for place in range(10, 400, 20)}
+        texts[doc_id] = " ".join(fields.get(place, word) for place, word in enumerate(template))
+    confirmed, compared = NearDuplicates._confirmed, []
+
+    def counting(operator, pairs, sets):
+        compared.append(pairs.distinct().count())
+        return confirmed(operator, pairs, sets)
+
+    monkeypatch.setattr(NearDuplicates, "_confirmed", counting)
+    classes = found(NearDuplicates().classes(documents(spark, texts)))
+    assert classes == by_brute_force(texts) and 10 < sum(kept for *_, kept in classes.values()) < 190
+    assert compared[-1] < 0.15 * math.comb(len(texts), 2)
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(7, 150_000))
     rows = [
