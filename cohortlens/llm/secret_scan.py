@@ -96,9 +96,12 @@ class SecretScan:
             "doc_id", F.coalesce("findings", none).alias("findings")
         )
 
-    def redact(self, documents: DataFrame, placeholder: str = "<SECRET>") -> DataFrame:
-        """The same rows and columns, with every value that is not an example cut out of `text`.
+    def redact(
+        self, documents: DataFrame, placeholder: str = "<SECRET>", keep_examples: bool = False
+    ) -> DataFrame:
+        """The same rows and columns, with every finding cut out of `text`.
 
+        A real credential may be widely copied too, so examples stay only with `keep_examples`.
         Overlapping spans become one placeholder. Texts with nothing to cut stay as they are.
         """
         key, cuts = spare_name("row_key", documents), spare_name("cuts", documents)
@@ -106,22 +109,26 @@ class SecretScan:
         cut_so_far = F.max("byte_end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
         table = as_table(
             self.spans(documents)
-            .where(F.col("verdict") != EXAMPLE)
+            .where((F.col("verdict") != EXAMPLE) | F.lit(not keep_examples))
             .withColumn("kept_from", F.coalesce(cut_so_far, F.lit(0)))
             .groupBy(F.col("row_key").alias(key))
             .agg(_sorted(F.struct("byte_start", "byte_end", "kept_from")).alias(cuts))
         )
         n_cuts = table.agg(F.sum(F.size(cuts))).first()[0] or 0
 
-        def between(start: Column, end: Column) -> Column:
-            return F.substring(F.col("text").cast("binary"), start + 1, end - start).cast("string")
+        def without_cuts(content: Column) -> Column:
+            def between(start: Column, end: Column) -> Column:
+                return F.substring(content, start + 1, end - start).cast("string")
 
-        def up_to(cut: Column) -> Column:
-            kept = F.concat(between(cut.kept_from, cut.byte_start), F.lit(placeholder))
-            return F.when(cut.byte_start >= cut.kept_from, kept)
+            def up_to(cut: Column) -> Column:
+                kept = F.concat(between(cut.kept_from, cut.byte_start), F.lit(placeholder))
+                return F.when(cut.byte_start >= cut.kept_from, kept)
 
-        rest = between(F.array_max(F.col(cuts).byte_end), F.octet_length("text"))
-        redacted = F.concat(F.array_join(F.transform(cuts, up_to), ""), rest)
+            rest = between(F.array_max(F.col(cuts).byte_end), F.length(content))
+            return F.concat(F.array_join(F.transform(cuts, up_to), ""), rest)
+
+        # As the argument of a lambda the bytes are made once; a column's are copied at each use.
+        redacted = F.transform(F.array(F.col("text").cast("binary")), without_cuts)[0]
         return (
             join_stored(documents.withColumn(key, self._row_key()), table, key, "left", n_cuts)
             .withColumn("text", F.when(F.col(cuts).isNull(), F.col("text")).otherwise(redacted))

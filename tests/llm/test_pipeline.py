@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from cohortlens.llm.frames import BROADCAST_ROWS_SETTING
 from cohortlens.workspace import as_table
 from tests.llm.rows import documents, prose, with_clashing_columns
 
@@ -30,7 +31,8 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_takes_effect_and_keeps_the_rest(spark, folder):
+def test_each_stage_takes_effect_and_keeps_the_rest(spark, configure, folder):
+    configure({BROADCAST_ROWS_SETTING: 0})
     docs = with_clashing_columns(documents(spark, [*CLEAN.items(), *TOXIC.items(), *ODD]))
     columns, left = docs.columns, {*CLEAN, *TOXIC, *dict(ODD)}
     for (_, stage), gone in zip(corpus_pipeline.STAGES, [{*TOXIC}, {200, 201}, {202}, set()]):
