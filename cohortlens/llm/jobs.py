@@ -33,6 +33,8 @@ TOXICITY_FOLDS = 3
 LANGUAGE_MODEL_FOLDS = 5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+MAX_PADDING = 16
+CHAT_LOSS_TOKENS = 1024
 ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 WHITENED_COMPONENTS = 4
 # Verdict, host and path of the rules that pages are judged by unless the caller has others.
@@ -151,7 +153,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as pieces of 2048-token sequences. The folder defaults to `$TOKENIZER_DIR`."""
     tokenizer_file = _tokenizer_file(tokenizer_dir, TOKENIZER_FILE)
-    return Packing().pack_documents(documents, tokenizer_file, END_OF_DOCUMENT_ID)
+    packing = Packing(max_padding=MAX_PADDING)
+    return packing.pack_documents(documents, tokenizer_file, END_OF_DOCUMENT_ID)
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -167,6 +170,20 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def chat_packing_plan(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    max_loss_tokens: int = CHAT_LOSS_TOKENS,
+) -> DataFrame:
+    """Where each formatted conversation lies in sequences with a limit on tokens that bear loss."""
+    segments = ChatTemplate().segments(read_table(spark, data_dir, "conversations"))
+    packing = Packing(max_loss_tokens=max_loss_tokens)
+    pieces = packing.pack_chats(segments, _tokenizer_file(tokenizer_dir, TOKENIZER_FILE))
+    checksums = {f"{name}_crc32": F.crc32(name) for name in ("ids", "loss_mask")}
+    return pieces.withColumns(checksums).drop("ids", "loss_mask")
+
+
 def whitened_embeddings(
     spark: SparkSession, data_dir: str, n_components: int = WHITENED_COMPONENTS
 ) -> DataFrame:

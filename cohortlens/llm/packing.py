@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortlens.llm.frames import text_or_empty, use_small_batches
-from cohortlens.llm.tokens import Encoder
+from cohortlens.llm.tokens import shared_encoder
 
 _SEQUENCE_BITS = 36
 _PIECE = (
@@ -45,16 +44,34 @@ class Piece(NamedTuple):
     ids: np.ndarray
     loss_mask: np.ndarray | None
 
+    def split(self, max_tokens: int, max_loss_tokens: int) -> tuple[Piece, Piece]:
+        """The longest beginning that is within these limits, and the rest. Either may be empty."""
+        if self.loss_mask is None:
+            length = loss = min(len(self.ids), max_tokens, max_loss_tokens)
+            masks = None, None
+        else:
+            so_far = np.cumsum(self.loss_mask[:max_tokens])
+            length = int(np.searchsorted(so_far, max_loss_tokens, "right"))
+            masks = self.loss_mask[:length].copy(), self.loss_mask[length:]
+            loss = int(masks[0].sum())
+        rest = self._replace(start=self.start + length, loss_tokens=self.loss_tokens - loss)
+        return (
+            self._replace(loss_tokens=loss, ids=self.ids[:length].copy(), loss_mask=masks[0]),
+            rest._replace(ids=self.ids[length:], loss_mask=masks[1]),
+        )
+
 
 @dataclass(frozen=True)
 class Packing:
     """Sequences of at most `max_tokens` tokens, `max_segments` pieces and `max_loss_tokens`.
 
-    An example is cut only if it alone breaks a limit. The result has a row per piece: `doc_id`,
-    `start`, `length`, `doc_tokens`, `loss_tokens`, `sequence_id`, `offset`, `ids` (little-endian
-    unsigned 32-bit) and `loss_mask` (a byte per token; null if all bear loss). Sequence ids are
-    unique but not consecutive. They depend on the partitioning, so store the result before it is
-    shuffled or used twice.
+    An example is cut if it alone breaks a limit. With `max_padding`, one is also cut where nothing
+    fits and more than that many tokens would be left empty, which suits documents but not chats.
+
+    The result has a row per piece: `doc_id`, `start`, `length`, `doc_tokens`, `loss_tokens`,
+    `sequence_id`, `offset`, `ids` (little-endian unsigned 32-bit) and `loss_mask` (a byte per
+    token; null if all bear loss). Sequence ids are unique but not consecutive. They depend on the
+    partitioning, so store the result before it is shuffled or used twice.
 
     Each row is an example, even if its `doc_id` is null or repeated. Of pieces that suit equally
     well, the first in the pool goes first. Other columns are ignored; no rows give no pieces.
@@ -64,6 +81,7 @@ class Packing:
     max_segments: int = 64
     max_loss_tokens: int = 2048
     pool_size: int = 2048
+    max_padding: int | None = None
 
     def __post_init__(self):
         if min(self.max_tokens, self.max_segments, self.max_loss_tokens, self.pool_size) < 1:
@@ -94,58 +112,77 @@ class Packing:
 
         A null text is empty and gives the end token alone. Executors need not see the file.
         """
-        serialised = Path(tokenizer_file).read_text(encoding="utf-8")
-        shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": serialised})
+        encode = shared_encoder(documents.sparkSession, tokenizer_file)
         end = np.array([end_id], np.uint32)
 
         def read(batch: pa.RecordBatch) -> Iterator[Example]:
-            # A worker keeps a broadcast value between tasks, and so the words the encoder knows.
-            if "encoder" not in shared.value:
-                shared.value["encoder"] = Encoder(shared.value["tokenizer"])
-            encoded = shared.value["encoder"].encode(batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 yield doc_id, np.concatenate([ids, end]), None
 
         return self._pack(documents.select("doc_id", text_or_empty().alias("text")), read)
 
+    def pack_chats(
+        self, segments: DataFrame, tokenizer_file: str, max_turns: int = 1024
+    ) -> DataFrame:
+        """Tokenise the `segments` of a `ChatTemplate` and pack them under their loss flags.
+
+        A conversation is one example, and `conv_id` and `first_turn` take the place of `doc_id`.
+        Beyond `max_turns`, far more than fit a sequence, it goes on as further examples, so that no
+        task has to hold all of it.
+        """
+        encode = shared_encoder(segments.sparkSession, tokenizer_file)
+        position = F.col("position")
+        example = F.struct("conv_id", (position - (position - 1) % max_turns).alias("first_turn"))
+        in_order = F.sort_array(F.collect_list(F.struct(position, "part", "text", "loss")))
+        chats = segments.groupBy(example.alias("doc_id")).agg(in_order.alias("of"))
+
+        def read(batch: pa.RecordBatch) -> Iterator[Example]:
+            encoded = encode(batch["text"].flatten())
+            for doc_id, flags in zip(batch["doc_id"].to_pylist(), batch["loss"].to_pylist()):
+                parts = list(islice(encoded, len(flags)))
+                yield doc_id, np.concatenate(parts), np.repeat(flags, [len(ids) for ids in parts])
+
+        pieces = self._pack(chats.select("doc_id", "of.text", "of.loss"), read)
+        return pieces.select("doc_id.*", *pieces.columns[1:])
+
     def sequences(self, pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
         """Fill one sequence after another. A piece taken from the pool makes room for the next."""
         limits = np.array([self.max_tokens, self.max_segments, self.max_loss_tokens], float)
         pieces, pool = iter(pieces), [None] * self.pool_size
         demands = np.full((3, self.pool_size), limits[:, None] + 1)
 
-        def refill(slot: int) -> None:
-            pool[slot] = piece = next(pieces, None)
+        def put(slot: int, piece: Piece | None) -> None:
+            pool[slot] = piece
             demands[:, slot] = (len(piece.ids), 1, piece.loss_tokens) if piece else limits + 1
 
         for slot in range(self.pool_size):
-            refill(slot)
+            put(slot, next(pieces, None))
         while True:
             room, sequence = limits.copy(), []
             while room[0] and (fits := (demands <= room[:, None]).all(axis=0)).any():
                 slot = np.argmax((room / limits**2) @ demands * fits)
                 sequence.append(pool[slot])
                 room -= demands[:, slot]
-                refill(slot)
+                put(slot, next(pieces, None))
             if not sequence:
                 return
+            # What is left of the shortest piece is the likeliest to fill a later gap uncut.
+            is_wasteful = self.max_padding is not None and room[0] > self.max_padding
+            if is_wasteful and room[1] and (shortest := pool[slot := np.argmin(demands[0])]):
+                beginning, rest = shortest.split(int(room[0]), int(room[2]))
+                if len(beginning.ids):
+                    sequence.append(beginning)
+                    put(slot, rest)
             yield sequence
 
     def _cut(self, examples: Iterable[Example]) -> Iterator[Piece]:
         """Cut each example into the longest pieces that fit an empty sequence."""
         for doc_id, ids, mask in examples:
-            start = 0
-            while start < len(ids):
-                if mask is None:
-                    length = loss = min(len(ids) - start, self.max_tokens, self.max_loss_tokens)
-                else:
-                    so_far = np.cumsum(mask[start : start + self.max_tokens])
-                    length = int(np.searchsorted(so_far, self.max_loss_tokens, "right"))
-                    loss = int(so_far[length - 1])
-                part = slice(start, start + length)
-                own_mask = None if mask is None else mask[part].copy()
-                yield Piece(doc_id, start, len(ids), loss, ids[part].copy(), own_mask)
-                start += length
+            loss_tokens = len(ids) if mask is None else int(mask.sum())
+            rest = Piece(doc_id, 0, len(ids), loss_tokens, ids, mask)
+            while len(rest.ids):
+                piece, rest = rest.split(self.max_tokens, self.max_loss_tokens)
+                yield piece
 
     def _pack(
         self, rows: DataFrame, read: Callable[[pa.RecordBatch], Iterable[Example]]

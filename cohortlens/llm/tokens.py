@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cohortlens.llm.words import offsets_of, ranges, text_blocks
@@ -114,3 +116,19 @@ class Encoder:
         indices = words.indices.to_numpy()
         starts, counts = offsets_of(lengths)[entry][indices], lengths[entry][indices]
         return ids[ranges(starts, counts)], offsets_of(counts)[split.offsets.to_numpy()]
+
+
+def shared_encoder(
+    spark: SparkSession, tokenizer_file: str
+) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """`Encoder.encode` as a function for tasks, which need not see the file."""
+    serialised = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast({"tokenizer": serialised})
+
+    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+        # A worker keeps a broadcast value between tasks, and so the words the encoder knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["tokenizer"])
+        return shared.value["encoder"].encode(texts)
+
+    return encode
