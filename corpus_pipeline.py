@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every credential that is not a widely copied example. No row is dropped.
+    """Cut out every credential, and every opaque token that few owners hold. No row is dropped.
 
     `n_chars` moves by as much as the text does, so a null count stays null.
     """
