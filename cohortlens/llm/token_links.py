@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortlens.llm.tokenizer_pair import Vocabularies, binaries, content
-from cohortlens.llm.words import offsets_of
+from cohortlens.llm.tokenizer_pair import Vocabularies
+from cohortlens.llm.words import binaries, content, offsets_of
 
 # A pair of ids is one number: that of A above this many bits, and that of B in them.
 PAIR_BITS = 32

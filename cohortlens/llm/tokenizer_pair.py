@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cohortlens.llm.words import SPACE, offsets_of, text_blocks
+from cohortlens.llm.words import SPACE, binaries, content, offsets_of, text_blocks
 
 BLOCK_BYTES = 2_200_000
 REMEMBERED_BYTES = 48 * 2**20
@@ -27,19 +27,6 @@ _STARTS_WORD = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), [0xC2, 0xE1,
 _PROBE = "One  two,\tthree's\n\n4 été (five) \u00a0 ﬁ ｘ e\u0301\r\n漢字 😀   six "
 
 
-def content(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings or binaries in a row, and the offsets of the items in them."""
-    _, offsets, data = items.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[items.offset : items.offset + len(items) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The inverse of `content`, for an array of any numbers with offsets counted in those."""
-    places = pa.py_buffer((offsets * data.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, places, pa.py_buffer(data)])
-
-
 @dataclass(frozen=True)
 class Vocabularies:
     """The length in bytes of each token of A and B, and for each of A its `twin` in B, or -1."""
@@ -88,14 +75,14 @@ class TokenizerPair:
         A text has none if it is null or empty, or if either side's tokens do not spell it.
         """
         for block in text_blocks(texts, BLOCK_BYTES):
-            spaced = pc.if_else(pc.equal(block, ""), "", pc.binary_join_element_wise("", block, " "))
-            data, offsets = content(spaced)
+            spaced = pc.binary_join_element_wise("", block, " ")
+            data, offsets = content(pc.if_else(pc.equal(block, ""), "", spaced))
             is_cut = np.zeros(len(data) + 1, bool)
             if self.by_word:
                 is_cut[1:-2] = (data[1:-1] == SPACE) & (data[:-2] != SPACE) & _STARTS_WORD[data[2:]]
             is_cut[offsets] = True
             cuts = np.flatnonzero(is_cut)
-            encoded, bounds = self._encode_words(binaries(data, cuts)), np.searchsorted(cuts, offsets)
+            encoded, bounds = self._encode_words(binaries(data, cuts)), cuts.searchsorted(offsets)
             misspelt = offsets_of(np.asarray(encoded["misspelt"]))[bounds]
             yield [
                 pc.if_else(np.diff(misspelt) > 0, b"", binaries(packed, places[bounds]))
@@ -131,7 +118,7 @@ class TokenizerPair:
             ids = pa.array(lists, pa.list_(pa.int32()))
             bounds, (spelt, places) = ids.offsets.to_numpy(), content(spellings.take(ids.values))
             misspelt |= np.asarray(pc.not_equal(binaries(spelt, places[bounds]), words))
-            columns[side] = binaries(ids.values.to_numpy().astype(self.vocabularies.id_type), bounds)
+            columns[side] = binaries(np.asarray(ids.values, self.vocabularies.id_type), bounds)
         return pa.record_batch({**columns, "misspelt": misspelt})
 
     def _keeps_words_apart(self) -> bool:

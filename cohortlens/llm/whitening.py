@@ -1,4 +1,4 @@
-"""Whitening embeddings: centre them, turn them to their principal axes and scale those to variance 1.
+"""Whitening embeddings: centre them, turn them to their principal axes and give each variance 1.
 
 No covariance matrix is formed. Every pass multiplies the centred rows, where they lie, by a few
 vectors, and only sums of the length of an embedding are shuffled. The passes read a stored table,
@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import use_small_batches, vector_sum
 from cohortlens.llm.lanczos import leading_singular_vectors
+from cohortlens.llm.words import binaries, content, offsets_of
 from cohortlens.workspace import as_table
 
 # Sums of the squares of larger entries could overflow.
 LARGEST_ENTRY = 1e140
-_BLOCK_CELLS = 2**20
+_BLOCK_CELLS = 2**16
+_ENTRY = np.dtype("<f8")
 
 
 @dataclass(frozen=True)
 class Whitening:
-    """The `mean` of `n` vectors, and their leading `components` as columns, by falling `deviations`.
+    """The `mean` of `n` vectors and their leading `components` as columns, by falling `deviations`.
 
     Variances have the divisor `n`. `identity_error` is the largest entry of the whitened vectors'
     covariance less the identity, measured on all of them after the fit.
@@ -45,8 +47,8 @@ class Whitening:
         """Find up to `n_components` from every usable vector in `column`.
 
         A vector is unusable if it is null or has an entry that is null, NaN or beyond 1e140. One
-        that is shorter than the longest, or empty, is read as ending in zeros. A repeated row counts
-        each time, and other columns are ignored.
+        that is shorter than the longest, or empty, is read as ending in zeros. A repeated row
+        counts each time, and other columns are ignored.
 
         A direction without variance cannot be scaled and gives no component, so there are none for
         an empty table or a single point. Where variances tie, any orthonormal axes among them are
@@ -54,7 +56,7 @@ class Whitening:
         """
         if n_components < 1:
             raise ValueError("n_components must be positive")
-        rows = _CentredRows(vectors.select(_usable(F.col(column)).alias("vector")).dropna())
+        rows = _CentredRows(vectors.select(F.col(column).cast("array<double>").alias("vector")))
         found = leading_singular_vectors(rows.products, rows.width, n_components, rows.squares)
         n = max(rows.n, 1)
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in found.vectors.T]
@@ -78,12 +80,13 @@ class Whitening:
         mean, scaled = self.mean, self.components / self.deviations
 
         def project(vectors: pa.Array) -> pa.Array:
-            parts = [((block - mean) @ scaled).ravel() for block in _matrices(vectors, len(mean))]
+            packed = _packed(vectors)
+            parts = [((block - mean) @ scaled).ravel() for block in _matrices(packed, len(mean))]
             offsets = np.arange(len(vectors) + 1, dtype=np.int32) * scaled.shape[1]
             values = np.concatenate([np.zeros(0), *parts])
-            return pa.ListArray.from_arrays(offsets, values, mask=vectors.is_null())
+            return pa.ListArray.from_arrays(offsets, values, mask=packed.is_null())
 
-        return F.arrow_udf(project, "array<double>")(_usable(F.col(column)))
+        return F.arrow_udf(project, "array<double>")(F.col(column).cast("array<double>"))
 
 
 class _CentredRows:
@@ -91,13 +94,14 @@ class _CentredRows:
 
     def __init__(self, vectors: DataFrame):
         use_small_batches(vectors.sparkSession)
-        self._stored = as_table(vectors)
-        self.n, width = self._stored.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self.width = width or 0
+        packed = F.arrow_udf(_packed, "binary").asNondeterministic()("vector")
+        self._stored = as_table(vectors.select(packed.alias("vector")).dropna())
+        self.n, longest = self._stored.agg(F.count("*"), F.max(F.length("vector"))).first()
+        self.width = (longest or 0) // _ENTRY.itemsize
         # Differences from one of the rows lose no digits to an offset that all of them share.
         self.mean = np.zeros(self.width)
         if self.n:
-            origin = self._stored.first().vector
+            origin = np.frombuffer(self._stored.first().vector, _ENTRY)
             self.mean[: len(origin)] = origin
             self.mean = self.mean + self._sum(lambda x: x.sum(axis=0), self.width) / self.n
         self.squares = float(self._sum(lambda x: np.array([np.vdot(x, x)]), 1)[0])
@@ -125,18 +129,22 @@ class _CentredRows:
         return vector_sum(self._stored.mapInArrow(add_up, "total array<double>"), "total", size)
 
 
-def _usable(vector: Column) -> Column:
-    doubles = vector.cast("array<double>")
-    return F.when(F.forall(doubles, lambda entry: F.abs(entry) <= LARGEST_ENTRY), doubles)
+def _packed(vectors: pa.Array) -> pa.Array:
+    """Each usable vector as its bytes, which Spark hands over far faster than an array."""
+    offsets = offsets_of(pc.fill_null(pc.list_value_length(vectors), 0).to_numpy())
+    entries = np.asarray(pc.list_flatten(vectors), _ENTRY)
+    spoilt = offsets_of(~(np.abs(entries) <= LARGEST_ENTRY))[offsets]
+    is_usable = (np.diff(spoilt) == 0) & np.asarray(vectors.is_valid())
+    return pc.if_else(is_usable, binaries(entries, offsets), None)
 
 
-def _matrices(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
+def _matrices(packed: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The vectors as matrices of bounded size, filled up with zeros or cut to `width`."""
-    lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy()
-    longest = max(lengths.max(initial=1), width)
-    at_once = max(_BLOCK_CELLS // longest, 1)
-    for first in range(0, len(vectors), at_once):
-        present = np.arange(longest) < lengths[first : first + at_once, None]
+    at_once = max(_BLOCK_CELLS // max(width, 1), 1)
+    for first in range(0, len(packed), at_once):
+        data, offsets = content(packed.slice(first, at_once))
+        lengths = np.diff(offsets) // _ENTRY.itemsize
+        present = np.arange(max(lengths.max(), width)) < lengths[:, None]
         matrix = np.zeros(present.shape)
-        matrix[present] = pc.list_flatten(vectors.slice(first, at_once))
+        matrix[present] = data.view(_ENTRY)
         yield matrix[:, :width]
