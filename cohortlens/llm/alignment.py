@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.frames import broadcast_rows, text_or_empty, use_small_batches, vector_sum
+from cohortlens.llm.frames import (
+    broadcast_rows,
+    share,
+    text_or_empty,
+    use_small_batches,
+    vector_sum,
+)
 from cohortlens.llm.token_links import PAIR_BITS, GroupWriter, Links
 from cohortlens.llm.tokenizer_pair import TokenizerPair
 from cohortlens.operators.joins import skew_join
@@ -46,9 +52,9 @@ class TokenAlignment:
     """Aligns every whole `text` by a byte-level `tokenizers` file A and a SentencePiece model B.
 
     The texts are encoded once, here, and their ids stored; no text or id list is shuffled, and
-    executors need not see the files. A text is preceded by a space, and strings of special tokens in
-    it are plain text. It has no tokens if it is null, empty or not UTF-8, or if the tokens of either
-    side do not spell it, as where it holds B's own mark for a space.
+    executors need not see the files. A text is preceded by a space, and strings of special tokens
+    in it are plain text. It has no tokens if it is null, empty or not UTF-8, or if the tokens of
+    either side do not spell it, as where it holds B's own mark for a space. No text is too long.
 
     Each row counts for itself, even if its `doc_id` is null or repeated. Other columns are ignored,
     and an empty table gives empty results.
@@ -94,7 +100,7 @@ class TokenAlignment:
         return self.links().withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
     def groups(self) -> DataFrame:
-        """Every group: `doc_id`, `start` and `end` in the bytes of space and text, `a_ids`, `b_ids`."""
+        """Every group: `doc_id`, `start` and `end` in bytes of space and text, `a_ids`, `b_ids`."""
         vocabularies, schema = self.vocabularies, self._with_id(_GROUP)
         arrow_schema = to_arrow_schema(schema)
 
@@ -110,7 +116,7 @@ class TokenAlignment:
         return self._encoded.mapInArrow(cut, schema)
 
     def by_document(self) -> DataFrame:
-        """Per row: `doc_id`, its tokens `n_a` and `n_b`, `n_groups`, `n_links`, and how usual those are.
+        """Per row: `doc_id`, `n_a` and `n_b` tokens, `n_groups`, `n_links` and how usual they are.
 
         `count_sum` adds up the corpus-wide count of each link's ids, and `n_best` counts the links
         that are among `best_links`. `groups_sha256` is the digest of the groups written as
@@ -131,11 +137,8 @@ class TokenAlignment:
         highest = self._spark.createDataFrame(pa.table({"b_id": range(len(best)), "best": best}))
         rare = irregular.where(F.col("count") < least).join(F.broadcast(highest), "b_id")
         wanted = scored.select("row", F.explode("rare").alias("pair"))
-        more = (
-            skew_join(wanted, rare, "pair")
-            .groupBy("row")
-            .agg(F.count_if(F.col("count") == F.col("best")).alias("n"), F.sum("count").alias("sum"))
-        )
+        totals = F.count_if(F.col("count") == F.col("best")).alias("n"), F.sum("count").alias("sum")
+        more = skew_join(wanted, rare, "pair").groupBy("row").agg(*totals)
         return (
             scored.drop("rare")
             .join(more, "row", "left")
@@ -152,7 +155,8 @@ class TokenAlignment:
 
         def tallied(twins: np.ndarray, pairs: list[np.ndarray]) -> pa.RecordBatch:
             counted = pc.value_counts(pa.chunked_array(pairs, pa.int64())).flatten()
-            return pa.record_batch([_lists([0, len(c)], c) for c in (twins, *counted)], schema=schema)
+            one_row = [_lists([0, len(values)], values) for values in (twins, *counted)]
+            return pa.record_batch(one_row, schema=schema)
 
         def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             twins, pairs = np.zeros(len(vocabularies.twin), np.int64), []
@@ -197,12 +201,12 @@ class TokenAlignment:
     def _scored(
         self, twin_counts: np.ndarray, best: np.ndarray, pairs: np.ndarray, counts: np.ndarray
     ) -> DataFrame:
-        """Each row's figures as far as these `pairs` go, and the `rare` links that they leave out."""
+        """Each row's figures as far as these `pairs` go, and the `rare` links they leave out."""
         vocabularies, schema = self.vocabularies, self._with_id(_SCORES)
         arrow_schema = to_arrow_schema(schema)
         # A pair that is not found gets the last count, which is 0 and nobody's best.
         tables = twin_counts, best, pd.Index(pairs), np.append(counts, 0)
-        shared = self._spark.sparkContext.broadcast((*tables, GroupWriter(vocabularies)))
+        shared = share(self._spark, (*tables, GroupWriter(vocabularies)))
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             of_twins, highest, known, of_known, writer = shared.value

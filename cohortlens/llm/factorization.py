@@ -225,4 +225,5 @@ def _dependence(bags: Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         for seen, size in zip(counts, sizes)
     )
     negative, positive = ((seen + 0.5) / (size + 1) for seen, size in zip(counts, sizes))
-    return np.log(positive / negative), np.clip(g_statistic.round(), 0, _SIGNIFICANT).astype(np.int8)
+    strength = np.clip(g_statistic.round(), 0, _SIGNIFICANT).astype(np.int8)
+    return np.log(positive / negative), strength

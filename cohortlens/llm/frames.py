@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,21 @@ def vector_sum(rows: DataFrame, column: str, size: int) -> np.ndarray:
     return total
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value together with the classes of this package that it is made of."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    """Unpickles as its value. A plain broadcast expects executors to import the classes."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most narrow rows that are sent to every task."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

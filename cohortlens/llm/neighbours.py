@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.cosines import FOUND, Rows, best_in_windows, by_length, units
-from cohortlens.llm.frames import join_stored, use_small_batches, vector_sum
+from cohortlens.llm.frames import join_stored, share, use_small_batches, vector_sum
 from cohortlens.llm.hilbert import KEY_TYPE, Curve
 from cohortlens.llm.words import ranges
 from cohortlens.session import shuffle_partitions
@@ -123,7 +123,7 @@ class CurveSearch:
         if not (sample.num_rows and probes.num_rows):
             return spark.createDataFrame([], RESULT), None
         layout = self._measure(rows, sample, probes)
-        k, width, shared = self.k, layout.width, spark.sparkContext.broadcast(layout)
+        k, width, shared = self.k, layout.width, share(spark, layout)
         per_task = layout.before[:, -1].sum() // shuffle_partitions(spark)
         range_rows = int(np.clip(max(per_task // 4, width // 2), *_RANGE_ROWS))
 
@@ -245,7 +245,7 @@ def _gaps(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _rows_before(rows: DataFrame, orderings: Orderings, marks: np.ndarray) -> np.ndarray:
     """For each curve, how many of all rows precede each gap, and last how many there are."""
     shape = len(marks), marks.shape[1] + 2
-    shared = rows.sparkSession.sparkContext.broadcast((orderings, marks))
+    shared = share(rows.sparkSession, (orderings, marks))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (curves, borders), counts = shared.value, np.zeros(shape, np.int64)

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.factorization import Bags, FactorizationMachine, term_bags
-from cohortlens.llm.frames import text_or_empty, use_small_batches
+from cohortlens.llm.frames import share, text_or_empty, use_small_batches
 from cohortlens.llm.words import offsets_of, text_blocks
 from cohortlens.operators.joins import spare_name
 from cohortlens.workspace import as_table
@@ -71,7 +71,7 @@ class ToxicityModel:
         drawn = np.bincount(classes, minlength=2)
         importance = np.array([in_class.get(label, 0) / max(drawn[label], 1) for label in (0, 1)])
         machine = FactorizationMachine.fit(bags, classes, importance[classes], rank)
-        return cls(documents.sparkSession.sparkContext.broadcast(machine))
+        return cls(share(documents.sparkSession, machine))
 
     def score(self) -> Column:
         """The chance, from 0 to 1, that a row's `text` is toxic."""
@@ -92,11 +92,11 @@ class ToxicityModel:
 
 def _first_bytes(sample: DataFrame, limit: int) -> DataFrame:
     """The whole rows of each class that are drawn before their texts have reached `limit` bytes."""
-    sizes = sample.select("doc_id", "toxic", F.octet_length("text").alias("size"))
-    in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    within = sizes.withColumn("before", F.sum("size").over(in_turn) - F.col("size"))
-    ids = within.where(F.col("before") < limit).select("doc_id")
-    return sample.join(F.broadcast(ids), "doc_id", "left_semi")
+    turn, held, last_turns = F.xxhash64("doc_id"), [0, 0], [None, None]
+    for own, label, size in sorted(sample.select(turn, "toxic", F.octet_length("text")).collect()):
+        if held[label] < limit:
+            held[label], last_turns[label] = held[label] + size, own
+    return sample.where(turn <= F.lit(last_turns).cast("array<long>")[F.col("toxic")])
 
 
 def _features(sample: DataFrame) -> tuple[Bags, np.ndarray]:

@@ -29,8 +29,8 @@ class UrlFilter:
     rule that fits decides; of equally long ones, one that allows. A URL that no rule fits as it is
     written is tried in its usual spelling, then blocked if any of its aliases is, and else allowed.
 
-    A rule without a path fits every path, one without a host fits nothing, and a repeated one counts
-    once. A verdict other than `allow` or `block` is an error.
+    A rule without a path fits every path, one without a host fits nothing, and a repeated one
+    counts once. A verdict other than `allow` or `block` is an error.
     """
 
     def __init__(self, rules: DataFrame):

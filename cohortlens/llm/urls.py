@@ -56,15 +56,15 @@ def address(url: Column) -> Column:
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """A page's `url` as `source`, with each `target` that its `html` redirects to or calls canonical.
+    """A page's `url` as `source`, with each `target` that it redirects to or calls canonical.
 
-    Spark picks the few telling tags out of the whole text, and only those go to Python. Relative
+    Spark picks the few telling tags out of the whole `html`, and only those go to Python. Relative
     targets are resolved; ones that cannot be, or that are not on the web, are left out.
     """
     every_tag = F.regexp_extract_all(text_or_empty("html"), F.lit(_TAGS), 2)
     tags = F.filter(every_tag, lambda tag: tag.rlike(_TELLING_TAG))
     # Behind a generator the text is searched once; the filter would otherwise get its own copy.
-    tagged = pages.select(text_or_empty("url").alias("source"), F.explode(F.array(tags)).alias("of"))
+    tagged = pages.select(text_or_empty("url"), F.explode(F.array(tags))).toDF("source", "of")
 
     def targets(urls: pa.Array, tag_lists: pa.Array) -> pa.Array:
         found = map(_targets, urls.to_pylist(), tag_lists.to_pylist())

@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = (
     "score", "found", "row_key", "cuts", "shard", "address", "entry", "size", "label", "bucket",
     "row", "key", "count", "start", "ids", "kind", "position", "payload", "is_query", "a.b",
-    "_key_hash", "x", "vector", "component", "host", "path", "rule", "verdict", "target", "a", "pair",
+    "_key_hash", "x", "vector", "component", "host", "path", "rule", "verdict", "target", "pair",
 )
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

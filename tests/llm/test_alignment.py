@@ -117,9 +117,8 @@ def test_links_groups_and_ties_for_the_best_link(spark):
     links = alignment.links().collect()
     assert {(r.a_id, r.b_id): r["count"] for r in links} == counts and len(links) == len(counts)
     assert {row.is_twin for row in links} == {True, False}
-    best = {
-        link for link, n in counts.items() if all(n >= m for o, m in counts.items() if o[1] == link[1])
-    }
+    highest = {b_id: count for (_, b_id), count in reversed(counts.most_common())}
+    best = {link for link, count in counts.items() if count == highest[link[1]]}
     assert len(best) > len({b_id for _, b_id in best})
     assert {(row.a_id, row.b_id) for row in alignment.best_links().collect()} == best
     expected = [(doc_id, *group) for doc_id, text in rows for group in aligned(text)[1]]

@@ -80,7 +80,8 @@ def test_pages_of_one_template_are_seldom_compared_and_lose_no_link(spark, confi
 
     monkeypatch.setattr(NearDuplicates, "_confirmed", counting)
     classes = found(NearDuplicates().classes(documents(spark, texts)))
-    assert classes == by_brute_force(texts) and 10 < sum(kept for *_, kept in classes.values()) < 190
+    assert classes == by_brute_force(texts)
+    assert 10 < sum(kept for *_, kept in classes.values()) < 190
     assert compared[-1] < 0.15 * math.comb(len(texts), 2)
 
 

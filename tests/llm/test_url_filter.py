@@ -126,7 +126,7 @@ def test_odd_rows(spark):
         (2, "", None, "", "", None, "allow"),
         (3, "spam.net/x", "", "", "", None, "allow"),
         (4, "HTTP://É.Example.NET/EN/?q#f", "", "É.example.net", "/EN/", "net/", "block"),
-        (5, "http://example.net/en/a", to_blocked, "example.net", "/en/a", "example.net/en/", "allow"),
+        (5, "://example.net/en/a", to_blocked, "example.net", "/en/a", "example.net/en/", "allow"),
         (6, "http://subnet/?u=http://a.net/", "", "subnet", "/", None, "allow"),
         (7, "http://spam.net#/x", "", "spam.net", "", None, "block"),
         (8, "https://me@spam.net.:443/x", "", "me@spam.net.:443", "/x", None, "block"),

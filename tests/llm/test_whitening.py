@@ -93,7 +93,8 @@ def test_the_given_embeddings_are_whitened_as_by_brute_force(spark, corpus_dir):
     table = pq.read_table(f"{corpus_dir}/embeddings.parquet").to_pydict()
     result = whitened_embeddings(spark, corpus_dir)
     assert_equals_brute_force(result, list(zip(table["vec_id"], table["embedding"])))
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", *["bigint"] * 2, *["double"] * 3]
+    kinds = [kind for _, kind in result.dtypes]
+    assert kinds == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
 
 
 def test_a_large_offset_costs_no_digits_and_the_model_applies_to_other_rows(spark):
