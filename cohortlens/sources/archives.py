@@ -62,7 +62,8 @@ def inspect(archives: DataFrame, checksums: bool = False) -> Contents:
     share_bytes = int(spark.conf.get(SHARE_BYTES_SETTING, str(DEFAULT_SHARE_BYTES)))
     if "content" in archives.columns:
         files = archives.select("archive_name", "content")
-        read = partial(zips.store_and_list, Folder(spark, scratch_location(spark)).create().location)
+        folder = Folder(spark, scratch_location(spark)).create()
+        read = partial(zips.store_and_list, folder.location)
     else:
         files, read = spread(archives.select("archive_name", "location")), zips.list_entries
     read = partial(read, share_bytes=share_bytes, checksums=checksums)

@@ -94,7 +94,7 @@ def record_spans(spark: SparkSession, path: str) -> DataFrame | None:
 def _in_blocks(
     whole: DataFrame, path: str, names: Mapping[int, str], options: Mapping[str, str]
 ) -> DataFrame:
-    """The same rows as `whole`, which is Spark's own scan of `path`, split wherever that is safe."""
+    """The same rows as `whole`, which is Spark's own scan of `path`, split where that is safe."""
     if (spans := record_spans(whole.sparkSession, path)) is None:
         return whole
     records = spread(spans).mapInArrow(partial(quotes.read_records, names), "record binary")

@@ -130,7 +130,7 @@ def check_entries(
 
 
 def _rows_or_damage(archive_name: str, location: str, entries: Iterator[tuple]) -> list[tuple]:
-    """All these as `ENTRY` rows, or one row of damage if reading them finds the archive at fault."""
+    """These as `ENTRY` rows, or one row of damage if reading them finds the archive at fault."""
     try:
         return [(archive_name, location, *entry, None) for entry in entries]
     except (StorageError, MemoryError):

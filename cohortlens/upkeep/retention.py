@@ -52,6 +52,8 @@ class StudentRecords:
         if self._due.schema() is not None:
             due = due.union(self._due.read()).distinct()
         self._due.replace(due)
+        if self._due.read().isEmpty():
+            return
         for table in self.tables.values():
             rows = table.read()
             kept = skew_join(rows, self._due.read(), STUDENT, "left_anti")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import signal
+import subprocess
+import sys
+import time
 import uuid
 from itertools import count
 from pathlib import Path
@@ -25,6 +30,17 @@ WRITES = (
     (CatalogSwitch, "turn_to"),
 )
 
+# A second application whose load never ends: one task commits its file and the other hangs.
+HANGING_WRITER = """
+import sys
+from cohortlens.session import build_session
+from cohortlens.sinks.plain import PlainTable
+
+spark = build_session("local[2]")
+hang = "IF(id = 2, java_method('java.lang.Thread', 'sleep', 120000L), '') IS NOT NULL"
+PlainTable(spark, sys.argv[1], "t").replace(spark.range(1, 3, numPartitions=2).where(hang))
+"""
+
 
 class Died(BaseException):
     """Stands for the writer's process ending."""
@@ -106,6 +122,20 @@ def test_what_a_killed_job_left_is_never_read_and_goes_with_the_next_load(
     assert ids_at(spark, table.address) == [7] and not list(tmp_path.rglob("part-broken*"))
 
 
+def test_a_writer_whose_process_is_killed_leaves_the_table_as_it_was(spark, tmp_path):
+    table = FolderWarehouse(spark, str(tmp_path)).table("t")
+    table.replace(spark.range(1))
+    command, home = [sys.executable, "-c", HANGING_WRITER, tmp_path], Path(__file__).parent.parent
+    with subprocess.Popen(command, cwd=home, start_new_session=True) as writer:
+        while not list(tmp_path.glob("_t.copies/b/_temporary/0/task_*/*.parquet")):
+            assert writer.poll() is None
+            time.sleep(0.1)
+        os.killpg(writer.pid, signal.SIGKILL)
+    assert pq.read_table(tmp_path / "t")["id"].to_pylist() == ids_at(spark, table.address) == [0]
+    table.replace(spark.range(5, 6))
+    assert ids_at(spark, table.address) == [5] and not list(tmp_path.rglob("_temporary"))
+
+
 def test_something_else_at_the_address_is_never_replaced(spark, warehouse):
     table = warehouse.table("t")
     theirs = Folder(spark, f"{warehouse.root}/t")
