@@ -150,14 +150,16 @@ class NearDuplicates:
 
         If that is the first they share, they have at most the smaller `rest` in common. Holders of
         a shingle that are in its main class are paired with the others only, never among
-        themselves.
+        themselves. Shingles with the same holders are joined as one `passage`.
         """
         rest, size = F.col("rest"), F.col("size")
         prefixes = as_table(
             _crossing_shingles(contested, sets).where(self._enough(rest, size, rest))
         )
         per_class = prefixes.groupBy("shingle", "label").agg(
-            F.count("*").alias("holders"), F.min("size").alias("smallest")
+            F.count("*").alias("holders"),
+            F.min("size").alias("smallest"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("passage"),
         )
         mixed = (
             per_class.groupBy("shingle")
@@ -165,6 +167,7 @@ class NearDuplicates:
                 F.count("*").alias("classes"),
                 F.max(F.struct("holders", "label")).label.alias("main"),
                 F.min("smallest").alias("smallest"),
+                F.bit_xor("passage").alias("passage"),
             )
             .where(F.col("classes") > 1)
         )
@@ -173,22 +176,23 @@ class NearDuplicates:
             .where(F.col("label") != F.col("main"))
             .where(self._enough(rest, size, F.greatest("smallest", rest)))
         )
-        theirs = outsiders.select("shingle").distinct()
-        holders = as_table(skew_join(prefixes, theirs, "shingle", "left_semi"))
+        passages = outsiders.select("shingle", "passage").distinct()
+        holders = as_table(_by_passage(skew_join(prefixes, passages, "shingle")))
         bitmaps = as_table(_bitmaps(sets, as_table(holders.select("doc_id").distinct())))
         described = F.struct("doc_id", "label", "size", "rest", "bits").alias("other")
         left = skew_join(holders, bitmaps, "doc_id")
-        right = skew_join(outsiders, bitmaps, "doc_id").select("shingle", "main", described)
-        other = F.col("other")
+        right = skew_join(_by_passage(outsiders, "main"), bitmaps, "doc_id")
+        right = right.select("passage", "main", described)
+        other, percent = F.col("other"), self.threshold_percent
         unshared = sum(
-            F.bit_count(F.col("bits")[word].bitwiseXOR(other.bits[word]))
+            F.bit_count(F.get("bits", word).bitwiseXOR(F.get(other.bits, word)))
             for word in range(PARITY_WORDS)
         )
         return (
-            fan_out(left, right, ["shingle"], "doc_id", sized_by=holders)
+            fan_out(left, right, ["passage"], "doc_id", sized_by=holders)
             .where((F.col("label") == F.col("main")) | (F.col("label") < other.label))
             .where(self._enough(F.least(rest, other.rest), size, other.size))
-            .where(self._enough((size + other.size - unshared) / 2, size, other.size))
+            .where((100 + percent) * unshared <= (100 - percent) * (size + other.size))
             .select(F.col("doc_id").alias("a"), other.doc_id.alias("b"))
         )
 
@@ -228,6 +232,11 @@ def _contested(members: DataFrame) -> DataFrame:
     return skew_join(members, mixed, "bucket", "left_semi").select("doc_id", "label").distinct()
 
 
+def _by_passage(holders: DataFrame, *kept: str) -> DataFrame:
+    own = "passage", "doc_id", "label", "size"
+    return holders.groupBy(*own, *kept).agg(F.max("rest").alias("rest"))
+
+
 def _bitmaps(sets: DataFrame, ids: DataFrame) -> DataFrame:
     bits = F.arrow_udf(parities, "array<long>")("shingles")
     return join_stored(sets, ids, "doc_id", "left_semi").select("doc_id", bits.alias("bits"))
