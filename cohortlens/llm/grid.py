@@ -59,7 +59,7 @@ def whitened_on_grid(
     """
     rows = on_grid(embeddings, steps)
     points = as_table(rows.select("x").distinct())
-    model = Whitening.fit(points, "x", n_components)
+    model = Whitening.fit(_narrowed(points), "x", n_components)
     measured = rows.select(
         "vec_id",
         scaled_deviation(points, model.n).alias("deviation"),
@@ -75,3 +75,10 @@ def whitened_on_grid(
         F.lit(model.explained.tolist()).cast("array<double>")[place].alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def _narrowed(points: DataFrame) -> DataFrame:
+    """The points in 16 bits if they all fit, which leaves every pass a quarter of the bytes."""
+    low, high = points.agg(F.min(F.array_min("x")), F.max(F.array_max("x"))).first()
+    fits = max(-(low or 0), high or 0) < 2**15
+    return points.select(F.col("x").cast("array<short>")) if fits else points

@@ -4,9 +4,9 @@ Each step turns right vectors v into left vectors u by X v, and those into the n
 X'u. In these two bases X is bidiagonal, and the SVD of that small matrix soon has X's largest
 singular values. Both bases are fully reorthogonalised. Three things suit it to a cluster:
 
-- A step advances a block of as many vectors as are wanted (Golub, Luk and Overton, 1981), so the
-  entries of the bidiagonal are small blocks. That takes fewer passes over the rows, and finds a
-  repeated singular value as often as it occurs. One vector gives the textbook recurrence.
+- A step advances a block of vectors (Golub, Luk and Overton, 1981), so the entries of the
+  bidiagonal are small blocks. That takes fewer passes over the rows, and finds a repeated singular
+  value as often as it occurs. A block of one vector gives the textbook recurrence.
 - A left vector has an entry per row. It is kept as the short c with u = X c, and each task makes
   its own entries when they are needed, so nothing but the rows has to outlive a pass.
 - Rows of a multiple of the identity are thought of as lying under X. They change no right singular
@@ -37,20 +37,26 @@ class Decomposition:
 
 
 def leading_singular_vectors(
-    products: Products, width: int, count: int, sum_of_squares: float, tolerance: float = 1e-13
+    products: Products,
+    width: int,
+    count: int,
+    sum_of_squares: float,
+    spare_vectors: int = 4,
+    tolerance: float = 1e-13,
 ) -> Decomposition:
     """The `count` largest singular values of X that are not zero, with their right vectors.
 
     X has `width` columns, and its entries have the given `sum_of_squares`. The steps end when each
     vector's residual is within `tolerance` of its value, at the latest when they span all columns.
+    A block has `spare_vectors` more than `count`, which cost little beside reading the rows.
     """
     count = min(count, width)
     if not (count and sum_of_squares):
         return Decomposition(np.zeros(0), np.zeros((width, 0)), np.zeros((0, 0)))
     damping = sum_of_squares / width
     left = images = np.zeros((width, 0))
-    right = _beyond(left, np.random.default_rng(0).normal(size=(width, count)))
-    bidiagonal = np.zeros((0, count))
+    right = _beyond(left, np.random.default_rng(0).normal(size=(width, count + spare_vectors)))
+    bidiagonal = np.zeros((0, right.shape[1]))
     while True:
         done, size = left.shape[1], right.shape[1]
         block = right[:, done:]

@@ -24,7 +24,9 @@ from cohortlens.workspace import as_table
 # Sums of the squares of larger entries could overflow.
 LARGEST_ENTRY = 1e140
 _BLOCK_CELLS = 2**16
-_ENTRY = np.dtype("<f8")
+# Entries are stored as narrow as their column has them. All arithmetic is in doubles.
+_NARROW = {"array<tinyint>": "i1", "array<smallint>": "<i2", "array<float>": "<f4"}
+_DOUBLE = np.dtype("<f8")
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class Whitening:
         """
         if n_components < 1:
             raise ValueError("n_components must be positive")
-        rows = _CentredRows(vectors.select(F.col(column).cast("array<double>").alias("vector")))
+        rows = _CentredRows(vectors.select(F.col(column).alias("vector")))
         found = leading_singular_vectors(rows.products, rows.width, n_components, rows.squares)
         n = max(rows.n, 1)
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in found.vectors.T]
@@ -94,14 +96,20 @@ class _CentredRows:
 
     def __init__(self, vectors: DataFrame):
         use_small_batches(vectors.sparkSession)
-        packed = F.arrow_udf(_packed, "binary").asNondeterministic()("vector")
+        self._entry = entry = np.dtype(_NARROW.get(vectors.dtypes[0][1], _DOUBLE))
+
+        def pack(arrays: pa.Array) -> pa.Array:
+            return _packed(arrays, entry)
+
+        doubles = F.col("vector").cast("array<double>")
+        packed = F.arrow_udf(pack, "binary").asNondeterministic()(doubles)
         self._stored = as_table(vectors.select(packed.alias("vector")).dropna())
         self.n, longest = self._stored.agg(F.count("*"), F.max(F.length("vector"))).first()
-        self.width = (longest or 0) // _ENTRY.itemsize
+        self.width = (longest or 0) // entry.itemsize
         # Differences from one of the rows lose no digits to an offset that all of them share.
         self.mean = np.zeros(self.width)
         if self.n:
-            origin = np.frombuffer(self._stored.first().vector, _ENTRY)
+            origin = np.frombuffer(self._stored.first().vector, entry)
             self.mean[: len(origin)] = origin
             self.mean = self.mean + self._sum(lambda x: x.sum(axis=0), self.width) / self.n
         self.squares = float(self._sum(lambda x: np.array([np.vdot(x, x)]), 1)[0])
@@ -119,32 +127,33 @@ class _CentredRows:
 
     def _sum(self, term: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
         """The sum of a function of blocks of centred rows. Each task sends one vector."""
-        mean = self.mean
+        mean, entry = self.mean, self._entry
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (x for batch in batches for x in _matrices(batch["vector"], len(mean)))
+            blocks = (x for batch in batches for x in _matrices(batch["vector"], len(mean), entry))
             total = sum((term(x - mean) for x in blocks), np.zeros(size))
             yield pa.record_batch({"total": pa.array([total], pa.list_(pa.float64()))})
 
         return vector_sum(self._stored.mapInArrow(add_up, "total array<double>"), "total", size)
 
 
-def _packed(vectors: pa.Array) -> pa.Array:
+def _packed(vectors: pa.Array, entry: np.dtype = _DOUBLE) -> pa.Array:
     """Each usable vector as its bytes, which Spark hands over far faster than an array."""
     offsets = offsets_of(pc.fill_null(pc.list_value_length(vectors), 0).to_numpy())
-    entries = np.asarray(pc.list_flatten(vectors), _ENTRY)
-    spoilt = offsets_of(~(np.abs(entries) <= LARGEST_ENTRY))[offsets]
-    is_usable = (np.diff(spoilt) == 0) & np.asarray(vectors.is_valid())
-    return pc.if_else(is_usable, binaries(entries, offsets), None)
+    entries = np.asarray(pc.list_flatten(vectors), _DOUBLE)
+    is_sound = np.abs(entries) <= LARGEST_ENTRY
+    is_usable = (np.diff(offsets_of(~is_sound)[offsets]) == 0) & np.asarray(vectors.is_valid())
+    packed = binaries(np.where(is_sound, entries, 0).astype(entry), offsets)
+    return pc.if_else(is_usable, packed, None)
 
 
-def _matrices(packed: pa.Array, width: int) -> Iterator[np.ndarray]:
+def _matrices(packed: pa.Array, width: int, entry: np.dtype = _DOUBLE) -> Iterator[np.ndarray]:
     """The vectors as matrices of bounded size, filled up with zeros or cut to `width`."""
     at_once = max(_BLOCK_CELLS // max(width, 1), 1)
     for first in range(0, len(packed), at_once):
         data, offsets = content(packed.slice(first, at_once))
-        lengths = np.diff(offsets) // _ENTRY.itemsize
+        lengths = np.diff(offsets) // entry.itemsize
         present = np.arange(max(lengths.max(), width)) < lengths[:, None]
         matrix = np.zeros(present.shape)
-        matrix[present] = data.view(_ENTRY)
+        matrix[present] = data.view(entry)
         yield matrix[:, :width]

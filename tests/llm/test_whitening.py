@@ -24,14 +24,14 @@ def with_singular_values(values: list[float], width: int) -> np.ndarray:
     return left * values @ right.T
 
 
-def decomposed(matrix: np.ndarray, count: int):
-    passes = []
+def decomposed(matrix: np.ndarray, count: int, spare: int = 0):
+    passes, squares = [], (matrix**2).sum()
 
     def products(block):
         passes.append(u := matrix @ block)
         return matrix.T @ u, u.T @ u
 
-    found = leading_singular_vectors(products, matrix.shape[1], count, (matrix**2).sum())
+    found = leading_singular_vectors(products, matrix.shape[1], count, squares, spare)
     return found, len(passes)
 
 
@@ -60,7 +60,7 @@ def assert_equals_brute_force(result, vectors: list[tuple]) -> None:
     assert len({row.identity_error for row in rows}) == 1 and rows[0].identity_error < 1e-10
 
 
-@pytest.mark.parametrize("count", [1, 4])
+@pytest.mark.parametrize("count, spare", [(1, 0), (4, 0), (4, 4)])
 @pytest.mark.parametrize(
     "values",
     [
@@ -73,9 +73,9 @@ def assert_equals_brute_force(result, vectors: list[tuple]) -> None:
     ],
     ids=["crowded", "one_short_of_full_rank", "repeated", "all_equal", "graded", "rank_two"],
 )
-def test_the_bidiagonal_gives_the_leading_singular_vectors(values, count):
+def test_the_bidiagonal_gives_the_leading_singular_vectors(values, count, spare):
     matrix = with_singular_values(values, 50)
-    found, _ = decomposed(matrix, count)
+    found, _ = decomposed(matrix, count, spare)
     assert found.values == pytest.approx(sorted(values, reverse=True)[:count], rel=1e-9)
     assert np.allclose(found.vectors.T @ found.vectors, np.eye(len(found.values)), atol=1e-13)
     residuals = matrix.T @ (matrix @ found.vectors) - found.vectors * found.values**2
