@@ -1,46 +1,41 @@
 """Fitting one effect per student and one per assessment, both kept in tables.
 
 A regression library would hold all coefficients in one vector, which grows with the school. Here
-each pass joins the effects to the observations and gives one side a Newton step while the other
-stands still. Steps are over-relaxed (Young's method), which about halves the number of passes.
+the observations lie in blocks of whole students and never move. Given the assessments' effects, a
+block fits its own students exactly, so students' effects do not travel either.
 
-While the effects are small, Spark broadcasts them. Beyond that the observations are laid out in
-blocks once, and each pass sends every block the effects it needs, so they never move again.
+That leaves the shared effects: those of assessments, and of accounts too large for one block. Each
+pass proposes a Newton step for every one of them, and the last few proposals are mixed so that
+their errors cancel (Anderson, 1965). Only a few dot products per pass reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import skew_join
-from cohortlens.operators.ordered import hot_group_rows
+from cohortlens.operators.student_blocks import SHARED_KEY, StudentBlocks, student_blocks
 from cohortlens.schemas import ASSESSMENT, STUDENT
-from cohortlens.session import defaults_set, shuffle_partitions
 from cohortlens.sinks.stored import StoredTable
-from cohortlens.workspace import as_table, output_folder
+from cohortlens.tasks.effects import MAX_LOGISTIC_STEP, OWN_EFFECTS, SHARED_SUMS, FittedBlock
+from cohortlens.workspace import output_folder
 
 EFFECT = {STUDENT: "student_effect", ASSESSMENT: "assessment_effect"}
 
-_FIRST_RELAXATION = 1.3
-_MAX_RELAXATION = 1.9
-_TUNE_EVERY = 4
-# Newton steps on log-odds overshoot when they start far from the answer.
-_MAX_LOGISTIC_STEP = 1.0
+_MIXED_PASSES = 8
+# Keeps the weights of a mix finite when steps are all but parallel.
+_MIXING_RIDGE = 1e-10
+# Earlier passes are forgotten if mixing them made the steps this many times longer.
+_SETBACK = 2
 # A step this small is the rounding of the sums; no further pass could improve on it.
 _NOISE_STEP = 1e-12
-_EFFECT_BYTES = 16
-_BLOCK = "_block"
-# Lets a join on a block and an id use the partitioning by block alone.
-_JOIN_BY_BLOCK = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-
-Attach = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 class Model(Enum):
@@ -59,6 +54,7 @@ class Effects:
 
     students: DataFrame
     assessments: DataFrame
+    passes: int
 
 
 def logistic(log_odds: Column) -> Column:
@@ -71,145 +67,123 @@ def fit_effects(
     model: Model,
     penalty: float,
     tolerance: float,
-    max_sweeps: int = 500,
+    max_passes: int = 500,
 ) -> Effects:
     """Minimise the model's loss on column `target` plus `penalty` / 2 times the squared effects.
 
-    Every effect ends within about `tolerance` of its value at the minimum. `observations` is read
-    on every pass, so it should be stored.
+    Every effect ends within `tolerance` of its value at the minimum; in the logistic model, to
+    first order. `observations` must have no nulls. It is read a few times, so it should be stored.
     """
-    with _laid_out(observations) as (rows, attach):
-        return _sweep(rows, attach, model, penalty, tolerance, max_sweeps)
+    if penalty <= 0:
+        raise ValueError("Without a positive penalty the effects have no unique best values")
+    spark = observations.sparkSession
+    table, mixing, shared = StoredTable(spark, output_folder(spark)), _Mixing(), None
+    with student_blocks(observations) as blocks:
+        problem = _Problem(blocks, model, penalty)
+        for passes in range(1, max_passes + 1):
+            table.replace(_newton_step(problem, shared))
+            shared = table.read()
+            error, products = _progress(shared)
+            if error <= tolerance:
+                return _effects(problem, shared, passes)
+            shared = shared.withColumn("effect", _mixed(problem, mixing.weights(products)))
+    raise RuntimeError(f"The effects did not settle in {max_passes} passes")
 
 
-@contextmanager
-def _laid_out(observations: DataFrame) -> Iterator[tuple[DataFrame, Attach]]:
-    """The observations, and the way to join one side's effects to them without moving them."""
-    spark = observations.sparkSession
-    ids = max(observations.agg(*map(F.approx_count_distinct, EFFECT)).first())
-    broadcast_bytes = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if ids * _EFFECT_BYTES <= broadcast_bytes:
-        yield observations, skew_join
-        return
-    blocks = shuffle_partitions(spark)
-    # A block holds whole students, but for a shared account, which is dealt out by assessment.
-    hot = observations.groupBy(STUDENT).count().where(F.col("count") > hot_group_rows(spark))
-    salt = F.when(F.col("count").isNotNull(), F.col(ASSESSMENT))
-    rows = (
-        skew_join(observations, hot, STUDENT, "left")
-        .withColumn(_BLOCK, F.pmod(F.xxhash64(STUDENT, salt), F.lit(8 * blocks)))
-        .drop("count")
-        .repartition(blocks, _BLOCK)
-        .persist()
-    )
+@dataclass(frozen=True)
+class _Problem:
+    blocks: StudentBlocks
+    model: Model
+    penalty: float
 
-    def attach(placed: DataFrame, effects: DataFrame, key: str) -> DataFrame:
-        sent = skew_join(routes[key], effects, key).repartition(blocks, _BLOCK)
-        return placed.join(sent.hint("shuffle_hash"), [_BLOCK, key])
+    def from_blocks(
+        self, shared: DataFrame | None, report: Callable[[FittedBlock], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """One pass: what each block reports once its students fit the `shared` effects."""
+        is_logistic, penalty = self.model is Model.LOGISTIC, self.penalty
 
-    try:
-        routes = {key: as_table(rows.select(_BLOCK, key).distinct()) for key in EFFECT}
-        with defaults_set(spark, _JOIN_BY_BLOCK):
-            yield rows, attach
-    finally:
-        rows.unpersist()
+        def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in batch.to_struct_array():
+                    yield report(FittedBlock(block, is_logistic, penalty))
 
+        return self.blocks.given(shared).mapInArrow(fit, schema)
 
-def _sweep(
-    observations: DataFrame,
-    attach: Attach,
-    model: Model,
-    penalty: float,
-    tolerance: float,
-    max_sweeps: int,
-) -> Effects:
-    spark = observations.sparkSession
-    folder = output_folder(spark)
-    tables = {side: StoredTable(spark, f"{folder}/{side}") for side in EFFECT}
-    fitted: dict[str, DataFrame] = {}
-    relaxation, largest_steps = 1.0, []
-    for _ in range(max_sweeps):
-        for side, table in tables.items():
-            moved = _newton_step(observations, attach, fitted, side, model, penalty, relaxation)
-            table.replace(moved)
-            fitted[side] = table.read()
-        largest_step, curvature = _progress(fitted)
-        largest_steps.append(largest_step)
-        # A plain sweep removes at least penalty / (penalty + curvature) of any error.
-        if largest_steps[-1] <= max(tolerance * penalty / (penalty + curvature) / 2, _NOISE_STEP):
-            settled = {side: effects.drop("step", "curvature") for side, effects in fitted.items()}
-            return Effects(settled[STUDENT], settled[ASSESSMENT])
-        relaxation = _next_relaxation(relaxation, largest_steps)
-    raise RuntimeError(f"The effects did not settle in {max_sweeps} sweeps")
-
-
-def _progress(fitted: dict[str, DataFrame]) -> tuple[float, float]:
-    """The largest step of a sweep, and the smaller of the two sides' largest curvatures."""
-    students, assessments = (
-        fitted[side].select("step", F.col("curvature").alias(side)) for side in EFFECT
-    )
-    both = students.unionByName(assessments, allowMissingColumns=True)
-    step, curvature = both.agg(F.max(F.abs("step")), F.least(*map(F.max, EFFECT))).first()
-    return step or 0, curvature or 0
+    def limited(self, step: Column) -> Column:
+        limit = MAX_LOGISTIC_STEP if self.model is Model.LOGISTIC else math.inf
+        return F.greatest(F.least(step, F.lit(limit)), F.lit(-limit))
 
 
-def _newton_step(
-    observations: DataFrame,
-    attach: Attach,
-    fitted: dict[str, DataFrame],
-    side: str,
-    model: Model,
-    penalty: float,
-    relaxation: float,
-) -> DataFrame:
-    """The new effects of `side`, with the plain Newton `step` and the loss's `curvature`."""
-
-    def with_effect(rows: DataFrame, key: str, join: Attach = attach) -> DataFrame:
-        if key not in fitted:
-            return rows.withColumn(EFFECT[key], F.lit(0.0))
-        return join(rows, fitted[key].select(key, EFFECT[key]), key)
-
-    [other_side] = set(EFFECT) - {side}
-    own, other = F.col(EFFECT[side]), F.col(EFFECT[other_side])
-    rows = with_effect(observations, other_side)
-    counts = F.count("*").alias("observations"), F.sum("target").alias("target_sum")
-    if model is Model.LINEAR:
-        # The own effect can be added after summing, which spares a join of all observations.
-        sums = rows.groupBy(side).agg(*counts, F.sum(other).alias("others"))
-        sums = with_effect(sums, side, skew_join)
-        curvature = F.col("observations")
-        predicted, limit = F.col("others") + curvature * own, math.inf
+def _newton_step(problem: _Problem, shared: DataFrame | None) -> DataFrame:
+    """The shared effects with one more of their `proposals` and weighted `steps`, newest first.
+
+    The loss's second derivatives are diagonally dominant by each effect's firmness. So no effect is
+    further from its best value than the largest `error`, and no student further than their work.
+    """
+    parts = problem.from_blocks(shared, FittedBlock.shared_sums, SHARED_SUMS)
+    sums = parts.groupBy(*SHARED_KEY).agg(
+        *(F.sum(name).alias(name) for name in parts.columns if name not in SHARED_KEY)
+    )
+    if shared is None:
+        nothing = F.array().cast("array<double>")
+        sums = sums.withColumns({"effect": F.lit(0.0), "proposals": nothing, "steps": nothing})
     else:
-        chance = F.col("chance")
-        sums = (
-            with_effect(rows, side)
-            .withColumn("chance", logistic(own + other))
-            .groupBy(side, own)
-            .agg(*counts, F.sum(chance).alias("passes"), F.sum(chance * (1 - chance)).alias("info"))
-        )
-        predicted, curvature, limit = F.col("passes"), F.col("info"), _MAX_LOGISTIC_STEP
-    step = (F.col("target_sum") - predicted - penalty * own) / (curvature + penalty)
-    taken = F.greatest(F.least(relaxation * step, F.lit(limit)), F.lit(-limit))
+        sums = sums.join(shared.select(*SHARED_KEY, "effect", "proposals", "steps"), [*SHARED_KEY])
+
+    def remembered(name: str, newest: Column) -> Column:
+        return F.slice(F.concat(F.array(newest), name), 1, _MIXED_PASSES).alias(name)
+
+    pull = F.col("residual") - problem.penalty * F.col("effect")
+    curvature = F.col("curvature") + problem.penalty
+    step = problem.limited(pull / curvature)
+    error = F.abs(pull) / (F.col("firmness") + problem.penalty)
     return sums.select(
-        side,
-        (own + taken).alias(EFFECT[side]),
-        "observations",
-        "target_sum",
-        step.alias("step"),
-        curvature.alias("curvature"),
+        *SHARED_KEY,
+        *("effect", "observations", "target_sum"),
+        remembered("proposals", F.col("effect") + step),
+        remembered("steps", step * F.sqrt(curvature)),
+        F.when(F.abs(step) > _NOISE_STEP, error).alias("error"),
     )
 
 
-def _next_relaxation(relaxation: float, steps: Sequence[float]) -> float:
-    """Now and then, suit the relaxation to how fast the steps shrink (Hageman and Young, 1981)."""
-    if len(steps) == 1:
-        return _FIRST_RELAXATION
-    if len(steps) % _TUNE_EVERY != 1:
-        return relaxation
-    if len(steps) > 3 * _TUNE_EVERY and steps[-1] >= steps[-3 * _TUNE_EVERY]:
-        return (1 + relaxation) / 2
-    rate = math.sqrt(steps[-1] / steps[-3])
-    if not (relaxation - 1) ** 0.6 < rate < 1:
-        return relaxation
-    plain_rate = (rate + relaxation - 1) ** 2 / (rate * relaxation**2)
-    return min(2 / (1 + math.sqrt(max(1 - plain_rate, 0))), _MAX_RELAXATION)
+def _progress(shared: DataFrame) -> tuple[float, list[float]]:
+    """The bound on all errors, and the dot products of the newest steps with each pass's."""
+    products = (F.sum(F.get("steps", 0) * F.get("steps", age)) for age in range(_MIXED_PASSES))
+    error, *found = shared.agg(F.max("error"), *products).first()
+    return error or 0, [product for product in found if product is not None]
+
+
+class _Mixing:
+    """Finds the mix of recent passes whose steps add up to the shortest one."""
+
+    def __init__(self):
+        self._products = np.empty((0, 0))
+
+    def weights(self, newest: list[float]) -> list[float]:
+        """A weight for each pass still in use, newest first, given one more row of dot products."""
+        is_setback = self._products.size and newest[0] > _SETBACK**2 * self._products[0, 0]
+        kept = 0 if is_setback else min(len(self._products), len(newest) - 1)
+        self._products = np.pad(self._products[:kept, :kept], (1, 0))
+        self._products[0] = self._products[:, 0] = newest[: kept + 1]
+        lengths = np.sqrt(np.diag(self._products))
+        cosines = self._products / np.outer(lengths, lengths) + _MIXING_RIDGE * np.eye(kept + 1)
+        weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+        return (weights / weights.sum()).tolist()
+
+
+def _mixed(problem: _Problem, weights: list[float]) -> Column:
+    # As one array the weights stay out of the generated code, which all passes can then reuse.
+    terms = F.zip_with("proposals", F.lit(weights), lambda proposal, weight: proposal * weight)
+    mix = F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term)
+    return F.col("effect") + problem.limited(mix - F.col("effect"))
+
+
+def _effects(problem: _Problem, shared: DataFrame, passes: int) -> Effects:
+    def named(effects: DataFrame, side: str) -> DataFrame:
+        return effects.withColumnsRenamed({"id": side, "effect": EFFECT[side]})
+
+    whole = problem.from_blocks(shared, FittedBlock.own_effects, OWN_EFFECTS)
+    is_student = F.col("is_student")
+    students = whole.unionByName(shared.where(is_student).select(*whole.columns))
+    assessments = shared.where(~is_student).select(*whole.columns)
+    return Effects(named(students, STUDENT), named(assessments, ASSESSMENT), passes)
