@@ -42,10 +42,11 @@ def in_order(
     nearby: Nearby | None = None,
     reach: int = 1,
     sized_by: DataFrame | None = None,
+    merge_hot: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Walk each group of `keys` in `order` and add `seq`, the row's position from 1.
 
-    `order` must tell the rows of a group apart. Further columns, by name:
+    `order` must tell the rows of a group apart, but for exact copies. Further columns, by name:
 
     - `running`: the sum of a non-null expression over this row and all before it.
     - `overall`: the sum of a non-null expression over the whole group.
@@ -54,6 +55,9 @@ def in_order(
 
     Finding hot groups takes one pass. If `rows` is costly to compute, name as `sized_by` a
     cheaper table with the same keys and at least as many rows per group.
+
+    Copies of a row stay in one task. If there may be many, `merge_hot` should aggregate them. It is
+    given the rows of hot groups alone, so all others are still shuffled only once.
     """
     running = {SEQ: F.lit(1).cast("bigint"), **(running or {})}
     overall = overall or {}
@@ -73,7 +77,8 @@ def in_order(
     if not hot:
         return whole(rows)
     is_hot = F.xxhash64(*keys).isin(hot)
-    split = _totals_by_chunk(rows.where(is_hot), keys, order, running, overall)
+    hot_rows = merge_hot(rows.where(is_hot)) if merge_hot else rows.where(is_hot)
+    split = _totals_by_chunk(hot_rows, keys, order, running, overall)
     if nearby:
         split = _nearby_by_block(split, keys, nearby, reach)
     return whole(rows.where(~is_hot)).unionByName(split)
