@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlens.llm.frames import text_or_empty
+from cohortlens.llm.frames import text_or_empty, use_small_batches
 from cohortlens.operators.ordered import SEQ, in_order
 
 ESCAPE = "\\"
@@ -99,20 +99,22 @@ class ChatTemplate:
         """
         rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), "text")
         rows = rows.withColumn("text", text_or_empty())
-        # Copies of a row are walked as one, so that the order tells all rows apart.
-        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         role, copies, copy = F.col("role"), F.col("copies"), F.col("copy")
 
+        def count_copies(hot: DataFrame) -> DataFrame:
+            return hot.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
         def neighbours(order: WindowSpec) -> dict[str, Column]:
             return {"before": F.lag(role).over(order), "after": F.lead(role).over(order)}
 
         walked = in_order(
-            counted,
+            rows.withColumn("copies", F.lit(1).cast("long")),
             ["conv_id"],
             [F.asc_nulls_last("turn"), "role", "text"],
             running={"so_far": copies},
             nearby=neighbours,
             sized_by=turns,
+            merge_hot=count_copies,
         ).drop(SEQ)
         state = F.when(copy == 1, F.col("before")).otherwise(role)
         is_last = F.col("after").isNull() & (copy == copies)
@@ -168,6 +170,7 @@ class ChatTemplate:
         `formatted_chars`, `valid` and `first_problem`. A digest is sequential, so a conversation
         streams through one task, which holds a turn of it at a time.
         """
+        use_small_batches(segments.sparkSession)
         schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_SUMMARY).fields])
         arrow_schema, parser = to_arrow_schema(schema), self.parser()
 

@@ -55,6 +55,21 @@ def test_hostile_and_odd_turns_read_back_from_a_hot_conversation(spark, everythi
     assert not any("###" in text or "</turn>" in text for text in texts)
 
 
+def test_texts_are_shuffled_once(spark, corpus_dir):
+    digests = chat_digests(spark.read.parquet(f"{corpus_dir}/conversations.parquet"))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_copies_of_a_turn_are_all_written_in_hot_and_small_conversations(spark, everything_hot):
+    rows = [(1, 0, "user", "hi"), *[(1, 1, "assistant", "ok")] * 50, *[(2, 0, "user", "hi")] * 3]
+    table = spark.createDataFrame(rows, TURNS)
+    assert read_back(table) == by_hand(rows)
+    texts = ChatTemplate().segments(table).where("part = 1").collect()
+    assert sorted(row[:2] for row in texts) == [
+        (conv_id, position + 1) for conv_id, size in [(1, 51), (2, 3)] for position in range(size)
+    ]
+
+
 def test_the_machine_names_the_first_thing_wrong(spark):
     expected = {
         "system user assistant": None,
