@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.frames import text_or_empty
+from cohortlens.llm.frames import text_or_empty, use_small_batches
 from cohortlens.llm.words import Words, eight_bytes_from, offsets_of, ranges, text_blocks
 from cohortlens.operators.joins import skew_join
 from cohortlens.workspace import as_table
@@ -46,7 +46,8 @@ class LanguageModel:
     Both see a text as its words, parted by ASCII white space and with A to Z lowered, and then an
     end. Null is the empty text, which is just the end. Every row counts, repeated or not, and every
     row is scored, whatever its `doc_id`. With no training text each byte has a chance of 1/256.
-    Other columns play no part, and scoring an empty table gives an empty result.
+    Other columns play no part, and scoring an empty table gives an empty result. A very long text
+    is counted and scored whole, in one task, with memory in proportion to its length.
 
     `trie` has `depth`, `context`, `symbol`, `count`, the symbol's `log_p` in that context and the
     context's `log_escape`. `words` has a `key` and `count` for each distinct word.
@@ -64,6 +65,7 @@ class LanguageModel:
         """Count `text` with contexts of up to `order` bytes, from 0 to 6."""
         if not 0 <= order <= 6:
             raise ValueError("order must be from 0 to 6")
+        use_small_batches(documents.sparkSession)
         partial = documents.select(text_or_empty().alias("text")).mapInArrow(
             lambda batches: _count(batches, order), "is_word boolean, key long, count long"
         )

@@ -55,7 +55,7 @@ def test_the_plain_model_is_a_distribution():
         assert sum(model.chance(context, symbol) for symbol in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order, head_rows", [(4, 10**6), (2, 40), (0, 0)])
+@pytest.mark.parametrize("order, head_rows", [(5, 500), (4, 10**6), (2, 40), (0, 0)])
 def test_scores_are_those_of_the_plain_models_however_little_is_broadcast(spark, order, head_rows):
     model = LanguageModel.train(
         with_clashing_columns(documents(spark, list(enumerate(TRAINING)))), order
