@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cohortlens.functions import csv_text
 from cohortlens.functions.paths import base_name
 from cohortlens.session import shuffle_partitions
+from cohortlens.sources.byte_ranges import in_ranges
 from cohortlens.tasks import files
 from cohortlens.tasks.batches import for_each_file
 from cohortlens.workspace import as_table
@@ -85,15 +86,16 @@ class DeliveredFiles:
         listing = (
             self._spark.read.format("binaryFile")
             .load(self._path, pathGlobFilter=self._pattern)
-            .select(_file_id(), F.col("path").alias("location"))
+            .select(_file_id(), F.col("path").alias("location"), F.col("length").alias("size"))
             .coalesce(shuffle_partitions(self._spark))
         )
         header = F.col("header").cast("string")
         return for_each_file(
-            listing, files.read_header, "file_id string, location string, header binary"
+            listing, files.read_header, "file_id string, location string, size long, header binary"
         ).select(
             "file_id",
             "location",
+            "size",
             base_name(F.col("location")).alias("file_name"),
             header.alias("header"),
             csv_text.header_names(header).alias("names"),
@@ -123,8 +125,8 @@ class DeliveredFiles:
         if not self._has_colons:
             return lines.select(_file_id(), "value")
         awkward = self._headers.where(F.col("file_name").contains(":"))
-        spread = awkward.select("file_id", "location").repartition(shuffle_partitions(self._spark))
-        theirs = for_each_file(spread, files.read_lines, "file_id string, value binary")
+        blocks = in_ranges(awkward.select("file_id", "location", "size")).drop("size")
+        theirs = for_each_file(blocks, files.read_lines, "file_id string, value binary")
         others = lines.where(~F.col("_metadata.file_name").contains(":"))
         return others.select(_file_id(), "value").union(
             theirs.select("file_id", F.col("value").cast("string"))

@@ -4,11 +4,11 @@ Spark gives such a file to one task, because a task that starts in the middle ca
 is inside quotes. Here a first pass counts the quotes in each block. A running total of the counts
 tells each block how it starts, and so where its first record begins. A second pass reads from one
 such border to the next, and Spark's own parser takes the records apart. No text is shuffled.
+Only a compressed file is still left to one task.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -17,21 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.session import file_block_bytes, spread
+from cohortlens.sources.byte_ranges import COMPRESSED_FILES, in_ranges, is_compressed
 from cohortlens.sources.folders import Folder
 from cohortlens.tasks import quotes
 from cohortlens.tasks.batches import for_each_file
 from cohortlens.workspace import as_table
 
-log = logging.getLogger(__name__)
-
 _WHOLE_FILES = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
 # U+FFFF is reserved and never occurs in text.
-_EXACT = {"nullValue": chr(0xFFFF), "mode": "FAILFAST"}
-_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z"
-_SCANNED = (
-    "location string, size bigint, start bigint, quotes bigint, borders array<bigint>,"
-    " strays array<boolean>"
-)
+_RESERVED = chr(0xFFFF)
+_EXACT = {"nullValue": _RESERVED, "mode": "FAILFAST"}
+_SCANNED = "location string, size bigint, start bigint, borders array<bigint>, exits array<int>"
 
 
 def read_staged(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
@@ -41,15 +37,18 @@ def read_staged(spark: SparkSession, path: str, names: Sequence[str]) -> DataFra
     Zero-byte and header-only files give no rows; a header that lacks one of `names` is an error.
     """
     # Left to detect the line end, Spark would also rewrite the ones inside quoted fields.
-    text = spark.read.options(**_WHOLE_FILES, lineSep="\n").csv(path)
+    reader = spark.read.options(**_WHOLE_FILES, lineSep="\n")
+    text = reader.csv(path)
     if not text.columns:
         return spark.range(0).select(*(F.lit("").alias(name) for name in names))
     if has_crlf := text.columns[-1].endswith("\r"):
-        text = spark.read.options(**_WHOLE_FILES).csv(path)
+        reader = spark.read.options(**_WHOLE_FILES)
+        text = reader.csv(path)
     if has_crlf or _has_large_file(spark, path):
         wanted = {name.lower() for name in names}
         positions = {at: name for at, name in enumerate(text.columns) if name.lower() in wanted}
-        text = _in_blocks(text, path, positions, {})
+        compressed = reader.csv(path, text.schema, pathGlobFilter=COMPRESSED_FILES)
+        text = _in_blocks(spark, path, text.schema, positions, {}).union(compressed)
     return text.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in names))
 
 
@@ -57,49 +56,46 @@ def read_export(
     spark: SparkSession, path: str, schema: StructType, line_end: str = "\n"
 ) -> DataFrame:
     """Read back exactly what was exported, telling null text from empty text."""
-    rows = spark.read.schema(schema).options(**_WHOLE_FILES, **_EXACT, lineSep=line_end).csv(path)
-    if line_end != "\n" or _has_large_file(spark, path):
-        return _in_blocks(rows, path, dict(enumerate(schema.names)), _EXACT)
-    return rows
+    reader = spark.read.schema(schema).options(**_WHOLE_FILES, **_EXACT, lineSep=line_end)
+    if line_end == "\n" and not _has_large_file(spark, path):
+        return reader.csv(path)
+    compressed = reader.csv(path, pathGlobFilter=COMPRESSED_FILES)
+    return _in_blocks(spark, path, schema, dict(enumerate(schema.names)), _EXACT).union(compressed)
 
 
-def record_spans(spark: SparkSession, path: str) -> DataFrame | None:
-    """The files in `path` cut between records, as `location`, `start` and `end`.
+def record_spans(files: DataFrame) -> DataFrame:
+    """Uncompressed files of a `location` and `size`, cut between records into `start` and `end`.
 
-    None if a file is compressed, or has a quote that is stray or never closed, since then the count
-    of quotes says nothing.
+    A quote may stand anywhere. One that is never closed makes the rest of its file one record.
     """
-    files, step, size = _files(spark, path), file_block_bytes(spark), F.col("size")
-    if not files.where(F.col("location").rlike(_COMPRESSED)).isEmpty():
-        return None
-    blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))))
-    blocks = blocks.withColumn("end", F.least(F.col("start") + step, size))
     # A window holds one row for each block of a file.
-    in_file = Window.partitionBy("location")
-    ordered = in_file.orderBy("start")
-    case = ((F.sum("quotes").over(ordered) - F.col("quotes")) % 2).cast("int")
-    is_malformed = F.get("strays", case) | (F.sum("quotes").over(in_file) % 2 == 1)
+    ordered = Window.partitionBy("location").orderBy("start")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    flips, count = F.get("exits", 0), F.col("count")
+    # The count starts anew at a block that ends in the same way however it starts.
+    restart = F.max(F.when(flips == F.get("exits", 1), count)).over(earlier)
+    case = ((count - F.coalesce(restart, F.lit(0))) % 2).cast("int")
     borders = as_table(
-        for_each_file(spread(blocks), quotes.scan_block, _SCANNED)
-        .select("location", "size", F.get("borders", case), is_malformed)
-        .toDF("location", "size", "start", "malformed")
+        for_each_file(in_ranges(files), quotes.scan_block, _SCANNED)
+        .withColumn("count", F.sum(flips).over(ordered) - flips)
+        .select("location", "size", F.get("borders", case))
+        .toDF("location", "size", "start")
+        .dropna()
     )
-    if malformed := borders.where("malformed").first():
-        log.warning("%s has a stray quote, so each file is read by one task", malformed.location)
-        return None
-    end = F.coalesce(F.lead("start").over(ordered), size)
-    return borders.where(F.col("start").isNotNull()).select("location", "start", end.alias("end"))
+    end = F.coalesce(F.lead("start").over(ordered), "size")
+    return borders.select("location", "start", end.alias("end"))
 
 
 def _in_blocks(
-    whole: DataFrame, path: str, names: Mapping[int, str], options: Mapping[str, str]
+    spark: SparkSession, path: str, schema: StructType, names: Mapping[int, str], options: Mapping
 ) -> DataFrame:
-    """The same rows as `whole`, which is Spark's own scan of `path`, split where that is safe."""
-    if (spans := record_spans(whole.sparkSession, path)) is None:
-        return whole
-    records = spread(spans).mapInArrow(partial(quotes.read_records, names), "record binary")
-    text = F.col("record").cast("string")
-    fields = F.from_csv(text, whole.schema.toDDL(), {"escape": '"', **options})
+    """The rows of the uncompressed files in `path`, whose headers must have these `names`."""
+    spans = record_spans(_files(spark, path).where(~is_compressed("location")))
+    read = partial(quotes.read_records, names)
+    records = spread(spans).mapInArrow(read, "record binary, is_ended boolean")
+    # This is the line end of `from_csv`. Without it a stray quote at the very end would be lost.
+    text = F.concat_ws("", F.col("record").cast("string"), F.when(F.col("is_ended"), _RESERVED))
+    fields = F.from_csv(text, schema.toDDL(), {"escape": '"', **options})
     # Behind a generator a record is parsed once; a later filter would otherwise get its own copy.
     return records.select(F.inline(F.array(fields)))
 

@@ -7,6 +7,7 @@ import io
 import os
 import re
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from typing import BinaryIO
@@ -81,26 +82,39 @@ def place_file(
         return digest(source, copy)
 
 
-def filled_lines(source: BinaryIO, errors: str = "replace") -> Iterator[str]:
+def filled_lines(source: BinaryIO) -> Iterator[str]:
     """The lines of UTF-8 text that are not blank, without byte order mark and line ends."""
-    with io.TextIOWrapper(source, encoding="utf-8-sig", errors=errors) as text:
+    with io.TextIOWrapper(source, encoding="utf-8-sig", errors="replace") as text:
         for line in text:
             if line.strip(" \n"):
                 yield line.rstrip("\n")
 
 
-def read_header(file_id: str, location: str) -> Iterator[tuple]:
+def read_header(file_id: str, location: str, size: int) -> Iterator[tuple]:
     """The exact bytes of a file's first line that is not blank, if any. Only its start is read."""
     _, header = next(read_lines(file_id, location), (file_id, None))
-    yield file_id, location, header
+    yield file_id, location, size, header
 
 
-def read_lines(file_id: str, location: str) -> Iterator[tuple]:
-    """The exact bytes of each line of a file that is not blank."""
+def read_lines(
+    file_id: str, location: str, start: int = 0, end: int | None = None
+) -> Iterator[tuple]:
+    """The exact bytes of each line of a file that is not blank and begins from `start` up to `end`.
+
+    So ranges that cover a file give each of its lines once, wherever they are cut.
+    """
     store, path = locate(location)
-    with store.open_input_stream(path) as source:
-        for line in filled_lines(source, "surrogateescape"):
-            yield file_id, line.encode(errors="surrogateescape")
+    with (store.open_input_file if start else store.open_input_stream)(path) as source:
+        position = source.seek(start - 1) if start else 0
+        # Latin-1 has one character for each byte.
+        for number, text in enumerate(io.TextIOWrapper(source, "latin-1", newline="")):
+            if end is not None and position >= end:
+                break
+            position, line = position + len(text), text.encode("latin-1").rstrip(b"\r\n")
+            if number == 0:
+                line = b"" if start else line.removeprefix(BOM_UTF8)
+            if line.strip(b" "):
+                yield file_id, line
 
 
 def list_entries(suffix: str, measured_entries: int, location: str) -> Iterator[tuple]:

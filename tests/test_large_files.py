@@ -18,6 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.ingest.jobs import archive_directory
 from cohortlens.plans.jobs import report_single_files
@@ -28,6 +29,7 @@ from cohortlens.sinks.exports import export_csv
 from cohortlens.sinks.landing import land, land_tree
 from cohortlens.sinks.single_file import LINE_END, export_csv_file
 from cohortlens.sources import archives
+from cohortlens.sources.csv_files import DeliveredFiles
 from cohortlens.sources.folders import Folder
 from cohortlens.sources.quoted_csv import read_export, read_staged
 from cohortlens.sources.trees import find_files
@@ -70,7 +72,7 @@ def writers(monkeypatch, tmp_path_factory):
 @settings(max_examples=200, deadline=None)
 @given(
     rows=st.lists(st.tuples(*[st.text('a,"\r\n', max_size=6)] * 2), max_size=8),
-    block_bytes=st.integers(4, 30),
+    block_bytes=st.integers(3, 30),
     chunk_bytes=st.integers(1, 20),
     mark=st.sampled_from([b"", b"\xef\xbb\xbf"]),
     line_end=st.sampled_from(["\n", "\r\n"]),
@@ -86,10 +88,9 @@ def test_borders_fall_between_records_wherever_the_blocks_end(
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(files, "BLOCK_BYTES", chunk_bytes)
         for start, end in pairwise([*range(0, size, block_bytes), size]):
-            [(*_, count, firsts, strays)] = quotes.scan_block(location, size, start, end)
-            assert not strays[case]
+            [(*_, firsts, exits)] = quotes.scan_block(location, size, start, end)
             borders += [firsts[case]] if firsts[case] is not None else []
-            case = (case + count) % 2
+            case = exits[case]
         spans = [dict(location=location, start=a, end=b) for a, b in pairwise([*borders, size])]
         batches = quotes.read_records({0: "x", 1: "y"}, [pa.RecordBatch.from_pylist(spans)])
         records = [record for batch in batches for record in batch["record"].to_pylist()]
@@ -134,6 +135,59 @@ def test_files_that_break_the_rules_give_the_same_rows_at_any_size(
     assert_rows(read_staged(spark, str(tmp_path), ["a", "b"]), whole)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_stray_quotes_and_compressed_neighbours_leave_a_large_file_to_many_tasks(
+    spark, configure, tmp_path, line_end
+):
+    names, sound = ["first", "number", "last"], awkward_rows(300)
+    strays = [(f'{n}" disk', "stray", 'a""b' + '"' * (n % 4)) for n in range(len(sound))]
+    unquoted = ((",".join(row) + line_end).encode() for row in strays)
+    lines = (as_csv([row], line_end) + line for row, line in zip(sound, unquoted))
+    (tmp_path / "large.csv").write_bytes(as_csv([names], line_end) + b"".join(lines))
+    packed = [("two\nlines", "packed", "")]
+    (tmp_path / "small.csv.gz").write_bytes(gzip.compress(as_csv([names, *packed], line_end)))
+    configure({FILE_BLOCK_SETTING: 499})
+    rows = read_staged(spark, str(tmp_path), names)
+    assert_rows(rows, sound + strays + packed)
+    assert rows.where("number = 'stray'").select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_quotes_in_any_place_are_read_in_blocks_as_spark_reads_the_whole_file(
+    spark, configure, tmp_path
+):
+    # Garbled on purpose: the characters that matter to CSV, in random order.
+    for seed in range(4):
+        garbled = "".join(random.Random(seed).choices('ab ,,""\n\n', k=6000))
+        (tmp_path / f"{seed}.csv").write_text(f"x,y,z\n{garbled}")
+    (tmp_path / "unclosed.csv").write_text('x,y,z\n1,"never\n' + "closed,\n" * 50)
+    whole = read_staged(spark, str(tmp_path), "xyz").collect()
+    configure({FILE_BLOCK_SETTING: 61})
+    assert len(whole) > 2000
+    assert_rows(read_staged(spark, str(tmp_path), "xyz"), whole)
+
+
+@settings(max_examples=200, deadline=None)
+@given(text=st.text("aé \r\n\ufeff\x85", max_size=30), block_bytes=st.integers(1, 9))
+def test_ranges_give_each_line_once_wherever_they_are_cut(tmp_path_factory, text, block_bytes):
+    path = tmp_path_factory.getbasetemp() / "lines.csv"
+    size = path.write_bytes(text.encode())
+    ranges = pairwise([*range(0, size, block_bytes), size])
+    found = [line for cut in ranges for _, line in files.read_lines("", f"file:{path}", *cut)]
+    lines = text.removeprefix("\ufeff").encode().splitlines()
+    assert found == [line for line in lines if line.strip(b" ")]
+
+
+def test_a_large_file_with_a_colon_in_its_name_is_read_by_many_tasks(spark, configure, tmp_path):
+    rows = [(number, f"é {number}") for number in range(900)]
+    (tmp_path / "10:30.csv").write_bytes(b"\xef\xbb\xbf" + as_csv([("n", "text"), *rows]))
+    (tmp_path / "11:45.csv.gz").write_bytes(gzip.compress(as_csv([("n", "text"), *rows])))
+    configure({FILE_BLOCK_SETTING: 301})
+    schema = StructType.fromDDL("n int, text string")
+    read = DeliveredFiles(spark, str(tmp_path), "*.csv*").table(schema)
+    assert_rows(read, rows + rows)
+    assert read.select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_many_tasks_write_one_file_that_has_one_header_and_reads_back(
     spark, configure, tmp_path, writers
 ):
