@@ -3,49 +3,81 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.whitening import Whitening
+from cohortlens.llm.frames import use_small_batches
+from cohortlens.llm.whitening import CentredRows, PackedVectors, Whitening, matrices
+from cohortlens.llm.words import binaries, offsets_of
 from cohortlens.workspace import as_table
 
 STEPS_PER_UNIT = 256
+_MEASURES = "struct<deviation long, coordinates array<double>>"
+# Sums of pieces this narrow fit 64 bits for up to 2**47 rows.
+_PIECE_BITS = 16
 
 
-def on_grid(embeddings: DataFrame, steps: int = STEPS_PER_UNIT) -> DataFrame:
-    """`vec_id` and `x`, the entries of `embedding` times `steps` and rounded down.
+def on_grid(embeddings: DataFrame, steps: int = STEPS_PER_UNIT) -> PackedVectors:
+    """`vec_id` and `vector`, the entries of `embedding` times `steps` and rounded down.
 
-    Rows go if their vector is null or has a null or non-finite entry. Shorter vectors are filled up
-    with zeros, and an entry beyond 64 bits becomes the nearest that fits.
+    Rows go if their vector is null or has a null or non-finite entry. Zeros at the end are not
+    stored, so a shorter vector equals one that is filled up with them. Entries take 16 bits if they
+    all fit, and one beyond 64 bits becomes the nearest that fits.
     """
+    use_small_batches(embeddings.sparkSession)
     vector = F.col("embedding").cast("array<double>")
-    x = F.transform(vector, lambda entry: F.floor(entry * steps))
-    finite = embeddings.where(F.forall(vector, lambda entry: F.abs(entry) < math.inf))
-    stored = as_table(finite.select("vec_id", x.alias("x")))
-    width = stored.agg(F.max(F.size("x"))).first()[0] or 0
-    zeros = F.array_repeat(F.lit(0).cast("long"), width - F.size("x"))
-    return stored.withColumn("x", F.concat("x", zeros))
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector), F.lit(0.0))
+    # Whether a vector with a null entry holds NaN is unknown, so this drops those as well.
+    finite = embeddings.where(~F.array_contains(vector, math.nan) & (largest < math.inf))
+    width, top = (n or 0 for n in finite.agg(F.max(F.size(vector)), F.max(largest)).first())
+    entry = np.dtype("<i2" if top * steps < 2**15 else "<i8")
 
+    def snap(vectors: pa.Array) -> pa.Array:
+        x = _rounded_down(np.asarray(pc.list_flatten(vectors)), steps).astype(entry)
+        return _without_last_zeros(x, pc.list_value_length(vectors).to_numpy())
 
-def scaled_deviation(points: DataFrame, n: int) -> Column:
-    """n squared times the squared distance of `x` from the mean of the `n` points, exactly.
+    packed = F.arrow_udf(snap, "binary")(vector).alias("vector")
+    return PackedVectors(as_table(finite.select("vec_id", packed)), entry, width)
 
-    It is null where it does not fit 64 bits.
-    """
-    entries = points.select(F.posexplode("x").alias("place", "entry"))
-    sums = entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(38)"))).collect()
-    means = [divmod(int(total), n) for _, total in sorted(sums)]
-    wholes, remainders = (F.lit([mean[i] for mean in means]).cast("array<long>") for i in (0, 1))
 
-    def scaled(entry: Column, place: Column) -> Column:
-        beyond_whole = F.try_multiply(F.try_subtract(entry, wholes[place]), F.lit(n))
-        return F.try_subtract(beyond_whole, remainders[place])
+@dataclass(frozen=True)
+class ExactMean:
+    """The mean of `n` points of the grid, as `wholes` and `remainders` over `n`."""
+
+    n: int
+    wholes: np.ndarray
+    remainders: np.ndarray
+
+    @classmethod
+    def of(cls, points: PackedVectors) -> ExactMean:
+        """Count and add up the points in one pass."""
+        shifts = range(0, 8 * points.entry.itemsize, _PIECE_BITS)
+
+        def count_and_sums(x: np.ndarray) -> np.ndarray:
+            low = [(x >> shift) % 2**_PIECE_BITS for shift in shifts[:-1]]
+            return np.append(len(x), np.hstack([*low, x >> shifts[-1]]).sum(0, dtype=np.int64))
+
+        totals = points.sum(count_and_sums, 1 + len(shifts) * points.width, "long").astype(object)
+        n, pieces = totals[0], totals[1:].reshape(len(shifts), points.width)
+        sums = sum(piece << shift for piece, shift in zip(pieces, shifts))
+        return cls(n, (sums // max(n, 1)).astype(np.int64), (sums % max(n, 1)).astype(np.int64))
 
-    def add_square(total: Column, difference: Column) -> Column:
-        return F.try_add(total, F.try_multiply(difference, difference))
+    def rounded(self) -> np.ndarray:
+        """The mean in doubles."""
+        return self.wholes + self.remainders / max(self.n, 1)
 
-    return F.aggregate(F.transform("x", scaled), F.lit(0).cast("long"), add_square)
+    def scaled_deviations(self, x: np.ndarray) -> pa.Array:
+        """n squared times each point's squared distance from the mean; null beyond 64 bits."""
+        wrapped = (((x - self.wholes) * self.n - self.remainders) ** 2).sum(axis=1)
+        # That is exact but for multiples of 2**64, and doubles tell whether there are any.
+        gaps = (np.maximum(x, self.wholes) - np.minimum(x, self.wholes)).view(np.uint64)
+        rough = gaps * np.where(x < self.wholes, -1.0, 1.0) * self.n - self.remainders
+        return pa.array(wrapped, mask=(wrapped < 0) | ((rough**2).sum(axis=1) > 1.5 * 2**63))
 
 
 def whitened_on_grid(
@@ -54,31 +86,46 @@ def whitened_on_grid(
     """Whiten all rows of `on_grid` by a fit to its distinct points, so copies cannot bend the axes.
 
     A row per input row and `component` from 1: `vec_id`, the number `n` of points, the `deviation`
-    of `scaled_deviation`, the `whitened` coordinate, the share of variance `explained` and the
-    fit's `identity_error`. Ids may be null or repeated. Under two points give no rows.
+    of `ExactMean.scaled_deviations`, the `whitened` coordinate, the share of variance `explained`
+    and the fit's `identity_error`. Ids may be null or repeated. Under two points give no rows.
     """
     rows = on_grid(embeddings, steps)
-    points = as_table(rows.select("x").distinct())
-    model = Whitening.fit(_narrowed(points), "x", n_components)
-    measured = rows.select(
-        "vec_id",
-        scaled_deviation(points, model.n).alias("deviation"),
-        model.whiten("x").alias("coordinates"),
-    )
+    entry, width = rows.entry, rows.width
+    points = PackedVectors(as_table(rows.table.select("vector").distinct()), entry, width)
+    mean = ExactMean.of(points)
+    model = Whitening.of(CentredRows(points, mean.n, mean.rounded()), n_components)
+    coordinates = model.projection()
+
+    def measure(packed: pa.Array) -> pa.Array:
+        parts = (
+            {"deviation": mean.scaled_deviations(x), "coordinates": coordinates(x)}
+            for x in matrices(packed, width, entry)
+        )
+        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
+
+    measured = rows.table.select("vec_id", F.arrow_udf(measure, _MEASURES)("vector").alias("own"))
     place = F.col("place")
-    return measured.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+    return measured.select("*", F.posexplode("own.coordinates").alias("place", "whitened")).select(
         "vec_id",
         (place + 1).alias("component"),
         F.lit(model.n).cast("long").alias("n"),
-        "deviation",
+        "own.deviation",
         "whitened",
         F.lit(model.explained.tolist()).cast("array<double>")[place].alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
 
 
-def _narrowed(points: DataFrame) -> DataFrame:
-    """The points in 16 bits if they all fit, which leaves every pass a quarter of the bytes."""
-    low, high = points.agg(F.min(F.array_min("x")), F.max(F.array_max("x"))).first()
-    fits = max(-(low or 0), high or 0) < 2**15
-    return points.select(F.col("x").cast("array<short>")) if fits else points
+def _rounded_down(entries: np.ndarray, steps: int) -> np.ndarray:
+    limit = 2.0**63
+    scaled = np.maximum(np.floor(np.clip(entries, -limit, limit) * steps), -limit)
+    fits = scaled < limit
+    return np.where(fits, (scaled * fits).astype(np.int64), np.iinfo(np.int64).max)
+
+
+def _without_last_zeros(entries: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of vectors of these lengths, each up to its last entry that is not zero."""
+    offsets, numbers = offsets_of(lengths), np.arange(1, len(entries) + 1)
+    last = np.append(0, np.maximum.accumulate(numbers * (entries != 0)))[offsets[1:]]
+    kept = numbers <= np.repeat(last, lengths)
+    return binaries(entries[kept], offsets_of(np.maximum(last - offsets[:-1], 0)))

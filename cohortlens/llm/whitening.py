@@ -28,6 +28,9 @@ _BLOCK_CELLS = 2**16
 _NARROW = {"array<tinyint>": "i1", "array<smallint>": "<i2", "array<float>": "<f4"}
 _DOUBLE = np.dtype("<f8")
 
+# What a block of rows adds to a sum.
+Term = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -56,10 +59,15 @@ class Whitening:
         an empty table or a single point. Where variances tie, any orthonormal axes among them are
         taken. The sign of a component makes its largest entry positive.
         """
+        return cls.of(CentredRows.of(PackedVectors.of(vectors, column)), n_components)
+
+    @classmethod
+    def of(cls, rows: CentredRows, n_components: int) -> Whitening:
+        """The same for vectors that are already stored and whose mean is known."""
         if n_components < 1:
             raise ValueError("n_components must be positive")
-        rows = _CentredRows(vectors.select(F.col(column).alias("vector")))
-        found = leading_singular_vectors(rows.products, rows.width, n_components, rows.squares)
+        squares = rows.sum_of_squares()
+        found = leading_singular_vectors(rows.products, len(rows.mean), n_components, squares)
         n = max(rows.n, 1)
         signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in found.vectors.T]
         components, deviations = found.vectors * signs, found.values / np.sqrt(n)
@@ -67,7 +75,7 @@ class Whitening:
         if len(deviations):
             covariance = rows.products(components / deviations)[1] / n
             error = float(np.abs(covariance - np.eye(len(deviations))).max())
-        return cls(rows.n, rows.mean, components, deviations, rows.squares / n, error)
+        return cls(rows.n, rows.mean, components, deviations, squares / n, error)
 
     @property
     def explained(self) -> np.ndarray:
@@ -79,62 +87,97 @@ class Whitening:
 
         Entries beyond the length that was fitted have no weight.
         """
-        mean, scaled = self.mean, self.components / self.deviations
+        coordinates, width = self.projection(), len(self.mean)
 
         def project(vectors: pa.Array) -> pa.Array:
             packed = _packed(vectors)
-            parts = [((block - mean) @ scaled).ravel() for block in _matrices(packed, len(mean))]
-            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * scaled.shape[1]
-            values = np.concatenate([np.zeros(0), *parts])
-            return pa.ListArray.from_arrays(offsets, values, mask=packed.is_null())
+            parts = [coordinates(block) for block in matrices(packed, width)]
+            return pc.if_else(packed.is_valid(), pa.concat_arrays(parts), None)
 
         return F.arrow_udf(project, "array<double>")(F.col(column).cast("array<double>"))
 
+    def projection(self) -> Callable[[np.ndarray], pa.Array]:
+        """A function that whitens the rows of a matrix, and that can be sent to tasks."""
+        mean, scaled = self.mean, self.components / self.deviations
+
+        def coordinates(block: np.ndarray) -> pa.Array:
+            offsets = np.arange(len(block) + 1, dtype=np.int32) * scaled.shape[1]
+            return pa.ListArray.from_arrays(offsets, ((block - mean) @ scaled).ravel())
+
+        return coordinates
 
-class _CentredRows:
-    """Stored vectors as the matrix X of their differences from the mean."""
 
-    def __init__(self, vectors: DataFrame):
+@dataclass(frozen=True)
+class PackedVectors:
+    """A stored `table` whose column `vector` has the bytes of up to `width` numbers of one type."""
+
+    table: DataFrame
+    entry: np.dtype
+    width: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, column: str) -> PackedVectors:
+        """Store the usable vectors of a column."""
         use_small_batches(vectors.sparkSession)
-        self._entry = entry = np.dtype(_NARROW.get(vectors.dtypes[0][1], _DOUBLE))
+        entry = np.dtype(_NARROW.get(vectors.select(column).dtypes[0][1], _DOUBLE))
 
         def pack(arrays: pa.Array) -> pa.Array:
             return _packed(arrays, entry)
 
-        doubles = F.col("vector").cast("array<double>")
+        doubles = F.col(column).cast("array<double>")
         packed = F.arrow_udf(pack, "binary").asNondeterministic()(doubles)
-        self._stored = as_table(vectors.select(packed.alias("vector")).dropna())
-        self.n, longest = self._stored.agg(F.count("*"), F.max(F.length("vector"))).first()
-        self.width = (longest or 0) // entry.itemsize
+        table = as_table(vectors.select(packed.alias("vector")).dropna())
+        longest = table.agg(F.max(F.length("vector"))).first()[0] or 0
+        return cls(table, entry, longest // entry.itemsize)
+
+    def sum(self, term: Term, size: int, kind: str = "double") -> np.ndarray:
+        """The sum over all rows, as `size` numbers of a SQL type. Each task sends one vector."""
+        entry, width = self.entry, self.width
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            terms = (term(x) for batch in batches for x in matrices(batch["vector"], width, entry))
+            if (first := next(terms, None)) is not None:
+                yield pa.record_batch({"total": [sum(terms, first)]})
+
+        totals = self.table.select("vector").mapInArrow(add_up, f"total array<{kind}>")
+        return vector_sum(totals, "total", size)
+
+
+@dataclass(frozen=True)
+class CentredRows:
+    """`n` stored vectors as the matrix X of their differences from the `mean`."""
+
+    vectors: PackedVectors
+    n: int
+    mean: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: PackedVectors) -> CentredRows:
+        """Count the vectors and find their mean."""
         # Differences from one of the rows lose no digits to an offset that all of them share.
-        self.mean = np.zeros(self.width)
-        if self.n:
-            origin = np.frombuffer(self._stored.first().vector, entry)
-            self.mean[: len(origin)] = origin
-            self.mean = self.mean + self._sum(lambda x: x.sum(axis=0), self.width) / self.n
-        self.squares = float(self._sum(lambda x: np.array([np.vdot(x, x)]), 1)[0])
+        origin = np.zeros(vectors.width)
+        if row := vectors.table.first():
+            entries = np.frombuffer(row.vector, vectors.entry)
+            origin[: len(entries)] = entries
+        totals = vectors.sum(lambda x: np.append(len(x), (x - origin).sum(0)), 1 + vectors.width)
+        return cls(vectors, int(totals[0]), origin + totals[1:] / max(totals[0], 1))
+
+    def sum_of_squares(self) -> float:
+        """That of all entries of X."""
+        mean = self.mean
+        return float(self.vectors.sum(lambda x: np.array([((x - mean) ** 2).sum()]), 1)[0])
 
     def products(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """X'u and u'u for u = X `block`, in one pass."""
+        mean, (width, count) = self.mean, block.shape
 
-        def both(x: np.ndarray) -> np.ndarray:
+        def both(rows: np.ndarray) -> np.ndarray:
+            x = rows - mean
             u = x @ block
             return np.vstack([x.T @ u, u.T @ u]).ravel()
 
-        count = block.shape[1]
-        stacked = self._sum(both, (self.width + count) * count).reshape(-1, count)
-        return stacked[: self.width], stacked[self.width :]
-
-    def _sum(self, term: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-        """The sum of a function of blocks of centred rows. Each task sends one vector."""
-        mean, entry = self.mean, self._entry
-
-        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (x for batch in batches for x in _matrices(batch["vector"], len(mean), entry))
-            total = sum((term(x - mean) for x in blocks), np.zeros(size))
-            yield pa.record_batch({"total": pa.array([total], pa.list_(pa.float64()))})
-
-        return vector_sum(self._stored.mapInArrow(add_up, "total array<double>"), "total", size)
+        stacked = self.vectors.sum(both, (width + count) * count).reshape(-1, count)
+        return stacked[:width], stacked[width:]
 
 
 def _packed(vectors: pa.Array, entry: np.dtype = _DOUBLE) -> pa.Array:
@@ -147,13 +190,13 @@ def _packed(vectors: pa.Array, entry: np.dtype = _DOUBLE) -> pa.Array:
     return pc.if_else(is_usable, packed, None)
 
 
-def _matrices(packed: pa.Array, width: int, entry: np.dtype = _DOUBLE) -> Iterator[np.ndarray]:
+def matrices(packed: pa.Array, width: int, entry: np.dtype = _DOUBLE) -> Iterator[np.ndarray]:
     """The vectors as matrices of bounded size, filled up with zeros or cut to `width`."""
     at_once = max(_BLOCK_CELLS // max(width, 1), 1)
     for first in range(0, len(packed), at_once):
         data, offsets = content(packed.slice(first, at_once))
         lengths = np.diff(offsets) // entry.itemsize
         present = np.arange(max(lengths.max(), width)) < lengths[:, None]
-        matrix = np.zeros(present.shape)
+        matrix = np.zeros(present.shape, entry)
         matrix[present] = data.view(entry)
         yield matrix[:, :width]

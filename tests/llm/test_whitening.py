@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
-from cohortlens.llm.grid import whitened_on_grid
+from cohortlens.llm.grid import ExactMean, whitened_on_grid
 from cohortlens.llm.jobs import whitened_embeddings
 from cohortlens.llm.lanczos import leading_singular_vectors
 from cohortlens.llm.whitening import Whitening
@@ -113,7 +115,7 @@ def test_a_large_offset_costs_no_digits_and_the_model_applies_to_other_rows(spar
 def test_odd_rows(spark):
     usable = [
         (1, [1.0, -0.001, 0.5]), (1, [1.0, -0.001, 0.5]), (2, [1.001, -0.002, 0.5]), (3, []),
-        (None, [0.25, 2.0, -3.0]), (5, [0.0, 0.0, 0.0]), (6, [0.75]),
+        (None, [0.25, 2.0, -3.0]), (5, [0.0, 0.0, 0.0]), (6, [0.75]), (7, [0.75, 0.001, 0.0]),
     ]
     unusable = [(10, None), (11, [1.0, None]), (12, [math.nan] * 9), (13, [-math.inf, 0.0])]
     table = with_clashing_columns(spark.createDataFrame(usable + unusable, VECTORS))
@@ -126,3 +128,25 @@ def test_a_deviation_beyond_64_bits_is_null(spark):
     table = spark.createDataFrame([(1, [1e300]), (2, [-1e300])], VECTORS)
     rows = sorted(whitened_on_grid(table).collect())
     assert [(row.deviation, round(row.whitened, 9)) for row in rows] == [(None, 1), (None, -1)]
+
+
+def test_entries_beyond_16_bits_are_summed_exactly(spark):
+    matrix = np.random.default_rng(5).normal(size=(40, 6)) * [900, 500, 300, 90, 9, 1]
+    vectors = list(enumerate((matrix + [0, -3e5, 0, 2e4, 0, -7]).tolist()))
+    assert_equals_brute_force(whitened_on_grid(spark.createDataFrame(vectors, VECTORS)), vectors)
+
+
+ENTRIES = st.integers(-(2**32), 2**32) | st.integers(-(2**63), 2**63 - 1)
+
+
+@given(st.lists(st.tuples(ENTRIES, ENTRIES, st.integers(0)), max_size=3), st.integers(1, 2**33))
+@example([(3_037_000_499, 0, 0)], 1)
+@example([(3_037_000_500, 0, 0)], 1)
+@example([(2**32, 0, 0)], 1)
+@example([(2**63 - 1, 2**63 - 2, 5)], 10**9)
+def test_a_deviation_is_exact_up_to_the_last_number_that_fits(dimensions, n):
+    columns = [(x, whole, remainder % n) for x, whole, remainder in dimensions]
+    exact = sum((n * (x - whole) - remainder) ** 2 for x, whole, remainder in columns)
+    point, wholes, remainders = np.array(columns, np.int64).reshape(-1, 3).T
+    found = ExactMean(n, wholes, remainders).scaled_deviations(point[None])
+    assert found.to_pylist() == [exact if exact < 2**63 else None]
