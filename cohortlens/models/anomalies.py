@@ -13,19 +13,21 @@ A *standing* is a mark in standard deviations from the assessment's mean.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import records
-from cohortlens.functions.numbers import varies
+from cohortlens.functions.numbers import NOISE
 from cohortlens.models.exam_forecast import COURSEWORK, EXAM
 from cohortlens.models.standardising import z_scores
 from cohortlens.operators.joins import skew_join
-from cohortlens.operators.ordered import SEQ, in_order
+from cohortlens.operators.ordered import SEQ, in_hot_group, in_order
 from cohortlens.schemas import ASSESSMENT, MARK, STUDENT
+from cohortlens.session import bounded_tasks
 from cohortlens.workspace import as_table
 
 SIGNALS = ("repetition", "score_swing", "exam_gap", "odd_timing", "twin_share")
@@ -42,7 +44,8 @@ def rank_students(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Oddness is the length of the student's signals in standard deviations above the mean.
     """
-    signals = as_table(_signals(submissions, catalog))
+    with bounded_tasks(submissions):
+        signals = as_table(_signals(_compared_marks(submissions, catalog)))
     excess = {name: F.greatest(z, F.lit(0.0)) for name, z in z_scores(signals, SIGNALS).items()}
     oddness = F.round(F.sqrt(reduce(add, (z * z for z in excess.values()))), 6)
     named = (F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in excess.items())
@@ -58,12 +61,33 @@ def rank_students(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _signals(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
+def _compared_marks(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each mark with the figures of its peers, its `twin` and its `assessment_type`.
+
+    All of that is found within the assessment, so an ordinary one is sent to a task once. One that
+    is too large for a task is counted in parts, and the counts are joined back.
+    """
+    rows = records.markable(submissions)
+    kinds = catalog.select(ASSESSMENT, "assessment_type")
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        return _with_peers(_marks(ordinary.repartition(ASSESSMENT))).join(kinds, ASSESSMENT, "left")
+
+    is_hot = in_hot_group(rows, [ASSESSMENT])
+    if is_hot is None:
+        return whole(rows)
+    marks = as_table(_marks(rows.where(is_hot)))
+    figures = (figure.alias(name) for name, figure in _peer_figures().items())
+    peers = marks.groupBy(ASSESSMENT).agg(*figures).join(kinds.where(is_hot), ASSESSMENT, "left")
+    with_twins = skew_join(marks, _twins(marks), [ASSESSMENT, "slot", "mark"], "left")
+    return whole(rows.where(~is_hot)).unionByName(skew_join(with_twins, peers, ASSESSMENT))
+
+
+def _marks(rows: DataFrame) -> DataFrame:
     # The day of a score carried over from an earlier run says nothing about the student's timing.
     day = F.when(~F.col("is_banked").eqNullSafe(1), F.col("date_submitted"))
-    marks = as_table(
-        records.markable(submissions)
-        .groupBy(*records.ATTEMPT)
+    return (
+        rows.groupBy(*records.ATTEMPT)
         .agg(F.min(day).alias("day"))
         .groupBy(*MARK)
         .agg(
@@ -73,34 +97,53 @@ def _signals(submissions: DataFrame, catalog: DataFrame) -> DataFrame:
         )
         .select(*MARK, "attempts", "day", F.col("best.score").alias("mark"), _slot().alias("slot"))
     )
-    peers = (
-        marks.groupBy(ASSESSMENT)
-        .agg(
-            F.avg("mark").alias("peer_mark"),
-            F.when(varies("mark"), F.stddev_samp("mark")).alias("mark_spread"),
-            F.avg("day").alias("peer_day"),
-            F.when(F.max("day") > F.min("day"), F.stddev_samp("day")).alias("day_spread"),
-        )
-        .join(catalog.select(ASSESSMENT, "assessment_type"), ASSESSMENT, "left")
+
+
+def _peer_figures(over: Callable[[Column], Column] = lambda total: total) -> dict[str, Column]:
+    """Aggregates of an assessment's marks. `over` may turn each into a window expression."""
+
+    def spread(name: str) -> Column:
+        return F.when(over(F.max(name)) - over(F.min(name)) > NOISE, over(F.stddev_samp(name)))
+
+    return {
+        "peer_mark": over(F.avg("mark")),
+        "mark_spread": spread("mark"),
+        "peer_day": over(F.avg("day")),
+        "day_spread": spread("day"),
+    }
+
+
+def _with_peers(marks: DataFrame) -> DataFrame:
+    """Add the peers' figures and `twin` by windows, for assessments that fit into a task."""
+    everyone, same = Window.partitionBy(ASSESSMENT), Window.partitionBy(ASSESSMENT, "mark")
+    others = {
+        "everyone": everyone,
+        "nearby": everyone.orderBy("slot").rangeBetween(-1, 1),
+        "same": same,
+        "same_nearby": same.orderBy("slot").rangeBetween(-1, 1),
+    }
+    counts = {name: F.count("slot").over(window) - 1 for name, window in others.items()}
+    return (
+        marks.withColumns({**_peer_figures(lambda total: total.over(everyone)), **counts})
+        .withColumn("twin", F.when(F.col("slot").isNotNull(), _twin()))
+        .drop(*counts)
     )
+
+
+def _signals(marks: DataFrame) -> DataFrame:
     standing = (F.col("mark") - F.col("peer_mark")) / F.col("mark_spread")
     delay = (F.col("day") - F.col("peer_day")) / F.col("day_spread")
     timing = F.when(F.abs(delay) > _MAX_DELAY, F.sign(delay) * _MAX_DELAY).otherwise(delay)
     kind = F.col("assessment_type")
     weight = F.count("*") / (F.count("*") + _PRIOR_MARKS)
     gap = F.avg(F.when(kind.isin(*COURSEWORK), standing)) - F.avg(F.when(kind == EXAM, standing))
-    with_twins = skew_join(marks, _twins(marks), [ASSESSMENT, "slot", "mark"], "left")
-    return (
-        skew_join(with_twins, peers, ASSESSMENT)
-        .groupBy(STUDENT)
-        .agg(
-            F.count("*").alias("marks"),
-            F.log1p((F.avg("attempts") - 1) * weight).alias("repetition"),
-            (F.stddev_samp(standing) * weight).alias("score_swing"),
-            gap.alias("exam_gap"),
-            (F.abs(F.avg(timing)) * weight).alias("odd_timing"),
-            (F.coalesce(F.sum("twin"), F.lit(0.0)) / F.count("*") * weight).alias("twin_share"),
-        )
+    return marks.groupBy(STUDENT).agg(
+        F.count("*").alias("marks"),
+        F.log1p((F.avg("attempts") - 1) * weight).alias("repetition"),
+        (F.stddev_samp(standing) * weight).alias("score_swing"),
+        gap.alias("exam_gap"),
+        (F.abs(F.avg(timing)) * weight).alias("odd_timing"),
+        (F.coalesce(F.sum("twin"), F.lit(0.0)) / F.count("*") * weight).alias("twin_share"),
     )
 
 
@@ -109,12 +152,18 @@ def _slot() -> Column:
     return F.floor(F.timestamp_diff("MINUTE", epoch, F.col("best.submitted_at")) / TWIN_MINUTES)
 
 
-def _twins(marks: DataFrame) -> DataFrame:
-    """Per slot and mark, `twin`: 1 if someone else nearby has that mark, less the chance of that.
+def _twin() -> Column:
+    """1 if someone else nearby has the same mark, less the chance of that.
 
     Nearby is the same slot or one beside it. In a busy slot many marks agree by chance, so a match
-    says less there, but it always counts. Groups are counted, never paired.
+    says less there, but it always counts.
     """
+    chance = 1 - F.pow(1 - F.col("same") / (F.col("everyone") + 1), F.col("nearby"))
+    return (F.col("same_nearby") > 0).cast("double") - chance
+
+
+def _twins(marks: DataFrame) -> DataFrame:
+    """The `twin` of each slot and mark of large assessments. Groups are counted, never paired."""
     own = as_table(
         marks.where(F.col("slot").isNotNull()).groupBy(ASSESSMENT, "slot", "mark").count()
     )
@@ -128,6 +177,4 @@ def _twins(marks: DataFrame) -> DataFrame:
     rows = own
     for name, (source, keys) in others.items():
         rows = skew_join(rows, source.groupBy(*keys).agg((F.sum("count") - 1).alias(name)), keys)
-    chance = 1 - F.pow(1 - F.col("same") / (F.col("everyone") + 1), F.col("nearby"))
-    twin = (F.col("same_nearby") > 0).cast("double") - chance
-    return rows.select(ASSESSMENT, "slot", "mark", twin.alias("twin"))
+    return rows.select(ASSESSMENT, "slot", "mark", _twin().alias("twin"))

@@ -73,10 +73,9 @@ def in_order(
             }
         )
 
-    hot = _hot_group_hashes(rows if sized_by is None else sized_by, keys)
-    if not hot:
+    is_hot = in_hot_group(rows if sized_by is None else sized_by, keys)
+    if is_hot is None:
         return whole(rows)
-    is_hot = F.xxhash64(*keys).isin(hot)
     hot_rows = merge_hot(rows.where(is_hot)) if merge_hot else rows.where(is_hot)
     split = _totals_by_chunk(hot_rows, keys, order, running, overall)
     if nearby:
@@ -88,7 +87,8 @@ def _so_far(ordered: WindowSpec) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row's group is too large for one task; None if no group is. It takes one pass."""
     # Any group that misses this list holds less than a quarter of an average partition.
     most = 4 * shuffle_partitions(rows.sparkSession)
     largest = (
@@ -98,7 +98,7 @@ def _hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .orderBy(F.desc("count"))
         .take(most)
     )
-    return [row.group for row in largest]
+    return F.xxhash64(*keys).isin([row.group for row in largest]) if largest else None
 
 
 def _totals_by_chunk(

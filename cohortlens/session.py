@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 FILE_BLOCK_SETTING = "spark.cohortlens.fileBlockBytes"
 DEFAULT_FILE_BLOCK_BYTES = 128 * 2**20
+TASK_ROWS_SETTING = "spark.cohortlens.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# About what a row of ids and marks takes in a compressed shuffle file.
+_SHUFFLED_ROW_BYTES = 16
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,7 +53,32 @@ def defaults_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Give the tasks that run in the block about `spark.cohortlens.taskRows` of `rows` each.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take ten times those in a sort or a hash
+    table. Here more rows make more tasks, not larger ones. `rows` is counted, so it should be
+    stored. Sizes in bytes that the session has chosen stay, and settings are put back afterwards.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    tasks, usual = math.ceil(rows.count() / task_rows), shuffle_partitions(spark)
+    task_bytes = task_rows * _SHUFFLED_ROW_BYTES
+    sizes = {
+        "spark.sql.files.minPartitionNum": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * task_bytes),
+    }
+    with defaults_set(spark, sizes):
+        spark.conf.set(_PARTITIONS_SETTING, max(tasks, usual))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
