@@ -13,6 +13,7 @@ from cohortlens.functions import scores
 from cohortlens.models.saving import fallback_model, save_and_reload
 from cohortlens.operators.joins import skew_join
 from cohortlens.schemas import ASSESSMENT, ENROLMENT, MARK
+from cohortlens.session import bounded_tasks
 from cohortlens.workspace import as_table
 
 EXAM = "exam"
@@ -31,7 +32,22 @@ def exam_features(submissions: DataFrame, catalog: DataFrame, is_test: Column) -
     far *other* training students scored above their coursework on this exam. No feature depends
     on the row's own exam mark or on any in the test set.
     """
-    marks = as_table(records.cohort_marks(submissions, catalog, "assessment_type"))
+    with bounded_tasks(submissions):
+        marks = as_table(records.cohort_marks(submissions, catalog, "assessment_type"))
+        sat = as_table(_exams_with_coursework(marks).withColumn("is_test", is_test))
+    trains = (~F.col("is_test")).cast("int")
+    gain = F.when(F.col("is_test"), 0.0).otherwise(F.col("actual") - F.col("mean_mark"))
+    levels = sat.groupBy(ASSESSMENT).agg(F.sum(gain).alias("gains"), F.sum(trains).alias("sitters"))
+    shift = (F.col("gains") - gain) / (F.col("sitters") - trains + _PRIOR_STUDENTS)
+    return (
+        skew_join(sat, levels, ASSESSMENT)
+        .withColumn("exam_shift", shift)
+        .select(*MARK, "actual", "is_test", *FEATURES)
+    )
+
+
+def _exams_with_coursework(marks: DataFrame) -> DataFrame:
+    """Each exam mark as `actual`, beside a summary of the student's coursework in that cohort."""
     coursework = marks.where(F.col("assessment_type").isin(*COURSEWORK))
     peers = coursework.groupBy(ASSESSMENT).agg(F.avg("mark").alias("peer_mean"))
     students = (
@@ -46,16 +62,7 @@ def exam_features(submissions: DataFrame, catalog: DataFrame, is_test: Column) -
         )
     )
     exams = marks.where(F.col("assessment_type") == EXAM).withColumnRenamed("mark", "actual")
-    sat = as_table(skew_join(exams, students, ENROLMENT).withColumn("is_test", is_test))
-    trains = (~F.col("is_test")).cast("int")
-    gain = F.when(F.col("is_test"), 0.0).otherwise(F.col("actual") - F.col("mean_mark"))
-    levels = sat.groupBy(ASSESSMENT).agg(F.sum(gain).alias("gains"), F.sum(trains).alias("sitters"))
-    shift = (F.col("gains") - gain) / (F.col("sitters") - trains + _PRIOR_STUDENTS)
-    return (
-        skew_join(sat, levels, ASSESSMENT)
-        .withColumn("exam_shift", shift)
-        .select(*MARK, "actual", "is_test", *FEATURES)
-    )
+    return skew_join(exams, students, ENROLMENT)
 
 
 def train(features: DataFrame, model_path: str) -> PipelineModel:

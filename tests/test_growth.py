@@ -105,3 +105,8 @@ def test_signals_are_the_same_when_assessments_are_counted_in_parts(spark, confi
     whole = models.unusual_score_patterns(spark, odd_school).collect()
     configure({HOT_GROUP_SETTING: 4})
     assert_rows(models.unusual_score_patterns(spark, odd_school), whole)
+
+
+def test_exam_features_are_made_in_small_tasks(spark, large_school, writes):
+    assert models.exam_score_forecast(spark, large_school).count() == 800
+    assert_small_tasks(writes)
