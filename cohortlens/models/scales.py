@@ -15,6 +15,7 @@ from cohortlens.operators.effects import EFFECT, Model, fit_effects, logistic
 from cohortlens.operators.joins import skew_join
 from cohortlens.operators.pairs import fan_out
 from cohortlens.schemas import ASSESSMENT, COHORT, MARK, STUDENT
+from cohortlens.session import bounded_tasks, spread
 from cohortlens.workspace import as_table
 
 
@@ -72,7 +73,8 @@ def estimated_marks(
     value, to show how far the estimates can be trusted. A student or assessment with nothing to
     learn from counts as average. Each estimate is within about `tolerance` of the exact fit's.
     """
-    marks = as_table(records.marks(submissions))
+    with bounded_tasks(submissions):
+        marks = as_table(records.marks(submissions))
     mean, distances = _centred(marks.where(~is_held_out))
     effects = fit_effects(distances, Model.LINEAR, penalty, tolerance / 2)
     abilities = effects.students.select(STUDENT, EFFECT[STUDENT])
@@ -80,10 +82,12 @@ def estimated_marks(
     students = skew_join(records.enrolled(enrolments), abilities, STUDENT, "left")
     work = records.cohort_work(catalog).join(easiness, ASSESSMENT, "left")
     estimate = scores.clip(mean + F.col(EFFECT[STUDENT]) + F.col(EFFECT[ASSESSMENT]))
+    with bounded_tasks(marks):
+        owed = spread(fan_out(students, work, COHORT, STUDENT, sized_by=enrolments), *MARK)
+        handed_in = spread(marks, *MARK)
     return (
-        fan_out(students, work, COHORT, STUDENT, sized_by=enrolments)
+        owed.join(handed_in, list(MARK), "left")
         .fillna(0.0, list(EFFECT.values()))
-        .join(marks, list(MARK), "left")
         .where(F.col("mark").isNull() | is_held_out)
         .select(STUDENT, ASSESSMENT, F.col("mark").alias("actual"), estimate.alias("estimate"))
     )

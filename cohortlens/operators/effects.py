@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.student_blocks import SHARED_KEY, StudentBlocks, student_blocks
 from cohortlens.schemas import ASSESSMENT, STUDENT
-from cohortlens.sinks.stored import StoredTable
+from cohortlens.session import spread
 from cohortlens.tasks.effects import MAX_LOGISTIC_STEP, OWN_EFFECTS, SHARED_SUMS, FittedBlock
-from cohortlens.workspace import output_folder
+from cohortlens.workspace import as_table
 
 EFFECT = {STUDENT: "student_effect", ASSESSMENT: "assessment_effect"}
 
 _MIXED_PASSES = 8
+_REMEMBERED = ("proposal", "step")
 # Keeps the weights of a mix finite when steps are all but parallel.
 _MIXING_RIDGE = 1e-10
 # Earlier passes are forgotten if mixing them made the steps this many times longer.
@@ -76,16 +78,15 @@ def fit_effects(
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects have no unique best values")
-    spark = observations.sparkSession
-    table, mixing, shared = StoredTable(spark, output_folder(spark)), _Mixing(), None
-    with student_blocks(observations) as blocks:
+    mixing, shared = _Mixing(), None
+    with student_blocks(observations) as blocks, closing(_History()) as history:
         problem = _Problem(blocks, model, penalty)
         for passes in range(1, max_passes + 1):
-            table.replace(_newton_step(problem, shared))
-            shared = table.read()
+            newest = as_table(_newton_step(problem, shared))
+            shared = history.extended_by(newest)
             error, products = _progress(shared)
             if error <= tolerance:
-                return _effects(problem, shared, passes)
+                return _effects(problem, newest, passes)
             shared = shared.withColumn("effect", _mixed(problem, mixing.weights(products)))
     raise RuntimeError(f"The effects did not settle in {max_passes} passes")
 
@@ -115,37 +116,62 @@ class _Problem:
 
 
 def _newton_step(problem: _Problem, shared: DataFrame | None) -> DataFrame:
-    """The shared effects with one more of their `proposals` and weighted `steps`, newest first.
+    """The shared effects with the `proposal` that one more pass makes, and its weighted `step`.
 
     The loss's second derivatives are diagonally dominant by each effect's firmness. So no effect is
     further from its best value than the largest `error`, and no student further than their work.
     """
     parts = problem.from_blocks(shared, FittedBlock.shared_sums, SHARED_SUMS)
+    # These sums do not depend on the effects, so only the first pass sends them.
+    fixed = ["observations", "target_sum"]
+    if problem.model is Model.LINEAR:
+        fixed += ["curvature", "firmness"]
+    known = [*SHARED_KEY, *([] if shared is None else fixed)]
     sums = parts.groupBy(*SHARED_KEY).agg(
-        *(F.sum(name).alias(name) for name in parts.columns if name not in SHARED_KEY)
+        *(F.sum(name).alias(name) for name in parts.columns if name not in known)
     )
     if shared is None:
-        nothing = F.array().cast("array<double>")
-        sums = sums.withColumns({"effect": F.lit(0.0), "proposals": nothing, "steps": nothing})
+        sums = sums.withColumn("effect", F.lit(0.0))
     else:
-        sums = sums.join(shared.select(*SHARED_KEY, "effect", "proposals", "steps"), [*SHARED_KEY])
-
-    def remembered(name: str, newest: Column) -> Column:
-        return F.slice(F.concat(F.array(newest), name), 1, _MIXED_PASSES).alias(name)
-
+        sums = sums.join(shared.select(*known, "effect").hint("shuffle_hash"), [*SHARED_KEY])
     pull = F.col("residual") - problem.penalty * F.col("effect")
     curvature = F.col("curvature") + problem.penalty
     step = problem.limited(pull / curvature)
     error = F.abs(pull) / (F.col("firmness") + problem.penalty)
     return sums.select(
         *SHARED_KEY,
-        *("effect", "observations", "target_sum"),
-        remembered("proposals", F.col("effect") + step),
-        remembered("steps", step * F.sqrt(curvature)),
+        *("effect", *fixed),
+        (F.col("effect") + step).alias("proposal"),
+        (step * F.sqrt(curvature)).alias("step"),
         F.when(F.abs(step) > _NOISE_STEP, error).alias("error"),
     )
 
 
+class _History:
+    """The tables of the last few passes. They are cached in like partitions and so never move."""
+
+    def __init__(self):
+        self._tables: list[DataFrame] = []
+
+    def extended_by(self, newest: DataFrame) -> DataFrame:
+        """The rows of one more pass, with the `proposals` and `steps` so far, newest first."""
+        if len(self._tables) == _MIXED_PASSES:
+            self._tables.pop().unpersist()
+        self._tables.insert(0, spread(newest, *SHARED_KEY).persist())
+        rows, ages = self._tables[0], range(1, len(self._tables))
+        for age in ages:
+            earlier = self._tables[age].select(
+                *SHARED_KEY, *(F.col(name).alias(f"{name}_{age}") for name in _REMEMBERED)
+            )
+            rows = rows.join(earlier.hint("shuffle_hash"), [*SHARED_KEY])
+        lists = (F.array(n, *(f"{n}_{age}" for age in ages)).alias(f"{n}s") for n in _REMEMBERED)
+        return rows.select(*newest.columns, *lists)
+
+    def close(self) -> None:
+        for table in self._tables:
+            table.unpersist()
+
+
 def _progress(shared: DataFrame) -> tuple[float, list[float]]:
     """The bound on all errors, and the dot products of the newest steps with each pass's."""
     products = (F.sum(F.get("steps", 0) * F.get("steps", age)) for age in range(_MIXED_PASSES))

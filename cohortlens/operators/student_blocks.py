@@ -11,13 +11,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import skew_join
 from cohortlens.operators.ordered import hot_group_rows
 from cohortlens.schemas import ASSESSMENT, STUDENT
-from cohortlens.session import shuffle_partitions, spread
+from cohortlens.session import bounded_tasks, shuffle_partitions, spread
 from cohortlens.tasks.effects import PACKED, pack
 from cohortlens.workspace import as_table, materialise
 
@@ -40,8 +40,10 @@ class StudentBlocks:
             zeros = F.array_repeat(F.lit(0.0), F.size("shared_ids"))
             return self.packed.withColumn("shared_effects", zeros)
         in_order = F.sort_array(F.collect_list(F.struct("slot", "effect")))
+        # An effect has at most one route to a block, so no key is hot and routes stay in place.
+        current = effects.select(*SHARED_KEY, "effect").hint("shuffle_hash")
         sent = (
-            skew_join(self.routes, effects.select(*SHARED_KEY, "effect"), SHARED_KEY)
+            self.routes.join(current, [*SHARED_KEY])
             .groupBy("block")
             .agg(in_order["effect"].alias("shared_effects"))
         )
@@ -55,6 +57,18 @@ def student_blocks(observations: DataFrame) -> Iterator[StudentBlocks]:
     A block has at most `spark.cohortlens.hotGroupRows` observations. It holds whole students, but
     for a shared account with more than that, which is dealt out by assessment.
     """
+    with bounded_tasks(observations):
+        blocks = _laid_out(observations)
+        blocks.packed.persist()
+        blocks.routes.persist()
+        try:
+            yield blocks
+        finally:
+            blocks.routes.unpersist()
+            blocks.packed.unpersist()
+
+
+def _laid_out(observations: DataFrame) -> StudentBlocks:
     spark = observations.sparkSession
     block_rows = hot_group_rows(spark)
     order = ["home", "student", F.when(F.col("is_split"), F.col("assessment"))]
@@ -66,31 +80,38 @@ def student_blocks(observations: DataFrame) -> Iterator[StudentBlocks]:
         .mapInArrow(partial(pack, block_rows=block_rows), PACKED)
     )
     # Range bounds come from a sample, so a lost block must be read again and not made again.
-    packed = spread(materialise(cut.withColumn("block", F.monotonically_increasing_id())), "block")
+    packed = materialise(cut.withColumn("block", F.monotonically_increasing_id()))
     slots = packed.select("block", "n_assessments", F.posexplode("shared_ids").alias("slot", "id"))
     routes = slots.withColumn("is_student", F.col("slot") >= F.col("n_assessments"))
-    packed.persist()
-    try:
-        yield StudentBlocks(packed, as_table(routes.drop("n_assessments")))
-    finally:
-        packed.unpersist()
+    return StudentBlocks(spread(packed, "block"), spread(routes.drop("n_assessments"), *SHARED_KEY))
 
 
 def _with_homes(observations: DataFrame, block_rows: int) -> DataFrame:
-    """Add each student's `home`, their largest assessment of class size, which classmates share."""
+    """Add each student's `home`, their first assessment of class size, which classmates share.
+
+    The few assessments and students that are too large are looked up, so rows are shuffled once.
+    """
     rows = observations.select(
         F.col(STUDENT).cast("long").alias("student"),
         F.col(ASSESSMENT).cast("long").alias("assessment"),
         F.col("target").cast("double").alias("target"),
     )
-    size = F.col("count")
-    preference = F.struct(F.when(size <= _CLASS_SIZE, size).otherwise(-size), "assessment")
-    homes = (
-        skew_join(rows, rows.groupBy("assessment").count(), "assessment")
-        .groupBy("student")
-        .agg(
-            F.max_by("assessment", preference).alias("home"),
-            (F.count("*") > block_rows).alias("is_split"),
+
+    def flagged(table: DataFrame, key: str, limit: int, flag: str) -> DataFrame:
+        large = as_table(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
+        return skew_join(table, large.withColumn(flag, F.lit(True)), key, "left")
+
+    sized = flagged(rows, "assessment", _CLASS_SIZE, "is_large")
+    sized = flagged(sized, "student", block_rows, "is_split")
+    part = F.when(F.col("is_split"), F.col("assessment")).alias("part")
+    own = Window.partitionBy("student", "part")
+    first_class = F.min(F.when(F.col("is_large").isNull(), F.col("assessment"))).over(own)
+    return (
+        sized.select(*rows.columns, "is_large", part)
+        .repartition("student", "part")
+        .select(
+            *rows.columns,
+            F.coalesce(first_class, F.min("assessment").over(own)).alias("home"),
+            F.col("part").isNotNull().alias("is_split"),
         )
     )
-    return skew_join(rows, homes, "student")

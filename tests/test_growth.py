@@ -118,3 +118,9 @@ def test_pseudonyms_are_written_only_to_the_release(spark, large_school, writes)
     named = [sum(write.file_rows) for write in writes if "pseudonym" in write.types]
     assert [rows for rows in named if rows] == [800, 4000]
     assert_small_tasks(writes)
+
+
+def test_a_pass_of_the_solver_stores_nothing_of_earlier_passes(spark, large_school, writes):
+    assert models.missing_mark_estimates(spark, large_school).count() == 400
+    assert not any("array" in kind for write in writes for kind in write.types.values())
+    assert_small_tasks(writes)
