@@ -13,6 +13,7 @@ from cohortlens.functions.numbers import NOISE, correlation, varies
 from cohortlens.operators.joins import skew_join
 from cohortlens.operators.pairs import shared_pairs
 from cohortlens.schemas import ASSESSMENT, COHORT, ENROLMENT
+from cohortlens.session import bounded_tasks
 from cohortlens.workspace import as_table
 
 MIN_STUDENTS = 10
@@ -75,7 +76,12 @@ def pair_correlations(
     submissions: DataFrame, catalog: DataFrame, min_students: int = MIN_STUDENTS
 ) -> DataFrame:
     """The correlation of every two assessments of a cohort that enough students both took."""
-    marks = as_table(records.cohort_marks(submissions, catalog))
+    with bounded_tasks(submissions):
+        marks = as_table(records.cohort_marks(submissions, catalog))
+        return as_table(_pair_correlations(marks, min_students))
+
+
+def _pair_correlations(marks: DataFrame, min_students: int) -> DataFrame:
     pair = ("first_assessment", "second_assessment")
     first = marks.withColumnsRenamed({ASSESSMENT: pair[0], "mark": "first_mark"})
     second = marks.withColumnsRenamed({ASSESSMENT: pair[1], "mark": "second_mark"})
@@ -105,7 +111,7 @@ def pair_correlations(
     both_vary = F.least(*(F.max(f"high_{a}") - F.min(f"low_{a}") for a in marks_of)) > NOISE
     pearson = F.try_divide(merged("xy"), F.sqrt(merged("xx") * merged("yy")))
     return (
-        shared_pairs(first, second, COHORT, pair, min_students, once, tally)
+        shared_pairs(first, second, COHORT, pair, min_students, once, tally, gather=True)
         .groupBy(*pair)
         .agg(
             F.sum(students).alias("students"),

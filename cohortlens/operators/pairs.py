@@ -20,6 +20,8 @@ from cohortlens.workspace import as_table, materialise
 _TILE = "_tile"
 _TILES = "_tiles"
 _PAIRS = "_pairs"
+_LEFT = "_left"
+_RIGHT = "_right"
 
 
 def fan_out(
@@ -48,6 +50,7 @@ def shared_pairs(
     min_students: int,
     keep: Column | None = None,
     tally: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    gather: bool = False,
 ) -> DataFrame:
     """`left` joined to `right` on the student and `within`, less pairs that cannot be frequent.
 
@@ -62,6 +65,8 @@ def shared_pairs(
 
     `tally` aggregates rows by the two items. It is applied to the ordinary students and to the
     busiest apart, so the pairs are made once and never stored, and the caller merges the parts.
+    With `gather`, students are first brought together by `within`. That pays if both sides hold the
+    same items and these belong to one such group, as assessments do to a cohort.
     """
     keys = [STUDENT, *within]
     keep = F.lit(True) if keep is None else keep
@@ -73,10 +78,15 @@ def shared_pairs(
         .take(max(min_students - 1, 1))
     )
     if not busiest:
-        return tally(left.join(right, keys).where(keep))
+        pairs = _gathered_join(left, right, within) if gather else left.join(right, keys)
+        return tally(pairs.where(keep))
 
     is_busy = F.col(STUDENT).isin([row[STUDENT] for row in busiest[: min_students - 1]])
-    others = _tiled_join(left.where(~is_busy), right.where(~is_busy), keys, items[0], wide)
+    sides = left.where(~is_busy), right.where(~is_busy)
+    if gather and wide.where(~is_busy).isEmpty():
+        others = _gathered_join(*sides, within)
+    else:
+        others = _tiled_join(*sides, keys, items[0], wide)
     others = as_table(tally(others.where(keep)))
     candidates = skew_join(others.select(*items).distinct(), left.where(is_busy), items[0])
     return others.unionByName(tally(candidates.join(right.where(is_busy), [*keys, items[1]])))
@@ -98,6 +108,28 @@ def _wide_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
+def _gathered_join(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The join on the student and `within`, for sides on which no student has a wide group.
+
+    Students of one group have the same pairs of items, so a task that tallies them keeps few sums.
+    They travel as lists of items, and Spark cuts a group that is too large for a task.
+    """
+    keys = [STUDENT, *within]
+
+    def listed(side: DataFrame, name: str) -> DataFrame:
+        item = F.struct(*(column for column in side.columns if column not in keys))
+        return side.repartition(*keys).groupBy(*keys).agg(F.collect_list(item).alias(name))
+
+    return (
+        listed(left, _LEFT)
+        .join(listed(right, _RIGHT), keys)
+        .hint("rebalance", *within)
+        .select(*keys, F.inline(_LEFT), _RIGHT)
+        .select("*", F.inline(_RIGHT))
+        .drop(_RIGHT)
+    )
+
+
 def _tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_item: str, wide: DataFrame
 ) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cohortlens.assessments.jobs import assessment_pair_correlation
 from cohortlens.models import jobs as models
 from cohortlens.operators.ordered import HOT_GROUP_SETTING
 from cohortlens.privacy.jobs import research_release
@@ -124,3 +125,10 @@ def test_a_pass_of_the_solver_stores_nothing_of_earlier_passes(spark, large_scho
     assert models.missing_mark_estimates(spark, large_school).count() == 400
     assert not any("array" in kind for write in writes for kind in write.types.values())
     assert_small_tasks(writes)
+
+
+def test_pairs_are_tallied_cohort_by_cohort_in_small_tasks(spark, large_school, writes):
+    found = assessment_pair_correlation(spark, large_school)
+    assert_rows(found.select("students"), [(40,)] * 200)
+    assert "REBALANCE_PARTITIONS_BY_COL" in writes[-1].plan
+    assert_small_tasks(writes)
