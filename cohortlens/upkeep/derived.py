@@ -17,15 +17,17 @@ def submission_facts(
     """Every submission row with its cohort, `days_late`, `is_valid` and `is_enrolled`."""
     work = catalog.select(ASSESSMENT, *COHORT, "assessment_type", "due_day")
     places = records.enrolled(enrolments).withColumn("is_enrolled", F.lit(True))
-    facts = skew_join(skew_join(submissions, work, ASSESSMENT, "left"), places, ENROLMENT, "left")
     delay = F.col("date_submitted").cast("bigint") - F.col("due_day")
-    return facts.select(
+    dated = skew_join(submissions, work, ASSESSMENT, "left").withColumn(
+        "days_late", F.when(delay < 0, 0).otherwise(delay)
+    )
+    return skew_join(dated, places, ENROLMENT, "left").select(
         *MARK,
         "score",
         "submitted_at",
         *COHORT,
         "assessment_type",
-        F.when(delay < 0, 0).otherwise(delay).alias("days_late"),
+        "days_late",
         scores.is_valid().alias("is_valid"),
         F.col("is_enrolled").isNotNull().alias("is_enrolled"),
     )

@@ -9,6 +9,7 @@ from cohortlens import records
 from cohortlens.operators.joins import all_present
 from cohortlens.reports import standard
 from cohortlens.schemas import COHORT, MARK
+from cohortlens.session import bounded_tasks
 from cohortlens.sinks.by_presentation import PresentationTable
 from cohortlens.sinks.exports import export_parquet
 from cohortlens.sinks.stored import KeyedTable
@@ -30,7 +31,8 @@ def submission_facts_table(
     facts = derived.submission_facts(tables.submissions, tables.catalog, tables.enrolments)
     path = f"{output_folder(spark, output_dir)}/submission_facts"
     table = PresentationTable(spark, path, facts.schema)
-    table.replace(facts)
+    with bounded_tasks(tables.submissions):
+        table.replace(facts)
     return table.read()
 
 

@@ -16,6 +16,7 @@ from cohortlens.models import jobs as models
 from cohortlens.operators.ordered import HOT_GROUP_SETTING
 from cohortlens.privacy.jobs import research_release
 from cohortlens.session import TASK_ROWS_SETTING, bounded_tasks, shuffle_partitions
+from cohortlens.upkeep.jobs import submission_facts_table
 from tests import school
 from tests.compare import assert_rows
 
@@ -132,3 +133,8 @@ def test_pairs_are_tallied_cohort_by_cohort_in_small_tasks(spark, large_school,
     assert_rows(found.select("students"), [(40,)] * 200)
     assert "REBALANCE_PARTITIONS_BY_COL" in writes[-1].plan
     assert_small_tasks(writes)
+
+
+def test_facts_are_joined_and_filed_in_small_tasks(spark, large_school, writes):
+    assert submission_facts_table(spark, large_school).where("is_enrolled").count() == 4000
+    assert_small_tasks(writes)
