@@ -138,3 +138,8 @@ def test_pairs_are_tallied_cohort_by_cohort_in_small_tasks(spark, large_school,
 def test_facts_are_joined_and_filed_in_small_tasks(spark, large_school, writes):
     assert submission_facts_table(spark, large_school).where("is_enrolled").count() == 4000
     assert_small_tasks(writes)
+
+
+def test_difficulties_are_fitted_in_small_tasks(spark, large_school, writes):
+    assert models.ability_adjusted_difficulty(spark, large_school).count() == 100
+    assert_small_tasks(writes)
