@@ -143,3 +143,9 @@ def test_facts_are_joined_and_filed_in_small_tasks(spark, large_school, writes):
 def test_difficulties_are_fitted_in_small_tasks(spark, large_school, writes):
     assert models.ability_adjusted_difficulty(spark, large_school).count() == 100
     assert_small_tasks(writes)
+
+
+def test_abilities_are_fitted_in_small_tasks(spark, large_school, writes):
+    found = models.student_ability_scale(spark, large_school)
+    assert found.count() == 800 and found.rdd.getNumPartitions() >= 4
+    assert_small_tasks(writes)
