assessment_pair_correlation: send marks straight to their cohort

Symptom: The job wrote 392 MB of shuffle and read 458 MB for 73 MB of input.
Evidence: Finished marks were shuffled to count each student's (83 MB), by student (66 MB, read twice) and by cohort as two equal lists (64 MB).
Fix: Size the cohorts first. Ordinary ones are shuffled once and paired from one list, large ones are still cut between students, and students are counted only in cohorts with enough assessments to make one busy.
Effect: at 1 GB of input CPU 1307 -> 1122 s, shuffle 4.84 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 5988 -> 3906 s, shuffle 31.83 -> 16.33 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 6.64 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 705 -> 303 MB; with hot keys, at 1 GB of input CPU 1214 -> 966 s, shuffle 3.79 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.90 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -11,17 +11,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import skew_join
+from cohortlens.operators.joins import all_present, skew_join
 from cohortlens.operators.ordered import hot_group_rows
 from cohortlens.schemas import STUDENT
-from cohortlens.session import shuffle_partitions
+from cohortlens.session import shuffle_partitions, spread
 from cohortlens.workspace import as_table, materialise
 
 _TILE = "_tile"
 _TILES = "_tiles"
 _PAIRS = "_pairs"
-_LEFT = "_left"
-_RIGHT = "_right"
+_ROWS = "_rows"
+_ITEMS = "_items"
+_FIRST = "_first"
+# Whole groups meet in a task by chance, so each may fill only this much of an average one.
+_WHOLE_GROUP_SHARE = 0.25
 
 
 def fan_out(
@@ -65,12 +68,20 @@ def shared_pairs(
 
     `tally` aggregates rows by the two items. It is applied to the ordinary students and to the
     busiest apart, so the pairs are made once and never stored, and the caller merges the parts.
-    With `gather`, students are first brought together by `within`. That pays if both sides hold the
-    same items and these belong to one such group, as assessments do to a cohort.
+    With `gather`, students are first brought together by `within`, provided that `right` is `left`
+    under other column names. That pays if items belong to one such group, as assessments do to a
+    cohort.
     """
     keys = [STUDENT, *within]
     keep = F.lit(True) if keep is None else keep
-    wide = materialise(_wide_groups(left, right, keys))
+    gather = gather and bool(within) and _same_rows(left, right, keys)
+    counted = [left, right]
+    if gather:
+        large = as_table(_large_groups(left, within, items[0]))
+        # No student has more items than their group, so most students need not be counted.
+        many_items = large.where(F.col(_PAIRS) > hot_group_rows(left.sparkSession))
+        counted = [skew_join(side, many_items, within, "left_semi") for side in counted]
+    wide = materialise(_wide_groups(*counted, keys))
     busiest = (
         wide.groupBy(STUDENT)
         .agg(F.sum(_PAIRS).alias(_PAIRS))
@@ -78,13 +89,14 @@ def shared_pairs(
         .take(max(min_students - 1, 1))
     )
     if not busiest:
-        pairs = _gathered_join(left, right, within) if gather else left.join(right, keys)
-        return tally(pairs.where(keep))
+        if gather:
+            return tally(_gathered_join(left, right, within, items[0], large).where(keep))
+        return tally(left.join(right, keys).where(keep))
 
     is_busy = F.col(STUDENT).isin([row[STUDENT] for row in busiest[: min_students - 1]])
     sides = left.where(~is_busy), right.where(~is_busy)
     if gather and wide.where(~is_busy).isEmpty():
-        others = _gathered_join(*sides, within)
+        others = _gathered_join(*sides, within, items[0], large)
     else:
         others = _tiled_join(*sides, keys, items[0], wide)
     others = as_table(tally(others.where(keep)))
@@ -108,25 +120,53 @@ def _wide_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
-def _gathered_join(left: DataFrame, right: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The join on the student and `within`, for sides on which no student has a wide group.
+def _same_rows(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the sides differ only in the names of their columns besides `keys`."""
+    keys_agree = all(left.columns.index(key) == right.columns.index(key) for key in keys)
+    return keys_agree and left.toDF(*left.columns).sameSemantics(right.toDF(*right.columns))
+
+
+def _large_groups(rows: DataFrame, within: Sequence[str], item: str) -> DataFrame:
+    """The groups with more rows, or more possible pairs of items, than one task should take on."""
+    spark, items = rows.sparkSession, F.count_distinct(item)
+    sizes = as_table(
+        rows.groupBy(*within).agg(F.count("*").alias(_ROWS), (items * items).alias(_PAIRS))
+    )
+    task_rows = sizes.select(F.sum(_ROWS) / shuffle_partitions(spark)).scalar()
+    is_hot = F.greatest(_ROWS, _PAIRS) > hot_group_rows(spark)
+    return sizes.where(is_hot | (F.col(_ROWS) > _WHOLE_GROUP_SHARE * task_rows))
+
+
+def _gathered_join(
+    left: DataFrame, right: DataFrame, within: Sequence[str], left_item: str, large: DataFrame
+) -> DataFrame:
+    """The join on the student and `within`, for sides with the same rows and no wide group.
 
     Students of one group have the same pairs of items, so a task that tallies them keeps few sums.
-    They travel as lists of items, and Spark cuts a group that is too large for a task.
+    The rows of an ordinary group go straight to its task. Those of the `large` groups are first
+    made into a list per student, so that Spark can cut the group between any two students. Lists
+    with the same first item stay together, so no task needs sums for all of such a group's pairs.
     """
     keys = [STUDENT, *within]
-
-    def listed(side: DataFrame, name: str) -> DataFrame:
-        item = F.struct(*(column for column in side.columns if column not in keys))
-        return side.repartition(*keys).groupBy(*keys).agg(F.collect_list(item).alias(name))
-
+    own, other = ([name for name in side.columns if name not in keys] for side in (left, right))
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.collect_list(F.struct(*own)).alias(_ITEMS))
+
+    known = left.where(all_present(*keys))
+    by_group = spread(skew_join(known, large, within, "left_anti"), *within)
+    by_student = skew_join(known, large, within, "left_semi").repartition(*keys)
+    in_parts = (
+        listed(by_student)
+        .withColumn(_FIRST, F.array_min(F.col(_ITEMS)[left_item]))
+        .hint("rebalance", *within, _FIRST)
+        .drop(_FIRST)
+    )
     return (
-        listed(left, _LEFT)
-        .join(listed(right, _RIGHT), keys)
-        .hint("rebalance", *within)
-        .select(*keys, F.inline(_LEFT), _RIGHT)
-        .select("*", F.inline(_RIGHT))
-        .drop(_RIGHT)
+        listed(by_group)
+        .unionByName(in_parts)
+        .select(*keys, F.inline(_ITEMS), _ITEMS)
+        .select(*keys, *own, F.inline(_ITEMS).alias(*other))
     )
 
 

@@ -19,6 +19,7 @@ from cohortlens.session import TASK_ROWS_SETTING, bounded_tasks, shuffle_partiti
 from cohortlens.upkeep.jobs import submission_facts_table
 from tests import school
 from tests.compare import assert_rows
+from tests.test_streaming import stage_totals
 
 TASK_ROWS = 1000
 
@@ -135,6 +136,13 @@ def test_pairs_are_tallied_cohort_by_cohort_in_small_tasks(spark, large_school,
     assert_small_tasks(writes)
 
 
+def test_marks_are_shuffled_once_to_be_made_and_once_to_be_paired(spark, configure, large_school):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    submissions = spark.read.parquet(f"{large_school}/submissions.parquet").count()
+    cost = stage_totals(spark, lambda: assessment_pair_correlation(spark, large_school))
+    assert cost["shuffled"] < 2.3 * submissions
+
+
 def test_facts_are_joined_and_filed_in_small_tasks(spark, large_school, writes):
     assert submission_facts_table(spark, large_school).where("is_enrolled").count() == 4000
     assert_small_tasks(writes)

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.assessments.items import pair_correlations
+from cohortlens.assessments.jobs import assessment_pair_correlation
 from cohortlens.operators.components import smallest_connected
 from cohortlens.operators.joins import skew_join
 from cohortlens.operators.ordered import HOT_GROUP_SETTING, in_order, value_ranks
 from cohortlens.operators.pairs import fan_out, shared_pairs
+from cohortlens.registry import plain_sql
 from tests import school
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def largest_task_share(rows: DataFrame) -> float:
@@ -137,6 +139,67 @@ def test_frequent_pairs_are_complete_though_the_busiest_are_never_paired(
         assert max(b for _, b in found) < 12
 
 
+@pytest.mark.parametrize("same_rows", [True, False])
+def test_gathered_pairs_are_those_of_a_plain_join_with_null_keys_and_repeats(spark, same_rows):
+    listed = [(student, "large", item) for student in (*range(30), None) for item in range(3)]
+    listed += [(1, group, item) for group in ("small", "", None) for item in (5, 6, 6, None)]
+    left = spark.createDataFrame(listed, "id_student long, cohort string, a int")
+    right = (left if same_rows else left.where("a > 0")).withColumnRenamed("a", "b")
+    pairs = shared_pairs(left, right, ["cohort"], ("a", "b"), 1, gather=True)
+    assert_rows(pairs, left.join(right, ["id_student", "cohort"]).collect())
+
+
+@pytest.mark.parametrize("hot_rows", [1000, 100_000])
+def test_a_group_with_most_students_is_gathered_by_many_tasks(skewed, configure, hot_rows):
+    configure({HOT_GROUP_SETTING: hot_rows})
+    left = skewed.selectExpr("key", "id AS id_student", "explode(array(id, id + 1)) AS a")
+    right = left.withColumnRenamed("a", "b")
+    pairs = shared_pairs(left, right, ["key"], ("a", "b"), 1, F.col("a") < F.col("b"), gather=True)
+    assert largest_task_share(pairs) < 0.15
+
+
+def test_students_of_a_large_group_with_the_same_items_are_paired_in_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    items = "explode(array(id % 50, id % 50 + 100)) AS a"
+    left = spark.range(1000).selectExpr("0 AS key", "id AS id_student", items)
+    right = left.withColumnRenamed("a", "b")
+    pairs = shared_pairs(left, right, ["key"], ("a", "b"), 1, F.col("a") < F.col("b"), gather=True)
+    assert largest_task_share(pairs) < 0.5
+    assert pairs.select("a", "b", F.spark_partition_id()).distinct().count() == 50
+
+
+@pytest.mark.parametrize("hot_rows", [100, 100_000])
+def test_cohorts_of_every_shape_are_correlated_despite_odd_rows(
+    spark, configure, tmp_path, hot_rows
+):
+    configure({HOT_GROUP_SETTING: hot_rows})
+    # Students and marks are made up for the test. Student 0 is a shared account.
+    rng = random.Random(7)
+    work = {"large": [0, 1], "small": [2, 3, 3], "": [2, 3], "long": range(4, 20), None: [20, 21]}
+    takers = dict.fromkeys([0, 1], 400) | dict.fromkeys([2, 3, 4, 5, 20, 21, None], 12)
+    tables = {
+        "assessment_catalog": [
+            {"id_assessment": assessment, "code_module": module, "code_presentation": "2024J"}
+            for module, assessments in work.items()
+            for assessment in assessments
+        ],
+        "submissions": [
+            {"id_assessment": assessment, "id_student": student, "score": score}
+            for assessment in (*range(22), None)
+            for student in (*range(takers.get(assessment, 1)), None)
+            for score in (rng.uniform(0, 100), 20.0, 20.0, None, float("nan"))
+        ],
+    }
+    folder, job = school.write(tables, tmp_path), assessment_pair_correlation
+    found = job(spark, folder)
+    assert found.count() == 3
+    assert_matches_sql(found, plain_sql(job), folder)
+
+
+def test_no_marks_give_no_correlations(spark, tmp_path):
+    assert assessment_pair_correlation(spark, school.write({}, tmp_path)).isEmpty()
+
+
 def test_components_of_a_long_chain_a_hub_and_strays(spark):
     rng = random.Random(5)
     chain = rng.sample(range(200), 200)
