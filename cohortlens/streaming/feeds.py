stream_change_matching: scan the stored attempts once per match

Symptom: The stream read 32.6 million rows for 5.6 million rows of input.
Evidence: Stored attempts were scanned four times: to size the join, to join, and twice for waiting changes that a first batch cannot have. Every restart also scanned the whole history just to get a schema.
Fix: Pick out in one scan the attempts that share a mark and time bucket with a change, and match only those. Look for waiting changes from the second batch on, and take the schema from empty inputs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1077 -> 987 s, shuffle 4.39 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.56 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4242 -> 3287 s, shuffle 27.37 -> 20.20 GB, spill 0.00 -> 0.00 GB, read 27.65 -> 15.53 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 772 -> 927 s, shuffle 4.18 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.45 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -85,19 +85,22 @@ def match_changes(
     seen_attempts = SeenRows(attempts, f"{folder}/attempts", _by_month())
     seen_changes = SeenRows(feed, f"{folder}/changes", _by_month("changed_at"))
     matches = StoredTable(changes.sparkSession, f"{folder}/matches")
-    matches.create(corrections.concerned_attempts(seen_changes.read(), seen_attempts.read()).schema)
+    no_rows = seen_changes.read().limit(0), seen_attempts.read().limit(0)
+    matches.create(corrections.concerned_attempts(*no_rows).schema)
 
     def write(rows: DataFrame, batch: int) -> None:
         is_change = F.col("change_id").isNotNull()
         new_attempts = seen_attempts.add(rows.where(~is_change), batch)
-        waiting_changes = seen_changes.read(
-            months_in(new_attempts, "submitted_at", after=_MATCH_MONTHS), before=batch
-        )
         new_changes = seen_changes.add(rows.where(is_change), batch)
         candidates = seen_attempts.read(months_in(new_changes, "changed_at", before=_MATCH_MONTHS))
-        of_new_changes = corrections.concerned_attempts(new_changes, candidates)
-        of_new_attempts = corrections.concerned_attempts(waiting_changes, new_attempts)
-        matches.append(of_new_changes.unionByName(of_new_attempts), batch)
+        found = _matched(new_changes, candidates)
+        # No change can be waiting when the first batch arrives.
+        if batch > 0:
+            waiting_changes = seen_changes.read(
+                months_in(new_attempts, "submitted_at", after=_MATCH_MONTHS), before=batch
+            )
+            found = found.unionByName(_matched(waiting_changes, new_attempts))
+        matches.append(found, batch)
 
     both = attempts.unionByName(feed, allowMissingColumns=True)
     return Running(each_batch(both, write, matches, folder, every), matches.read)
@@ -136,5 +139,11 @@ def streak_alerts(submissions: DataFrame, folder: str, every: str | None = None)
     return Running(each_batch(stream, revise, alerts, folder, every), alerts.read)
 
 
+def _matched(changes: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Matching reads its sides twice, so the few attempts near a change are picked out first."""
+    near = as_table(corrections.attempts_near(changes, attempts))
+    return corrections.concerned_attempts(changes, near)
+
+
 def _by_month(time: str = "submitted_at") -> Column:
     return month_number(F.col(time))

@@ -20,6 +20,7 @@ CHANGE_ORDER = ("changed_at", "change_id")
 MATCH_DAYS = 30
 
 _BUCKET_DAYS = 10
+_MATCH_KEY = (*MARK, "bucket")
 
 
 def rejection_reason() -> Column:
@@ -83,21 +84,38 @@ def concerned_attempts(changes: DataFrame, attempts: DataFrame) -> DataFrame:
     The join key includes a time bucket, so a change meets only attempts near its own time. A mark
     with very many of both in one bucket is cut into tiles for many tasks.
     """
-
-    def bucket(time: Column) -> Column:
-        return F.floor(F.unix_date(time.cast("date")) / _BUCKET_DAYS)
-
-    changed_at, submitted_at = F.col("changed_at"), F.col("submitted_at")
-    earliest = changed_at - F.make_dt_interval(F.lit(MATCH_DAYS))
-    buckets = F.explode(F.sequence(bucket(earliest), bucket(changed_at)))
-    placed = attempts.withColumn("bucket", bucket(submitted_at))
+    placed = _attempts_by_bucket(attempts)
     return (
-        fan_out(placed, changes.withColumn("bucket", buckets), [*MARK, "bucket"], "submitted_at")
-        .where(submitted_at.between(earliest, changed_at))
+        fan_out(placed, _changes_by_bucket(changes), _MATCH_KEY, "submitted_at")
+        .where(F.col("submitted_at").between(_earliest_match(), F.col("changed_at")))
         .select("change_id", *MARK, "submitted_at", F.col("score").alias("old_score"), "new_score")
     )
 
 
+def attempts_near(changes: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The attempts that share a mark and a time bucket with a change. No others are concerned."""
+    reached = _changes_by_bucket(changes).select(*_MATCH_KEY).distinct()
+    near = skew_join(_attempts_by_bucket(attempts), reached, _MATCH_KEY, "left_semi")
+    return near.select(*attempts.columns)
+
+
+def _earliest_match() -> Column:
+    return F.col("changed_at") - F.make_dt_interval(F.lit(MATCH_DAYS))
+
+
+def _bucket(time: Column) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / _BUCKET_DAYS)
+
+
+def _attempts_by_bucket(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumn("bucket", _bucket(F.col("submitted_at")))
+
+
+def _changes_by_bucket(changes: DataFrame) -> DataFrame:
+    buckets = F.sequence(_bucket(_earliest_match()), _bucket(F.col("changed_at")))
+    return changes.withColumn("bucket", F.explode(buckets))
+
+
 def corrected(marks: DataFrame, changes: DataFrame) -> DataFrame:
     """The marks that stand after `changes`, with the `change_id` that set them, if any."""
     mark = F.when(F.col("change_id").isNull(), F.col("mark")).otherwise(F.col("score"))

@@ -18,6 +18,7 @@ from cohortlens.operators.joins import skew_join
 from cohortlens.operators.ordered import HOT_GROUP_SETTING, in_order, value_ranks
 from cohortlens.operators.pairs import fan_out, shared_pairs
 from cohortlens.registry import plain_sql
+from cohortlens.upkeep.corrections import attempts_near
 from tests import school
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -64,6 +65,18 @@ def test_a_hot_group_is_walked_by_many_tasks(skewed):
     assert largest_task_share(walked.where(F.col("before") + F.col("seq") > 0)) < 0.25
 
 
+def test_attempts_at_a_hot_mark_are_picked_out_by_many_tasks_even_unsplit(skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+    attempts = skewed.selectExpr(
+        "key AS id_assessment",
+        "key AS id_student",
+        "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, id) AS submitted_at",
+    )
+    near = attempts_near(attempts.withColumnRenamed("submitted_at", "changed_at"), attempts)
+    assert near.count() == 60_000
+    assert largest_task_share(near) < 0.25
+
+
 def test_a_wide_key_fans_out_over_many_tasks_though_its_input_is_tiny(spark, configure):
     configure({HOT_GROUP_SETTING: 1000, "spark.sql.shuffle.partitions": 32})
 

@@ -158,6 +158,52 @@ def test_a_batch_of_one_student_costs_little_of_a_long_history(spark, configure,
         assert running.read().where("id_student = 7").first().num_assessments == 3
 
 
+def attempt_on(day: int, student: int | None, score: float | None = 50.0) -> dict:
+    """A submission made up for the test."""
+    moment = datetime(2024, 1, 1) + timedelta(days=day)
+    return {"id_assessment": 1, "id_student": student, "score": score, "submitted_at": moment}
+
+
+def change_on(day: int, student: int | None, change_id: int) -> dict:
+    """A correction made up for the test."""
+    moment = datetime(2024, 1, 1) + timedelta(days=day)
+    mark = {"id_assessment": 1, "id_student": student}
+    return {**mark, "change_id": change_id, "change_type": "void", "changed_at": moment}
+
+
+def test_stored_attempts_are_read_once_to_match_and_not_at_all_to_restart(spark, tmp_path):
+    arrivals, output = Arrivals(tmp_path / "data", {}), str(tmp_path / "output")
+    arrivals.add(
+        submissions=[attempt_on(0, student) for student in range(5000)],
+        score_changes=[change_on(3, 7, change_id=1)],
+    )
+    submissions = Tables(spark, arrivals.folder).submissions.count()
+
+    def catch_up() -> None:
+        assert jobs.stream_change_matching(spark, arrivals.folder, output).count() == 1
+
+    # The batch is read once for each of the two tables that it is stored in.
+    assert stage_totals(spark, catch_up)["read"] < 3.1 * submissions
+    assert stage_totals(spark, catch_up)["read"] < 10
+
+
+def test_changes_match_once_in_either_order_despite_nulls_and_repeats(spark, tmp_path):
+    arrivals, output = Arrivals(tmp_path / "data", {}), str(tmp_path / "output")
+    unusable = [attempt_on(0, None), attempt_on(0, 1, None), attempt_on(0, 1, float("nan"))]
+    attempts = [attempt_on(0, 1), attempt_on(-1, 1), attempt_on(0, 3), *unusable] * 2
+    changes = [change_on(30, 1, 10), change_on(5, 2, 20), change_on(5, None, 90)] * 2
+    for arrived_attempts, arrived_changes, expected in [
+        (attempts, changes, [10]),
+        ([], [], [10]),
+        ([*attempts, attempt_on(5, 2), attempt_on(6, 2)], [], [10, 20]),
+        ([attempt_on(1, 3)], [*changes, change_on(9, 3, 30)], [10, 20, 30, 30]),
+    ]:
+        arrivals.add(submissions=arrived_attempts, score_changes=arrived_changes)
+        found = jobs.stream_change_matching(spark, arrivals.folder, output)
+        assert sorted(row.change_id for row in found.collect()) == expected
+    assert_matches_sql(found, plain_sql(jobs.stream_change_matching), arrivals.folder)
+
+
 def test_late_rows_extend_split_and_remove_a_streak(spark, tmp_path):
     def attempts(score, *days):
         return [
