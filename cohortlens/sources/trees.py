@@ -1,9 +1,10 @@
 """Finding files in a folder tree.
 
 Spark's own listing passes over empty files and over names that start with `_` or `.`, and a
-delivery may hold any of those. Here tasks list the tree, one level of folders at a time. On a
-mounted disk a folder is read page by page, so it may hold any number of files, and beyond its first
-page the slow part, looking up each file's length, is shared out among all tasks.
+delivery may hold any of those. Here tasks list the tree. Each follows a small subtree to its end
+and hands back the remaining folders of a large one, which are dealt out again. On a mounted disk a
+folder is read page by page, so it may hold any number of files, and beyond its first page the slow
+part, looking up each file's length, is shared out among all tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from cohortlens.tasks.batches import for_each_file
 from cohortlens.workspace import as_table
 
 PAGE_ENTRIES = 5000
+# Few enough to list one after another even where each takes a request to a remote store.
+WALKED_SUBFOLDERS = 64
 
 _ENTRY = "location string, length bigint, is_folder boolean"
 
@@ -35,10 +38,10 @@ def find_files(
     top = Folder(spark, root).location
     location, is_folder = F.col("location"), F.col("is_folder")
     is_unmeasured = ~is_folder & F.col("length").isNull()
-    list_entries = partial(files.list_entries, suffix, page_entries)
+    walk = partial(files.walk, suffix, page_entries, WALKED_SUBFOLDERS)
     folders, found = spark.range(1, numPartitions=1).select(F.lit(top).alias("location")), []
     while True:
-        entries = as_table(for_each_file(folders, list_entries, _ENTRY, page_entries))
+        entries = as_table(for_each_file(folders, walk, _ENTRY, page_entries))
         n_folders, n_unmeasured = entries.agg(*map(F.count_if, (is_folder, is_unmeasured))).first()
         found.append(entries.where(~is_folder & ~is_unmeasured))
         if n_unmeasured:

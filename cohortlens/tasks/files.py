@@ -140,6 +140,27 @@ def list_entries(suffix: str, measured_entries: int, location: str) -> Iterator[
                 yield f"{location.rstrip('/')}/{entry.base_name}", entry.size, is_folder
 
 
+def walk(suffix: str, page_entries: int, most_subfolders: int, location: str) -> Iterator[tuple]:
+    """Like `list_entries`, but with the first subfolders, at any depth, replaced by what they hold.
+
+    No folder is opened after `most_subfolders` of them or a page of entries. The rest are entries
+    themselves, for other tasks to take on.
+    """
+    waiting, taken, seen = [location], 0, 0
+    while waiting:
+        for place, length, is_folder in list_entries(suffix, page_entries - seen, waiting.pop()):
+            seen += 1
+            if is_folder and taken < most_subfolders:
+                waiting.append(place)
+                taken += 1
+            else:
+                yield place, length, is_folder
+        if seen >= page_entries:
+            break
+    for folder in waiting:
+        yield folder, None, True
+
+
 def measure(location: str) -> Iterator[tuple]:
     """The entry of a file on a mounted disk, with its length."""
     yield location, os.path.getsize(locate(location)[1]), False

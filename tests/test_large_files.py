@@ -354,3 +354,29 @@ def test_a_flat_folder_is_listed_in_pages_and_measured_by_many_tasks(spark, tmp_
     found = find_files(spark, str(tmp_path), ".csv", page_entries=100)
     assert_rows(found.select("path", "length"), [*sizes.items(), ("folder.csv/inner.csv", 0)])
     assert len(found.inputFiles()) > 8
+
+
+def test_a_small_tree_is_listed_in_one_pass_however_deep(spark, tmp_path):
+    names = ["_late", ".hidden", "a b", "c:d", "é", "folder.csv"]
+    paths = ["/".join([*names[:depth], "same.csv"]) for depth in range(len(names) + 1)]
+    tmp_path.joinpath(*names, "empty").mkdir(parents=True)
+    assert find_files(spark, str(tmp_path), ".csv").isEmpty()
+    for path in [*paths, "_late/upper.CSV"]:
+        (tmp_path / path).touch()
+    found = find_files(spark, str(tmp_path), ".csv")
+    assert_rows(found.select("path", "length"), [(path, 0) for path in paths])
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1
+
+
+@pytest.mark.parametrize("page_entries, handed_back", [(5000, 136), (210, 195), (1, 200)])
+def test_a_walk_leaves_most_of_a_large_tree_to_other_tasks(
+    spark, tmp_path, page_entries, handed_back
+):
+    sizes = {f"{folder}/{name}.csv": folder for folder in range(200) for name in "ab"}
+    for path, size in sizes.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(bytes(size))
+    entries = files.walk(".csv", page_entries, 64, f"file:{tmp_path}")
+    assert sum(is_folder for *_, is_folder in entries) == handed_back
+    found = find_files(spark, str(tmp_path), ".csv", page_entries)
+    assert_rows(found.select("path", "length"), sizes.items())
